@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from faultline import session
-from faultline.operators import errors, ingest, runs, stats
+from faultline.operators import callbacks, enrich, errors, ingest, model_calls, runs, stats
 from faultline.sources import read_span_events, read_table
 
 
@@ -189,3 +189,68 @@ def tool_failure_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def service_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.service_health(spans(spark, data_dir))
+
+
+# Enrichment
+
+def enrich_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrich.enrich_spans(spans(spark, data_dir))
+
+
+def inherit_run_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrich.inherit_run_context(spans(spark, data_dir))
+
+
+def propagate_failure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrich.propagate_failure(spans(spark, data_dir))
+
+
+def derive_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrich.derive_durations(spans(spark, data_dir))
+
+
+def locate_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrich.locate_failures(spans(spark, data_dir))
+
+
+def cap_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrich.cap_payloads(spans(spark, data_dir))
+
+
+# Model calls and framework callbacks
+
+def _usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    session.prepare(spark)
+    return model_calls.extract_llm_usage(read_table(spark, data_dir, "llm_responses"))
+
+
+def extract_llm_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _usage(spark, data_dir)
+
+
+def price_llm_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    priced = model_calls.price_llm_calls(_usage(spark, data_dir), read_table(spark, data_dir, "prices"))
+    return priced.drop("_micro_usd")
+
+
+def price_llm_calls_longest(spark: SparkSession, data_dir: str) -> DataFrame:
+    priced = model_calls.price_llm_calls(_usage(spark, data_dir), read_table(spark, data_dir, "prices"),
+                                         match="longest")
+    return priced.drop("_micro_usd")
+
+
+def daily_model_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    usage = _usage(spark, data_dir)
+    priced = model_calls.price_llm_calls(usage, read_table(spark, data_dir, "prices"))
+    return model_calls.daily_model_cost(usage, priced)
+
+
+def import_llm_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    usage = _usage(spark, data_dir)
+    priced = model_calls.price_llm_calls(usage, read_table(spark, data_dir, "prices"))
+    return model_calls.import_llm_responses(usage, priced, spans(spark, data_dir))
+
+
+def pair_callbacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    session.prepare(spark)
+    return callbacks.pair_callbacks(read_table(spark, data_dir, "callbacks"))
