@@ -10,9 +10,11 @@ the operators are the same.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faultline import session
-from faultline.operators import callbacks, enrich, errors, ingest, model_calls, runs, stats
+from faultline.operators import alerts, callbacks, enrich, errors, ingest, model_calls, runs, stats
+from faultline.operators.common import DEFAULT_AS_OF, as_of_literal
 from faultline.sources import read_span_events, read_table
 
 
@@ -254,3 +256,62 @@ def import_llm_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def pair_callbacks(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
     return callbacks.pair_callbacks(read_table(spark, data_dir, "callbacks"))
+
+
+# Alerts
+
+def _rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    session.prepare(spark)
+    return alerts.accepted_rules(read_table(spark, data_dir, "rule_requests"))
+
+
+def validate_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    session.prepare(spark)
+    return alerts.validate_rules(read_table(spark, data_dir, "rule_requests"))
+
+
+def register_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _rules(spark, data_dir).select(*alerts.RULE_COLUMNS)
+
+
+def list_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return alerts.list_rules(register_rules(spark, data_dir))
+
+
+def scope_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = alerts.scope_metrics(_rules(spark, data_dir), spans(spark, data_dir))
+    return m.select("name", "created_at", "total", "errors", "failure_rate")
+
+
+def evaluate_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    fired = alerts.evaluate_rules(_rules(spark, data_dir), spans(spark, data_dir))
+    return fired.select(*alerts.FIRING_COLUMNS)
+
+
+def _replayed(spark: SparkSession, data_dir: str) -> DataFrame:
+    times = read_table(spark, data_dir, "evaluation_times")
+    return alerts.replay(_rules(spark, data_dir), spans(spark, data_dir), times)
+
+
+def replay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _replayed(spark, data_dir).select(*alerts.FIRING_COLUMNS)
+
+
+def recent_firings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return alerts.recent_firings(_replayed(spark, data_dir))
+
+
+def apply_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Breaches at the default clock that survive the replayed history's earlier firings."""
+    rules, sp = _rules(spark, data_dir), spans(spark, data_dir)
+    earlier = _replayed(spark, data_dir).where(F.col("fired_at") < as_of_literal(DEFAULT_AS_OF))
+    kept = alerts.apply_cooldown(alerts.breaches(rules, sp), earlier)
+    return kept.select(*alerts.FIRING_COLUMNS)
+
+
+def record_firings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return alerts.record_firings(alerts.evaluate_rules(_rules(spark, data_dir), spans(spark, data_dir)))
+
+
+def route_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    return alerts.route_notifications(alerts.evaluate_rules(_rules(spark, data_dir), spans(spark, data_dir)))
