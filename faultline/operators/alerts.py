@@ -304,13 +304,14 @@ def _with_counts(df: DataFrame, x: str, out: str, lookup: DataFrame, bucket_us:
 
 
 def replay(rules: DataFrame, spans: DataFrame, times: DataFrame, bounded_above: bool = True,
-           versions: bool = False) -> DataFrame:
+           versions: bool = False, earlier: DataFrame | None = None) -> DataFrame:
     """Firings of evaluating every enabled rule at each evaluation time, with sequential cooldown.
 
     ``spans`` are counted at time t when t - window <= start_time (and start_time <= t
     when ``bounded_above``). With ``versions``, ``spans`` holds every delivered
     version of a span with ``_valid_from`` and ``_valid_to`` (micros, half-open),
-    and a version counts only at times within its validity.
+    and a version counts only at times within its validity. ``earlier`` firings
+    (name, created_at, fired_at) seed each rule's cooldown.
     """
     spark = spans.sparkSession
     keyed = _keyed_rules(rules.where(F.col("enabled")))
@@ -369,10 +370,16 @@ def replay(rules: DataFrame, spans: DataFrame, times: DataFrame, bounded_above:
     hits = g.where(_compares()).select(
         "id", "name", "created_at", "window_minutes", "scope_tool", "scope_agent", "metric", "comparator",
         "threshold", "value", F.col("t").alias("_t"), "_w")
+    if earlier is not None:
+        seeds = earlier.groupBy("name", "created_at").agg(F.max(F.unix_micros("fired_at")).alias("_seed"))
+        hits = hits.join(seeds, ["name", "created_at"], "left")
+    else:
+        hits = hits.withColumn("_seed", F.lit(None).cast("long"))
     def sequential_cooldown(rows: pd.DataFrame) -> pd.DataFrame:
         # Defined here so it ships to the Python workers by value.
         rows = rows.sort_values("_t")
-        keep, last = [], None
+        seed = rows["_seed"].iloc[0] if len(rows) else None
+        keep, last = [], (None if seed is None or pd.isna(seed) else int(seed))
         for t, w in zip(rows["_t"].tolist(), rows["_w"].tolist()):
             fire = last is None or last < t - w
             keep.append(fire)
@@ -394,3 +401,24 @@ def recent_firings(firings: DataFrame, limit: int = 50) -> DataFrame:
     order = [F.col("fired_at").desc(), F.col("name").asc(), F.col("created_at").asc()]
     top = firings.select(*FIRING_COLUMNS).orderBy(*order).limit(limit)
     return positioned(top, order, "int")
+
+
+def span_versions(flat: DataFrame) -> DataFrame:
+    """Every valid delivered version of a span with the clock range in which it is the latest.
+
+    A version is current from its ``received_at`` until the next version of the
+    same span_id in delivery order arrives (half-open, in micros; open-ended
+    for the last one). Span ids do not skew, so the window is cheap.
+    """
+    w = Window.partitionBy("span_id").orderBy("received_at", "batch_id", "batch_pos")
+    return (flat.withColumn("_valid_from", F.unix_micros("received_at"))
+            .withColumn("_valid_to", F.lead(F.unix_micros("received_at")).over(w)))
+
+
+def delivery_alerts(rules: DataFrame, versions: DataFrame, times: DataFrame,
+                    earlier: DataFrame | None = None) -> DataFrame:
+    """Firings of evaluating every rule after each delivery time, over the spans ingested by then.
+
+    ``times`` holds the delivery times as ``as_of``; windows have a lower bound only.
+    """
+    return replay(rules, versions, times, bounded_above=False, versions=True, earlier=earlier)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from faultline import session
 from faultline.operators import alerts, callbacks, enrich, errors, ingest, model_calls, runs, stats
 from faultline.operators.common import DEFAULT_AS_OF, as_of_literal
-from faultline.sources import read_span_events, read_table
+from faultline.plans import jobs
+from faultline.sources import read_span_events, read_table, span_table
 
 
 def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -315,3 +316,31 @@ def record_firings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.route_notifications(alerts.evaluate_rules(_rules(spark, data_dir), spans(spark, data_dir)))
+
+
+# Jobs that write tables (into fresh folders under the session's checkpoint root)
+
+def _built_snapshot(spark: SparkSession, data_dir: str) -> str:
+    root = session.scratch_path(spark, "spans")
+    return jobs.ingest_job(spark, raw_events(spark, data_dir), root, session.scratch_path(spark, "quarantine"))
+
+
+def write_span_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the span table by day and read every row back (an unbounded range)."""
+    stored = span_table.read_span_table(spark, _built_snapshot(spark, data_dir))
+    return stored.select("span_id", "run_id", "day", "start_time", "service", "agent", "status")
+
+
+def export_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return span_table.export_spans(spans(spark, data_dir))
+
+
+def health_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    snapshot = _built_snapshot(spark, data_dir)
+    return jobs.health_report_job(spark, snapshot, session.scratch_path(spark, "health"))
+
+
+def alert_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    session.prepare(spark)
+    requests = read_table(spark, data_dir, "rule_requests")
+    return jobs.alert_cycle_job(spark, requests, spans(spark, data_dir), session.scratch_path(spark, "alerts"))
