@@ -108,14 +108,16 @@ def promote_orphans(events: DataFrame) -> DataFrame:
     attrs = _attributes_variant()
     attr_agent = J.string_field(attrs, "agent")
     orphan = F.col("run_id").isNull() | (F.col("run_id") == "")
-    return (events
-            .withColumn("agent", F.when(orphan, F.coalesce(F.nullif(attr_agent, F.lit("")), F.col("name")))
-                        .otherwise(attr_agent))
-            .withColumn("promoted", orphan)
-            .withColumn("run_id", F.when(orphan, F.concat(F.lit(ORPHAN_RUN_PREFIX), F.col("span_id")))
-                        .otherwise(F.col("run_id")))
-            .withColumn("parent_id", F.when(orphan, F.lit(None).cast("string")).otherwise(F.col("parent_id")))
-            .withColumn("kind", F.when(orphan, F.lit("run")).otherwise(F.col("kind"))))
+    others = [c for c in events.columns if c not in ("run_id", "parent_id", "kind", "agent", "promoted")]
+    return events.select(
+        *others,
+        F.when(orphan, F.concat(F.lit(ORPHAN_RUN_PREFIX), F.col("span_id"))).otherwise(F.col("run_id"))
+        .alias("run_id"),
+        F.when(orphan, F.lit(None).cast("string")).otherwise(F.col("parent_id")).alias("parent_id"),
+        F.when(orphan, F.lit("run")).otherwise(F.col("kind")).alias("kind"),
+        F.when(orphan, F.coalesce(F.nullif(attr_agent, F.lit("")), F.col("name"))).otherwise(attr_agent)
+        .alias("agent"),
+        orphan.alias("promoted"))
 
 
 def flatten_fields(events: DataFrame) -> DataFrame:
