@@ -143,12 +143,17 @@ def flatten_fields(events: DataFrame) -> DataFrame:
         F.when(err_present, J.string_field(err, "type")).alias("error_type"),
         F.when(err_present, J.string_field(err, "message")).alias("error_message"),
         F.when(err_present, J.string_field(err, "fingerprint")).alias("client_fingerprint"),
-        F.timestamp_seconds("start_time").alias("start_time"),
-        F.timestamp_seconds("end_time").alias("end_time"),
-        F.to_date(F.timestamp_seconds("start_time")).alias("day"),
+        epoch_seconds_to_timestamp("start_time").alias("start_time"),
+        epoch_seconds_to_timestamp("end_time").alias("end_time"),
+        F.to_date(epoch_seconds_to_timestamp("start_time")).alias("day"),
     )
 
 
+def epoch_seconds_to_timestamp(c: str) -> Column:
+    """Epoch seconds (double) to a timestamp, to the nearest microsecond (ties to even)."""
+    return F.timestamp_micros(F.bround(F.col(c) * 1_000_000.0, 0).cast("long"))
+
+
 def with_fingerprint(spans: DataFrame) -> DataFrame:
     """Client fingerprint when non-empty, else the computed one; null without an error."""
     computed = X.fingerprint("error_type", "tool", "agent", "error_message")

@@ -1,7 +1,343 @@
 """Reference SQL (DuckDB dialect) for reports whose result SQL can state exactly.
 
-Each statement reads the raw tables as views under their own names. The
-tests compare the Spark reports with these statements over the same data.
+Each statement reads the raw tables as views under their own names
+(``span_events``, ``rule_requests``, ``llm_responses``, ``prices``) and
+restates a report's rules independently of the Spark code: validation,
+orphan promotion, latest delivery, hot fields, message templates and
+fingerprints. The tests compare the Spark reports with these statements.
+
+RE2 (DuckDB's regex engine) has neither Unicode ``\\s`` nor possessive
+quantifiers, so white space is spelled out and the path mask is greedy.
 """
 
-REFERENCE_SQL: dict[str, str] = {}
+from __future__ import annotations
+
+
+def _lit(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+# White space as Python's str.strip() sees it, as an RE2 class body.
+_WS = (r"\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}"
+       r"\x{202f}\x{205f}\x{3000}")
+# Message masks in order, RE2 form.
+_MASKS = [
+    (r"0x[0-9a-fA-F]+", "<hex>"),
+    (r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}", "<uuid>"),
+    (rf"(?:/[^/{_WS}]+)+/?", "<path>"),
+    (r"""'[^']*'|"[^"]*\"""", "<str>"),
+    (r"\p{Nd}+(?:\.\p{Nd}+)?", "<n>"),
+    (rf"[{_WS}]+", " "),
+]
+
+
+def _strip(expr: str) -> str:
+    return f"regexp_replace({expr}, {_lit(f'^[{_WS}]+|[{_WS}]+$')}, '', 'g')"
+
+
+def _template(expr: str) -> str:
+    text = _strip(expr)
+    for pattern, repl in _MASKS:
+        text = f"regexp_replace({text}, {_lit(pattern)}, {_lit(repl)}, 'g')"
+    return f"(CASE WHEN {expr} IS NULL OR {expr} = '' THEN '' ELSE lower({_strip(text)}) END)"
+
+
+def _fingerprint(etype: str, tool: str, agent: str, message: str) -> str:
+    t = _strip(f"(CASE WHEN {etype} IS NULL OR {etype} = '' THEN 'UnknownError' ELSE {etype} END)")
+    parts = " || chr(31) || ".join([t, _strip(f"coalesce({tool}, '')"), _strip(f"coalesce({agent}, '')"),
+                                    _template(message)])
+    return f"substr(sha1({parts}), 1, 16)"
+
+
+def _jstr(doc: str, key: str) -> str:
+    return (f"(CASE WHEN json_type({doc}, '$.{key}') = 'VARCHAR' "
+            f"THEN json_extract_string({doc}, '$.{key}') END)")
+
+
+def _jnum(doc: str, key: str) -> str:
+    return (f"(CASE WHEN json_type({doc}, '$.{key}') IN ('UBIGINT', 'BIGINT', 'DOUBLE') "
+            f"THEN CAST(json_extract({doc}, '$.{key}') AS DOUBLE) END)")
+
+
+def _reject(run_id: str) -> str:
+    return f"""CASE
+      WHEN span_id IS NULL THEN 'missing_span_id'
+      WHEN {run_id} IS NULL THEN 'missing_run_id'
+      WHEN name IS NULL THEN 'missing_name'
+      WHEN start_time IS NULL OR isnan(start_time) OR isinf(start_time) THEN 'missing_start_time'
+      WHEN attrs_obj IS NULL THEN 'bad_attributes'
+      WHEN error IS NOT NULL AND NOT coalesce(json_valid(error) AND json_type(error) IN ('OBJECT', 'NULL'), false)
+        THEN 'bad_error'
+      WHEN (input IS NOT NULL AND NOT json_valid(input)) OR (output IS NOT NULL AND NOT json_valid(output))
+        THEN 'bad_payload'
+    END"""
+
+
+# Defaults, object check of attributes, orphan promotion and validation of every delivered event.
+CHECKED_EVENTS_CTE = f"""
+ev AS (
+  SELECT *, coalesce(kind, 'span') AS kind_d, coalesce(status, 'ok') AS status_d,
+         coalesce(attributes, '{{}}') AS attrs_d,
+         (run_id IS NULL OR run_id = '') AS orphan
+  FROM span_events
+), ev2 AS (
+  SELECT *, CASE WHEN json_valid(attrs_d) AND json_type(attrs_d) = 'OBJECT' THEN attrs_d END AS attrs_obj,
+         CASE WHEN orphan THEN 'orphan-' || span_id ELSE run_id END AS run_id_p
+  FROM ev
+), checked AS (
+  SELECT *, {_reject('run_id_p')} AS reject_reason, {_reject('run_id')} AS raw_reject_reason
+  FROM ev2
+)"""
+
+# The span table: latest valid delivery per span_id with its hot fields and fingerprint.
+SPAN_TABLE_CTE = f"""{CHECKED_EVENTS_CTE},
+latest AS (
+  SELECT * FROM checked WHERE reject_reason IS NULL
+  QUALIFY row_number() OVER (PARTITION BY span_id ORDER BY received_at DESC, batch_id DESC, batch_pos DESC) = 1
+), lifted AS (
+  SELECT *, CASE WHEN error IS NOT NULL AND json_type(error) = 'OBJECT' AND len(json_keys(error)) > 0
+                 THEN error END AS err,
+         {_jstr('attrs_obj', 'agent')} AS attr_agent
+  FROM latest
+), spans AS (
+  SELECT span_id, run_id_p AS run_id, CASE WHEN orphan THEN NULL ELSE parent_id END AS parent_id, name,
+         CASE WHEN orphan THEN 'run' ELSE kind_d END AS kind, status_d AS status,
+         to_timestamp(start_time) AS start_time, to_timestamp(end_time) AS end_time, duration_ms,
+         coalesce({_jstr('attrs_obj', 'service')}, 'default') AS service,
+         CASE WHEN orphan THEN coalesce(nullif(attr_agent, ''), name) ELSE attr_agent END AS agent,
+         {_jstr('attrs_obj', 'tool')} AS tool, {_jstr('attrs_obj', 'model')} AS model,
+         coalesce({_jnum('attrs_obj', 'cost_usd')}, 0.0) AS cost_usd,
+         {_jstr('err', 'type')} AS error_type, {_jstr('err', 'message')} AS error_message,
+         {_jstr('err', 'fingerprint')} AS client_fingerprint,
+         attrs_d AS attributes, input, output, err AS error, otel_trace_id, otel_span_id, batch_service,
+         CAST(to_timestamp(start_time) AS DATE) AS day
+  FROM lifted
+), span_table AS (
+  SELECT * EXCLUDE (client_fingerprint),
+         CASE WHEN error IS NOT NULL THEN coalesce(nullif(client_fingerprint, ''),
+              {_fingerprint('error_type', 'tool', 'agent', 'error_message')}) END AS fingerprint
+  FROM spans
+)"""
+
+INGEST_SPANS_SQL = f"""WITH {SPAN_TABLE_CTE}
+SELECT span_id, run_id, parent_id, name, kind, status, start_time, end_time, duration_ms, service, agent, tool,
+       model, cost_usd, fingerprint, error_type, error_message, attributes, input, output, error, otel_trace_id,
+       otel_span_id, batch_service, day
+FROM span_table"""
+
+VALIDATE_SPANS_SQL = f"""WITH {CHECKED_EVENTS_CTE}
+SELECT batch_id, batch_pos, span_id, raw_reject_reason IS NULL AS valid, raw_reject_reason AS reject_reason
+FROM checked"""
+
+NORMALIZE_MESSAGES_SQL = f"""WITH {SPAN_TABLE_CTE}
+SELECT span_id, {_template('error_message')} AS template FROM span_table WHERE error IS NOT NULL"""
+
+FINGERPRINT_ERRORS_SQL = f"""WITH {SPAN_TABLE_CTE}
+SELECT span_id, {_fingerprint('error_type', 'tool', 'agent', 'error_message')} AS computed, fingerprint
+FROM span_table WHERE error IS NOT NULL"""
+
+FILTER_ERRORS_SQL = f"""WITH {SPAN_TABLE_CTE}
+SELECT span_id, run_id, fingerprint, start_time FROM span_table
+WHERE status = 'error' AND fingerprint IS NOT NULL"""
+
+_GROUPS = """groups AS (
+  SELECT fingerprint, count(*) AS count, min(start_time) AS first_seen, max(start_time) AS last_seen,
+         arg_min(CASE WHEN error_type IS NULL OR error_type = '' THEN 'UnknownError' ELSE error_type END,
+                 (start_time, span_id)) AS error_type,
+         arg_min(coalesce(error_message, ''), (start_time, span_id)) AS sample_message,
+         arg_min(struct_pack(t := tool), (start_time, span_id)).t AS tool,
+         arg_min(struct_pack(a := agent), (start_time, span_id)).a AS agent,
+         arg_min(run_id, (start_time, span_id)) AS sample_run_id,
+         list_sort(list_distinct(list(agent) FILTER (WHERE agent IS NOT NULL AND agent <> ''))) AS affected_agents,
+         list_sort(list_distinct(list(tool) FILTER (WHERE tool IS NOT NULL AND tool <> ''))) AS affected_tools
+  FROM span_table WHERE status = 'error' AND fingerprint IS NOT NULL
+  GROUP BY fingerprint
+)"""
+
+ERROR_GROUPS_SQL = f"""WITH {SPAN_TABLE_CTE}, {_GROUPS}
+SELECT fingerprint, count, first_seen, last_seen, error_type, sample_message, tool, agent, sample_run_id
+FROM groups"""
+
+ERROR_GROUP_REACH_SQL = f"""WITH {SPAN_TABLE_CTE}, {_GROUPS}
+SELECT fingerprint, coalesce(affected_agents, []) AS affected_agents, coalesce(affected_tools, []) AS affected_tools
+FROM groups"""
+
+ERROR_FEED_SQL = f"""WITH {SPAN_TABLE_CTE}, {_GROUPS}
+SELECT CAST(row_number() OVER (ORDER BY last_seen DESC, fingerprint) - 1 AS INTEGER) AS position,
+       fingerprint, count, first_seen, last_seen, error_type, sample_message, tool, agent, sample_run_id,
+       coalesce(affected_agents, []) AS affected_agents, coalesce(affected_tools, []) AS affected_tools
+FROM groups ORDER BY last_seen DESC, fingerprint LIMIT 50"""
+
+ERROR_FEED_TOTALS_SQL = f"""WITH {SPAN_TABLE_CTE}, {_GROUPS},
+page AS (SELECT * FROM groups ORDER BY last_seen DESC, fingerprint LIMIT 50)
+SELECT CAST(count(*) AS BIGINT) AS groups, CAST(coalesce(sum(count), 0) AS BIGINT) AS failures FROM page"""
+
+ERROR_GROUP_DAILY_SQL = f"""WITH {SPAN_TABLE_CTE}
+SELECT fingerprint, CAST(start_time AS DATE) AS day, count(*) AS errors, count(DISTINCT run_id) AS runs
+FROM span_table WHERE status = 'error' AND fingerprint IS NOT NULL GROUP BY ALL"""
+
+PICK_ROOTS_SQL = f"""WITH {SPAN_TABLE_CTE}
+SELECT run_id, arg_min(span_id, (kind <> 'run', start_time, span_id)) AS root_span_id,
+       bool_or(kind = 'run') AS has_run_kind
+FROM span_table GROUP BY run_id"""
+
+RUN_ROLLUP_SQL = f"""WITH {SPAN_TABLE_CTE}
+SELECT run_id, count(*) AS span_count, count(error) AS error_count,
+       CAST(round(sum(CAST(cost_usd AS DECIMAL(38, 15))), 6) AS DOUBLE) AS cost_usd
+FROM span_table GROUP BY run_id"""
+
+FIRST_ERROR_SQL = f"""WITH {SPAN_TABLE_CTE}
+SELECT run_id, arg_min(span_id, (start_time, span_id)) AS span_id,
+       arg_min(error_type, (start_time, span_id)) AS error_type
+FROM span_table WHERE error_type IS NOT NULL GROUP BY run_id"""
+
+
+def _rate(errors: str, total: str) -> str:
+    return (f"(CASE WHEN {total} = 0 THEN 0.0 ELSE CAST((20000 * {errors} + {total}) // (2 * {total}) AS DOUBLE)"
+            f" / 10000 END)")
+
+
+OVERVIEW_STATS_SQL = f"""WITH {SPAN_TABLE_CTE},
+agg AS (
+  SELECT count(*) FILTER (WHERE kind = 'run') AS total_runs,
+         count(*) FILTER (WHERE kind = 'run' AND status = 'error') AS errors,
+         avg(duration_ms) FILTER (WHERE kind = 'run') AS avg_ms,
+         sum(CAST(cost_usd AS DECIMAL(38, 15))) AS cost
+  FROM span_table
+)
+SELECT CAST(total_runs AS BIGINT) AS total_runs, 1 - {_rate('errors', 'total_runs')} AS success_rate,
+       {_rate('errors', 'total_runs')} AS error_rate,
+       coalesce(CAST(round(CAST(avg_ms AS DECIMAL(38, 10)), 2) AS DOUBLE), 0.0) AS avg_latency_ms,
+       coalesce(CAST(round(cost, 6) AS DOUBLE), 0.0) AS total_cost_usd
+FROM agg"""
+
+DAILY_TREND_SQL = f"""WITH {SPAN_TABLE_CTE},
+per AS (
+  SELECT strftime(start_time, '%Y-%m-%d') AS date, count(*) AS runs,
+         count(*) FILTER (WHERE status = 'error') AS errors
+  FROM span_table
+  WHERE kind = 'run' AND start_time >= TIMESTAMPTZ '2025-03-24 00:00:00+00'
+  GROUP BY 1
+)
+SELECT CAST(row_number() OVER (ORDER BY date) - 1 AS INTEGER) AS position, date, runs, errors FROM per"""
+
+
+def _top(where: str, key: str) -> str:
+    return f"""WITH {SPAN_TABLE_CTE},
+g AS (
+  SELECT {key} AS name, count(*) AS total, count(*) FILTER (WHERE status = 'error') AS errors
+  FROM span_table WHERE {where} GROUP BY {key}
+), t AS (SELECT * FROM g WHERE errors > 0 ORDER BY errors DESC, name LIMIT 5)
+SELECT CAST(row_number() OVER (ORDER BY errors DESC, name) - 1 AS INTEGER) AS position, name, total, errors,
+       {_rate('errors', 'total')} AS error_rate
+FROM t"""
+
+
+TOP_FAILING_TOOLS_SQL = _top("kind = 'tool' AND tool IS NOT NULL", "tool")
+TOP_FAILING_AGENTS_SQL = _top("kind = 'run' AND agent IS NOT NULL", "agent")
+
+TOOL_FAILURE_DAILY_SQL = f"""WITH {SPAN_TABLE_CTE},
+g AS (
+  SELECT tool, CAST(start_time AS DATE) AS day, count(*) AS total, count(*) FILTER (WHERE status = 'error') AS errors
+  FROM span_table WHERE kind = 'tool' AND tool IS NOT NULL GROUP BY ALL
+)
+SELECT tool, day, total, errors, {_rate('errors', 'total')} AS error_rate FROM g"""
+
+SERVICE_HEALTH_SQL = f"""WITH {SPAN_TABLE_CTE},
+cost AS (
+  SELECT run_id, round(sum(CAST(cost_usd AS DECIMAL(38, 15))), 6) AS run_cost FROM span_table GROUP BY run_id
+), g AS (
+  SELECT r.service, count(*) AS runs, count(*) FILTER (WHERE r.status = 'error') AS errors,
+         CAST(sum(coalesce(c.run_cost, 0)) AS DOUBLE) AS cost_usd
+  FROM span_table r LEFT JOIN cost c USING (run_id) WHERE r.kind = 'run' GROUP BY r.service
+)
+SELECT service, runs, errors, {_rate('errors', 'runs')} AS error_rate, cost_usd FROM g"""
+
+VALIDATE_RULES_SQL = r"""WITH p AS (
+  SELECT *, regexp_matches(coalesce(condition, ''),
+         '^[\t\n\x0b\x0c\r\x1c-\x1f ]*(\w+)[\t\n\x0b\x0c\r\x1c-\x1f ]*(>=|<=|>|<|==)[\t\n\x0b\x0c\r\x1c-\x1f ]*([0-9]*\.?[0-9]+)[\t\n\x0b\x0c\r\x1c-\x1f ]*$') AS ok,
+         regexp_extract(coalesce(condition, ''),
+         '^[\t\n\x0b\x0c\r\x1c-\x1f ]*(\w+)[\t\n\x0b\x0c\r\x1c-\x1f ]*(>=|<=|>|<|==)[\t\n\x0b\x0c\r\x1c-\x1f ]*([0-9]*\.?[0-9]+)[\t\n\x0b\x0c\r\x1c-\x1f ]*$',
+         ['metric', 'op', 'num']) AS m
+  FROM rule_requests
+)
+SELECT name, requested_at,
+       CASE WHEN ok THEN m.metric END AS metric, CASE WHEN ok THEN m.op END AS comparator,
+       CASE WHEN ok THEN TRY_CAST(m.num AS DOUBLE) END AS threshold,
+       CASE WHEN NOT ok THEN 'bad_condition'
+            WHEN m.metric NOT IN ('failure_rate', 'error_count', 'total') THEN 'unknown_metric'
+            WHEN coalesce(channel, 'webhook') = 'webhook' AND coalesce(webhook_url, '') = '' THEN 'missing_webhook_url'
+       END AS reject_reason
+FROM p"""
+
+_USAGE_CTE = """calls AS (
+  SELECT * FROM llm_responses QUALIFY row_number() OVER (PARTITION BY span_id ORDER BY span_id) = 1
+), usage AS (
+  SELECT span_id, run_id, coalesce(model, 'unknown') AS model, start_time, latency_ms, error IS NOT NULL AS failed,
+         error,
+         CASE WHEN json_type(response, '$.usage.prompt_tokens') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+              THEN CAST(CAST(json_extract(response, '$.usage.prompt_tokens') AS DOUBLE) AS BIGINT) ELSE 0 END AS p,
+         CASE WHEN json_type(response, '$.usage.completion_tokens') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+              THEN CAST(CAST(json_extract(response, '$.usage.completion_tokens') AS DOUBLE) AS BIGINT) ELSE 0 END AS c,
+         CASE WHEN json_type(response, '$.usage.total_tokens') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+              THEN CAST(CAST(json_extract(response, '$.usage.total_tokens') AS DOUBLE) AS BIGINT) END AS t
+  FROM calls
+)"""
+
+EXTRACT_LLM_USAGE_SQL = f"""WITH {_USAGE_CTE}
+SELECT span_id, run_id, 'openai.' || model AS name, 'llm' AS kind,
+       CASE WHEN failed THEN 'error' ELSE 'ok' END AS status, model, start_time,
+       to_timestamp((epoch_us(start_time) + CAST(trunc(latency_ms * 1000) AS BIGINT)) / 1000000.0) AS end_time,
+       CAST(round(CAST(latency_ms AS DECIMAL(38, 12)), 2) AS DOUBLE) AS latency_ms,
+       CASE WHEN NOT failed THEN p END AS prompt_tokens, CASE WHEN NOT failed THEN c END AS completion_tokens,
+       CASE WHEN NOT failed THEN coalesce(t, p + c) END AS total_tokens,
+       CASE WHEN failed AND json_type(error, '$.type') = 'VARCHAR' THEN json_extract_string(error, '$.type') END
+         AS error_type,
+       CASE WHEN failed AND json_type(error, '$.message') = 'VARCHAR' THEN json_extract_string(error, '$.message') END
+         AS error_message
+FROM usage"""
+
+
+def _price_sql(order: str) -> str:
+    return f"""WITH {_USAGE_CTE},
+ok AS (SELECT * FROM usage WHERE NOT failed),
+matched AS (
+  SELECT m.model, arg_min(pr, {order}) AS pr
+  FROM (SELECT DISTINCT model FROM ok) m JOIN prices pr ON starts_with(m.model, pr.prefix)
+  GROUP BY m.model
+)
+SELECT ok.span_id, ok.model, matched.pr.prefix AS matched_prefix, ok.p AS prompt_tokens,
+       ok.c AS completion_tokens,
+       CAST((ok.p * coalesce(matched.pr.prompt_nano_usd, 1000) + ok.c * coalesce(matched.pr.completion_nano_usd, 2000)
+             + 500) // 1000 AS DOUBLE) / 1000000 AS cost_usd
+FROM ok LEFT JOIN matched USING (model)"""
+
+
+PRICE_LLM_CALLS_SQL = _price_sql("pr.priority")
+PRICE_LLM_CALLS_LONGEST_SQL = _price_sql("(-length(pr.prefix), pr.priority)")
+
+REFERENCE_SQL: dict[str, str] = {
+    "ingest_spans": INGEST_SPANS_SQL,
+    "validate_spans": VALIDATE_SPANS_SQL,
+    "normalize_messages": NORMALIZE_MESSAGES_SQL,
+    "fingerprint_errors": FINGERPRINT_ERRORS_SQL,
+    "filter_errors": FILTER_ERRORS_SQL,
+    "error_groups": ERROR_GROUPS_SQL,
+    "error_group_reach": ERROR_GROUP_REACH_SQL,
+    "error_feed": ERROR_FEED_SQL,
+    "error_feed_totals": ERROR_FEED_TOTALS_SQL,
+    "error_group_daily": ERROR_GROUP_DAILY_SQL,
+    "pick_roots": PICK_ROOTS_SQL,
+    "run_rollup": RUN_ROLLUP_SQL,
+    "first_error": FIRST_ERROR_SQL,
+    "overview_stats": OVERVIEW_STATS_SQL,
+    "daily_trend": DAILY_TREND_SQL,
+    "top_failing_tools": TOP_FAILING_TOOLS_SQL,
+    "top_failing_agents": TOP_FAILING_AGENTS_SQL,
+    "tool_failure_daily": TOOL_FAILURE_DAILY_SQL,
+    "service_health": SERVICE_HEALTH_SQL,
+    "validate_rules": VALIDATE_RULES_SQL,
+    "extract_llm_usage": EXTRACT_LLM_USAGE_SQL,
+    "price_llm_calls": PRICE_LLM_CALLS_SQL,
+    "price_llm_calls_longest": PRICE_LLM_CALLS_LONGEST_SQL,
+}
