@@ -52,8 +52,24 @@ def read_span_batches(events: DataFrame) -> DataFrame:
             .withColumn("attributes", F.coalesce("attributes", F.lit(DEFAULT_ATTRIBUTES))))
 
 
-def _error_is_object_or_null(error: Column) -> Column:
-    return (J.looks_like_object(error) & J.is_valid(error)) | J.is_json_null(error)
+# Parsed payloads, added once as helper columns so each JSON text is parsed a single time.
+PARSED = {"_attrs_v": "attributes", "_error_v": "error"}
+
+
+def with_parsed(events: DataFrame) -> DataFrame:
+    """Add the attributes and error payloads as variants (null when not valid JSON)."""
+    if "_attrs_v" in events.columns:
+        return events
+    return events.select("*", J.parse("attributes").alias("_attrs_v"), J.parse("error").alias("_error_v"))
+
+
+def drop_parsed(df: DataFrame) -> DataFrame:
+    return df.drop(*[c for c in PARSED if c in df.columns])
+
+
+def _error_is_object_or_null() -> Column:
+    v = F.col("_error_v")
+    return (J.looks_like_object("error") & v.isNotNull()) | F.is_variant_null(v)
 
 
 def reject_reason(atomic: bool = False) -> Column:
@@ -64,9 +80,9 @@ def reject_reason(atomic: bool = False) -> Column:
         .when(F.col("run_id").isNull(), "missing_run_id")
         .when(F.col("name").isNull(), "missing_name")
         .when(st.isNull() | F.isnan(st) | (F.abs(st) == float("inf")), "missing_start_time")
-        .when(F.col("attributes").isNotNull() & ~F.coalesce(J.is_object("attributes"), F.lit(False)),
-              "bad_attributes")
-        .when(F.col("error").isNotNull() & ~F.coalesce(_error_is_object_or_null(F.col("error")), F.lit(False)),
+        .when(F.col("attributes").isNotNull()
+              & ~(J.looks_like_object("attributes") & F.col("_attrs_v").isNotNull()), "bad_attributes")
+        .when(F.col("error").isNotNull() & ~F.coalesce(_error_is_object_or_null(), F.lit(False)),
               "bad_error")
         .when((F.col("input").isNotNull() & ~J.is_valid("input"))
               | (F.col("output").isNotNull() & ~J.is_valid("output")), "bad_payload")
@@ -79,7 +95,7 @@ def reject_reason(atomic: bool = False) -> Column:
 
 
 def with_reject_reason(events: DataFrame, atomic: bool = False) -> DataFrame:
-    return events.withColumn("reject_reason", reject_reason(atomic))
+    return with_parsed(events).withColumn("reject_reason", reject_reason(atomic))
 
 
 def validate_spans(events: DataFrame, atomic: bool = False) -> DataFrame:
@@ -92,11 +108,11 @@ def validate_spans(events: DataFrame, atomic: bool = False) -> DataFrame:
 def split_valid(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid rows, quarantined rows) of a frame carrying ``reject_reason``."""
     return (checked.where(F.col("reject_reason").isNull()).drop("reject_reason"),
-            checked.where(F.col("reject_reason").isNotNull()))
+            drop_parsed(checked.where(F.col("reject_reason").isNotNull())))
 
 
 def _attributes_variant() -> Column:
-    return F.when(J.looks_like_object("attributes"), J.parse("attributes"))
+    return F.when(J.looks_like_object("attributes"), F.col("_attrs_v"))
 
 
 def promote_orphans(events: DataFrame) -> DataFrame:
@@ -105,6 +121,7 @@ def promote_orphans(events: DataFrame) -> DataFrame:
     Adds ``agent`` (the attribute string, or for orphans the non-empty attribute,
     else the span name) and ``promoted``. The new run id is ``orphan-<span_id>``.
     """
+    events = with_parsed(events)
     attrs = _attributes_variant()
     attr_agent = J.string_field(attrs, "agent")
     orphan = F.col("run_id").isNull() | (F.col("run_id") == "")
@@ -128,12 +145,14 @@ def flatten_fields(events: DataFrame) -> DataFrame:
     client_fingerprint, timestamps and day; an error of ``{}`` or JSON null
     becomes a null ``error``. Fingerprints are added by :func:`with_fingerprint`.
     """
+    events = with_parsed(events)
     attrs = _attributes_variant()
-    err = F.when(J.looks_like_object("error"), J.parse("error"))
+    err = F.when(J.looks_like_object("error"), F.col("_error_v"))
     err_present = err.isNotNull() & (J.type_of(err) != "OBJECT<>")
     agent = F.col("agent") if "agent" in events.columns else J.string_field(attrs, "agent")
+    keep = [c for c in events.columns if c not in ("agent", "start_time", "end_time", "error", *PARSED)]
     return events.select(
-        *[c for c in events.columns if c not in ("agent", "start_time", "end_time", "error")],
+        *keep,
         F.coalesce(J.string_field(attrs, "service"), F.lit(DEFAULT_SERVICE)).alias("service"),
         agent.alias("agent"),
         J.string_field(attrs, "tool").alias("tool"),
