@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from faultline.session import checkpoint_root
+
 # The default evaluation clock of the reports: the end of the data month.
 DEFAULT_AS_OF = dt.datetime(2025, 3, 31, 0, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -63,14 +65,18 @@ def rank_within(df: DataFrame, group: str, order: list[str], name: str = "positi
 
     Rows are range-partitioned on (group, order), so one huge group is spread
     over many tasks; each task numbers its sorted rows, and a small table of
-    per-(group, task) counts gives every piece its offset.
+    per-(group, task) counts gives every piece its offset. The numbered rows
+    are written once with a reliable checkpoint: range bounds come from a
+    sample, so evaluating them twice over an input of unstable row order could
+    cut the partitions differently.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [group, *order]
     tagged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
               .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mono", F.monotonically_increasing_id()))
+              .withColumn("_mono", F.monotonically_increasing_id())).checkpoint(eager=True)
     pieces = tagged.groupBy(group, "_pid").agg(F.min("_mono").alias("_first"),
                                                F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -44,7 +44,7 @@ def flatten_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def promote_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    promoted = ingest.promote_orphans(ingest.read_span_batches(raw_events(spark, data_dir)))
+    promoted = ingest.promote_orphans(raw_events(spark, data_dir))
     return promoted.select("batch_id", "batch_pos", "span_id", "run_id", "parent_id", "kind", "agent",
                            "promoted")
 

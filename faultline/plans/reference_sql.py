@@ -316,6 +316,212 @@ FROM ok LEFT JOIN matched USING (model)"""
 PRICE_LLM_CALLS_SQL = _price_sql("pr.priority")
 PRICE_LLM_CALLS_LONGEST_SQL = _price_sql("(-length(pr.prefix), pr.priority)")
 
+
+READ_SPAN_BATCHES_SQL = """SELECT batch_id, batch_pos, received_at, batch_service, span_id, run_id, parent_id, name,
+       coalesce(kind, 'span') AS kind, coalesce(status, 'ok') AS status, start_time, end_time, duration_ms,
+       coalesce(attributes, '{}') AS attributes, input, output, error, otel_trace_id, otel_span_id
+FROM span_events"""
+
+PROMOTE_ORPHANS_SQL = f"""WITH ev AS (
+  SELECT *, (run_id IS NULL OR run_id = '') AS orphan,
+         CASE WHEN json_valid(attributes) AND json_type(attributes) = 'OBJECT' THEN attributes END AS attrs_obj
+  FROM span_events
+)
+SELECT batch_id, batch_pos, span_id, CASE WHEN orphan THEN 'orphan-' || span_id ELSE run_id END AS run_id,
+       CASE WHEN orphan THEN NULL ELSE parent_id END AS parent_id,
+       CASE WHEN orphan THEN 'run' ELSE kind END AS kind,
+       CASE WHEN orphan THEN coalesce(nullif({_jstr('attrs_obj', 'agent')}, ''), name)
+            ELSE {_jstr('attrs_obj', 'agent')} END AS agent,
+       orphan AS promoted
+FROM ev"""
+
+FLATTEN_SPANS_SQL = f"""WITH {CHECKED_EVENTS_CTE}, lifted AS (
+  SELECT *, CASE WHEN error IS NOT NULL AND json_type(error) = 'OBJECT' AND len(json_keys(error)) > 0
+                 THEN error END AS err
+  FROM checked WHERE raw_reject_reason IS NULL
+), f AS (
+  SELECT batch_id, batch_pos, span_id, coalesce({_jstr('attrs_obj', 'service')}, 'default') AS service,
+         {_jstr('attrs_obj', 'agent')} AS agent, {_jstr('attrs_obj', 'tool')} AS tool,
+         {_jstr('attrs_obj', 'model')} AS model, coalesce({_jnum('attrs_obj', 'cost_usd')}, 0.0) AS cost_usd,
+         {_jstr('err', 'type')} AS error_type, {_jstr('err', 'message')} AS error_message,
+         {_jstr('err', 'fingerprint')} AS client_fingerprint, err,
+         to_timestamp(start_time) AS start_time, to_timestamp(end_time) AS end_time,
+         CAST(to_timestamp(start_time) AS DATE) AS day
+  FROM lifted
+)
+SELECT batch_id, batch_pos, span_id, service, agent, tool, model, cost_usd, error_type, error_message,
+       CASE WHEN err IS NOT NULL THEN coalesce(nullif(client_fingerprint, ''),
+            {_fingerprint('error_type', 'tool', 'agent', 'error_message')}) END AS fingerprint,
+       start_time, end_time, day
+FROM f"""
+
+UPSERT_SPANS_SQL = f"""WITH {CHECKED_EVENTS_CTE}
+SELECT span_id, batch_id, batch_pos, received_at, run_id, status_d AS status, end_time, duration_ms, error
+FROM checked WHERE raw_reject_reason IS NULL
+QUALIFY row_number() OVER (PARTITION BY span_id ORDER BY received_at DESC, batch_id DESC, batch_pos DESC) = 1"""
+
+_ROLLUP = """rollup AS (
+  SELECT run_id, count(*) AS span_count, count(error) AS error_count,
+         CAST(round(sum(CAST(cost_usd AS DECIMAL(38, 15))), 6) AS DOUBLE) AS cost_usd,
+         arg_min(error_type, (start_time, span_id)) FILTER (WHERE error_type IS NOT NULL) AS first_type
+  FROM span_table GROUP BY run_id
+), summaries AS (
+  SELECT r.span_id AS root_span_id, r.run_id,
+         CASE WHEN r.agent IS NULL OR r.agent = '' THEN 'unknown' ELSE r.agent END AS agent,
+         CASE WHEN r.service IS NULL OR r.service = '' THEN 'default' ELSE r.service END AS service,
+         CASE WHEN r.status IS NULL OR r.status = '' THEN 'ok' ELSE r.status END AS status,
+         r.start_time, r.end_time, r.duration_ms, r.input AS task,
+         coalesce(u.span_count, 0) AS span_count, coalesce(u.error_count, 0) AS error_count,
+         coalesce(u.cost_usd, 0.0) AS cost_usd, coalesce(r.error_type, u.first_type) AS error_type
+  FROM span_table r LEFT JOIN rollup u USING (run_id) WHERE r.kind = 'run'
+)"""
+
+RUN_SUMMARIES_SQL = f"""WITH {SPAN_TABLE_CTE}, {_ROLLUP}
+SELECT * FROM summaries"""
+
+LIST_RUNS_SQL = f"""WITH {SPAN_TABLE_CTE}, {_ROLLUP}
+SELECT CAST(row_number() OVER (ORDER BY start_time DESC, root_span_id) - 1 AS BIGINT) AS position, *
+FROM summaries ORDER BY start_time DESC, root_span_id LIMIT 50"""
+
+AGENT_DAILY_RUNS_SQL = f"""WITH {SPAN_TABLE_CTE}, {_ROLLUP}
+SELECT agent, CAST(start_time AS DATE) AS day, count(*) AS runs, count(*) FILTER (WHERE status = 'error') AS failed,
+       CAST(sum(CAST(cost_usd AS DECIMAL(38, 15))) AS DOUBLE) AS cost_usd, avg(duration_ms) AS avg_duration_ms
+FROM summaries GROUP BY ALL"""
+
+FILTER_RUNS_SQL = f"""WITH {SPAN_TABLE_CTE}
+SELECT span_id AS root_span_id, run_id, start_time FROM span_table WHERE kind = 'run'"""
+
+RUN_SPANS_SQL = f"""WITH {SPAN_TABLE_CTE}
+SELECT run_id, CAST(row_number() OVER (PARTITION BY run_id ORDER BY start_time, span_id) - 1 AS INTEGER) AS position,
+       span_id, parent_id, name, kind, status, start_time, end_time, duration_ms
+FROM span_table"""
+
+RUN_DETAILS_SQL = f"""WITH {SPAN_TABLE_CTE}, agg AS (
+  SELECT run_id, arg_min(span_id, (kind <> 'run', start_time, span_id)) AS root_span_id,
+         count(*) AS span_count, count(error) AS error_count,
+         CAST(round(sum(CAST(cost_usd AS DECIMAL(38, 15))), 6) AS DOUBLE) AS cost_usd,
+         bool_or(status = 'error') AS failed,
+         arg_min(struct_pack(t := error_type), (start_time, span_id)) FILTER (WHERE error IS NOT NULL) AS first_err
+  FROM span_table GROUP BY run_id
+)
+SELECT a.run_id, a.root_span_id, coalesce(r.agent, 'unknown') AS agent, r.service,
+       CASE WHEN a.failed THEN 'error' ELSE r.status END AS status, r.start_time, r.end_time, r.duration_ms,
+       r.input AS task, a.span_count, a.error_count, a.cost_usd, a.first_err.t AS error_type,
+       CAST(CASE WHEN json_type(r.attributes, '$.thoughts') = 'ARRAY'
+                 THEN json_array_length(r.attributes, '$.thoughts') ELSE 0 END AS INTEGER) AS thought_count
+FROM agg a JOIN span_table r ON r.span_id = a.root_span_id"""
+
+TRACE_TIMELINE_SQL = f"""WITH {SPAN_TABLE_CTE}, s AS (
+  SELECT span_id, run_id, start_time, epoch_us(start_time) AS su, epoch_us(coalesce(end_time, start_time)) AS eu
+  FROM span_table
+), r AS (
+  SELECT *, min(su) OVER (PARTITION BY run_id) AS t0, max(eu) OVER (PARTITION BY run_id) AS tmax,
+         row_number() OVER (PARTITION BY run_id ORDER BY start_time, span_id) - 1 AS pos
+  FROM s
+), t AS (SELECT *, greatest(tmax - t0, 1000) AS total FROM r)
+SELECT span_id, run_id, CAST(pos AS INTEGER) AS position,
+       CAST((20000 * (su - t0) + total) // (2 * total) AS DOUBLE) / 100 AS left_pct,
+       CASE WHEN eu >= su THEN greatest(CAST((20000 * (eu - su) + total) // (2 * total) AS DOUBLE) / 100, 1.5)
+            ELSE 1.5 END AS width_pct
+FROM t"""
+
+INHERIT_RUN_CONTEXT_SQL = f"""WITH {SPAN_TABLE_CTE}, roots AS (
+  SELECT run_id, arg_min(span_id, (start_time, span_id)) AS root_id,
+         arg_min(struct_pack(a := agent), (start_time, span_id)).a AS root_agent
+  FROM span_table WHERE kind = 'run' GROUP BY run_id
+)
+SELECT s.span_id, s.run_id,
+       CASE WHEN r.root_id IS NOT NULL AND s.span_id <> r.root_id AND s.parent_id IS NULL THEN r.root_id
+            ELSE s.parent_id END AS parent_id,
+       CASE WHEN r.root_id IS NOT NULL AND s.span_id <> r.root_id AND (s.agent IS NULL OR s.agent = '')
+            THEN r.root_agent ELSE s.agent END AS agent,
+       s.service
+FROM span_table s LEFT JOIN roots r USING (run_id)"""
+
+PROPAGATE_FAILURE_SQL = f"""WITH {SPAN_TABLE_CTE}, roots AS (
+  SELECT run_id, arg_min(span_id, (start_time, span_id)) AS root_id FROM span_table WHERE kind = 'run' GROUP BY run_id
+), failed AS (
+  SELECT s.run_id, bool_or(s.status = 'error') AS other_failed
+  FROM span_table s JOIN roots r USING (run_id) WHERE s.span_id <> r.root_id GROUP BY s.run_id
+)
+SELECT s.span_id, s.run_id,
+       CASE WHEN s.span_id = r.root_id AND coalesce(f.other_failed, false) THEN 'error' ELSE s.status END AS status,
+       CASE WHEN s.span_id = r.root_id AND coalesce(f.other_failed, false) THEN NULL ELSE s.error END AS error
+FROM span_table s LEFT JOIN roots r USING (run_id) LEFT JOIN failed f USING (run_id)"""
+
+DERIVE_DURATIONS_SQL = f"""WITH {SPAN_TABLE_CTE}
+SELECT span_id, coalesce(duration_ms, (epoch_us(end_time) - epoch_us(start_time)) / 1000.0) AS duration_ms,
+       duration_ms IS NULL AND end_time IS NOT NULL AS derived
+FROM span_table"""
+
+_FRAME = 'File "([^"\\n]*)", line ([0-9]+), in ([^\\n]*)'
+
+LOCATE_FAILURES_SQL = f"""WITH {SPAN_TABLE_CTE}, e AS (
+  SELECT span_id, name, {_jstr('error', 'failed_at')} AS given,
+         regexp_extract_all(coalesce({_jstr('error', 'traceback')}, ''), {_lit(_FRAME)}) AS frames
+  FROM span_table WHERE error IS NOT NULL
+), l AS (SELECT *, CASE WHEN len(frames) > 0 THEN frames[len(frames)] END AS last FROM e)
+SELECT span_id, coalesce(nullif(given, ''),
+       CASE WHEN last IS NOT NULL THEN regexp_extract(last, {_lit(_FRAME)}, 3) || ' (' ||
+            regexp_extract(last, {_lit(_FRAME)}, 1) || ':' || regexp_extract(last, {_lit(_FRAME)}, 2) || ')' END,
+       name) AS failed_at
+FROM l"""
+
+TAIL_SAMPLE_SQL = f"""WITH {SPAN_TABLE_CTE}
+SELECT span_id, run_id FROM span_table"""
+
+NEW_ERROR_GROUPS_SQL = f"""WITH {SPAN_TABLE_CTE}, {_GROUPS}, w AS (
+  SELECT fingerprint, count(*) AS n FROM span_table
+  WHERE status = 'error' AND fingerprint IS NOT NULL
+    AND start_time BETWEEN TIMESTAMPTZ '2025-03-24 00:00:00+00' AND TIMESTAMPTZ '2025-03-31 00:00:00+00'
+  GROUP BY fingerprint
+)
+SELECT g.fingerprint, g.first_seen, g.error_type, g.tool, g.agent, coalesce(w.n, 0) AS count_in_window, g.count
+FROM groups g LEFT JOIN w USING (fingerprint)
+WHERE g.first_seen BETWEEN TIMESTAMPTZ '2025-03-24 00:00:00+00' AND TIMESTAMPTZ '2025-03-31 00:00:00+00'"""
+
+DAILY_MODEL_COST_SQL = f"""WITH {_USAGE_CTE},
+ok AS (SELECT * FROM usage WHERE NOT failed),
+matched AS (
+  SELECT m.model, arg_min(pr, pr.priority) AS pr
+  FROM (SELECT DISTINCT model FROM ok) m JOIN prices pr ON starts_with(m.model, pr.prefix) GROUP BY m.model
+), priced AS (
+  SELECT ok.*, (ok.p * coalesce(matched.pr.prompt_nano_usd, 1000) + ok.c * coalesce(matched.pr.completion_nano_usd, 2000)
+               + 500) // 1000 AS micro
+  FROM ok LEFT JOIN matched USING (model)
+)
+SELECT CAST(start_time AS DATE) AS day, model, count(*) AS calls, CAST(sum(p) AS BIGINT) AS prompt_tokens,
+       CAST(sum(c) AS BIGINT) AS completion_tokens, CAST(sum(micro) AS DOUBLE) / 1000000 AS cost_usd
+FROM priced GROUP BY ALL"""
+
+_RULES_CTE = r"""req AS (
+  SELECT *, regexp_extract(coalesce(condition, ''),
+         '^[\t\n\x0b\x0c\r\x1c-\x1f ]*(\w+)[\t\n\x0b\x0c\r\x1c-\x1f ]*(>=|<=|>|<|==)[\t\n\x0b\x0c\r\x1c-\x1f ]*([0-9]*\.?[0-9]+)[\t\n\x0b\x0c\r\x1c-\x1f ]*$',
+         ['metric', 'op', 'num']) AS m
+  FROM rule_requests
+), rules AS (
+  SELECT name, requested_at AS created_at, m.metric AS metric, m.op AS comparator, CAST(m.num AS DOUBLE) AS threshold,
+         scope.tool AS scope_tool, scope.agent AS scope_agent, coalesce(window_minutes, 60) AS window_minutes,
+         coalesce(enabled, true) AS enabled
+  FROM req
+  WHERE m.metric IN ('failure_rate', 'error_count', 'total')
+    AND NOT (coalesce(channel, 'webhook') = 'webhook' AND coalesce(webhook_url, '') = '')
+)"""
+
+SCOPE_METRICS_SQL = f"""WITH {SPAN_TABLE_CTE}, {_RULES_CTE}, counted AS (
+  SELECT r.name, r.created_at, count(s.span_id) AS total, count(s.span_id) FILTER (WHERE s.status = 'error') AS errors
+  FROM rules r LEFT JOIN span_table s ON
+    (CASE WHEN coalesce(r.scope_tool, '') <> '' THEN s.kind = 'tool' AND s.tool = r.scope_tool
+          WHEN coalesce(r.scope_agent, '') <> '' THEN s.kind = 'run' AND s.agent = r.scope_agent
+          ELSE s.kind = 'run' END)
+    AND epoch_us(s.start_time) >= epoch_us(TIMESTAMPTZ '2025-03-31 00:00:00+00') - CAST(r.window_minutes AS BIGINT) * 60000000
+  GROUP BY r.name, r.created_at
+)
+SELECT name, created_at, CAST(total AS DOUBLE) AS total, CAST(errors AS DOUBLE) AS errors,
+       {_rate('errors', 'total')} AS failure_rate
+FROM counted"""
+
+
 REFERENCE_SQL: dict[str, str] = {
     "ingest_spans": INGEST_SPANS_SQL,
     "validate_spans": VALIDATE_SPANS_SQL,
@@ -340,4 +546,23 @@ REFERENCE_SQL: dict[str, str] = {
     "extract_llm_usage": EXTRACT_LLM_USAGE_SQL,
     "price_llm_calls": PRICE_LLM_CALLS_SQL,
     "price_llm_calls_longest": PRICE_LLM_CALLS_LONGEST_SQL,
+    "read_span_batches": READ_SPAN_BATCHES_SQL,
+    "promote_orphans": PROMOTE_ORPHANS_SQL,
+    "flatten_spans": FLATTEN_SPANS_SQL,
+    "upsert_spans": UPSERT_SPANS_SQL,
+    "run_summaries": RUN_SUMMARIES_SQL,
+    "list_runs": LIST_RUNS_SQL,
+    "agent_daily_runs": AGENT_DAILY_RUNS_SQL,
+    "filter_runs": FILTER_RUNS_SQL,
+    "run_spans": RUN_SPANS_SQL,
+    "run_details": RUN_DETAILS_SQL,
+    "trace_timeline": TRACE_TIMELINE_SQL,
+    "inherit_run_context": INHERIT_RUN_CONTEXT_SQL,
+    "propagate_failure": PROPAGATE_FAILURE_SQL,
+    "derive_durations": DERIVE_DURATIONS_SQL,
+    "locate_failures": LOCATE_FAILURES_SQL,
+    "tail_sample": TAIL_SAMPLE_SQL,
+    "new_error_groups": NEW_ERROR_GROUPS_SQL,
+    "daily_model_cost": DAILY_MODEL_COST_SQL,
+    "scope_metrics": SCOPE_METRICS_SQL,
 }
