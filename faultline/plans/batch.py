@@ -16,7 +16,7 @@ from faultline import session
 from faultline.operators import alerts, callbacks, enrich, errors, ingest, model_calls, runs, stats
 from faultline.operators.common import DEFAULT_AS_OF, as_of_literal
 from faultline.plans import jobs
-from faultline.sources import read_span_events, read_table, span_table
+from faultline.sources import read_span_events, read_table, span_table, table_path
 
 
 def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,9 +24,43 @@ def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_span_events(spark, data_dir)
 
 
+# Span tables already written in this process, keyed by the input files they came from.
+_WRITTEN: dict[tuple, str] = {}
+
+
+def _input_signature(spark: SparkSession, data_dir: str) -> tuple:
+    """(path, size, modification time) of every span_events file: a changed input is a new key."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, "span_events"))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    it = fs.listFiles(path, True)
+    files = []
+    while it.hasNext():
+        st = it.next()
+        files.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return tuple(sorted(files))
+
+
 def spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The span table built from the raw deliveries of ``data_dir``."""
-    return ingest.ingest_spans(raw_events(spark, data_dir))
+    """The span table of ``data_dir``'s deliveries, as reports read it.
+
+    The ingest job writes the table once (a day-partitioned snapshot under the
+    checkpoint root); later reports over the same input files scan it, with
+    column pruning and day pruning, instead of re-running ingest.
+    """
+    return span_table.read_span_table(spark, span_snapshot(spark, data_dir))
+
+
+def span_snapshot(spark: SparkSession, data_dir: str) -> str:
+    """Path of the span-table snapshot for ``data_dir``'s current input files (written on first use)."""
+    session.prepare(spark)
+    key = (spark.sparkContext.applicationId, session.checkpoint_root(spark), _input_signature(spark, data_dir))
+    path = _WRITTEN.get(key)
+    if path is None:
+        path = jobs.ingest_job(spark, raw_events(spark, data_dir), session.scratch_path(spark, "spans"),
+                               session.scratch_path(spark, "quarantine"))
+        _WRITTEN[key] = path
+    return path
 
 
 # Ingest
@@ -54,7 +88,8 @@ def upsert_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spans(spark, data_dir)
+    """The whole ingest from the raw deliveries (validate, promote, flatten, latest delivery)."""
+    return ingest.ingest_spans(raw_events(spark, data_dir))
 
 
 # Errors
@@ -336,7 +371,8 @@ def export_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def health_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    snapshot = _built_snapshot(spark, data_dir)
+    """Overview, trend and top failing tools and agents, all from one span-table snapshot."""
+    snapshot = span_snapshot(spark, data_dir)
     return jobs.health_report_job(spark, snapshot, session.scratch_path(spark, "health"))
 
 
