@@ -94,3 +94,46 @@ def test_timestamps_are_utc_micros(spark):
     rows = [event("a", start_time=1743374299.9956105, end_time=None)]
     s = ingest.ingest_spans(events_df(spark, rows)).select(F.unix_micros("start_time").alias("u"), "day").first()
     assert s.u == 1743374299995610 and s.day == dt.date(2025, 3, 30)
+
+
+def test_export_round_trip(spark, small_dir):
+    import json
+
+    from faultline.plans import batch
+    from faultline.sources import span_table
+
+    spans = batch.spans(spark, small_dir)
+    exported = span_table.export_spans(spans)
+    rows = []
+    for i, r in enumerate(exported.collect()):
+        e = json.loads(r.event)
+        assert isinstance(e["attributes"], dict)
+
+        def text(v):
+            return None if v is None else json.dumps(v)
+
+        rows.append(event(e["span_id"], e["run_id"], batch_pos=i, name=e["name"], kind=e["kind"],
+                          status=e["status"], start_time=e["start_time"], end_time=e["end_time"],
+                          duration_ms=e["duration_ms"], attributes=text(e["attributes"]),
+                          input=text(e["input"]), output=text(e["output"]), error=text(e["error"]),
+                          parent_id=e["parent_id"], otel_trace_id=e["otel_trace_id"],
+                          otel_span_id=e["otel_span_id"]))
+    again = ingest.ingest_spans(events_df(spark, rows))
+    cols = ["span_id", "run_id", "parent_id", "name", "kind", "status", "start_time", "end_time", "duration_ms",
+            "service", "agent", "tool", "model", "cost_usd", "fingerprint", "error_type", "error_message", "day"]
+    assert sorted(again.select(*cols).collect()) == sorted(spans.select(*cols).collect())
+
+
+def test_span_table_range_read(spark, small_dir, tmp_path):
+    from faultline.plans import batch
+    from faultline.sources import span_table
+
+    spans = batch.spans(spark, small_dir)
+    path = span_table.write_span_table(spans, str(tmp_path / "table"))
+    lo = dt.datetime(2025, 3, 10, 12, tzinfo=dt.timezone.utc)
+    hi = dt.datetime(2025, 3, 12, tzinfo=dt.timezone.utc)
+    got = span_table.read_span_table(spark, path, lo, hi)
+    want = spans.where((F.col("start_time") >= F.lit(lo)) & (F.col("start_time") < F.lit(hi)))
+    assert sorted(got.collect()) == sorted(want.collect())
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "day" in plan

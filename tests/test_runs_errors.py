@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 import random
 
 from pyspark.sql import Window
@@ -149,3 +150,25 @@ def test_overview_empty_and_rates(spark):
     assert (o.total_runs, o.error_rate, o.success_rate) == (2, 0.5, 0.5)
     tools = stats.top_failing_tools(_spans(spark, rows)).collect()
     assert tools[0].name == "search" and tools[0].error_rate == 0.5
+
+
+def test_approximate_reports_stay_within_bounds(spark, small_dir):
+    from faultline.plans import batch
+    spans = batch.spans(spark, small_dir)
+    exact = {r.fingerprint: r.n for r in errors.filter_errors(spans).groupBy("fingerprint")
+             .agg(F.countDistinct("run_id").alias("n")).collect()}
+    approx = {r.fingerprint: r.runs_estimate for r in errors.approx_affected_runs(spans).collect()}
+    assert set(approx) == set(exact)
+    assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+    durations = {}
+    for r in spans.where((F.col("kind") == "tool") & F.col("tool").isNotNull()
+                         & F.col("duration_ms").isNotNull()).select("tool", "duration_ms").collect():
+        durations.setdefault(r.tool, []).append(r.duration_ms)
+    for q in stats.tool_latency_quantiles(spans).collect():
+        values = sorted(durations[q.tool])
+        n = len(values)
+        assert q.calls == n and q.p50_ms <= q.p95_ms <= q.p99_ms
+        for p, got in ((0.5, q.p50_ms), (0.95, q.p95_ms), (0.99, q.p99_ms)):
+            target = math.ceil(p * n)
+            ranks = [i + 1 for i, v in enumerate(values) if v == got]
+            assert any(abs(rank - target) <= max(0.01 * n, 1) for rank in ranks)
