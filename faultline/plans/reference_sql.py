@@ -522,6 +522,62 @@ SELECT name, created_at, CAST(total AS DOUBLE) AS total, CAST(errors AS DOUBLE)
 FROM counted"""
 
 
+FINGERPRINT_DRIFT_SQL = f"""WITH {SPAN_TABLE_CTE}, f AS (
+  SELECT span_id, error_type, tool, agent, {_jstr('error', 'fingerprint')} AS client,
+         {_fingerprint('error_type', 'tool', 'agent', 'error_message')} AS computed
+  FROM span_table WHERE error IS NOT NULL
+)
+SELECT span_id, error_type, tool, agent, client, computed FROM f
+WHERE client IS NOT NULL AND client <> '' AND client <> computed"""
+
+WRITE_SPAN_TABLE_SQL = f"""WITH {SPAN_TABLE_CTE}
+SELECT span_id, run_id, day, start_time, service, agent, status FROM span_table"""
+
+IMPORT_LLM_RESPONSES_SQL = f"""WITH {SPAN_TABLE_CTE}, {_USAGE_CTE},
+ok AS (SELECT * FROM usage WHERE NOT failed),
+matched AS (
+  SELECT m.model, arg_min(pr, pr.priority) AS pr
+  FROM (SELECT DISTINCT model FROM ok) m JOIN prices pr ON starts_with(m.model, pr.prefix) GROUP BY m.model
+), cost AS (
+  SELECT ok.span_id, CAST((ok.p * coalesce(matched.pr.prompt_nano_usd, 1000)
+         + ok.c * coalesce(matched.pr.completion_nano_usd, 2000) + 500) // 1000 AS DOUBLE) / 1000000 AS cost_usd
+  FROM ok LEFT JOIN matched USING (model)
+), roots AS (
+  SELECT run_id, arg_min(span_id, (start_time, span_id)) AS root_id,
+         arg_min(struct_pack(a := agent), (start_time, span_id)).a AS root_agent
+  FROM span_table WHERE kind = 'run' GROUP BY run_id
+), u AS (
+  SELECT u.*, r.root_id, r.root_agent, c.cost_usd AS priced,
+         CASE WHEN u.failed AND json_type(u.error, '$.type') = 'VARCHAR' THEN json_extract_string(u.error, '$.type') END
+           AS error_type,
+         CASE WHEN u.failed AND json_type(u.error, '$.message') = 'VARCHAR'
+              THEN json_extract_string(u.error, '$.message') END AS error_message
+  FROM usage u LEFT JOIN roots r USING (run_id) LEFT JOIN cost c USING (span_id)
+)
+SELECT span_id, run_id, root_id AS parent_id, 'openai.' || model AS name, 'llm' AS kind,
+       CASE WHEN failed THEN 'error' ELSE 'ok' END AS status, start_time,
+       to_timestamp((epoch_us(start_time) + CAST(trunc(latency_ms * 1000) AS BIGINT)) / 1000000.0) AS end_time,
+       CAST(round(CAST(latency_ms AS DECIMAL(38, 12)), 2) AS DOUBLE) AS duration_ms, model, root_agent AS agent,
+       'default' AS service, CASE WHEN failed THEN 0.0 ELSE coalesce(priced, 0.0) END AS cost_usd,
+       error_type, error_message,
+       CASE WHEN failed THEN {_fingerprint('error_type', 'NULL', 'root_agent', 'error_message')} END AS fingerprint
+FROM u"""
+
+EXPLODE_THOUGHTS_SQL = f"""WITH {SPAN_TABLE_CTE}, roots AS (
+  SELECT run_id, arg_min(span_id, (kind <> 'run', start_time, span_id)) AS root_id FROM span_table GROUP BY run_id
+), arr AS (
+  SELECT r.run_id, json_extract(s.attributes, '$.thoughts') AS t
+  FROM roots r JOIN span_table s ON s.span_id = r.root_id
+  WHERE json_type(s.attributes, '$.thoughts') = 'ARRAY'
+), items AS (
+  SELECT run_id, CAST(i - 1 AS INTEGER) AS position, json_extract(t, '$[' || (i - 1) || ']') AS item
+  FROM arr, range(1, CAST(json_array_length(t) AS BIGINT) + 1) AS g(i)
+)
+SELECT run_id, position, {_jstr('item', 'thought')} AS thought, {_jstr('item', 'action')} AS action,
+       {_jstr('item', 'observation')} AS observation
+FROM items"""
+
+
 REFERENCE_SQL: dict[str, str] = {
     "ingest_spans": INGEST_SPANS_SQL,
     "validate_spans": VALIDATE_SPANS_SQL,
@@ -565,4 +621,9 @@ REFERENCE_SQL: dict[str, str] = {
     "new_error_groups": NEW_ERROR_GROUPS_SQL,
     "daily_model_cost": DAILY_MODEL_COST_SQL,
     "scope_metrics": SCOPE_METRICS_SQL,
+    "fingerprint_drift": FINGERPRINT_DRIFT_SQL,
+    "health_report": OVERVIEW_STATS_SQL,
+    "write_span_table": WRITE_SPAN_TABLE_SQL,
+    "import_llm_responses": IMPORT_LLM_RESPONSES_SQL,
+    "explode_thoughts": EXPLODE_THOUGHTS_SQL,
 }
