@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -375,19 +374,24 @@ def replay(rules: DataFrame, spans: DataFrame, times: DataFrame, bounded_above:
         hits = hits.join(seeds, ["name", "created_at"], "left")
     else:
         hits = hits.withColumn("_seed", F.lit(None).cast("long"))
-    def sequential_cooldown(rows: pd.DataFrame) -> pd.DataFrame:
-        # Defined here so it ships to the Python workers by value.
-        rows = rows.sort_values("_t")
-        seed = rows["_seed"].iloc[0] if len(rows) else None
-        keep, last = [], (None if seed is None or pd.isna(seed) else int(seed))
-        for t, w in zip(rows["_t"].tolist(), rows["_w"].tolist()):
-            fire = last is None or last < t - w
-            keep.append(fire)
-            if fire:
-                last = t
-        return rows[keep]
-
-    fired = hits.groupBy("id").applyInPandas(sequential_cooldown, hits.schema)
+    # Sequential cooldown per rule: a breach fires when the rule's last firing is older than
+    # one window; a suppressed breach does not restart the window. Each rule's breaches are
+    # at most the evaluation times, so the fold runs over a bounded, sorted array.
+    rule_cols = ["id", "name", "created_at", "window_minutes", "scope_tool", "scope_agent", "metric",
+                 "comparator", "threshold", "_w", "_seed"]
+    per_rule = hits.groupBy(*rule_cols).agg(
+        F.array_sort(F.collect_list(F.struct(F.col("_t"), F.col("value")))).alias("_breaches"))
+    start = F.struct(F.col("_seed").alias("last"),
+                     F.array().cast("array<struct<_t:bigint,value:double>>").alias("fired"))
+
+    def step(acc, b):
+        fire = acc["last"].isNull() | (acc["last"] < b["_t"] - F.col("_w"))
+        return F.when(fire, F.struct(b["_t"].alias("last"), F.array_append(acc["fired"], b).alias("fired"))) \
+            .otherwise(acc)
+
+    folded = per_rule.select(*rule_cols, F.aggregate("_breaches", start, step)["fired"].alias("_fired"))
+    fired = folded.select(*rule_cols, F.explode("_fired").alias("_f")) \
+        .select(*rule_cols, F.col("_f._t").alias("_t"), F.col("_f.value").alias("value"))
     out = fired.select("*", F.timestamp_micros("_t").alias("fired_at")).withColumn("message", alert_message())
     return out.select(*FIRING_COLUMNS, "id")
 
