@@ -578,6 +578,43 @@ SELECT run_id, position, {_jstr('item', 'thought')} AS thought, {_jstr('item', '
 FROM items"""
 
 
+EVALUATE_RULES_SQL = f"""WITH {SPAN_TABLE_CTE}, {_RULES_CTE}, live AS (
+  SELECT * FROM rules WHERE enabled AND created_at <= TIMESTAMPTZ '2025-03-31 00:00:00+00'
+), counted AS (
+  SELECT r.name, r.created_at, count(s.span_id) AS total, count(s.span_id) FILTER (WHERE s.status = 'error') AS errors
+  FROM live r LEFT JOIN span_table s ON
+    (CASE WHEN coalesce(r.scope_tool, '') <> '' THEN s.kind = 'tool' AND s.tool = r.scope_tool
+          WHEN coalesce(r.scope_agent, '') <> '' THEN s.kind = 'run' AND s.agent = r.scope_agent
+          ELSE s.kind = 'run' END)
+    AND epoch_us(s.start_time) >= epoch_us(TIMESTAMPTZ '2025-03-31 00:00:00+00') - CAST(r.window_minutes AS BIGINT) * 60000000
+  GROUP BY r.name, r.created_at
+), valued AS (
+  SELECT l.*, CASE l.metric WHEN 'failure_rate' THEN {_rate('c.errors', 'c.total')}
+                            WHEN 'error_count' THEN CAST(c.errors AS DOUBLE)
+                            ELSE CAST(c.total AS DOUBLE) END AS value
+  FROM live l JOIN counted c USING (name, created_at)
+)
+SELECT name, created_at, TIMESTAMPTZ '2025-03-31 00:00:00+00' AS fired_at, value,
+       'Alert ' || chr(39) || name || chr(39) || ': ' || metric || ' = ' || CAST(value AS VARCHAR) || ' '
+       || comparator || ' ' || CAST(threshold AS VARCHAR) || ' over ' || CAST(window_minutes AS VARCHAR) || 'm'
+       || CASE WHEN coalesce(scope_tool, '') <> '' THEN ' [tool=' || scope_tool || ']' ELSE '' END
+       || CASE WHEN coalesce(scope_agent, '') <> '' THEN ' [agent=' || scope_agent || ']' ELSE '' END AS message
+FROM valued
+WHERE CASE comparator WHEN '>' THEN value > threshold WHEN '>=' THEN value >= threshold
+                      WHEN '<' THEN value < threshold WHEN '<=' THEN value <= threshold ELSE value = threshold END"""
+
+COLLECT_THOUGHTS_SQL = f"""WITH {SPAN_TABLE_CTE}, roots AS (
+  SELECT run_id, arg_min(span_id, (start_time, span_id)) AS root_span_id FROM span_table WHERE kind = 'run'
+  GROUP BY run_id
+), steps AS (SELECT DISTINCT * FROM thought_steps)
+SELECT r.run_id, r.root_span_id,
+       list(struct_pack(step := s.step, thought := s.thought, action := s.action, observation := s.observation)
+            ORDER BY s.step NULLS FIRST, s.thought NULLS FIRST, s.action NULLS FIRST, s.observation NULLS FIRST)
+         AS thoughts
+FROM steps s JOIN roots r USING (run_id)
+GROUP BY r.run_id, r.root_span_id"""
+
+
 REFERENCE_SQL: dict[str, str] = {
     "ingest_spans": INGEST_SPANS_SQL,
     "validate_spans": VALIDATE_SPANS_SQL,
@@ -626,4 +663,6 @@ REFERENCE_SQL: dict[str, str] = {
     "write_span_table": WRITE_SPAN_TABLE_SQL,
     "import_llm_responses": IMPORT_LLM_RESPONSES_SQL,
     "explode_thoughts": EXPLODE_THOUGHTS_SQL,
+    "evaluate_rules": EVALUATE_RULES_SQL,
+    "collect_thoughts": COLLECT_THOUGHTS_SQL,
 }

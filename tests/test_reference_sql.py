@@ -13,7 +13,7 @@ from faultline.plans import batch
 from faultline.plans.reference_sql import REFERENCE_SQL
 from tests.conftest import data_root
 
-TABLES = ["span_events", "rule_requests", "llm_responses", "prices"]
+TABLES = ["span_events", "rule_requests", "llm_responses", "prices", "thought_steps"]
 FOLDERS = ["sf0.001", "odd"]
 
 
@@ -26,6 +26,8 @@ def _norm(v):
         return None if math.isnan(v) else round(v, 9)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     return v
 
 
