@@ -27,10 +27,9 @@ def pair_callbacks(callbacks: DataFrame) -> DataFrame:
         F.col("phase").isin("end", "error") & (F.col("_open")["phase"] == "start"))
     o = F.col("_open")
     payload = J.parse("payload")
-    out_v = J.field(payload, "output")
-    out_text = F.when(J.is_string(out_v), F.variant_get(out_v, "$", "string")) \
-        .otherwise(F.when(~F.is_variant_null(out_v), F.to_json(out_v)))
-    usage_v = J.field(payload, "token_usage")
+    # get_json_object gives a string value unquoted and any other value as compact JSON in its own key order.
+    out_text = F.get_json_object("payload", "$.output")
+    usage_text = F.get_json_object("payload", "$.token_usage")
     is_error = F.col("phase") == "error"
     name = F.when(o["kind"] == "llm", F.concat(F.lit("langchain."), F.coalesce(o["name"], F.lit("llm")))) \
         .otherwise(F.coalesce(o["name"], F.lit("tool")))
@@ -40,7 +39,6 @@ def pair_callbacks(callbacks: DataFrame) -> DataFrame:
         F.when(is_error, F.lit("error")).otherwise(F.lit("ok")).alias("status"),
         o["ts"].alias("start_time"), F.col("ts").alias("end_time"),
         F.when(~is_error, F.substring(out_text, 1, OUTPUT_LIMIT)).alias("output"),
-        F.when(~is_error & usage_v.isNotNull() & ~F.is_variant_null(usage_v), F.to_json(usage_v))
-        .alias("token_usage"),
+        F.when(~is_error, usage_text).alias("token_usage"),
         F.when(is_error, J.string_field(payload, "type")).alias("error_type"),
         F.when(is_error, J.string_field(payload, "message")).alias("error_message"))

@@ -615,6 +615,81 @@ FROM steps s JOIN roots r USING (run_id)
 GROUP BY r.run_id, r.root_span_id"""
 
 
+PAIR_CALLBACKS_SQL = """WITH rows AS (
+  SELECT * FROM callbacks QUALIFY row_number() OVER (PARTITION BY seq ORDER BY seq) = 1
+), paired AS (
+  SELECT *, lag(phase) OVER w AS open_phase, lag(seq) OVER w AS open_seq, lag(run_id) OVER w AS open_run,
+         lag(kind) OVER w AS open_kind, lag(ts) OVER w AS open_ts, lag(name) OVER w AS open_name
+  FROM rows WINDOW w AS (PARTITION BY callback_id ORDER BY seq)
+)
+SELECT callback_id, open_seq AS start_seq, seq AS end_seq, open_run AS run_id, open_kind AS kind,
+       CASE WHEN open_kind = 'llm' THEN 'langchain.' || coalesce(open_name, 'llm') ELSE coalesce(open_name, 'tool') END
+         AS name,
+       CASE WHEN phase = 'error' THEN 'error' ELSE 'ok' END AS status, open_ts AS start_time, ts AS end_time,
+       CASE WHEN phase <> 'error' THEN substr(CASE WHEN json_type(payload, '$.output') = 'VARCHAR'
+            THEN json_extract_string(payload, '$.output')
+            WHEN json_type(payload, '$.output') <> 'NULL' THEN CAST(json_extract(payload, '$.output') AS VARCHAR) END,
+            1, 2000) END AS output,
+       CASE WHEN phase <> 'error' AND json_type(payload, '$.token_usage') <> 'NULL'
+            THEN CAST(json_extract(payload, '$.token_usage') AS VARCHAR) END AS token_usage,
+       CASE WHEN phase = 'error' AND json_type(payload, '$.type') = 'VARCHAR' THEN json_extract_string(payload, '$.type') END
+         AS error_type,
+       CASE WHEN phase = 'error' AND json_type(payload, '$.message') = 'VARCHAR'
+            THEN json_extract_string(payload, '$.message') END AS error_message
+FROM paired WHERE phase IN ('end', 'error') AND open_phase = 'start'"""
+
+
+def _cap(col: str) -> str:
+    value = f"json_extract_string({col}, '$')"
+    return (f"CASE WHEN json_type({col}) = 'VARCHAR' AND length({value}) > 8192 "
+            f"THEN CAST(to_json(substr({value}, 1, 8192) || '...<truncated ' || CAST(length({value}) - 8192 AS VARCHAR)"
+            f" || ' chars>') AS VARCHAR) ELSE {col} END")
+
+
+def _was_cut(col: str) -> str:
+    return f"coalesce(json_type({col}) = 'VARCHAR' AND length(json_extract_string({col}, '$')) > 8192, false)"
+
+
+CAP_PAYLOADS_SQL = f"""WITH {SPAN_TABLE_CTE}
+SELECT span_id, {_cap('input')} AS input, {_cap('output')} AS output, {_was_cut('input')} AS input_cut,
+       {_was_cut('output')} AS output_cut
+FROM span_table"""
+
+ENRICH_SPANS_SQL = f"""WITH {SPAN_TABLE_CTE}, roots AS (
+  SELECT run_id, arg_min(span_id, (start_time, span_id)) AS root_id,
+         arg_min(struct_pack(a := agent), (start_time, span_id)).a AS root_agent
+  FROM span_table WHERE kind = 'run' GROUP BY run_id
+), failed AS (
+  SELECT s.run_id, bool_or(s.status = 'error') AS other_failed
+  FROM span_table s JOIN roots r USING (run_id) WHERE s.span_id <> r.root_id GROUP BY s.run_id
+), e AS (
+  SELECT s.*, r.root_id,
+         CASE WHEN r.root_id IS NOT NULL AND s.span_id <> r.root_id AND s.parent_id IS NULL THEN r.root_id
+              ELSE s.parent_id END AS parent2,
+         CASE WHEN r.root_id IS NOT NULL AND s.span_id <> r.root_id AND (s.agent IS NULL OR s.agent = '')
+              THEN r.root_agent ELSE s.agent END AS agent2,
+         (s.span_id = r.root_id AND coalesce(f.other_failed, false)) AS hit
+  FROM span_table s LEFT JOIN roots r USING (run_id) LEFT JOIN failed f USING (run_id)
+), e2 AS (
+  SELECT *, CASE WHEN hit THEN 'error' ELSE status END AS status2, CASE WHEN hit THEN NULL ELSE error END AS error2
+  FROM e
+), loc AS (
+  SELECT *, {_jstr('error2', 'failed_at')} AS given,
+         regexp_extract_all(coalesce({_jstr('error2', 'traceback')}, ''), {_lit(_FRAME)}) AS frames
+  FROM e2
+)
+SELECT span_id, run_id, parent2 AS parent_id, agent2 AS agent, status2 AS status,
+       coalesce(duration_ms, (epoch_us(end_time) - epoch_us(start_time)) / 1000.0) AS duration_ms,
+       CASE WHEN error2 IS NOT NULL THEN coalesce(nullif(given, ''),
+            CASE WHEN len(frames) > 0 THEN regexp_extract(frames[len(frames)], {_lit(_FRAME)}, 3) || ' (' ||
+                 regexp_extract(frames[len(frames)], {_lit(_FRAME)}, 1) || ':' ||
+                 regexp_extract(frames[len(frames)], {_lit(_FRAME)}, 2) || ')' END, name) END AS failed_at,
+       {_cap('input')} AS input, {_cap('output')} AS output,
+       CASE WHEN error2 IS NOT NULL THEN coalesce(nullif({_jstr('error2', 'fingerprint')}, ''),
+            {_fingerprint('error_type', 'tool', 'agent2', 'error_message')}) END AS fingerprint
+FROM loc"""
+
+
 REFERENCE_SQL: dict[str, str] = {
     "ingest_spans": INGEST_SPANS_SQL,
     "validate_spans": VALIDATE_SPANS_SQL,
@@ -665,4 +740,7 @@ REFERENCE_SQL: dict[str, str] = {
     "explode_thoughts": EXPLODE_THOUGHTS_SQL,
     "evaluate_rules": EVALUATE_RULES_SQL,
     "collect_thoughts": COLLECT_THOUGHTS_SQL,
+    "pair_callbacks": PAIR_CALLBACKS_SQL,
+    "cap_payloads": CAP_PAYLOADS_SQL,
+    "enrich_spans": ENRICH_SPANS_SQL,
 }
