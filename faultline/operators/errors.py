@@ -33,9 +33,7 @@ def normalize_messages(spans: DataFrame) -> DataFrame:
 def fingerprint_errors(spans: DataFrame) -> DataFrame:
     """Computed and effective fingerprint of every error (client ids are kept)."""
     computed = X.fingerprint("error_type", "tool", "agent", "error_message")
-    client = F.get_json_object("error", "$.fingerprint")
-    return with_error_payload(spans).select(
-        "span_id", computed.alias("computed"), "fingerprint", client.alias("_client")).drop("_client")
+    return with_error_payload(spans).select("span_id", computed.alias("computed"), "fingerprint")
 
 
 def backfill_fingerprints(spans: DataFrame) -> DataFrame:
@@ -154,9 +152,32 @@ def new_error_groups(spans: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, days:
         F.col("count_in_window").cast("long").alias("count_in_window"), "count")
 
 
-def approx_affected_runs(spans: DataFrame, relative_error: float = 0.02) -> DataFrame:
-    """Per fingerprint: exact error count and a HyperLogLog++ estimate of distinct runs."""
+def approx_affected_runs(spans: DataFrame, relative_error: float = 0.01) -> DataFrame:
+    """Per fingerprint: exact error count and a HyperLogLog++ estimate of distinct runs.
+
+    A 1% standard error keeps a 5% bound five deviations away; the sketch is a
+    fixed-size buffer per group, merged after the partial aggregation.
+    """
     failed = filter_errors(spans)
     return failed.groupBy("fingerprint").agg(
         F.count(F.lit(1)).alias("errors"),
         F.approx_count_distinct("run_id", relative_error).cast("long").alias("runs_estimate"))
+
+
+def error_group_spikes(spans: DataFrame, trailing_days: int = 7, factor: float = 3.0,
+                       min_errors: int = 3) -> DataFrame:
+    """Days on which an error group's count is at least ``factor`` times its mean over the
+    ``trailing_days`` days before (days without occurrences count as 0), and at least ``min_errors``.
+
+    The window runs over one row per group and day, so its partitions are bounded by
+    the number of days, not by the number of failures.
+    """
+    daily = error_group_daily(spans).withColumn("_d", F.datediff("day", F.lit("1970-01-01")))
+    w = Window.partitionBy("fingerprint").orderBy("_d").rangeBetween(-trailing_days, -1)
+    trailing = F.coalesce(F.sum("errors").over(w), F.lit(0))
+    with_base = daily.withColumn("trailing_errors", trailing.cast("long"))
+    spike = ((F.col("errors") * trailing_days >= F.lit(factor) * F.col("trailing_errors"))
+             & (F.col("errors") >= min_errors))
+    return with_base.where(spike).select(
+        "fingerprint", "day", "errors", "trailing_errors",
+        (F.col("trailing_errors") / F.lit(float(trailing_days))).alias("trailing_mean"))

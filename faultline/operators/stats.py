@@ -108,3 +108,11 @@ def service_health(spans: DataFrame) -> DataFrame:
         .alias("cost_usd"))
     return per.select("service", "runs", "errors", E.rate_half_up("errors", "runs", 4).alias("error_rate"),
                       "cost_usd")
+
+
+def model_failure_daily(spans: DataFrame) -> DataFrame:
+    """Per model and UTC day: model calls (kind exactly 'llm'), failed calls and the exact failure rate."""
+    calls = spans.where((F.col("kind") == "llm") & F.col("model").isNotNull())
+    per_day = calls.groupBy("model", F.to_date("start_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("calls"), F.count_if(_failed()).cast("long").alias("failures"))
+    return per_day.withColumn("failure_rate", E.rate_half_up("failures", "calls", 4))

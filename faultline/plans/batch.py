@@ -380,3 +380,13 @@ def alert_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
     requests = read_table(spark, data_dir, "rule_requests")
     return jobs.alert_cycle_job(spark, requests, spans(spark, data_dir), session.scratch_path(spark, "alerts"))
+
+
+# Further reports
+
+def model_failure_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.model_failure_daily(spans(spark, data_dir))
+
+
+def error_group_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return errors.error_group_spikes(spans(spark, data_dir))

@@ -690,6 +690,25 @@ SELECT span_id, run_id, parent2 AS parent_id, agent2 AS agent, status2 AS status
 FROM loc"""
 
 
+MODEL_FAILURE_DAILY_SQL = f"""WITH {SPAN_TABLE_CTE}, g AS (
+  SELECT model, CAST(start_time AS DATE) AS day, count(*) AS calls,
+         count(*) FILTER (WHERE status = 'error') AS failures
+  FROM span_table WHERE kind = 'llm' AND model IS NOT NULL GROUP BY ALL
+)
+SELECT model, day, calls, failures, {_rate('failures', 'calls')} AS failure_rate FROM g"""
+
+ERROR_GROUP_SPIKES_SQL = f"""WITH {SPAN_TABLE_CTE}, d AS (
+  SELECT fingerprint, CAST(start_time AS DATE) AS day, count(*) AS errors
+  FROM span_table WHERE status = 'error' AND fingerprint IS NOT NULL GROUP BY ALL
+), t AS (
+  SELECT a.fingerprint, a.day, a.errors, CAST(coalesce(sum(b.errors), 0) AS BIGINT) AS trailing_errors
+  FROM d a LEFT JOIN d b ON a.fingerprint = b.fingerprint AND b.day >= a.day - 7 AND b.day < a.day
+  GROUP BY a.fingerprint, a.day, a.errors
+)
+SELECT fingerprint, day, errors, trailing_errors, trailing_errors / 7.0 AS trailing_mean
+FROM t WHERE errors * 7 >= 3.0 * trailing_errors AND errors >= 3"""
+
+
 REFERENCE_SQL: dict[str, str] = {
     "ingest_spans": INGEST_SPANS_SQL,
     "validate_spans": VALIDATE_SPANS_SQL,
@@ -743,4 +762,6 @@ REFERENCE_SQL: dict[str, str] = {
     "pair_callbacks": PAIR_CALLBACKS_SQL,
     "cap_payloads": CAP_PAYLOADS_SQL,
     "enrich_spans": ENRICH_SPANS_SQL,
+    "model_failure_daily": MODEL_FAILURE_DAILY_SQL,
+    "error_group_spikes": ERROR_GROUP_SPIKES_SQL,
 }
