@@ -49,7 +49,7 @@ def log_batch(batch: DataFrame, log_dir: str, quarantine_dir: str) -> DataFrame:
     checked = ingest.checked_events(batch)
     valid, bad = ingest.split_valid(checked)
     flat = ingest.flatten_fields(valid)
-    flat.write.mode("append").parquet(log_dir)
+    flat.write.mode("append").partitionBy("day").parquet(log_dir)
     bad.write.mode("append").parquet(quarantine_dir)
     return flat
 
@@ -134,6 +134,7 @@ def start_stream_alerts(events: DataFrame, rules: DataFrame, state_dir: str, che
     base = state_dir.rstrip("/")
     log_dir, quarantine_dir = f"{base}/log", f"{base}/quarantine"
     firings_dir, outbox_dir, times_dir = f"{base}/firings", f"{base}/outbox", f"{base}/times"
+    widest_us = (rules.agg(F.max("window_minutes")).first()[0] or 0) * alerts.MICROS_PER_MINUTE
 
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -144,11 +145,10 @@ def start_stream_alerts(events: DataFrame, rules: DataFrame, state_dir: str, che
             batch.select(F.col("received_at").alias("as_of")).distinct() \
                 .write.parquet(f"{times_path}/attempt={uuid.uuid4().hex}")
         times = spark.read.parquet(times_path).select("as_of").distinct()
-        latest = times.agg(F.max(F.unix_micros("as_of"))).first()[0]
+        first, latest = times.agg(F.min(F.unix_micros("as_of")), F.max(F.unix_micros("as_of"))).first()
         if latest is None:
             return
-        logged = spark.read.parquet(log_dir).where(F.unix_micros("received_at") <= F.lit(latest))
-        versions = alerts.span_versions(logged)
+        versions = alerts.span_versions(_candidate_versions(spark, log_dir, first - widest_us, latest))
         stored = spark.read.parquet(firings_dir) if _exists(spark, firings_dir) else None
         earlier = None if stored is None else stored.select(
             F.col("rule_name").alias("name"), F.col("rule_created_at").alias("created_at"), "fired_at")
@@ -166,6 +166,31 @@ def start_stream_alerts(events: DataFrame, rules: DataFrame, state_dir: str, che
     return _trigger(writer, available_now, interval).start()
 
 
+def _candidate_versions(spark: SparkSession, log_dir: str, lowest_start_us: int, latest_us: int) -> DataFrame:
+    """Logged versions that can count at evaluation times up to ``latest_us``.
+
+    Only spans starting at or after ``lowest_start_us`` can fall in any rule's
+    window, and the log is partitioned by start day, so full rows are read from
+    those days alone. A later delivery of such a span may have moved its start
+    back; those deliveries are found with a narrow scan (four columns) and kept
+    as scope-less markers, so each counted version still ends where the next
+    delivery of its span begins.
+    """
+    logged = spark.read.parquet(log_dir).where(F.unix_micros("received_at") <= F.lit(latest_us))
+    lowest_day = F.to_date(F.timestamp_micros(F.lit(lowest_start_us)))
+    recent = logged.where((F.col("day") >= lowest_day) & (F.unix_micros("start_time") >= F.lit(lowest_start_us)))
+    order = ["span_id", "received_at", "batch_id", "batch_pos"]
+    others = (logged.select(*order)
+              .join(recent.select("span_id").distinct(), "span_id", "left_semi")
+              .join(recent.select(*order), order, "left_anti"))
+    markers = others.select(*order, F.lit(None).cast("string").alias("kind"),
+                            F.lit(None).cast("string").alias("tool"), F.lit(None).cast("string").alias("agent"),
+                            F.lit(None).cast("string").alias("status"),
+                            F.lit(None).cast("timestamp").alias("start_time"))
+    cols = [*order, "kind", "tool", "agent", "status", "start_time"]
+    return recent.select(*cols).unionByName(markers)
+
+
 def stream_firings(spark: SparkSession, state_dir: str) -> DataFrame:
     f = spark.read.parquet(f"{state_dir.rstrip('/')}/firings").dropDuplicates(["id"])
     return f.select(F.col("rule_name").alias("name"), F.col("rule_created_at").alias("created_at"),
