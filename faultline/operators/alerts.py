@@ -426,3 +426,17 @@ def delivery_alerts(rules: DataFrame, versions: DataFrame, times: DataFrame,
     ``times`` holds the delivery times as ``as_of``; windows have a lower bound only.
     """
     return replay(rules, versions, times, bounded_above=False, versions=True, earlier=earlier)
+
+
+def deliver(notifications: DataFrame, send) -> None:
+    """Hand each queued notification to ``send(destination, body)`` on the executors.
+
+    ``send`` is the caller's transport (a webhook client, a logger); it runs once
+    per row inside ``foreachPartition`` and must be idempotent, since a retried
+    task sends its rows again.
+    """
+    def each_partition(rows):
+        for row in rows:
+            send(row["destination"], row["body"])
+
+    notifications.select("destination", "body").foreachPartition(each_partition)

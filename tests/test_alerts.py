@@ -122,3 +122,30 @@ def test_alert_cycle_is_idempotent(spark, small_dir, tmp_path):
     again = jobs.alert_cycle_job(spark, requests, spans, str(tmp_path / "alerts")).collect()
     assert len(first) > 0 and again == []
     assert len({r.id for r in first}) == len(first)
+
+
+def test_firings_of_one_rule_are_more_than_a_window_apart(spark, small_dir):
+    spans = batch.spans(spark, small_dir)
+    rules = alerts.accepted_rules(read_table(spark, small_dir, "rule_requests"))
+    times = read_table(spark, small_dir, "evaluation_times")
+    fired = alerts.replay(rules, spans, times).collect()
+    windows = {r.id: r.window_minutes for r in rules.collect()}
+    by_rule = {}
+    for r in fired:
+        by_rule.setdefault(r.id, []).append(r.fired_at.replace(tzinfo=UTC).timestamp())
+    assert by_rule
+    for rid, ts in by_rule.items():
+        ts.sort()
+        assert all(b - a > windows[rid] * 60 for a, b in zip(ts, ts[1:]))
+
+
+def test_deliver_hands_rows_to_the_sender(spark):
+    rows = [("log", "ALERT a"), ("https://example.invalid/hook", '{"rule": "b"}')]
+    df = spark.createDataFrame(rows, "destination string, body string")
+    acc = spark.sparkContext.accumulator(0)
+
+    def send(destination, body):
+        acc.add(1)
+
+    alerts.deliver(df, send)
+    assert acc.value == 2

@@ -172,3 +172,19 @@ def test_approximate_reports_stay_within_bounds(spark, small_dir):
             target = math.ceil(p * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert any(abs(rank - target) <= max(0.01 * n, 1) for rank in ranks)
+
+
+def test_results_do_not_depend_on_partitioning(spark, small_dir):
+    from faultline.plans import batch
+    spans = batch.spans(spark, small_dir)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = sorted(errors.error_feed(spans.repartition(1)).collect())
+        details_one = sorted(runs.run_details(spans.repartition(1)).collect())
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = sorted(errors.error_feed(spans.repartition(7, "span_id")).collect())
+        details_many = sorted(runs.run_details(spans.repartition(7, "span_id")).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert one == many and details_one == details_many
