@@ -45,9 +45,6 @@ MAX_TIMES = 5_000_000
 MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_HOUR = 3_600_000_000
 
-RULE_KEY = ["name", "created_at"]
-
-
 # Rules
 
 def validate_rules(requests: DataFrame) -> DataFrame:

@@ -70,11 +70,10 @@ def rank_within(df: DataFrame, group: str, order: list[str], name: str = "positi
     sample, so evaluating them twice over an input of unstable row order could
     cut the partitions differently.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(df.sparkSession)
     keys = [group, *order]
-    tagged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    tagged = (ranged.sortWithinPartitions(*keys)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mono", F.monotonically_increasing_id())).checkpoint(eager=True)
     pieces = tagged.groupBy(group, "_pid").agg(F.min("_mono").alias("_first"),

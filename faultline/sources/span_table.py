@@ -34,12 +34,14 @@ def write_span_table(spans: DataFrame, path: str, files_per_day: int | None = No
     """Write span rows as a day-partitioned table at ``path`` (which must not exist yet).
 
     Rows are range-partitioned on (day, service, agent, start_time), so a busy
-    day is spread over several files while each file stays sorted.
+    day is spread over several files while each file stays sorted. ``files_per_day``
+    fixes the number of ranges; by default adaptive execution chooses it.
     """
-    spark = spans.sparkSession
-    n = files_per_day or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (spans.select(*SPAN_COLUMNS)
-     .repartitionByRange(n, *CLUSTER_COLUMNS)
+    rows = spans.select(*SPAN_COLUMNS)
+    # Without an explicit count, adaptive execution sizes the ranges from the data.
+    ranged = rows.repartitionByRange(files_per_day, *CLUSTER_COLUMNS) if files_per_day \
+        else rows.repartitionByRange(*CLUSTER_COLUMNS)
+    (ranged
      .sortWithinPartitions(*CLUSTER_COLUMNS)
      .write.partitionBy("day")
      .option("parquet.bloom.filter.enabled#run_id", "true")
