@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from faultline.functions import exact as E
 from faultline.functions import fmt
-from faultline.operators.common import DEFAULT_AS_OF, as_of_literal, positioned
+from faultline.operators.common import DEFAULT_AS_OF, as_of_literal, positioned, previous_within
 
 # The condition grammar: metric, comparator, unsigned decimal, optional white space.
 CONDITION_PATTERN = r"^(?U)\s*(\w+)\s*(>=|<=|>|<|==)\s*([0-9]*\.?[0-9]+)\s*$"
@@ -409,11 +409,12 @@ def span_versions(flat: DataFrame) -> DataFrame:
 
     A version is current from its ``received_at`` until the next version of the
     same span_id in delivery order arrives (half-open, in micros; open-ended
-    for the last one). Span ids do not skew, so the window is cheap.
+    for the last one). The lookup is skew-safe for a span delivered very often.
     """
-    w = Window.partitionBy("span_id").orderBy("received_at", "batch_id", "batch_pos")
-    return (flat.withColumn("_valid_from", F.unix_micros("received_at"))
-            .withColumn("_valid_to", F.lead(F.unix_micros("received_at")).over(w)))
+    latest_first = [F.col("received_at").desc(), F.col("batch_id").desc(), F.col("batch_pos").desc()]
+    timed = flat.withColumn("_valid_from", F.unix_micros("received_at"))
+    # The "previous" row in latest-first order is the next delivery.
+    return previous_within(timed, "span_id", latest_first, "_valid_from", "_valid_to")
 
 
 def delivery_alerts(rules: DataFrame, versions: DataFrame, times: DataFrame,

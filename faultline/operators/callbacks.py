@@ -3,16 +3,18 @@
 Per callback id, in ``seq`` order, a start opens (replacing any open start)
 and an end or error closes the open start. A close therefore emits a span
 exactly when the row just before it, for the same callback id, is a start; a
-``lag`` over the callback id expresses that as an as-of pairing. Callback ids
-name single calls, so the window partitions are small.
+previous-row lookup over the callback id expresses that as an as-of pairing;
+it is skew-safe, so one callback id reused for a large share of the log does
+not land in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultline.functions import json as J
+from faultline.operators.common import previous_within
 
 # Outputs longer than this many characters are cut, without a marker.
 OUTPUT_LIMIT = 2000
@@ -20,11 +22,10 @@ OUTPUT_LIMIT = 2000
 
 def pair_callbacks(callbacks: DataFrame) -> DataFrame:
     """One llm or tool span per close whose immediate predecessor is a start."""
-    rows = callbacks.dropDuplicates(["seq"])
-    w = Window.partitionBy("callback_id").orderBy("seq")
-    prev = F.lag(F.struct("phase", "seq", "run_id", "kind", "ts", "name")).over(w)
-    closes = rows.withColumn("_open", prev).where(
-        F.col("phase").isin("end", "error") & (F.col("_open")["phase"] == "start"))
+    rows = callbacks.dropDuplicates(["seq"]).withColumn(
+        "_row", F.struct("phase", "seq", "run_id", "kind", "ts", "name"))
+    paired = previous_within(rows, "callback_id", ["seq"], "_row", "_open")
+    closes = paired.where(F.col("phase").isin("end", "error") & (F.col("_open")["phase"] == "start"))
     o = F.col("_open")
     payload = J.parse("payload")
     # get_json_object gives a string value unquoted and any other value as compact JSON in its own key order.

@@ -83,3 +83,29 @@ def rank_within(df: DataFrame, group: str, order: list[str], name: str = "positi
     joined = tagged.join(pieces, [group, "_pid"])
     return joined.withColumn(name, (F.col("_mono") - F.col("_first") + F.col("_offset")).cast("int")) \
         .drop("_pid", "_mono", "_first", "_n", "_offset")
+
+
+def previous_within(df: DataFrame, group: str, order: list, value: str, name: str = "_prev") -> DataFrame:
+    """Add ``name``: the ``value`` column of the previous row of the same ``group`` by ``order``.
+
+    ``order`` (column names or sort expressions) must be a total order within a
+    group. Like :func:`rank_within`, rows are range-partitioned on (group, order)
+    so one huge group spreads over many tasks; inside each piece a ``lag`` finds
+    the previous row, and the first row of a piece takes the last row of the
+    group's previous piece from a small per-piece table.
+    """
+    checkpoint_root(df.sparkSession)
+    sort = [F.col(group), *[F.col(c) if isinstance(c, str) else c for c in order]]
+    pieces = (df.repartitionByRange(*sort).sortWithinPartitions(*sort)
+              .withColumn("_pid", F.spark_partition_id())).checkpoint(eager=True)
+    w = Window.partitionBy(group, "_pid").orderBy(*sort[1:])
+    local = pieces.select(
+        "*", F.lag(value).over(w).alias(name), F.row_number().over(w).alias("_rn"),
+        F.count(F.lit(1)).over(Window.partitionBy(group, "_pid")).alias("_cnt"))
+    ends = local.where(F.col("_rn") == F.col("_cnt")).select(group, "_pid", F.col(value).alias("_end"))
+    carried = ends.select(group, "_pid", F.lag("_end").over(Window.partitionBy(group).orderBy("_pid"))
+                          .alias("_carry"))
+    firsts = local.where(F.col("_rn") == 1).join(carried, [group, "_pid"], "left") \
+        .withColumn(name, F.col("_carry")).drop("_carry")
+    rest = local.where(F.col("_rn") > 1)
+    return firsts.unionByName(rest).drop("_pid", "_rn", "_cnt")

@@ -188,3 +188,17 @@ def test_results_do_not_depend_on_partitioning(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many and details_one == details_many
+
+
+def test_previous_within_matches_lag(spark):
+    from faultline.operators.common import previous_within
+    rnd = random.Random(3)
+    rows = [(f"g{rnd.randint(0, 5)}", i, rnd.randint(0, 99)) for i in range(400)]
+    rows += [("hot", 1000 + i, i % 13) for i in range(1200)]
+    df = spark.createDataFrame(rows, "g string, seq long, v long")
+    got = previous_within(df, "g", ["seq"], "v", "prev")
+    want = df.withColumn("prev", F.lag("v").over(Window.partitionBy("g").orderBy("seq")))
+    assert sorted(got.select("g", "seq", "v", "prev").collect()) == sorted(want.collect())
+    got_desc = previous_within(df, "g", [F.col("seq").desc()], "v", "nxt")
+    want_desc = df.withColumn("nxt", F.lead("v").over(Window.partitionBy("g").orderBy("seq")))
+    assert sorted(got_desc.select("g", "seq", "v", "nxt").collect()) == sorted(want_desc.collect())
