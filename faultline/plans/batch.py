@@ -56,7 +56,7 @@ def span_snapshot(spark: SparkSession, data_dir: str) -> str:
     session.prepare(spark)
     key = (spark.sparkContext.applicationId, session.checkpoint_root(spark), _input_signature(spark, data_dir))
     path = _WRITTEN.get(key)
-    if path is None:
+    if path is None or span_table.latest_snapshot(spark, path.rsplit("/", 1)[0]) is None:
         path = jobs.ingest_job(spark, raw_events(spark, data_dir), session.scratch_path(spark, "spans"),
                                session.scratch_path(spark, "quarantine"))
         _WRITTEN[key] = path
