@@ -267,7 +267,7 @@ def _time_index(times: DataFrame) -> DataFrame:
 def _bucket_lookup(indexed: DataFrame, bucket_us: int) -> DataFrame:
     """Per time bucket: how many evaluation times lie before it and the sorted times inside it."""
     per = indexed.groupBy((F.floor(F.col("t") / bucket_us)).alias("b")).agg(
-        F.array_sort(F.collect_list("t")).alias("ts"), F.min("k").alias("first_k"))
+        F.array_sort(F.collect_list("t")).alias("ts"))
     bounds = indexed.agg(F.floor(F.min("t") / bucket_us).alias("lo"),
                          F.floor(F.max("t") / bucket_us).alias("hi"))
     grid = bounds.select(F.explode(F.sequence("lo", "hi")).alias("b"))
@@ -311,19 +311,20 @@ def replay(rules: DataFrame, spans: DataFrame, times: DataFrame, bounded_above:
     """
     spark = spans.sparkSession
     keyed = _keyed_rules(rules.where(F.col("enabled")))
-    indexed = _time_index(times).cache()
+    # The time tables are small and deterministic (distinct times, total order), so they are
+    # recomputed where used rather than cached.
+    indexed = _time_index(times)
     stats = indexed.agg(F.count(F.lit(1)), F.min("t"), F.max("t")).first()
     n_times, t_min, t_max = int(stats[0]), stats[1], stats[2]
     empty = spark.createDataFrame([], "name string, created_at timestamp, fired_at timestamp, "
                                       "value double, message string")
     if n_times == 0:
-        indexed.unpersist()
         return empty
     if n_times > MAX_TIMES:
         raise ValueError(f"{n_times} evaluation times; at most {MAX_TIMES} per replay")
     bucket_us = max(MICROS_PER_HOUR, (t_max - t_min) // MAX_TIME_BUCKETS + 1)
     lo_b, hi_b = t_min // bucket_us, t_max // bucket_us
-    lookup = _bucket_lookup(indexed, bucket_us).cache()
+    lookup = _bucket_lookup(indexed, bucket_us)
 
     extra = ["_valid_from", "_valid_to"] if versions else []
     scoped = _scoped_spans(spans, *extra)
