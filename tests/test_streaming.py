@@ -89,3 +89,25 @@ def test_stream_error_groups_count_first_deliveries(spark, small_dir, tmp_path):
     first = flat.withColumn("_n", F.row_number().over(w)).where("_n = 1")
     failed = first.where((F.col("status") == "error") & F.col("fingerprint").isNotNull())
     assert got.agg(F.sum("count")).first()[0] == failed.count()
+
+
+def test_stream_tail_sample_keeps_failures_and_whole_runs(spark, small_dir, tmp_path):
+    from faultline.streaming import tail_sample as TS
+    paths = _split_deliveries(spark, small_dir, str(tmp_path / "parts"))
+    landing, base = str(tmp_path / "landing"), tmp_path / "state"
+    _stage(paths, landing, 4)
+    events = S.span_event_stream(spark, landing)
+    flat = ingest.flatten_fields(ingest.checked_events(events).where(F.col("reject_reason").isNull()))
+    q = (TS.sampling_decisions(flat, rate=0.0).writeStream.format("parquet")
+         .option("path", str(base / "decisions")).option("checkpointLocation", str(base / "ckpt"))
+         .outputMode("append").trigger(availableNow=True).start())
+    q.awaitTermination()
+    decisions = spark.read.schema(TS.DECISION_SCHEMA).parquet(str(base / "decisions"))
+    spans = batch.spans(spark, small_dir)
+    kept = TS.sampled_spans(spans, decisions)
+    failed_runs = spans.where(F.col("status") == "error").select("run_id").distinct()
+    assert failed_runs.join(kept.select("run_id").distinct(), "run_id", "left_anti").count() == 0
+    whole = spans.join(kept.select("run_id").distinct(), "run_id", "left_semi").count()
+    assert whole == kept.count() < spans.count()
+    rootless = spans.groupBy("run_id").agg(F.bool_or(F.col("kind") == "run").alias("rooted")).where("not rooted")
+    assert rootless.join(kept.select("run_id").distinct(), "run_id", "left_anti").count() == 0
