@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultline.functions import exact as E
@@ -262,5 +262,26 @@ def collect_thoughts(steps: DataFrame, spans: DataFrame) -> DataFrame:
 __all__ = [
     "collect_thoughts", "explode_thoughts", "filter_runs", "first_error", "list_runs",
     "pick_roots", "root_key", "run_details", "run_rollup", "run_spans", "run_summaries",
-    "tail_sample", "trace_depths", "trace_timeline",
+    "slowest_runs", "tail_sample", "trace_depths", "trace_timeline",
 ]
+
+
+def slowest_runs(spans: DataFrame, k: int = 5) -> DataFrame:
+    """Per agent (as the run list shows it), the ``k`` roots with the longest duration.
+
+    The rank filter lets Spark keep a partial top-k per agent in every map task
+    before the shuffle, so an agent owning most runs still sends at most ``k``
+    rows per task; only the chosen runs are rolled up.
+    """
+    roots = spans.where(is_root_kind() & F.col("duration_ms").isNotNull()).select(
+        F.col("span_id").alias("root_span_id"), "run_id", _blank_to("agent", "unknown").alias("agent"),
+        "start_time", "duration_ms")
+    w = Window.partitionBy("agent").orderBy(F.col("duration_ms").desc(), F.col("root_span_id").asc())
+    # Filtering on the row number itself lets the optimizer add the partial top-k.
+    top = (roots.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k)
+           .withColumn("position", (F.col("_rn") - 1).cast("int")).drop("_rn"))
+    chosen = spans.join(top.select("run_id").distinct(), "run_id", "left_semi")
+    rollup = chosen.groupBy("run_id").agg(*_rollup_aggregates())
+    return top.join(rollup, "run_id", "left").select(
+        "agent", "position", "root_span_id", "run_id", "start_time", "duration_ms", "span_count",
+        "error_count", "cost_usd")

@@ -390,3 +390,7 @@ def model_failure_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_group_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors.error_group_spikes(spans(spark, data_dir))
+
+
+def slowest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.slowest_runs(spans(spark, data_dir))

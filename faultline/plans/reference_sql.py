@@ -709,6 +709,20 @@ SELECT fingerprint, day, errors, trailing_errors, trailing_errors / 7.0 AS trail
 FROM t WHERE errors * 7 >= 3.0 * trailing_errors AND errors >= 3"""
 
 
+SLOWEST_RUNS_SQL = f"""WITH {SPAN_TABLE_CTE}, {_ROLLUP}, r AS (
+  SELECT CASE WHEN agent IS NULL OR agent = '' THEN 'unknown' ELSE agent END AS agent, span_id AS root_span_id,
+         run_id, start_time, duration_ms
+  FROM span_table WHERE kind = 'run' AND duration_ms IS NOT NULL
+), t AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY agent ORDER BY duration_ms DESC, root_span_id) - 1 AS INTEGER)
+         AS position
+  FROM r
+)
+SELECT t.agent, t.position, t.root_span_id, t.run_id, t.start_time, t.duration_ms, u.span_count, u.error_count,
+       u.cost_usd
+FROM t LEFT JOIN rollup u USING (run_id) WHERE t.position < 5"""
+
+
 REFERENCE_SQL: dict[str, str] = {
     "ingest_spans": INGEST_SPANS_SQL,
     "validate_spans": VALIDATE_SPANS_SQL,
@@ -764,4 +778,5 @@ REFERENCE_SQL: dict[str, str] = {
     "enrich_spans": ENRICH_SPANS_SQL,
     "model_failure_daily": MODEL_FAILURE_DAILY_SQL,
     "error_group_spikes": ERROR_GROUP_SPIKES_SQL,
+    "slowest_runs": SLOWEST_RUNS_SQL,
 }
