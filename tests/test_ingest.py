@@ -22,7 +22,7 @@ def test_reject_reasons_in_order(spark):
         event("s4", batch_pos=4, attributes="[1, 2]"),
         event("s5", batch_pos=5, attributes='{"agent": "a"'),  # made-up truncated JSON
         event("s6", batch_pos=6, error='"boom"'),
-        event("s7", batch_pos=7, input="{not json"),
+        event("s7", batch_pos=7, input="{not json"),  # made-up broken JSON
         event("s8", batch_pos=8, error="null", input='""', attributes=None),
         event("", "", batch_pos=9, name=""),
     ]
