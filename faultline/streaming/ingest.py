@@ -26,6 +26,20 @@ from faultline.sources import SCHEMAS
 from faultline.sources import span_table as T
 
 
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+HEAP_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (off-heap, spills to local disk) unless a provider was chosen.
+
+    The provider is recorded in a query's checkpoint, so a restarted query keeps the one it began with.
+    """
+    if spark.conf.get(STATE_PROVIDER_KEY, HEAP_PROVIDER) == HEAP_PROVIDER:
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
+
+
 def span_event_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
                       max_files_per_trigger: int = 1) -> DataFrame:
     """Deliveries arriving as Parquet files under ``source_dir``, oldest file first."""
@@ -94,6 +108,7 @@ def start_stream_error_groups(events: DataFrame, deltas_dir: str, checkpoint_dir
     start_time (rows up to ``lateness`` late are kept). Each micro-batch writes
     the updated groups' partial counts; :func:`current_error_groups` merges them.
     """
+    prefer_rocksdb_state(events.sparkSession)
     checked = ingest.checked_events(events).where(F.col("reject_reason").isNull())
     flat = ingest.with_fingerprint(ingest.flatten_fields(checked))
     firsts = (flat.select("span_id", "status", "fingerprint", "start_time")
