@@ -116,3 +116,17 @@ def model_failure_daily(spans: DataFrame) -> DataFrame:
     per_day = calls.groupBy("model", F.to_date("start_time").alias("day")).agg(
         F.count(F.lit(1)).alias("calls"), F.count_if(_failed()).cast("long").alias("failures"))
     return per_day.withColumn("failure_rate", E.rate_half_up("failures", "calls", 4))
+
+
+def tool_latency_daily(spans: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate p50 and p95 duration per tool and UTC day, to spot latency regressions.
+
+    Percentile sketches are mergeable partial aggregates, so a busy tool-day
+    costs one sketch per map task before the shuffle.
+    """
+    calls = spans.where((F.col("kind") == "tool") & F.col("tool").isNotNull()
+                        & F.col("duration_ms").isNotNull())
+    q = F.percentile_approx("duration_ms", [0.5, 0.95], accuracy)
+    return calls.groupBy("tool", F.to_date("start_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("calls"), q.alias("_q")).select(
+        "tool", "day", "calls", F.col("_q")[0].alias("p50_ms"), F.col("_q")[1].alias("p95_ms"))

@@ -394,3 +394,7 @@ def error_group_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slowest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.slowest_runs(spans(spark, data_dir))
+
+
+def tool_latency_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.tool_latency_daily(spans(spark, data_dir))

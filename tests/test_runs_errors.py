@@ -202,3 +202,21 @@ def test_previous_within_matches_lag(spark):
     got_desc = previous_within(df, "g", [F.col("seq").desc()], "v", "nxt")
     want_desc = df.withColumn("nxt", F.lead("v").over(Window.partitionBy("g").orderBy("seq")))
     assert sorted(got_desc.select("g", "seq", "v", "nxt").collect()) == sorted(want_desc.collect())
+
+
+def test_tool_latency_daily_within_rank_tolerance(spark, small_dir):
+    from faultline.plans import batch
+    spans = batch.spans(spark, small_dir)
+    groups = {}
+    for r in spans.where((F.col("kind") == "tool") & F.col("tool").isNotNull() & F.col("duration_ms").isNotNull()) \
+            .select("tool", F.to_date("start_time").alias("day"), "duration_ms").collect():
+        groups.setdefault((r.tool, r.day), []).append(r.duration_ms)
+    out = stats.tool_latency_daily(spans).collect()
+    assert len(out) == len(groups)
+    for q in out:
+        values = sorted(groups[(q.tool, q.day)])
+        n = len(values)
+        assert q.calls == n and q.p50_ms <= q.p95_ms
+        for p, got in ((0.5, q.p50_ms), (0.95, q.p95_ms)):
+            ranks = [i + 1 for i, v in enumerate(values) if v == got]
+            assert any(abs(rank - math.ceil(p * n)) <= max(0.01 * n, 1) for rank in ranks)
