@@ -19,6 +19,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from faultline import session
 from faultline.operators import alerts, ingest
@@ -99,21 +100,55 @@ def publish_snapshot(spark: SparkSession, log_dir: str, table_root: str) -> str:
 GROUP_DELTA_SCHEMA = "batch_id long, fingerprint string, count long, first_seen timestamp, last_seen timestamp"
 
 
+FIRST_DELIVERY_SCHEMA = "span_id string, status string, fingerprint string, start_time timestamp"
+
+
+def first_deliveries(events: DataFrame, lateness: str = "4 days") -> DataFrame:
+    """Each span's first valid delivery by (received_at, batch_id, batch_pos), emitted once.
+
+    Keyed state per span_id is a single flag, so it stays small however often a
+    span is resent; it expires when the watermark on start_time passes the span,
+    after which later copies are dropped as late. Within one micro-batch the
+    earliest delivery is chosen explicitly, so the result does not depend on how
+    deliveries are cut into micro-batches.
+    """
+    prefer_rocksdb_state(events.sparkSession)
+    checked = ingest.checked_events(events).where(F.col("reject_reason").isNull())
+    flat = ingest.with_fingerprint(ingest.flatten_fields(checked))
+    rows = flat.select("span_id", "received_at", "batch_id", "batch_pos", "status", "fingerprint",
+                       "start_time").withWatermark("start_time", lateness)
+
+    def first(key, batches, state):
+        # Self-contained so it ships to the Python workers by value.
+        import pandas as pd
+
+        if state.hasTimedOut:
+            state.remove()
+            return
+        frames = [b for b in batches if len(b)]
+        if state.exists or not frames:
+            return
+        rows = pd.concat(frames).sort_values(["received_at", "batch_id", "batch_pos"])
+        head = rows.iloc[0]
+        state.update((True,))
+        start_ms = pd.Timestamp(head["start_time"]).value // 1_000_000
+        state.setTimeoutTimestamp(max(start_ms, state.getCurrentWatermarkMs()) + 1)
+        yield pd.DataFrame({"span_id": [head["span_id"]], "status": [head["status"]],
+                            "fingerprint": [head["fingerprint"]], "start_time": [head["start_time"]]})
+
+    return rows.groupBy("span_id").applyInPandasWithState(
+        first, FIRST_DELIVERY_SCHEMA, "seen boolean", "append", GroupStateTimeout.EventTimeTimeout)
+
+
 def start_stream_error_groups(events: DataFrame, deltas_dir: str, checkpoint_dir: str,
                               lateness: str = "4 days", available_now: bool = False,
                               interval: str | None = None) -> StreamingQuery:
     """Keep error-group counts current: each span_id counts once, as first delivered.
 
-    Deduplication by span_id is Spark's state store, bounded by a watermark on
-    start_time (rows up to ``lateness`` late are kept). Each micro-batch writes
-    the updated groups' partial counts; :func:`current_error_groups` merges them.
+    :func:`first_deliveries` keeps the per-span state; each micro-batch writes the
+    updated groups' partial counts, which :func:`current_error_groups` merges.
     """
-    prefer_rocksdb_state(events.sparkSession)
-    checked = ingest.checked_events(events).where(F.col("reject_reason").isNull())
-    flat = ingest.with_fingerprint(ingest.flatten_fields(checked))
-    firsts = (flat.select("span_id", "status", "fingerprint", "start_time")
-              .withWatermark("start_time", lateness)
-              .dropDuplicatesWithinWatermark(["span_id"]))
+    firsts = first_deliveries(events, lateness)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         failed = batch.where((F.col("status") == "error") & F.col("fingerprint").isNotNull())

@@ -88,7 +88,10 @@ def test_stream_error_groups_count_first_deliveries(spark, small_dir, tmp_path):
     w = Window.partitionBy("span_id").orderBy(*ingest.DELIVERY_ORDER)
     first = flat.withColumn("_n", F.row_number().over(w)).where("_n = 1")
     failed = first.where((F.col("status") == "error") & F.col("fingerprint").isNotNull())
-    assert got.agg(F.sum("count")).first()[0] == failed.count()
+    want = failed.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("count"),
+                                             F.min("start_time").alias("first_seen"),
+                                             F.max("start_time").alias("last_seen"))
+    assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
 
 
 def test_stream_tail_sample_keeps_failures_and_whole_runs(spark, small_dir, tmp_path):
