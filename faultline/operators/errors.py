@@ -181,3 +181,18 @@ def error_group_spikes(spans: DataFrame, trailing_days: int = 7, factor: float =
     return with_base.where(spike).select(
         "fingerprint", "day", "errors", "trailing_errors",
         (F.col("trailing_errors") / F.lit(float(trailing_days))).alias("trailing_mean"))
+
+
+def retry_storms(spans: DataFrame, window: str = "10 minutes", min_failures: int = 3) -> DataFrame:
+    """Runs in which one tool failed at least ``min_failures`` times inside one UTC-aligned window.
+
+    Tumbling windows make this a plain aggregate over (run, tool, window), so a
+    runaway run retrying one tool is merged from partial counts, never sorted
+    in one task.
+    """
+    failed = spans.where((F.col("kind") == "tool") & (F.col("status") == "error") & F.col("tool").isNotNull())
+    per = failed.groupBy("run_id", "tool", F.window("start_time", window).alias("_w")).agg(
+        F.count(F.lit(1)).alias("failures"), F.min("start_time").alias("first_failure"),
+        F.max("start_time").alias("last_failure"))
+    return per.where(F.col("failures") >= min_failures).select(
+        "run_id", "tool", F.col("_w.start").alias("window_start"), "failures", "first_failure", "last_failure")

@@ -398,3 +398,7 @@ def slowest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tool_latency_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.tool_latency_daily(spans(spark, data_dir))
+
+
+def retry_storms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return errors.retry_storms(spans(spark, data_dir))

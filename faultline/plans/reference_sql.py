@@ -723,6 +723,15 @@ SELECT t.agent, t.position, t.root_span_id, t.run_id, t.start_time, t.duration_m
 FROM t LEFT JOIN rollup u USING (run_id) WHERE t.position < 5"""
 
 
+RETRY_STORMS_SQL = f"""WITH {SPAN_TABLE_CTE}, g AS (
+  SELECT run_id, tool, to_timestamp(floor(epoch_us(start_time) / 600000000) * 600) AS window_start,
+         count(*) AS failures, min(start_time) AS first_failure, max(start_time) AS last_failure
+  FROM span_table WHERE kind = 'tool' AND status = 'error' AND tool IS NOT NULL
+  GROUP BY ALL
+)
+SELECT run_id, tool, window_start, failures, first_failure, last_failure FROM g WHERE failures >= 3"""
+
+
 REFERENCE_SQL: dict[str, str] = {
     "ingest_spans": INGEST_SPANS_SQL,
     "validate_spans": VALIDATE_SPANS_SQL,
@@ -779,4 +788,5 @@ REFERENCE_SQL: dict[str, str] = {
     "model_failure_daily": MODEL_FAILURE_DAILY_SQL,
     "error_group_spikes": ERROR_GROUP_SPIKES_SQL,
     "slowest_runs": SLOWEST_RUNS_SQL,
+    "retry_storms": RETRY_STORMS_SQL,
 }

@@ -220,3 +220,15 @@ def test_tool_latency_daily_within_rank_tolerance(spark, small_dir):
         for p, got in ((0.5, q.p50_ms), (0.95, q.p95_ms)):
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert any(abs(rank - math.ceil(p * n)) <= max(0.01 * n, 1) for rank in ranks)
+
+
+def test_retry_storms(spark):
+    err = {"type": "TimeoutError", "message": "timed out"}
+    rows = [event(f"s{i}", "loop", kind="tool", status="error", start_time=T0 + 60 * i,
+                  attributes={"tool": "search"}, error=err) for i in range(4)]
+    rows += [event("s9", "loop", kind="tool", status="error", start_time=T0 + 3600,
+                   attributes={"tool": "search"}, error=err),
+             event("o1", "calm", kind="tool", status="error", start_time=T0, attributes={"tool": "search"},
+                   error=err)]
+    got = errors.retry_storms(_spans(spark, rows)).collect()
+    assert [(r.run_id, r.tool, r.failures) for r in got] == [("loop", "search", 4)]
