@@ -114,3 +114,22 @@ def test_stream_tail_sample_keeps_failures_and_whole_runs(spark, small_dir, tmp_
     assert whole == kept.count() < spans.count()
     rootless = spans.groupBy("run_id").agg(F.bool_or(F.col("kind") == "run").alias("rooted")).where("not rooted")
     assert rootless.join(kept.select("run_id").distinct(), "run_id", "left_anti").count() == 0
+
+
+def test_stream_error_groups_survive_a_restart(spark, small_dir, tmp_path):
+    paths = _split_deliveries(spark, small_dir, str(tmp_path / "parts"))
+    landing, base = str(tmp_path / "landing"), tmp_path / "state"
+    for upto in (2, 4):
+        _stage(paths, landing, upto)
+        q = S.start_stream_error_groups(S.span_event_stream(spark, landing), str(base / "deltas"),
+                                        str(base / "ckpt"), available_now=True)
+        q.awaitTermination()
+    got = S.current_error_groups(spark, str(base / "deltas"))
+    events = batch.raw_events(spark, small_dir)
+    flat = ingest.with_fingerprint(ingest.flatten_fields(ingest.split_valid(ingest.checked_events(events))[0]))
+    w = Window.partitionBy("span_id").orderBy(*ingest.DELIVERY_ORDER)
+    first = flat.withColumn("_n", F.row_number().over(w)).where("_n = 1")
+    want = first.where((F.col("status") == "error") & F.col("fingerprint").isNotNull()).groupBy("fingerprint").agg(
+        F.count(F.lit(1)).alias("count"), F.min("start_time").alias("first_seen"),
+        F.max("start_time").alias("last_seen"))
+    assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
