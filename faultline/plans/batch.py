@@ -1,10 +1,13 @@
 """Batch reports over a folder of input tables, one function per report.
 
 Each function takes a SparkSession and the folder holding the raw tables
-(``span_events.parquet`` and friends), builds the span table with the ingest
-job, and returns the report as a DataFrame. In production the span table is
-read from its day-partitioned location instead (see ``sources.span_table``);
-the operators are the same.
+(``span_events.parquet`` and friends) and returns the report as a DataFrame.
+Reports over spans read the day-partitioned span table: :func:`span_snapshot`
+runs the ingest job once per set of input files, writes the table under the
+session's checkpoint root, and later reports scan it with column and day
+pruning. ``ingest_spans`` itself always runs the full ingest from the raw
+deliveries. The operators behind every report take DataFrames, so the same
+code runs over a span table kept anywhere else.
 """
 
 from __future__ import annotations
