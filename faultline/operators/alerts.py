@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from faultline.functions import exact as E
 from faultline.functions import fmt
 from faultline.operators.common import DEFAULT_AS_OF, as_of_literal, positioned, previous_within
+from faultline.session import checkpoint_root
 
 # The condition grammar: metric, comparator, unsigned decimal, optional white space.
 CONDITION_PATTERN = r"^(?U)\s*(\w+)\s*(>=|<=|>|<|==)\s*([0-9]*\.?[0-9]+)\s*$"
@@ -311,9 +312,10 @@ def replay(rules: DataFrame, spans: DataFrame, times: DataFrame, bounded_above:
     """
     spark = spans.sparkSession
     keyed = _keyed_rules(rules.where(F.col("enabled")))
-    # The time tables are small and deterministic (distinct times, total order), so they are
-    # recomputed where used rather than cached.
-    indexed = _time_index(times)
+    # The time tables are small; each is written once with a reliable checkpoint so the
+    # several joins that use it neither recompute it nor hold it in executor memory.
+    checkpoint_root(spark)
+    indexed = _time_index(times).checkpoint()
     stats = indexed.agg(F.count(F.lit(1)), F.min("t"), F.max("t")).first()
     n_times, t_min, t_max = int(stats[0]), stats[1], stats[2]
     empty = spark.createDataFrame([], "name string, created_at timestamp, fired_at timestamp, "
@@ -324,7 +326,7 @@ def replay(rules: DataFrame, spans: DataFrame, times: DataFrame, bounded_above:
         raise ValueError(f"{n_times} evaluation times; at most {MAX_TIMES} per replay")
     bucket_us = max(MICROS_PER_HOUR, (t_max - t_min) // MAX_TIME_BUCKETS + 1)
     lo_b, hi_b = t_min // bucket_us, t_max // bucket_us
-    lookup = _bucket_lookup(indexed, bucket_us)
+    lookup = _bucket_lookup(indexed, bucket_us).checkpoint()
 
     extra = ["_valid_from", "_valid_to"] if versions else []
     scoped = _scoped_spans(spans, *extra)
