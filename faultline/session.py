@@ -31,8 +31,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     The cluster setting wins. Only when it is unset (a laptop or a test) is a
     private folder under the system temporary directory taken and registered.
     """
-    configured = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if configured:
+        if sc.getCheckpointDir() is None:
+            # Set on the session after the context started: register it for checkpoint().
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
     base = os.environ.get("TMPDIR", "/tmp")
     path = os.path.join(base, f"faultline-ckpt-{uuid.uuid4().hex}")
