@@ -40,9 +40,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     base = os.environ.get("TMPDIR", "/tmp")
     path = os.path.join(base, f"faultline-ckpt-{uuid.uuid4().hex}")
-    spark.conf.set(CHECKPOINT_KEY, path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    # The setting itself cannot change at runtime; the context's folder can, and is found next time.
+    sc.setCheckpointDir(path)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
