@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from faultline.functions import exact as E
 from faultline.functions import json as J
+from faultline.session import checkpoint_root
 from faultline.operators.common import (
     as_of_literal, is_root_kind, pick_roots, positioned, rank_within, root_key,
 )
@@ -260,7 +261,7 @@ def collect_thoughts(steps: DataFrame, spans: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "collect_thoughts", "explode_thoughts", "filter_runs", "first_error", "list_runs",
+    "collect_thoughts", "explode_thoughts", "filter_runs", "first_error", "list_runs", "run_critical_path",
     "pick_roots", "root_key", "run_details", "run_rollup", "run_spans", "run_summaries",
     "slowest_runs", "tail_sample", "trace_depths", "trace_timeline",
 ]
@@ -285,3 +286,35 @@ def slowest_runs(spans: DataFrame, k: int = 5) -> DataFrame:
     return top.join(rollup, "run_id", "left").select(
         "agent", "position", "root_span_id", "run_id", "start_time", "duration_ms", "span_count",
         "error_count", "cost_usd")
+
+
+def run_critical_path(spans: DataFrame, max_depth: int = 256) -> DataFrame:
+    """Per run, the chain of spans from the top of its tree down to the span that ends last.
+
+    The span ending last (end, else start; ties to the smaller span_id) is found
+    with a partial aggregate; its ancestors are then followed one parent link per
+    round. Each round touches one frontier row per run and a narrow
+    (run_id, span_id, parent_id) lookup, and is written with a reliable
+    checkpoint. A dangling parent or a revisited span ends the chain.
+    """
+    checkpoint_root(spans.sparkSession)
+    links = spans.select("run_id", "span_id", "parent_id")
+    last = spans.groupBy("run_id").agg(F.min(F.struct(
+        (-F.unix_micros(F.coalesce("end_time", "start_time"))).alias("neg_end"), F.col("span_id"))).alias("_t"))
+    frontier = last.select("run_id", F.col("_t.span_id").alias("span_id"), F.lit(0).alias("level")).checkpoint()
+    chain = frontier
+    for level in range(1, max_depth + 1):
+        step = (frontier.join(links, ["run_id", "span_id"])
+                .where(F.col("parent_id").isNotNull() & (F.col("parent_id") != F.col("span_id")))
+                .select("run_id", F.col("parent_id").alias("span_id"), F.lit(level).alias("level")))
+        step = (step.join(links.select("run_id", "span_id"), ["run_id", "span_id"], "left_semi")
+                .join(chain.select("run_id", "span_id"), ["run_id", "span_id"], "left_anti")).checkpoint()
+        if step.isEmpty():
+            break
+        chain = chain.unionByName(step).checkpoint()
+        frontier = step
+    top = chain.groupBy("run_id").agg(F.max("level").alias("_top"))
+    detail = spans.select("run_id", "span_id", "name", "kind", "status", "start_time", "end_time", "duration_ms")
+    return (chain.join(top, "run_id").join(detail, ["run_id", "span_id"])
+            .select("run_id", (F.col("_top") - F.col("level")).cast("int").alias("position"), "span_id", "name",
+                    "kind", "status", "start_time", "end_time", "duration_ms"))

@@ -405,3 +405,7 @@ def tool_latency_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retry_storms(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors.retry_storms(spans(spark, data_dir))
+
+
+def run_critical_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.run_critical_path(spans(spark, data_dir))

@@ -232,3 +232,28 @@ def test_retry_storms(spark):
                    error=err)]
     got = errors.retry_storms(_spans(spark, rows)).collect()
     assert [(r.run_id, r.tool, r.failures) for r in got] == [("loop", "search", 4)]
+
+
+def test_run_critical_path_matches_a_walk(spark, small_dir):
+    from faultline.plans import batch
+    spans = batch.spans(spark, small_dir)
+    rows = spans.select("run_id", "span_id", "parent_id", F.unix_micros(F.coalesce("end_time", "start_time"))
+                        .alias("end")).collect()
+    by_run = {}
+    for r in rows:
+        by_run.setdefault(r.run_id, {})[r.span_id] = r
+    want = {}
+    for run, members in by_run.items():
+        target = min(members.values(), key=lambda r: (-r.end, r.span_id)).span_id
+        chain, seen = [target], {target}
+        while True:
+            parent = members[chain[-1]].parent_id
+            if parent is None or parent not in members or parent in seen:
+                break
+            chain.append(parent)
+            seen.add(parent)
+        want[run] = list(reversed(chain))
+    got = {}
+    for r in sorted(runs.run_critical_path(spans).collect(), key=lambda r: (r.run_id, r.position)):
+        got.setdefault(r.run_id, []).append(r.span_id)
+    assert got == want
