@@ -732,6 +732,23 @@ RETRY_STORMS_SQL = f"""WITH {SPAN_TABLE_CTE}, g AS (
 SELECT run_id, tool, window_start, failures, first_failure, last_failure FROM g WHERE failures >= 3"""
 
 
+RUN_CRITICAL_PATH_SQL = f"""WITH RECURSIVE {SPAN_TABLE_CTE}, target AS (
+  SELECT run_id, arg_min(span_id, (-epoch_us(coalesce(end_time, start_time)), span_id)) AS span_id
+  FROM span_table GROUP BY run_id
+), walk(run_id, span_id, level, path) AS (
+  SELECT run_id, span_id, 0, [span_id] FROM target
+  UNION ALL
+  SELECT w.run_id, s.parent_id, w.level + 1, list_append(w.path, s.parent_id)
+  FROM walk w
+  JOIN span_table s ON s.run_id = w.run_id AND s.span_id = w.span_id
+  JOIN span_table p ON p.run_id = w.run_id AND p.span_id = s.parent_id
+  WHERE s.parent_id <> s.span_id AND NOT list_contains(w.path, s.parent_id)
+)
+SELECT w.run_id, CAST(max(w.level) OVER (PARTITION BY w.run_id) - w.level AS INTEGER) AS position, w.span_id,
+       d.name, d.kind, d.status, d.start_time, d.end_time, d.duration_ms
+FROM walk w JOIN span_table d ON d.run_id = w.run_id AND d.span_id = w.span_id"""
+
+
 REFERENCE_SQL: dict[str, str] = {
     "ingest_spans": INGEST_SPANS_SQL,
     "validate_spans": VALIDATE_SPANS_SQL,
@@ -789,4 +806,5 @@ REFERENCE_SQL: dict[str, str] = {
     "error_group_spikes": ERROR_GROUP_SPIKES_SQL,
     "slowest_runs": SLOWEST_RUNS_SQL,
     "retry_storms": RETRY_STORMS_SQL,
+    "run_critical_path": RUN_CRITICAL_PATH_SQL,
 }
