@@ -749,6 +749,22 @@ SELECT w.run_id, CAST(max(w.level) OVER (PARTITION BY w.run_id) - w.level AS INT
 FROM walk w JOIN span_table d ON d.run_id = w.run_id AND d.span_id = w.span_id"""
 
 
+TRACE_DEPTHS_SQL = f"""WITH RECURSIVE {SPAN_TABLE_CTE}, walk(start_id, run_id, cur, steps, path, cyc) AS (
+  SELECT span_id, run_id, span_id, 0, [span_id], false FROM span_table
+  UNION ALL
+  SELECT w.start_id, w.run_id, s.parent_id, w.steps + 1, list_append(w.path, s.parent_id),
+         list_contains(w.path, s.parent_id)
+  FROM walk w
+  JOIN span_table s ON s.run_id = w.run_id AND s.span_id = w.cur
+  JOIN span_table p ON p.run_id = w.run_id AND p.span_id = s.parent_id
+  WHERE NOT w.cyc AND s.parent_id <> s.span_id
+)
+SELECT start_id AS span_id, run_id,
+       CASE WHEN bool_or(cyc) THEN NULL ELSE CAST(max(steps) AS INTEGER) END AS depth,
+       CASE WHEN bool_or(cyc) THEN NULL ELSE arg_max(cur, steps) END AS top_span_id
+FROM walk GROUP BY start_id, run_id"""
+
+
 REFERENCE_SQL: dict[str, str] = {
     "ingest_spans": INGEST_SPANS_SQL,
     "validate_spans": VALIDATE_SPANS_SQL,
@@ -807,4 +823,5 @@ REFERENCE_SQL: dict[str, str] = {
     "slowest_runs": SLOWEST_RUNS_SQL,
     "retry_storms": RETRY_STORMS_SQL,
     "run_critical_path": RUN_CRITICAL_PATH_SQL,
+    "trace_depths": TRACE_DEPTHS_SQL,
 }
