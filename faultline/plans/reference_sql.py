@@ -765,6 +765,50 @@ SELECT start_id AS span_id, run_id,
 FROM walk GROUP BY start_id, run_id"""
 
 
+REPLAY_ALERTS_SQL = f"""WITH RECURSIVE {SPAN_TABLE_CTE}, {_RULES_CTE}, live AS (
+  SELECT *, CAST(window_minutes AS BIGINT) * 60000000 AS w FROM rules WHERE enabled
+), times AS (SELECT DISTINCT epoch_us(as_of) AS t FROM evaluation_times),
+grid AS (
+  SELECT l.*, tm.t FROM live l JOIN times tm ON tm.t >= epoch_us(l.created_at)
+), scoped AS (
+  SELECT g.name, g.created_at, g.t, count(s.span_id) AS total,
+         count(s.span_id) FILTER (WHERE s.status = 'error') AS errors
+  FROM grid g LEFT JOIN span_table s ON
+    (CASE WHEN coalesce(g.scope_tool, '') <> '' THEN s.kind = 'tool' AND s.tool = g.scope_tool
+          WHEN coalesce(g.scope_agent, '') <> '' THEN s.kind = 'run' AND s.agent = g.scope_agent
+          ELSE s.kind = 'run' END)
+    AND epoch_us(s.start_time) >= g.t - g.w AND epoch_us(s.start_time) <= g.t
+  GROUP BY g.name, g.created_at, g.t
+), valued AS (
+  SELECT g.*, CASE g.metric WHEN 'failure_rate' THEN {_rate('c.errors', 'c.total')}
+                            WHEN 'error_count' THEN CAST(c.errors AS DOUBLE)
+                            ELSE CAST(c.total AS DOUBLE) END AS value
+  FROM grid g JOIN scoped c USING (name, created_at, t)
+), breaches AS (
+  SELECT *, row_number() OVER (PARTITION BY name, created_at ORDER BY t) AS rn
+  FROM valued
+  WHERE CASE comparator WHEN '>' THEN value > threshold WHEN '>=' THEN value >= threshold
+                        WHEN '<' THEN value < threshold WHEN '<=' THEN value <= threshold ELSE value = threshold END
+), chain(name, created_at, rn, t, last, fired) AS (
+  SELECT name, created_at, rn, t, t, true FROM breaches WHERE rn = 1
+  UNION ALL
+  SELECT b.name, b.created_at, b.rn, b.t, CASE WHEN c.last < b.t - b.w THEN b.t ELSE c.last END, c.last < b.t - b.w
+  FROM chain c JOIN breaches b ON b.name = c.name AND b.created_at = c.created_at AND b.rn = c.rn + 1
+)
+SELECT b.name, b.created_at, make_timestamptz(b.t) AS fired_at, b.value,
+       'Alert ' || chr(39) || b.name || chr(39) || ': ' || b.metric || ' = ' || CAST(b.value AS VARCHAR) || ' '
+       || b.comparator || ' ' || CAST(b.threshold AS VARCHAR) || ' over ' || CAST(b.window_minutes AS VARCHAR) || 'm'
+       || CASE WHEN coalesce(b.scope_tool, '') <> '' THEN ' [tool=' || b.scope_tool || ']' ELSE '' END
+       || CASE WHEN coalesce(b.scope_agent, '') <> '' THEN ' [agent=' || b.scope_agent || ']' ELSE '' END AS message
+FROM chain c JOIN breaches b USING (name, created_at, rn) WHERE c.fired"""
+
+
+RECENT_FIRINGS_SQL = f"""WITH fired AS ({REPLAY_ALERTS_SQL})
+SELECT CAST(row_number() OVER (ORDER BY fired_at DESC, name, created_at) - 1 AS INTEGER) AS position,
+       name, created_at, fired_at, value, message
+FROM fired ORDER BY fired_at DESC, name, created_at LIMIT 50"""
+
+
 REFERENCE_SQL: dict[str, str] = {
     "ingest_spans": INGEST_SPANS_SQL,
     "validate_spans": VALIDATE_SPANS_SQL,
@@ -824,4 +868,6 @@ REFERENCE_SQL: dict[str, str] = {
     "retry_storms": RETRY_STORMS_SQL,
     "run_critical_path": RUN_CRITICAL_PATH_SQL,
     "trace_depths": TRACE_DEPTHS_SQL,
+    "replay_alerts": REPLAY_ALERTS_SQL,
+    "recent_firings": RECENT_FIRINGS_SQL,
 }

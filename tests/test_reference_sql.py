@@ -13,7 +13,8 @@ from faultline.plans import batch
 from faultline.plans.reference_sql import REFERENCE_SQL
 from tests.conftest import data_root
 
-TABLES = ["span_events", "rule_requests", "llm_responses", "prices", "thought_steps", "callbacks"]
+TABLES = ["span_events", "rule_requests", "llm_responses", "prices", "thought_steps", "callbacks",
+          "evaluation_times"]
 FOLDERS = ["sf0.001", "odd"]
 
 
