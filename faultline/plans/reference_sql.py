@@ -809,6 +809,33 @@ SELECT CAST(row_number() OVER (ORDER BY fired_at DESC, name, created_at) - 1 AS
 FROM fired ORDER BY fired_at DESC, name, created_at LIMIT 50"""
 
 
+_RULE_ID = ("substr(sha256(concat_ws(chr(31), " + ", ".join(
+    f"coalesce(CAST({c} AS VARCHAR), chr(0))" for c in
+    ["name", "epoch_us(requested_at)", "condition", "scope.tool", "scope.agent", "window_minutes", "channel",
+     "webhook_url", "enabled"]) + ")), 1, 32)")
+
+REGISTER_RULES_SQL = f"""WITH {_RULES_CTE}, r AS (
+  SELECT {_RULE_ID} AS id, name, condition, scope.tool AS scope_tool, scope.agent AS scope_agent,
+         coalesce(window_minutes, 60) AS window_minutes, coalesce(channel, 'webhook') AS channel, webhook_url,
+         coalesce(enabled, true) AS enabled, requested_at AS created_at
+  FROM req
+  WHERE m.metric IN ('failure_rate', 'error_count', 'total')
+    AND NOT (coalesce(channel, 'webhook') = 'webhook' AND coalesce(webhook_url, '') = '')
+)
+SELECT * FROM r"""
+
+LIST_RULES_SQL = f"""WITH registered AS ({REGISTER_RULES_SQL})
+SELECT CAST(row_number() OVER (ORDER BY created_at DESC, name) - 1 AS INTEGER) AS position, id, name, condition,
+       struct_pack(tool := scope_tool, agent := scope_agent) AS scope, window_minutes, channel, webhook_url, enabled,
+       created_at
+FROM registered"""
+
+RECORD_FIRINGS_SQL = f"""WITH registered AS ({REGISTER_RULES_SQL}), fired AS ({EVALUATE_RULES_SQL})
+SELECT substr(sha256(r.id || chr(31) || CAST(epoch_us(f.fired_at) AS VARCHAR)), 1, 32) AS id, r.id AS rule_id,
+       f.name AS rule_name, f.created_at AS rule_created_at, f.fired_at, f.value, f.message
+FROM fired f JOIN registered r ON r.name = f.name AND r.created_at = f.created_at"""
+
+
 REFERENCE_SQL: dict[str, str] = {
     "ingest_spans": INGEST_SPANS_SQL,
     "validate_spans": VALIDATE_SPANS_SQL,
@@ -870,4 +897,8 @@ REFERENCE_SQL: dict[str, str] = {
     "trace_depths": TRACE_DEPTHS_SQL,
     "replay_alerts": REPLAY_ALERTS_SQL,
     "recent_firings": RECENT_FIRINGS_SQL,
+    "register_rules": REGISTER_RULES_SQL,
+    "list_rules": LIST_RULES_SQL,
+    "record_firings": RECORD_FIRINGS_SQL,
+    "alert_cycle": RECORD_FIRINGS_SQL,
 }
