@@ -836,6 +836,16 @@ SELECT substr(sha256(r.id || chr(31) || CAST(epoch_us(f.fired_at) AS VARCHAR)),
 FROM fired f JOIN registered r ON r.name = f.name AND r.created_at = f.created_at"""
 
 
+APPLY_COOLDOWN_SQL = f"""WITH registered AS ({REGISTER_RULES_SQL}), prior AS ({REPLAY_ALERTS_SQL}),
+now AS ({EVALUATE_RULES_SQL})
+SELECT n.name, n.created_at, n.fired_at, n.value, n.message
+FROM now n JOIN registered r ON r.name = n.name AND r.created_at = n.created_at
+WHERE NOT EXISTS (
+  SELECT 1 FROM prior p
+  WHERE p.name = n.name AND p.created_at = n.created_at AND p.fired_at < n.fired_at
+    AND epoch_us(p.fired_at) >= epoch_us(n.fired_at) - CAST(r.window_minutes AS BIGINT) * 60000000)"""
+
+
 REFERENCE_SQL: dict[str, str] = {
     "ingest_spans": INGEST_SPANS_SQL,
     "validate_spans": VALIDATE_SPANS_SQL,
@@ -901,4 +911,5 @@ REFERENCE_SQL: dict[str, str] = {
     "list_rules": LIST_RULES_SQL,
     "record_firings": RECORD_FIRINGS_SQL,
     "alert_cycle": RECORD_FIRINGS_SQL,
+    "apply_cooldown": APPLY_COOLDOWN_SQL,
 }
