@@ -4,11 +4,13 @@ Two documents link when ``100 * |A & B| >= percent * |A | B|`` for their sets of
 distinct word shingles. The join runs in these steps:
 
 1. Documents with equal sets form one class; everything below works on classes.
-2. Each set is dealt by shingle hash into B blocks, with B one more than the most
-   shingles in which two linked sets of that size can differ. Linked sets then agree
-   in at least one whole block, so an index list per (block position, block content)
-   meets every pair that can link. Frequent passages don't fill these lists, because
-   a block also holds the shingles around the passage.
+2. Each set is dealt by shingle hash into blocks, ``spare`` + 1 more than the most
+   shingles in which two linked sets of that size can differ. Linked sets then agree in
+   more than ``spare`` whole blocks, so an index list per (block position, block content)
+   meets every pair that can link. Empty blocks would meet unrelated sets; they are only
+   listed for a set with more than ``spare`` of them, as any other agrees in a filled
+   one. Frequent passages don't fill the lists either, because a block also holds the
+   shingles around the passage.
 3. Sets that lists connect form families. A family is compared exactly inside one
    task through an inverted index whose lists are ordered by set size, so the parts
    outside the size bound are skipped. The overlaps of a set that is much like an
@@ -37,7 +39,7 @@ from .shingles import mix, shingle_sets
 #: Ratio between the sizes at which the number of blocks changes.
 _STEP = 1.5
 #: Shingles that one task compares at once (8 bytes each).
-GROUP_SHINGLES = 2_000_000
+GROUP_SHINGLES = 4_000_000
 
 
 def most_different(total: int, percent: int) -> int:
@@ -60,13 +62,17 @@ def block_signatures(tokens: np.ndarray, percent: int) -> np.ndarray:
     for c in _classes(n, percent):
         largest = math.ceil(_STEP ** (c + 1))
         blocks = most_different(2 * largest, percent) + 1
+        spare = 1 + blocks // 30
+        blocks += spare
         block = (tokens >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)
         # Tokens are sorted, so each block is one run.
         sums = np.zeros(n + 1, np.uint64)
         np.cumsum(mix(tokens), out=sums[1:])
         at = np.searchsorted(block, np.arange(blocks + 1, dtype=np.uint64))
         content = sums[at[1:]] - sums[at[:-1]]
-        out.append(mix(content + mix(np.arange(blocks, dtype=np.uint64) + np.uint64(c << 40))))
+        signs = mix(content + mix(np.arange(blocks, dtype=np.uint64) + np.uint64(c << 40)))
+        filled = at[1:] > at[:-1]
+        out.append(signs if blocks - filled.sum() > spare else signs[filled])
     return np.concatenate(out)
 
 
