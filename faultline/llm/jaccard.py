@@ -5,12 +5,13 @@ distinct word shingles. The join runs in these steps:
 
 1. Documents with equal sets form one class; everything below works on classes.
 2. Each set is dealt by shingle hash into blocks, ``spare`` + 1 more than the most
-   shingles in which two linked sets of that size can differ. Linked sets then agree in
-   more than ``spare`` whole blocks, so an index list per (block position, block content)
-   meets every pair that can link. Empty blocks would meet unrelated sets; they are only
-   listed for a set with more than ``spare`` of them, as any other agrees in a filled
-   one. Frequent passages don't fill the lists either, because a block also holds the
-   shingles around the passage.
+   shingles in which two linked sets of that size can differ, so linked sets agree in
+   more than ``spare`` whole blocks. Each set leaves out its ``spare`` weakest blocks:
+   those with the fewest shingles that aren't common in the corpus. The strongest block
+   in which two sets agree is then listed for both, and an index list per (block
+   position, block content) meets every pair that can link. Frequent passages and empty
+   blocks are the weak ones, so they seldom bring unrelated sets together. Which
+   shingles count as common only changes the work, never the result.
 3. Sets that lists connect form families. A family is compared exactly inside one
    task through an inverted index whose lists are ordered by set size, so the parts
    outside the size bound are skipped. The overlaps of a set that is much like an
@@ -37,7 +38,10 @@ from .components import connected_components
 from .shingles import mix, shingle_sets
 
 #: Ratio between the sizes at which the number of blocks changes.
-_STEP = 1.5
+_STEP = 1.3
+#: A shingle is common if one in this many sets has it. At most this many times the mean
+#: set size can be common, whatever the number of documents.
+COMMON = 2000
 #: Shingles that one task compares at once (8 bytes each).
 GROUP_SHINGLES = 4_000_000
 
@@ -53,36 +57,67 @@ def _classes(size: int, percent: int) -> range:
     return range(int(math.log(size, _STEP) + 1e-9), int(math.log(top, _STEP) + 1e-9) + 1)
 
 
-def block_signatures(tokens: np.ndarray, percent: int) -> np.ndarray:
-    """One 64-bit value for each (size class, block position, block content) of a set."""
+def block_signatures(tokens: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
+    """One 64-bit value for each (size class, block position, block content) to list.
+
+    ``tokens`` and ``common`` are sorted and distinct.
+    """
     n = len(tokens)
     if most_different(2 * n + n * (100 - percent) // percent, percent) == 0:
         return np.zeros(0, np.uint64)  # only equal sets can link at this size
+    sums, rare = np.zeros(n + 1, np.uint64), np.zeros(n + 1, np.int64)
+    np.cumsum(mix(tokens), out=sums[1:])
+    if len(common):
+        np.cumsum(common[np.minimum(np.searchsorted(common, tokens), len(common) - 1)] != tokens, out=rare[1:])
     out = []
     for c in _classes(n, percent):
-        largest = math.ceil(_STEP ** (c + 1))
-        blocks = most_different(2 * largest, percent) + 1
-        spare = 1 + blocks // 30
-        blocks += spare
+        listed = most_different(2 * math.ceil(_STEP ** (c + 1)), percent) + 1
+        blocks = listed + 1 + listed // 4
         block = (tokens >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)
-        # Tokens are sorted, so each block is one run.
-        sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(mix(tokens), out=sums[1:])
-        at = np.searchsorted(block, np.arange(blocks + 1, dtype=np.uint64))
+        at = np.searchsorted(block, np.arange(blocks + 1, dtype=np.uint64))  # each block is one run
         content = sums[at[1:]] - sums[at[:-1]]
         signs = mix(content + mix(np.arange(blocks, dtype=np.uint64) + np.uint64(c << 40)))
-        filled = at[1:] > at[:-1]
-        out.append(signs if blocks - filled.sum() > spare else signs[filled])
+        strength = np.minimum(rare[at[1:]] - rare[at[:-1]], 255) << 8 | np.minimum(np.diff(at), 255)
+        out.append(signs[np.lexsort((signs, strength))[blocks - listed:]])
     return np.concatenate(out)
 
 
-def _set_rows(words: int, percent: int):
+def _set_kind(tokens: np.ndarray) -> int:
+    """64-bit value that equal sets share."""
+    return int(mix(np.add.reduce(mix(tokens), keepdims=True) + np.uint64(len(tokens))).view(np.int64)[0])
+
+
+def _frequent_rows(words: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = {_set_kind(s): s for s in shingle_sets(batch.column("text"), words) if len(s)}
+            tokens, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets.values()]), return_counts=True)
+            often = counts >= max(3, len(sets) // COMMON)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([None, *tokens[often].view(np.int64)], pa.int64()),
+                 pa.array([len(sets), *counts[often]], pa.int64())], ["shingle", "sets"])
+    return run
+
+
+def common_shingles(docs: DataFrame, words: int) -> np.ndarray:
+    """Sorted shingles that about one in ``COMMON`` distinct sets or more have.
+
+    Counts leave out batches in which a shingle is rare, so some shingles near the bound
+    are missed.
+    """
+    counts = written(docs.select("text").mapInArrow(_frequent_rows(words), "shingle long, sets long")
+                     .groupBy("shingle").agg(F.sum("sets").alias("sets")), "common-shingles")
+    total = counts.where("shingle is null").agg(F.max("sets")).first()[0] or 0
+    found = counts.where(F.col("shingle").isNotNull() & (F.col("sets") * COMMON >= total)).select("shingle").toArrow()
+    return np.sort(found.column(0).to_numpy().astype(np.int64).view(np.uint64))
+
+
+def _set_rows(words: int, percent: int, common: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = shingle_sets(batch.column("text"), words)
-            kinds = [int(mix(np.add.reduce(mix(s), keepdims=True) + np.uint64(len(s))).view(np.int64)[0])
-                     if len(s) else None for s in sets]
-            signs = [block_signatures(s, percent) if len(s) else s for s in sets]
+            kinds = [_set_kind(s) if len(s) else None for s in sets]
+            signs = [block_signatures(s, percent, common) if len(s) else s for s in sets]
             ends = np.cumsum([0, *map(len, signs)]).astype(np.int32)
             flat = np.concatenate(signs).view(np.int64) if signs else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
@@ -95,8 +130,7 @@ def _set_rows(words: int, percent: int):
 def _token_rows(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [(s, int(mix(np.add.reduce(mix(s), keepdims=True) + np.uint64(len(s))).view(np.int64)[0]))
-                    for s in shingle_sets(batch.column("text"), words) if len(s)]
+            sets = [(s, _set_kind(s)) for s in shingle_sets(batch.column("text"), words) if len(s)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([k for _, k in sets], pa.int64()), pa.array([s.tobytes() for s, _ in sets], pa.binary())],
                 ["kind", "tokens"])
@@ -235,7 +269,7 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     member has one. An empty table gives an empty result.
     """
     rows = written(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
-        _set_rows(words, percent),
+        _set_rows(words, percent, common_shingles(docs, words)),
         "doc_id long, text_hash long, n_shingles long, kind long, signatures array<long>"), "shingle-sets")
     kinds = written(rows.where("kind is not null").groupBy("kind").agg(
         F.min("doc_id").alias("least_id"), F.count("*").alias("copies"), F.max("n_shingles").alias("n_shingles"),
