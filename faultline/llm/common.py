@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from faultline.session import prepare, scratch_path
 
 #: Rows and bytes handed to a Python worker at once; bounds its memory on very long texts.
-BATCH_ROWS = 4000
-BATCH_BYTES = "16m"
+BATCH_ROWS = 2000
+BATCH_BYTES = "4m"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -51,7 +51,7 @@ class Lattice:
         value = np.zeros(len(flat), np.uint64)
         power = np.uint64(1)
         for n in range(_LONGEST):
-            back = np.r_[np.zeros(n, np.uint64), flat[:len(flat) - n]] if n else flat
+            back = np.r_[np.zeros(n, np.uint64), flat][:len(flat)]
             value = value + (back + np.uint64(1)) * power  # read backwards from the last character
             power = np.uint64(int(power) * int(_STEP) & (1 << 64) - 1)
             at = np.minimum(np.searchsorted(keys, value), len(keys) - 1)

@@ -33,7 +33,7 @@ _MASK = 0xA282EAD8
 #: Records of one file; a file is read back whole, so this bounds a reader's memory.
 RECORDS_PER_FILE = 4000
 #: Text handed to the tokenizer at once, in bytes.
-_PIECE = 4 << 20
+_PIECE = 2 << 20
 
 
 def masked_crc(data: bytes) -> int:
@@ -72,7 +72,7 @@ class Encoder:
     """
 
     #: Pieces remembered before the memory starts anew.
-    LIMIT = 400_000
+    LIMIT = 200_000
     _UNEVEN = r" [\s\v\p{Z}\x{85}\x{1c}-\x{1f}]| $"
 
     def __init__(self, tokenizer: str):

@@ -25,7 +25,7 @@ def letter_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
 class WordValues:
     """A row of numbers per word; remembers up to ``limit`` words between batches."""
 
-    def __init__(self, compute: Callable[[list[str]], np.ndarray], limit: int = 600_000):
+    def __init__(self, compute: Callable[[list[str]], np.ndarray], limit: int = 200_000):
         self.compute, self.limit, self.slots, self.rows = compute, limit, {}, None
 
     def __call__(self, words: list[str]) -> np.ndarray:
