@@ -14,14 +14,21 @@ from pyspark.sql import functions as F
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _FLOAT_TYPES = ("FLOAT", "DOUBLE")
 
+_END = "end of the json text"
+
 
 def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def parse(text: Column | str) -> Column:
-    """Variant of a JSON text; null when the text is null or not valid JSON."""
-    return F.try_parse_json(col_of(text))
+    """Variant of a JSON text; null when the text is null or not valid JSON.
+
+    The parser stops after the first value, so the text is read as the first item of a
+    list: if anything follows the value, the list's closing mark isn't its second item.
+    """
+    whole = F.try_parse_json(F.concat(F.lit("["), col_of(text), F.lit(f',"{_END}"]')))
+    return F.when(F.try_variant_get(whole, "$[1]", "string") == _END, F.variant_get(whole, "$[0]", "variant"))
 
 
 def is_valid(text: Column | str) -> Column:

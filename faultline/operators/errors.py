@@ -152,16 +152,16 @@ def new_error_groups(spans: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, days:
         F.col("count_in_window").cast("long").alias("count_in_window"), "count")
 
 
-def approx_affected_runs(spans: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Per fingerprint: exact error count and a HyperLogLog++ estimate of distinct runs.
+def approx_affected_runs(spans: DataFrame, log2_buckets: int = 14) -> DataFrame:
+    """Per fingerprint: exact error count and a HyperLogLog estimate of distinct runs.
 
-    A 1% standard error keeps a 5% bound five deviations away; the sketch is a
-    fixed-size buffer per group, merged after the partial aggregation.
+    The sketch counts small groups exactly and has a standard error below 1% for
+    large ones; its size is bounded, and partial sketches merge after the shuffle.
     """
     failed = filter_errors(spans)
     return failed.groupBy("fingerprint").agg(
         F.count(F.lit(1)).alias("errors"),
-        F.approx_count_distinct("run_id", relative_error).cast("long").alias("runs_estimate"))
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("run_id", log2_buckets)), F.lit(0)).cast("long").alias("runs_estimate"))
 
 
 def error_group_spikes(spans: DataFrame, trailing_days: int = 7, factor: float = 3.0,

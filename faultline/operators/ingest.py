@@ -169,8 +169,11 @@ def flatten_fields(events: DataFrame) -> DataFrame:
 
 
 def epoch_seconds_to_timestamp(c: str) -> Column:
-    """Epoch seconds (double) to a timestamp, to the nearest microsecond (ties to even)."""
-    return F.timestamp_micros(F.bround(F.col(c) * 1_000_000.0, 0).cast("long"))
+    """Epoch seconds (double) to a timestamp, to the nearest microsecond (ties to even).
+
+    Seconds that no timestamp can hold, such as infinity, give null.
+    """
+    return F.timestamp_micros(F.bround(F.col(c) * 1_000_000.0, 0).try_cast("long"))
 
 
 def with_fingerprint(spans: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Pin UTC and make sure adaptive execution and skew splitting are on."""
     conf = spark.conf
     conf.set("spark.sql.session.timeZone", "UTC")
+    conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # valid JSON may repeat a key
     conf.set("spark.sql.adaptive.enabled", "true")
     conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")

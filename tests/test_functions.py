@@ -69,3 +69,14 @@ def test_plain_numbers(spark):
     df = spark.createDataFrame([(v,) for v in values], "v double")
     got = [r.s for r in df.select(fmt.plain_number("v").alias("s")).collect()]
     assert got == ["10.0", "0.0001", "10000000.0", "0.3", "0.25", "0.4643", "1.0", "0.0"]
+
+
+def test_text_after_the_json_value_is_invalid(spark):
+    from faultline import session
+    from faultline.functions import json as J
+
+    session.prepare(spark)
+    cases = {'{"a":1} x': False, '{"a":1}}': False, "1 2 3": False, '1,0] x': False, "": False,
+             '{"a":1,"a":2}': True, ' {"a":[1]} ': True, "null": True, '"text"': True}
+    rows = spark.createDataFrame([(t,) for t in cases], "t string").select("t", J.is_valid("t").alias("ok")).collect()
+    assert {r.t: r.ok for r in rows} == cases

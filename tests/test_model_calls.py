@@ -9,10 +9,9 @@ from faultline.sources import SCHEMAS
 UTC = dt.timezone.utc
 T = dt.datetime(2025, 3, 5, 12, tzinfo=UTC)
 
-# A made-up price list for the tests, in nano-USD per token, matched in priority order.
-PRICES = [(1, "gpt-4o", 2500, 10000), (2, "gpt-4o-mini", 150, 600), (3, "gpt-4-turbo", 10000, 30000),
-          (4, "gpt-4", 30000, 60000), (5, "gpt-3.5-turbo", 500, 1500), (6, "o1", 15000, 60000),
-          (7, "o1-mini", 3000, 12000)]
+# Invented models and prices, in nano-USD per token, matched in priority order.
+PRICES = [(1, "ember-2", 2000, 7000), (2, "ember-2-small", 100, 400), (3, "quartz", 5000, 9000),
+          (4, "quartz-mini", 700, 800)]
 
 
 def _responses(spark, rows):
@@ -26,15 +25,15 @@ def _responses(spark, rows):
 
 def test_prices_first_and_longest(spark):
     usage = {"prompt_tokens": 1000, "completion_tokens": 1000}
-    rows = [("a", "gpt-4o", usage, None), ("b", "gpt-4o-2024-08-06", {"prompt_tokens": 1000}, None),
-            ("c", "gpt-4o-mini", usage, None), ("d", "o1-mini", usage, None), ("e", "mystery", usage, None),
-            ("f", "GPT-4o", usage, None), ("g", "gpt-4o", None, {"type": "RateLimitError", "message": "slow"})]
+    rows = [("a", "ember-2", usage, None), ("b", "ember-2-may", {"prompt_tokens": 1000}, None),
+            ("c", "ember-2-small", usage, None), ("d", "quartz-mini", usage, None), ("e", "mystery", usage, None),
+            ("f", "EMBER-2", usage, None), ("g", "ember-2", None, {"type": "RateLimitError", "message": "slow"})]
     calls = model_calls.extract_llm_usage(_responses(spark, rows))
     prices = spark.createDataFrame(PRICES, SCHEMAS["prices"])
     first = {r.span_id: r.cost_usd for r in model_calls.price_llm_calls(calls, prices).collect()}
     longest = {r.span_id: r.cost_usd for r in model_calls.price_llm_calls(calls, prices, "longest").collect()}
-    assert first == {"a": 0.0125, "b": 0.0025, "c": 0.0125, "d": 0.075, "e": 0.003, "f": 0.003}
-    assert longest["c"] == 0.00075 and longest["d"] == 0.015 and longest["e"] == 0.003
+    assert first == {"a": 0.009, "b": 0.002, "c": 0.009, "d": 0.014, "e": 0.003, "f": 0.003}
+    assert longest["c"] == 0.0005 and longest["d"] == 0.0015 and longest["e"] == 0.003
     failed = [r for r in calls.collect() if r.span_id == "g"][0]
     assert failed.status == "error" and failed.prompt_tokens is None and failed.error_type == "RateLimitError"
     b = [r for r in calls.collect() if r.span_id == "b"][0]

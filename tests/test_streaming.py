@@ -133,3 +133,11 @@ def test_stream_error_groups_survive_a_restart(spark, small_dir, tmp_path):
         F.count(F.lit(1)).alias("count"), F.min("start_time").alias("first_seen"),
         F.max("start_time").alias("last_seen"))
     assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
+
+
+def test_streams_read_tables_stored_as_folders(spark, small_dir, tmp_path):
+    from faultline.plans import streams
+    from faultline.sources import read_span_events
+
+    read_span_events(spark, small_dir).repartition(2).write.parquet(str(tmp_path / "span_events.parquet"))
+    assert streams.stream_ingest(spark, str(tmp_path)).count() == streams.stream_ingest(spark, small_dir).count() > 0
