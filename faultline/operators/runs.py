@@ -10,6 +10,7 @@ rank instead of a window over the whole run.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -288,7 +289,7 @@ def slowest_runs(spans: DataFrame, k: int = 5) -> DataFrame:
         "error_count", "cost_usd")
 
 
-def run_critical_path(spans: DataFrame, max_depth: int = 256) -> DataFrame:
+def run_critical_path(spans: DataFrame) -> DataFrame:
     """Per run, the chain of spans from the top of its tree down to the span that ends last.
 
     The span ending last (end, else start; ties to the smaller span_id) is found
@@ -303,7 +304,7 @@ def run_critical_path(spans: DataFrame, max_depth: int = 256) -> DataFrame:
         (-F.unix_micros(F.coalesce("end_time", "start_time"))).alias("neg_end"), F.col("span_id"))).alias("_t"))
     frontier = last.select("run_id", F.col("_t.span_id").alias("span_id"), F.lit(0).alias("level")).checkpoint()
     chain = frontier
-    for level in range(1, max_depth + 1):
+    for level in itertools.count(1):
         step = (frontier.join(links, ["run_id", "span_id"])
                 .where(F.col("parent_id").isNotNull() & (F.col("parent_id") != F.col("span_id")))
                 .select("run_id", F.col("parent_id").alias("span_id"), F.lit(level).alias("level")))

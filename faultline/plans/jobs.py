@@ -126,7 +126,7 @@ def callback_span_rows(paired: DataFrame) -> DataFrame:
 
 def callbacks_job(spark: SparkSession, data_dir: str, table_root: str) -> str:
     paired = callbacks.pair_callbacks(read_table(spark, data_dir, "callbacks"))
-    rows = errors.backfill_fingerprints(callback_span_rows(paired.where(F.col("run_id").isNotNull())))
+    rows = errors.backfill_fingerprints(callback_span_rows(paired))
     return upsert_into(spark, table_root, rows)
 
 
