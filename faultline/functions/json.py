@@ -99,3 +99,10 @@ def number_field(v: Column, key: str, spark_type: str = "double") -> Column:
 def integer_field(v: Column, key: str) -> Column:
     """``v[key]`` as a long when it is a JSON number (fractions truncated), else null."""
     return number_field(v, key, "bigint")
+
+
+def with_key(text: str, key: str, value: Column) -> Column:
+    """The JSON object in column ``text`` with ``key`` set to a variant value (added or replaced)."""
+    members = F.try_variant_get(F.try_parse_json(text), "$", "map<string,variant>")
+    kept = F.map_filter(F.coalesce(members, F.create_map().cast("map<string,variant>")), lambda k, v: k != key)
+    return F.to_json(F.to_variant_object(F.map_concat(kept, F.create_map(F.lit(key), value))))

@@ -39,12 +39,11 @@ LOG_DESTINATION = "log"
 
 # Largest rules table that is broadcast; a larger one is joined by shuffle.
 MAX_BROADCAST_RULES = 100_000
-# Largest evaluation-time lookup table that is broadcast.
+# Most buckets the evaluation times are looked up by.
 MAX_TIME_BUCKETS = 200_000
-# Most evaluation times one replay handles (the grid is rules x times).
-MAX_TIMES = 5_000_000
+# Most evaluation times that are broadcast; more are joined by shuffle.
+MAX_BROADCAST_TIMES = 2_000_000
 MICROS_PER_MINUTE = 60_000_000
-MICROS_PER_HOUR = 3_600_000_000
 
 # Rules
 
@@ -245,6 +244,20 @@ def record_firings(firings: DataFrame, existing: DataFrame | None = None) -> Dat
     return rec.join(existing.select("id"), "id", "left_anti")
 
 
+def unqueued(stored: DataFrame, rules: DataFrame, outbox: DataFrame | None) -> DataFrame:
+    """Stored firings without a notification in ``outbox``, with their rule's channel and URL."""
+    fired = stored.dropDuplicates(["id"]).select(
+        F.col("rule_id").alias("id"), F.col("rule_name").alias("name"),
+        F.col("rule_created_at").alias("created_at"), "fired_at", "value", "message")
+    rows = fired.join(rules.select("id", "channel", "webhook_url").dropDuplicates(["id"]), "id")
+    if outbox is None:
+        return rows
+    sent = outbox.select(F.col("name").alias("_n"), F.col("created_at").alias("_c"), F.col("fired_at").alias("_f"))
+    same = (F.col("name").eqNullSafe(F.col("_n")) & F.col("created_at").eqNullSafe(F.col("_c"))
+            & F.col("fired_at").eqNullSafe(F.col("_f")))
+    return rows.join(sent, same, "left_anti")
+
+
 def route_notifications(firings: DataFrame) -> DataFrame:
     """Webhook body for webhook rules with a URL, else an 'ALERT <message>' log line."""
     hook = (F.col("channel") == WEBHOOK) & F.col("webhook_url").isNotNull() & (F.col("webhook_url") != "")
@@ -259,23 +272,24 @@ def route_notifications(firings: DataFrame) -> DataFrame:
 
 # Replay over evaluation times
 
-def _time_index(times: DataFrame) -> DataFrame:
-    """Distinct evaluation times (micros) with their 0-based index; a small, fixed-size table."""
-    t = times.select(F.unix_micros("as_of").alias("t")).distinct()
-    return t.withColumn("k", (F.row_number().over(Window.orderBy("t")) - 1).cast("long"))
+def _bucket(x: str, bucket_us: int) -> Column:
+    """Number of the time bucket of micros ``x``, in whole numbers and rounded down."""
+    return F.expr(f"({x} - pmod({x}, {bucket_us}L)) div {bucket_us}L")
+
 
+def _bucket_lookup(times: DataFrame, bucket_us: int, lo_b: int, hi_b: int) -> DataFrame:
+    """Per time bucket: how many evaluation times lie before it and the sorted times inside it.
 
-def _bucket_lookup(indexed: DataFrame, bucket_us: int) -> DataFrame:
-    """Per time bucket: how many evaluation times lie before it and the sorted times inside it."""
-    per = indexed.groupBy((F.floor(F.col("t") / bucket_us)).alias("b")).agg(
+    Only the buckets' counts, at most MAX_TIME_BUCKETS rows, are summed up in one task.
+    """
+    per = times.groupBy(_bucket("t", bucket_us).alias("b")).agg(
         F.array_sort(F.collect_list("t")).alias("ts"))
-    bounds = indexed.agg(F.floor(F.min("t") / bucket_us).alias("lo"),
-                         F.floor(F.max("t") / bucket_us).alias("hi"))
-    grid = bounds.select(F.explode(F.sequence("lo", "hi")).alias("b"))
+    counts = per.select("b", F.size("ts").alias("n"))
+    grid = times.sparkSession.range(lo_b, hi_b + 1).select(F.col("id").alias("b"))
     w = Window.orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
-    joined = grid.join(per, "b", "left").withColumn("n", F.coalesce(F.size("ts"), F.lit(0)))
-    return joined.select("b", F.coalesce(F.sum("n").over(w), F.lit(0)).alias("before"),
-                         F.coalesce("ts", F.array().cast("array<long>")).alias("ts"))
+    before = grid.join(counts, "b", "left").select("b", F.coalesce(F.sum("n").over(w), F.lit(0)).alias("before"))
+    return before.join(per, "b", "left").select(
+        "b", "before", F.coalesce("ts", F.array().cast("array<long>")).alias("ts"))
 
 
 def _count_before(x: Column, lookup_ts: Column, before: Column, strict: bool) -> Column:
@@ -288,12 +302,11 @@ def _with_counts(df: DataFrame, x: str, out: str, lookup: DataFrame, bucket_us:
     """Add ``out`` = number of evaluation times below ``x`` (or at most ``x``).
 
     The bucket is clamped into the lookup's range: below it every time is greater
-    than x (count 0), above it every time is smaller (count n), so one broadcast
-    equi-join answers every row.
+    than x (count 0), above it every time is smaller (count n), so one equi-join
+    answers every row.
     """
-    b = F.least(F.greatest(F.floor(F.col(x) / bucket_us), F.lit(lo_b)), F.lit(hi_b))
-    lk = F.broadcast(lookup.select(F.col("b").alias("_b"), F.col("before").alias("_before"),
-                                   F.col("ts").alias("_ts")))
+    b = F.least(F.greatest(_bucket(x, bucket_us), F.lit(lo_b)), F.lit(hi_b))
+    lk = lookup.select(F.col("b").alias("_b"), F.col("before").alias("_before"), F.col("ts").alias("_ts"))
     joined = df.withColumn("_bx", b).join(lk, F.col("_bx") == F.col("_b"), "left")
     counted = joined.withColumn(out, F.when(F.col(x).isNotNull(),
                                             _count_before(F.col(x), F.col("_ts"), F.col("_before"), strict)))
@@ -312,21 +325,24 @@ def replay(rules: DataFrame, spans: DataFrame, times: DataFrame, bounded_above:
     """
     spark = spans.sparkSession
     keyed = _keyed_rules(rules.where(F.col("enabled")))
-    # The time tables are small; each is written once with a reliable checkpoint so the
-    # several joins that use it neither recompute it nor hold it in executor memory.
+    # The time tables are written once with a reliable checkpoint, so the several joins
+    # that use them neither recompute them nor hold them in executor memory.
     checkpoint_root(spark)
-    indexed = _time_index(times).checkpoint()
-    stats = indexed.agg(F.count(F.lit(1)), F.min("t"), F.max("t")).first()
+    moments = times.select(F.unix_micros("as_of").alias("t")).where("t is not null").distinct().checkpoint()
+    stats = moments.agg(F.count(F.lit(1)), F.min("t"), F.max("t")).first()
     n_times, t_min, t_max = int(stats[0]), stats[1], stats[2]
     empty = spark.createDataFrame([], "name string, created_at timestamp, fired_at timestamp, "
                                       "value double, message string")
     if n_times == 0:
         return empty
-    if n_times > MAX_TIMES:
-        raise ValueError(f"{n_times} evaluation times; at most {MAX_TIMES} per replay")
-    bucket_us = max(MICROS_PER_HOUR, (t_max - t_min) // MAX_TIME_BUCKETS + 1)
+    # Buckets hold few times each, however dense the times are.
+    bucket_us = (t_max - t_min) // min(MAX_TIME_BUCKETS, n_times) + 1
     lo_b, hi_b = t_min // bucket_us, t_max // bucket_us
-    lookup = _bucket_lookup(indexed, bucket_us).checkpoint()
+    lookup = _bucket_lookup(moments, bucket_us, lo_b, hi_b).checkpoint()
+    indexed = lookup.select("before", F.posexplode("ts").alias("_pos", "t")) \
+        .select((F.col("before") + F.col("_pos")).alias("k"), "t")
+    if n_times <= MAX_BROADCAST_TIMES:
+        lookup = F.broadcast(lookup)
 
     extra = ["_valid_from", "_valid_to"] if versions else []
     scoped = _scoped_spans(spans, *extra)
@@ -354,10 +370,9 @@ def replay(rules: DataFrame, spans: DataFrame, times: DataFrame, bounded_above:
     deltas = edges.groupBy("id", "k").agg(F.sum("dt").alias("dt"), F.sum("de").alias("de"))
 
     # Every rule is evaluated at every time: the grid is rules x times, not spans.
-    grid = keyed.select("id", "name", "created_at", "window_minutes", "scope_tool", "scope_agent",
-                        "metric", "comparator", "threshold", "_w",
-                        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_times - 1).cast("long"))).alias("k"))
-    grid = grid.join(F.broadcast(indexed), "k")
+    grid = indexed.crossJoin(_small(keyed.select(
+        "id", "name", "created_at", "window_minutes", "scope_tool", "scope_agent", "metric", "comparator",
+        "threshold", "_w")))
     g = grid.join(deltas, ["id", "k"], "left")
     w = Window.partitionBy("id").orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
     g = g.withColumn("_total", F.sum(F.coalesce("dt", F.lit(0))).over(w)) \

@@ -46,17 +46,20 @@ def _is_root() -> Column:
 
 def _inherit(df: DataFrame) -> DataFrame:
     child = F.col("_root_id").isNotNull() & (F.col("span_id") != F.col("_root_id"))
-    agent = F.when(child & (F.col("agent").isNull() | (F.col("agent") == "")), F.col("_root_agent")) \
-        .otherwise(F.col("agent"))
+    inherits = child & (F.col("agent").isNull() | (F.col("agent") == ""))
+    agent = F.when(inherits, F.col("_root_agent")).otherwise(F.col("agent"))
+    attributes = F.when(inherits & F.col("_root_agent").isNotNull(),
+                        J.with_key("attributes", "agent", F.col("_root_agent").cast("variant"))) \
+        .otherwise(F.col("attributes"))
     parent = F.when(child & F.col("parent_id").isNull(), F.col("_root_id")).otherwise(F.col("parent_id"))
-    return df.withColumn("agent", agent).withColumn("parent_id", parent)
+    return df.withColumns({"agent": agent, "attributes": attributes, "parent_id": parent})
 
 
 def _propagate(df: DataFrame, retain: bool) -> DataFrame:
     hit = _is_root() & (F.col("_other_errors") > 0)
     out = df.withColumn("status", F.when(hit, F.lit("error")).otherwise(F.col("status")))
     if not retain:
-        out = out.withColumn("error", F.when(hit, F.lit(None).cast("string")).otherwise(F.col("error")))
+        out = out.withColumns({c: F.when(~hit, F.col(c)) for c in ("error", "error_type", "error_message")})
     return out
 
 
@@ -131,6 +134,7 @@ def enrich(spans: DataFrame, retain: bool = False) -> DataFrame:
     return enriched.select(*spans.columns, "failed_at")
 
 
-def enrich_spans(spans: DataFrame) -> DataFrame:
-    return enrich(spans).select("span_id", "run_id", "parent_id", "agent", "status", "duration_ms",
-                                "failed_at", "input", "output", "fingerprint")
+def enriched_report(enriched: DataFrame) -> DataFrame:
+    """What enrichment settled for each span of a stored enriched table, with failed_at."""
+    return enriched.select("span_id", "run_id", "parent_id", "agent", "status", "duration_ms",
+                           failure_location().alias("failed_at"), "input", "output", "fingerprint")

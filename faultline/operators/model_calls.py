@@ -1,8 +1,8 @@
 """Model calls: turn completion logs into priced ``llm`` spans.
 
-Pricing matches each model name against a small price list of model-name
-prefixes. Only the distinct model names meet the price list (a non-equi join
-of two small tables); the result is joined back to the calls by model name.
+Pricing matches each model name against a price list of model-name prefixes.
+Each distinct model name is spelled out into its prefixes, which join the list
+on equality; the result is joined back to the calls by model name.
 Money is whole nano-USD per token, rounded half-up to micro-USD, exactly.
 """
 
@@ -18,11 +18,13 @@ from faultline.functions import text as X
 # Price of a model that matches no prefix, in nano-USD per token.
 DEFAULT_PROMPT_NANO_USD = 1_000
 DEFAULT_COMPLETION_NANO_USD = 2_000
-# Largest price list that is broadcast to every task.
-MAX_PRICE_ROWS = 100_000
 
 UNKNOWN_MODEL = "unknown"
 
+IMPORTED_COLUMNS = ["span_id", "run_id", "parent_id", "name", "kind", "status", "start_time", "end_time",
+                    "duration_ms", "model", "agent", "service", "cost_usd", "error_type", "error_message",
+                    "fingerprint"]
+
 
 def extract_llm_usage(responses: DataFrame) -> DataFrame:
     """One ``llm`` span per logged call: status, error fields or token usage, timing."""
@@ -50,27 +52,22 @@ def extract_llm_usage(responses: DataFrame) -> DataFrame:
         F.when(failed, J.string_field(err, "message")).alias("error_message"))
 
 
-def _checked_prices(prices: DataFrame) -> DataFrame:
-    n = prices.count()
-    if n > MAX_PRICE_ROWS:
-        raise ValueError(f"price list has {n} rows; at most {MAX_PRICE_ROWS} are supported")
-    return F.broadcast(prices)
-
-
 def model_prices(models: DataFrame, prices: DataFrame, match: str = "first") -> DataFrame:
     """Per distinct model: the matched prefix and rates (first by priority, or longest prefix)."""
     if match not in ("first", "longest"):
         raise ValueError("match must be 'first' or 'longest'")
     distinct = models.select("model").distinct()
-    p = _checked_prices(prices)
-    cand = distinct.join(p, F.col("model").startswith(F.col("prefix")), "left")
+    starts = F.transform(F.sequence(F.lit(0), F.length("model")), lambda n: F.substring(F.col("model"), F.lit(1), n))
+    cand = distinct.select("model", F.explode_outer(starts).alias("prefix")).join(
+        prices.select("prefix", "priority", "prompt_nano_usd", "completion_nano_usd", F.lit(True).alias("_listed")),
+        "prefix", "left")
     if match == "first":
         key = F.struct(F.col("priority"), F.col("prefix"), F.col("prompt_nano_usd"),
                        F.col("completion_nano_usd"))
     else:
         key = F.struct((-F.length("prefix")).alias("neg_len"), F.col("priority"), F.col("prefix"),
                        F.col("prompt_nano_usd"), F.col("completion_nano_usd"))
-    best = cand.groupBy("model").agg(F.min(F.when(F.col("prefix").isNotNull(), key)).alias("_p"))
+    best = cand.groupBy("model").agg(F.min(F.when(F.col("_listed"), key)).alias("_p"))
     return best.select(
         "model", F.col("_p")["prefix"].alias("matched_prefix"),
         F.coalesce(F.col("_p")["prompt_nano_usd"], F.lit(DEFAULT_PROMPT_NANO_USD)).alias("prompt_nano_usd"),
@@ -95,13 +92,12 @@ def price_llm_calls(usage: DataFrame, prices: DataFrame, match: str = "first") -
                        F.col("prompt_nano_usd"), F.col("completion_nano_usd"))
     return priced.select("span_id", "model", "matched_prefix", "prompt_tokens", "completion_tokens",
                          (micros / F.lit(1_000_000)).cast("double").alias("cost_usd"),
-                         micros.alias("_micro_usd"))
+                         micros.alias("_micro_usd"), F.col("start_time").alias("_start_time"))
 
 
-def daily_model_cost(usage: DataFrame, priced: DataFrame) -> DataFrame:
+def daily_model_cost(priced: DataFrame) -> DataFrame:
     """Per UTC day and model: successful calls, token sums and exact cost."""
-    j = priced.join(usage.select("span_id", "start_time"), "span_id")
-    return j.groupBy(F.to_date("start_time").alias("day"), "model").agg(
+    return priced.groupBy(F.to_date("_start_time").alias("day"), "model").agg(
         F.count(F.lit(1)).alias("calls"),
         F.sum("prompt_tokens").cast("long").alias("prompt_tokens"),
         F.sum("completion_tokens").cast("long").alias("completion_tokens"),

@@ -66,6 +66,13 @@ def span_snapshot(spark: SparkSession, data_dir: str) -> str:
     return path
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder and read back, so that several steps can use it."""
+    path = f"{session.scratch_path(df.sparkSession, name)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 # Ingest
 
 def read_span_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,8 +98,8 @@ def upsert_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole ingest from the raw deliveries (validate, promote, flatten, latest delivery)."""
-    return ingest.ingest_spans(raw_events(spark, data_dir))
+    """The whole ingest from the raw deliveries: writes the span table and the quarantine, reads the table."""
+    return span_table.read_span_table(spark, _built_snapshot(spark, data_dir))
 
 
 # Errors
@@ -102,7 +109,9 @@ def normalize_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fingerprint_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return errors.fingerprint_errors(spans(spark, data_dir))
+    """Fill in the stored table's missing fingerprints, then list every error's."""
+    filled = jobs.backfill_fingerprints_job(spark, session.scratch_path(spark, "spans"), span_snapshot(spark, data_dir))
+    return errors.fingerprint_errors(span_table.read_span_table(spark, filled))
 
 
 def fingerprint_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,8 +203,12 @@ def explode_thoughts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collect_thoughts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold the logged steps and store each list in its run root's attributes; returns the lists."""
+    base = span_snapshot(spark, data_dir)
     steps = read_table(spark, data_dir, "thought_steps")
-    return runs.collect_thoughts(steps, spans(spark, data_dir))
+    folded = _stored(runs.collect_thoughts(steps, span_table.read_span_table(spark, base)), "thoughts")
+    jobs.store_thoughts(spark, folded, session.scratch_path(spark, "spans"), base)
+    return folded
 
 
 # Statistics
@@ -235,7 +248,9 @@ def service_health(spark: SparkSession, data_dir: str) -> DataFrame:
 # Enrichment
 
 def enrich_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enrich.enrich_spans(spans(spark, data_dir))
+    """Write the enriched span table and report on it."""
+    enriched = jobs.enrich_job(spark, session.scratch_path(spark, "spans"), span_snapshot(spark, data_dir))
+    return enrich.enriched_report(span_table.read_span_table(spark, enriched))
 
 
 def inherit_run_context(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,30 +286,34 @@ def extract_llm_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_llm_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     priced = model_calls.price_llm_calls(_usage(spark, data_dir), read_table(spark, data_dir, "prices"))
-    return priced.drop("_micro_usd")
+    return priced.drop("_micro_usd", "_start_time")
 
 
 def price_llm_calls_longest(spark: SparkSession, data_dir: str) -> DataFrame:
     priced = model_calls.price_llm_calls(_usage(spark, data_dir), read_table(spark, data_dir, "prices"),
                                          match="longest")
-    return priced.drop("_micro_usd")
+    return priced.drop("_micro_usd", "_start_time")
 
 
 def daily_model_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    usage = _usage(spark, data_dir)
-    priced = model_calls.price_llm_calls(usage, read_table(spark, data_dir, "prices"))
-    return model_calls.daily_model_cost(usage, priced)
+    priced = model_calls.price_llm_calls(_usage(spark, data_dir), read_table(spark, data_dir, "prices"))
+    return model_calls.daily_model_cost(priced)
 
 
 def import_llm_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the logged model calls into the span table and read their spans back from it."""
     usage = _usage(spark, data_dir)
-    priced = model_calls.price_llm_calls(usage, read_table(spark, data_dir, "prices"))
-    return model_calls.import_llm_responses(usage, priced, spans(spark, data_dir))
+    table = jobs.import_llm_job(spark, data_dir, session.scratch_path(spark, "spans"), span_snapshot(spark, data_dir))
+    stored = span_table.read_span_table(spark, table).join(usage.select("span_id"), "span_id", "left_semi")
+    return stored.select(*model_calls.IMPORTED_COLUMNS)
 
 
 def pair_callbacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair starts with their ends and add the spans to the span table; returns the pairs."""
     session.prepare(spark)
-    return callbacks.pair_callbacks(read_table(spark, data_dir, "callbacks"))
+    paired = _stored(callbacks.pair_callbacks(read_table(spark, data_dir, "callbacks")), "callbacks")
+    jobs.store_callbacks(spark, paired, session.scratch_path(spark, "spans"), span_snapshot(spark, data_dir))
+    return paired
 
 
 # Alerts
@@ -310,7 +329,9 @@ def validate_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def register_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _rules(spark, data_dir).select(*alerts.RULE_COLUMNS)
+    """Append the accepted rules to the rules table and read it."""
+    path = f"{session.scratch_path(spark, 'alerts')}/rules"
+    return jobs.append_new(spark, _rules(spark, data_dir), path).select(*alerts.RULE_COLUMNS)
 
 
 def list_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -349,11 +370,16 @@ def apply_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def record_firings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return alerts.record_firings(alerts.evaluate_rules(_rules(spark, data_dir), spans(spark, data_dir)))
+    """Evaluate all rules, append the firings to their table and read it."""
+    fired = alerts.evaluate_rules(_rules(spark, data_dir), spans(spark, data_dir))
+    path = f"{session.scratch_path(spark, 'alerts')}/firings"
+    return jobs.append_new(spark, alerts.firing_records(fired), path)
 
 
 def route_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
-    return alerts.route_notifications(alerts.evaluate_rules(_rules(spark, data_dir), spans(spark, data_dir)))
+    """Queue a notification for each stored firing and read the outbox."""
+    path = f"{session.scratch_path(spark, 'alerts')}/outbox"
+    return jobs.queue_notifications(spark, record_firings(spark, data_dir), _rules(spark, data_dir), path)
 
 
 # Jobs that write tables (into fresh folders under the session's checkpoint root)
@@ -370,7 +396,10 @@ def write_span_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    return span_table.export_spans(spans(spark, data_dir))
+    """Write every stored span as a line of JSON and read the lines back."""
+    path = f"{session.scratch_path(spark, 'export')}/events"
+    lines = spark.read.text(span_table.write_events_json(span_table.export_spans(spans(spark, data_dir)), path))
+    return lines.select(F.get_json_object("value", "$.span_id").alias("span_id"), F.col("value").alias("event"))
 
 
 def health_report(spark: SparkSession, data_dir: str) -> DataFrame:

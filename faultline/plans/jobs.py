@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faultline import session
+from faultline.functions import json as J
 from faultline.operators import alerts, callbacks, enrich, errors, ingest, model_calls, runs, stats
 from faultline.operators.common import DEFAULT_AS_OF
 from faultline.sources import read_table
@@ -57,24 +58,27 @@ def replace_rows(current: DataFrame, new_rows: DataFrame) -> DataFrame:
     return both.where(F.col("_n") == 1).select(*ingest.SPAN_COLUMNS)
 
 
-def upsert_into(spark: SparkSession, table_root: str, new_rows: DataFrame) -> str:
-    """Write a new snapshot: the newest snapshot with ``new_rows`` upserted by span_id."""
-    current_path = T.latest_snapshot(spark, table_root)
-    if current_path is None:
+def _current(spark: SparkSession, table_root: str, base: str | None) -> DataFrame:
+    """The snapshot a job starts from: ``base``, or the newest one under ``table_root``."""
+    return T.read_span_table(spark, base or T.latest_snapshot(spark, table_root))
+
+
+def upsert_into(spark: SparkSession, table_root: str, new_rows: DataFrame, base: str | None = None) -> str:
+    """Write a new snapshot: ``base`` (by default the newest one) with ``new_rows`` upserted by span_id."""
+    if base is None and T.latest_snapshot(spark, table_root) is None:
         return T.write_snapshot(new_rows.select(*ingest.SPAN_COLUMNS), table_root)
-    current = T.read_span_table(spark, current_path)
-    return T.write_snapshot(replace_rows(current, new_rows), table_root)
+    return T.write_snapshot(replace_rows(_current(spark, table_root, base), new_rows), table_root)
 
 
-def enrich_job(spark: SparkSession, table_root: str) -> str:
+def enrich_job(spark: SparkSession, table_root: str, base: str | None = None) -> str:
     """Write the enriched span table as the next snapshot."""
-    current = T.read_span_table(spark, T.latest_snapshot(spark, table_root))
+    current = _current(spark, table_root, base)
     return T.write_snapshot(enrich.enrich(current).drop("failed_at"), table_root)
 
 
-def backfill_fingerprints_job(spark: SparkSession, table_root: str) -> str:
-    current = T.read_span_table(spark, T.latest_snapshot(spark, table_root))
-    return T.write_snapshot(errors.backfill_fingerprints(current), table_root)
+def backfill_fingerprints_job(spark: SparkSession, table_root: str, base: str | None = None) -> str:
+    """Write the span table with every missing fingerprint filled in as the next snapshot."""
+    return T.write_snapshot(errors.backfill_fingerprints(_current(spark, table_root, base)), table_root)
 
 
 # Model calls, callbacks and thoughts
@@ -94,12 +98,13 @@ def llm_span_rows(imported: DataFrame) -> DataFrame:
         F.to_date("start_time").alias("day"))
 
 
-def import_llm_job(spark: SparkSession, data_dir: str, table_root: str) -> str:
-    current = T.read_span_table(spark, T.latest_snapshot(spark, table_root))
+def import_llm_job(spark: SparkSession, data_dir: str, table_root: str, base: str | None = None) -> str:
+    """Upsert the logged model calls into the span table."""
+    current = _current(spark, table_root, base)
     usage = model_calls.extract_llm_usage(read_table(spark, data_dir, "llm_responses"))
     priced = model_calls.price_llm_calls(usage, read_table(spark, data_dir, "prices"))
     rows = llm_span_rows(model_calls.import_llm_responses(usage, priced, current))
-    return upsert_into(spark, table_root, rows)
+    return upsert_into(spark, table_root, rows, base)
 
 
 def callback_span_rows(paired: DataFrame) -> DataFrame:
@@ -125,26 +130,31 @@ def callback_span_rows(paired: DataFrame) -> DataFrame:
 
 
 def callbacks_job(spark: SparkSession, data_dir: str, table_root: str) -> str:
-    paired = callbacks.pair_callbacks(read_table(spark, data_dir, "callbacks"))
-    rows = errors.backfill_fingerprints(callback_span_rows(paired))
-    return upsert_into(spark, table_root, rows)
+    """Pair the framework callbacks and add their spans to the span table."""
+    return store_callbacks(spark, callbacks.pair_callbacks(read_table(spark, data_dir, "callbacks")), table_root)
+
+
+def store_callbacks(spark: SparkSession, paired: DataFrame, table_root: str, base: str | None = None) -> str:
+    """Add the spans of paired callbacks to the span table; a repeated run changes nothing."""
+    return upsert_into(spark, table_root, errors.backfill_fingerprints(callback_span_rows(paired)), base)
 
 
 def thoughts_job(spark: SparkSession, data_dir: str, table_root: str) -> str:
+    """Fold the logged reasoning steps and write them into the span table."""
+    current = _current(spark, table_root, None)
+    return store_thoughts(spark, runs.collect_thoughts(read_table(spark, data_dir, "thought_steps"), current),
+                          table_root)
+
+
+def store_thoughts(spark: SparkSession, folded: DataFrame, table_root: str, base: str | None = None) -> str:
     """Write each run root's ordered thoughts into its attributes, as a new snapshot."""
-    current = T.read_span_table(spark, T.latest_snapshot(spark, table_root))
-    folded = runs.collect_thoughts(read_table(spark, data_dir, "thought_steps"), current)
+    current = _current(spark, table_root, base)
     roots = current.join(folded.select(F.col("root_span_id").alias("span_id"), "thoughts"), "span_id")
-    # attributes is a JSON object for every stored span; add or replace its "thoughts" key.
-    as_map = F.try_variant_get(F.try_parse_json("attributes"), "$", "map<string,variant>")
-    kept = F.map_filter(F.coalesce(as_map, F.create_map().cast("map<string,variant>")),
-                        lambda k, v: k != "thoughts")
     thoughts = F.transform("thoughts", lambda t: F.struct(t["thought"].alias("thought"),
                                                            t["action"].alias("action"),
                                                            t["observation"].alias("observation")))
-    merged = F.map_concat(kept, F.create_map(F.lit("thoughts"), F.to_variant_object(thoughts)))
-    updated = roots.withColumn("attributes", F.to_json(F.to_variant_object(merged)))
-    return upsert_into(spark, table_root, updated.select(*ingest.SPAN_COLUMNS))
+    updated = roots.withColumn("attributes", J.with_key("attributes", "thoughts", F.to_variant_object(thoughts)))
+    return upsert_into(spark, table_root, updated.select(*ingest.SPAN_COLUMNS), base)
 
 
 # Reports that write
@@ -161,6 +171,27 @@ def health_report_job(spark: SparkSession, snapshot: str, out_dir: str, as_of: d
     return spark.read.parquet(f"{out}/overview")
 
 
+def append_new(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """Append the rows whose ``id`` the table at ``path`` lacks; returns the whole table."""
+    known = _read_if_exists(spark, path)
+    new = rows.dropDuplicates(["id"])
+    if known is not None:
+        new = new.join(known.select("id"), "id", "left_anti")
+    new.write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
+def queue_notifications(spark: SparkSession, firings: DataFrame, rules: DataFrame, path: str) -> DataFrame:
+    """Queue a notification for every stored firing that has none in the outbox; returns the outbox.
+
+    Starting from the stored firings makes up for a run that ended between storing
+    its firings and queueing their notifications.
+    """
+    waiting = alerts.unqueued(firings, rules, _read_if_exists(spark, path))
+    alerts.route_notifications(waiting).write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
 def alert_cycle_job(spark: SparkSession, requests: DataFrame, spans: DataFrame, state_dir: str,
                     as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Register rules, evaluate at as_of with cooldown against stored firings, append new firings
@@ -171,11 +202,7 @@ def alert_cycle_job(spark: SparkSession, requests: DataFrame, spans: DataFrame,
     or its firing id is already stored.
     """
     base = state_dir.rstrip("/")
-    registered = alerts.accepted_rules(requests)
-    known = _read_if_exists(spark, f"{base}/rules")
-    new_rules = registered if known is None else registered.join(known.select("id"), "id", "left_anti")
-    new_rules.write.mode("append").parquet(f"{base}/rules")
-    rules = spark.read.parquet(f"{base}/rules")
+    rules = append_new(spark, alerts.accepted_rules(requests), f"{base}/rules")
     stored = _read_if_exists(spark, f"{base}/firings")
     earlier = None if stored is None else stored.select(
         F.col("rule_name").alias("name"), F.col("rule_created_at").alias("created_at"), "fired_at")
@@ -185,14 +212,13 @@ def alert_cycle_job(spark: SparkSession, requests: DataFrame, spans: DataFrame,
     records.write.parquet(staged)
     appended = spark.read.parquet(staged)
     appended.write.mode("append").parquet(f"{base}/firings")
-    outbox = alerts.route_notifications(
-        firings.join(appended.select(F.col("rule_id").alias("id"), "fired_at"), ["id", "fired_at"], "left_semi"))
-    outbox.write.mode("append").parquet(f"{base}/outbox")
+    queue_notifications(spark, spark.read.parquet(f"{base}/firings"), rules, f"{base}/outbox")
     return appended.select(*alerts.RECORD_COLUMNS)
 
 
 __all__ = [
-    "alert_cycle_job", "backfill_fingerprints_job", "callbacks_job", "enrich_job", "health_report_job",
-    "import_llm_job", "ingest_job", "replace_rows", "thoughts_job", "upsert_into",
+    "alert_cycle_job", "append_new", "backfill_fingerprints_job", "callbacks_job", "enrich_job",
+    "health_report_job", "import_llm_job", "ingest_job", "queue_notifications", "replace_rows",
+    "store_callbacks", "store_thoughts", "thoughts_job", "upsert_into",
 ]
 

@@ -103,12 +103,12 @@ GROUP_DELTA_SCHEMA = "batch_id long, fingerprint string, count long, first_seen
 FIRST_DELIVERY_SCHEMA = "span_id string, status string, fingerprint string, start_time timestamp"
 
 
-def first_deliveries(events: DataFrame, lateness: str = "4 days") -> DataFrame:
+def first_deliveries(events: DataFrame) -> DataFrame:
     """Each span's first valid delivery by (received_at, batch_id, batch_pos), emitted once.
 
-    Keyed state per span_id is a single flag, so it stays small however often a
-    span is resent; it expires when the watermark on start_time passes the span,
-    after which later copies are dropped as late. Within one micro-batch the
+    Keyed state per span_id is a single flag, kept for good: a span counts whenever it
+    arrives, however long it ran, and a copy resent much later isn't counted again.
+    The flags live in RocksDB, spread over the shuffle partitions. Within one micro-batch the
     earliest delivery is chosen explicitly, so the result does not depend on how
     deliveries are cut into micro-batches.
     """
@@ -116,39 +116,33 @@ def first_deliveries(events: DataFrame, lateness: str = "4 days") -> DataFrame:
     checked = ingest.checked_events(events).where(F.col("reject_reason").isNull())
     flat = ingest.with_fingerprint(ingest.flatten_fields(checked))
     rows = flat.select("span_id", "received_at", "batch_id", "batch_pos", "status", "fingerprint",
-                       "start_time").withWatermark("start_time", lateness)
+                       "start_time")
 
     def first(key, batches, state):
         # Self-contained so it ships to the Python workers by value.
         import pandas as pd
 
-        if state.hasTimedOut:
-            state.remove()
-            return
         frames = [b for b in batches if len(b)]
         if state.exists or not frames:
             return
         rows = pd.concat(frames).sort_values(["received_at", "batch_id", "batch_pos"])
         head = rows.iloc[0]
         state.update((True,))
-        start_ms = pd.Timestamp(head["start_time"]).value // 1_000_000
-        state.setTimeoutTimestamp(max(start_ms, state.getCurrentWatermarkMs()) + 1)
         yield pd.DataFrame({"span_id": [head["span_id"]], "status": [head["status"]],
                             "fingerprint": [head["fingerprint"]], "start_time": [head["start_time"]]})
 
     return rows.groupBy("span_id").applyInPandasWithState(
-        first, FIRST_DELIVERY_SCHEMA, "seen boolean", "append", GroupStateTimeout.EventTimeTimeout)
+        first, FIRST_DELIVERY_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout)
 
 
 def start_stream_error_groups(events: DataFrame, deltas_dir: str, checkpoint_dir: str,
-                              lateness: str = "4 days", available_now: bool = False,
-                              interval: str | None = None) -> StreamingQuery:
+                              available_now: bool = False, interval: str | None = None) -> StreamingQuery:
     """Keep error-group counts current: each span_id counts once, as first delivered.
 
     :func:`first_deliveries` keeps the per-span state; each micro-batch writes the
     updated groups' partial counts, which :func:`current_error_groups` merges.
     """
-    firsts = first_deliveries(events, lateness)
+    firsts = first_deliveries(events)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         failed = batch.where((F.col("status") == "error") & F.col("fingerprint").isNotNull())
@@ -208,9 +202,10 @@ def start_stream_alerts(events: DataFrame, rules: DataFrame, state_dir: str, che
         records.write.parquet(staged)
         new = spark.read.parquet(staged)
         new.write.mode("append").parquet(firings_dir)
-        rules_cols = rules.select("id", "channel", "webhook_url", "scope_tool", "scope_agent")
-        notes = fired.join(new.select(F.col("rule_id").alias("id"), "fired_at"), ["id", "fired_at"], "left_semi")
-        alerts.route_notifications(notes.join(rules_cols, "id")).write.mode("append").parquet(outbox_dir)
+        # From the stored firings, so a retried batch also queues what an ended attempt left out.
+        outbox = spark.read.parquet(outbox_dir) if _exists(spark, outbox_dir) else None
+        waiting = alerts.unqueued(spark.read.parquet(firings_dir), rules, outbox)
+        alerts.route_notifications(waiting).write.mode("append").parquet(outbox_dir)
 
     writer = events.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, available_now, interval).start()

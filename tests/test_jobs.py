@@ -1,11 +1,13 @@
 from __future__ import annotations
 
 import json
+import shutil
 
 from pyspark.sql import functions as F
 
 from faultline.plans import batch, jobs
-from faultline.sources import span_table
+from faultline.sources import read_table, span_table
+from tests.conftest import event, events_df
 
 
 def test_jobs_chain_new_snapshots(spark, small_dir, tmp_path):
@@ -34,3 +36,32 @@ def test_jobs_chain_new_snapshots(spark, small_dir, tmp_path):
     c = span_table.read_span_table(spark, paired)
     assert c.count() > i.count() - 1
     assert c.groupBy("span_id").count().where("count > 1").count() == 0
+
+
+def test_notifications_left_out_by_an_ended_cycle_are_queued_by_the_next(spark, small_dir, tmp_path):
+    requests = read_table(spark, small_dir, "rule_requests")
+    spans = batch.spans(spark, small_dir)
+    whole, ended = tmp_path / "whole", tmp_path / "ended"
+    assert jobs.alert_cycle_job(spark, requests, spans, str(whole)).count() > 0
+    # The state of a cycle that ended after storing its firings, before queueing notifications.
+    for table in ("rules", "firings"):
+        shutil.copytree(whole / table, ended / table)
+    assert jobs.alert_cycle_job(spark, requests, spans, str(ended)).count() == 0
+    want = sorted(spark.read.parquet(str(whole / "outbox")).collect())
+    assert sorted(spark.read.parquet(str(ended / "outbox")).collect()) == want != []
+    jobs.alert_cycle_job(spark, requests, spans, str(ended))
+    assert sorted(spark.read.parquet(str(ended / "outbox")).collect()) == want
+
+
+def test_enrichment_clears_every_error_field_of_a_failed_root(spark, tmp_path):
+    rows = [event("root", kind="run", error={"type": "E", "message": "root"}, status="error",
+                  attributes={"agent": "planner"}),
+            event("leaf", batch_pos=1, parent_id="root", kind="tool", status="error",
+                  error={"type": "E", "message": "leaf"}, attributes={"tool": "search"})]
+    root = str(tmp_path / "spans")
+    jobs.ingest_job(spark, events_df(spark, rows), root, str(tmp_path / "quarantine"))
+    got = {r.span_id: r for r in span_table.read_span_table(spark, jobs.enrich_job(spark, root)).collect()}
+    cleared = got["root"]
+    assert (cleared.status, cleared.error, cleared.error_type, cleared.error_message) == ("error", None, None, None)
+    assert json.loads(got["leaf"].attributes) == {"agent": "planner", "tool": "search"}
+    assert got["leaf"].error_message == "leaf"

@@ -9,6 +9,7 @@ from faultline.operators import alerts, ingest
 from faultline.plans import batch
 from faultline.sources import read_table
 from faultline.streaming import ingest as S
+from tests.conftest import T0, event, events_df
 
 
 def _split_deliveries(spark, small_dir, out_dir, parts=4):
@@ -141,3 +142,21 @@ def test_streams_read_tables_stored_as_folders(spark, small_dir, tmp_path):
 
     read_span_events(spark, small_dir).repartition(2).write.parquet(str(tmp_path / "span_events.parquet"))
     assert streams.stream_ingest(spark, str(tmp_path)).count() == streams.stream_ingest(spark, small_dir).count() > 0
+
+
+def test_stream_error_groups_count_long_spans_and_late_copies_once(spark, tmp_path):
+    day = 86_400
+    failed = dict(status="error", error={"type": "Timeout", "message": "late"})
+    deliveries = [
+        [event("a", start_time=T0, **failed)],
+        [event("b", batch_id=2, start_time=T0 + 20 * day, **failed)],
+        [event("c", batch_id=3, start_time=T0 + 30 * day, **failed)],
+        # A span that ran for weeks, and a copy of the first one.
+        [event("d", batch_id=4, start_time=T0 + day, end_time=T0 + 30 * day, **failed),
+         event("a", batch_id=4, batch_pos=1, start_time=T0, **failed)]]
+    for i, rows in enumerate(deliveries):
+        events_df(spark, rows).coalesce(1).write.parquet(str(tmp_path / "in" / f"{i}"))
+        q = S.start_stream_error_groups(S.span_event_stream(spark, str(tmp_path / "in" / "*")),
+                                        str(tmp_path / "deltas"), str(tmp_path / "ckpt"), available_now=True)
+        q.awaitTermination()
+    assert [r["count"] for r in S.current_error_groups(spark, str(tmp_path / "deltas")).collect()] == [4]
