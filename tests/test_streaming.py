@@ -156,7 +156,8 @@ def test_stream_error_groups_count_long_spans_and_late_copies_once(spark, tmp_pa
          event("a", batch_id=4, batch_pos=1, start_time=T0, **failed)]]
     for i, rows in enumerate(deliveries):
         events_df(spark, rows).coalesce(1).write.parquet(str(tmp_path / "in" / f"{i}"))
-        q = S.start_stream_error_groups(S.span_event_stream(spark, str(tmp_path / "in" / "*")),
-                                        str(tmp_path / "deltas"), str(tmp_path / "ckpt"), available_now=True)
-        q.awaitTermination()
+    # One file, and so one delivery, per micro-batch.
+    q = S.start_stream_error_groups(S.span_event_stream(spark, str(tmp_path / "in" / "*")),
+                                    str(tmp_path / "deltas"), str(tmp_path / "ckpt"), available_now=True)
+    q.awaitTermination()
     assert [r["count"] for r in S.current_error_groups(spark, str(tmp_path / "deltas")).collect()] == [4]
