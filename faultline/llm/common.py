@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faultline.session import prepare, scratch_path
@@ -50,22 +50,19 @@ def held_out(doc_id, modulus: int, remainder: int):
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % modulus == remainder, F.lit(True))
 
 
-def bounded_sample(rows: DataFrame, label: str, per_label: int, max_labels: int = 64) -> DataFrame:
-    """At most ``per_label`` rows of each label value, chosen by a hash of the id.
+def bounded_sample(rows: DataFrame, label: str, per_label: int) -> DataFrame:
+    """At most ``per_label`` rows of every non-null label value, chosen by a hash of the id.
 
-    ``rows`` has ``doc_id`` and the label column. Each label is read as a top-k,
-    so only ``per_label`` ids of it ever meet in one place.
+    ``rows`` has ``doc_id`` and the label column. Each task drops what exceeds
+    ``per_label`` before rows of a label meet in one place; Spark does so only up to a
+    threshold, which is raised here where needed.
     """
-    values = [r[0] for r in rows.select(label).where(F.col(label).isNotNull()).distinct()
-              .orderBy(label).limit(max_labels).collect()]
-    parts = [rows.where(F.col(label) == v).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_label)
-             for v in values]
-    if not parts:
-        return rows.limit(0)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    conf, threshold = rows.sparkSession.conf, "spark.sql.optimizer.windowGroupLimitThreshold"
+    conf.set(threshold, max(per_label, int(conf.get(threshold))))
+    name = free_name(rows, "place")
+    order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
+    return (rows.where(F.col(label).isNotNull()).withColumn(name, F.row_number().over(order))
+            .where(F.col(name) <= per_label).drop(name))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

@@ -24,6 +24,8 @@ from .words import WordValues, code_points, letter_words
 TRAINING_DOCS = 300
 UNKNOWN = "und"
 _LONGEST, _RUN, _FLOOR = 8, 32, 1e-8
+#: Languages whose sums are held at once, and numbers remembered for words; bound memory with many languages.
+_TOGETHER, _REMEMBERED = 16, 6_400_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -118,7 +120,9 @@ class Model:
             return np.zeros((0, len(self.languages)))
         lattice = Lattice(words, self.keys)
         ends = lattice.offsets[1:] + np.arange(len(lattice.size))
-        return np.add.reduceat(np.log(lattice.forward(self.chance)[ends]), lattice.runs_of[:-1], axis=0)
+        return np.concatenate([
+            np.add.reduceat(np.log(lattice.forward(self.chance[:, k:k + _TOGETHER])[ends]), lattice.runs_of[:-1], axis=0)
+            for k in range(0, len(self.languages), _TOGETHER)], axis=1)
 
 
 def train(texts: pa.Array, languages: list[str], pieces: list[str], rounds: int = 4) -> Model | None:
@@ -139,14 +143,17 @@ def train(texts: pa.Array, languages: list[str], pieces: list[str], rounds: int
 
 def _predict_rows(model: Model | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values = WordValues(model.words) if model else None
+        values = WordValues(model.words, min(200_000, _REMEMBERED // len(model.languages))) if model else None
         for batch in batches:
             offsets, codes, words = letter_words(batch.column("text"))
             none = np.diff(offsets) == 0
             if model:
-                sums = np.zeros((len(codes) + 1, len(model.languages)))
-                np.cumsum(values(words)[codes], axis=0, out=sums[1:])
-                total = sums[offsets[1:]] - sums[offsets[:-1]]
+                known, total = values(words), np.zeros((len(none), len(model.languages)))
+                for k in range(0, len(model.languages), _TOGETHER):
+                    some = known[:, k:k + _TOGETHER]
+                    sums = np.zeros((len(codes) + 1, some.shape[1]))
+                    np.cumsum(some[codes], axis=0, out=sums[1:])
+                    total[:, k:k + _TOGETHER] = sums[offsets[1:]] - sums[offsets[:-1]]
                 chance = np.exp(total - total.max(1, keepdims=True))
                 best, score = total.argmax(1), 1 / chance.sum(1)
             else:
