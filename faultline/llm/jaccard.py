@@ -268,6 +268,15 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     each other. Rows with a null id take part; their component has a null id only if no
     member has one. An empty table gives an empty result.
     """
+    return _components(docs, words, percent).drop("component")
+
+
+def _components(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The columns of ``jaccard_components`` and ``component``, a key of its own for each component.
+
+    ``component`` is null for rows without shingles. Unlike component_id it never joins
+    components whose members have no id or share one.
+    """
     rows = written(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
         _set_rows(words, percent, common_shingles(docs, words)),
         "doc_id long, text_hash long, n_shingles long, kind long, signatures array<long>"), "shingle-sets")
@@ -310,10 +319,12 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     least = linked.groupBy("component").agg(F.min("least_id").alias("component_id"))
     counts = found.groupBy("kind").agg(F.sum("links").alias("links"))
     answers = (linked.join(least, "component").join(counts, "kind", "left")
-               .select("kind", "component_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
+               .select("kind", "component", "component_id",
+                       (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
     return rows.drop("signatures").join(answers, "kind", "left").select(
         "doc_id", "text_hash", "n_shingles", F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        F.when(F.col("kind").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+        F.when(F.col("kind").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+        "component")
 
 
 def keep_one_per_component(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -322,12 +333,12 @@ def keep_one_per_component(docs: DataFrame, words: int = 5, percent: int = 80) -
     Of rows equal in id and text one stays; rows without words all stay. Columns and
     their order are those of ``docs``.
     """
-    found = written(jaccard_components(docs, words, percent).where("n_shingles > 0"), "near-copies")
-    keep = (found.where("n_links > 0").groupBy("component_id")
+    found = written(_components(docs, words, percent).where("n_shingles > 0"), "near-copies")
+    keep = (found.where("n_links > 0").groupBy("component")
             .agg(F.min(F.struct("doc_id", "text_hash")).alias("kept")))
-    marked = (found.where("n_links > 0").groupBy("component_id", "doc_id", "text_hash")
+    marked = (found.where("n_links > 0").groupBy("component", "doc_id", "text_hash")
               .agg(F.count("*").alias("rows")).alias("m")
-              .join(keep.alias("k"), F.col("m.component_id").eqNullSafe(F.col("k.component_id")))
+              .join(keep.alias("k"), F.col("m.component") == F.col("k.component"))
               .select("m.doc_id", "m.text_hash", "rows",
                       F.col("kept").eqNullSafe(F.struct("m.doc_id", "m.text_hash")).alias("stays")))
     marked = written(marked, "near-copy-marks")

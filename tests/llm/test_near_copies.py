@@ -61,3 +61,11 @@ def test_one_document_of_each_group_stays(documents, odd):
     assert keep_one_per_component(odd).columns == odd.columns
     assert keep_one_per_component(odd).count() == odd.count() - 1
     assert keep_one_per_component(odd.limit(0)).count() == 0
+
+
+def test_groups_without_ids_or_with_a_shared_id_stay_apart(documents):
+    a, b, c, d = (" ".join(f"{name}{k}" for k in range(50)) for name in "abcd")
+    kept = keep_one_per_component(documents([
+        (None, a), (None, a), (None, b), (None, b + " end"), (1, c), (2, c), (1, d), (3, d)])).collect()
+    assert sorted(r.text[0] for r in kept) == ["a", "b", "c", "d"]
+    assert [r.doc_id for r in kept if r.text in (c, d)] == [1, 1]
