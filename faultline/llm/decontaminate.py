@@ -5,8 +5,9 @@ least ``similarity`` alike in its word shingles. Texts are compared in lower cas
 runs of letters and digits. The search runs in three steps, all as DataFrame
 operations:
 
-1. Similar windows share a shingle with the item, so shingles of all documents are
-   looked up among the items' and each hit marks the window that lines up with it.
+1. Shingles of all documents are looked up among the items'. Similar windows share most
+   of the item's shingles, so every start is examined from which enough hits lie within
+   one window. This misses no similar window.
 2. Windows and items get 64-bit SimHash fingerprints. They are cut into one block more
    than the radius, so any two fingerprints within the radius agree in a block and meet
    in an equality join; the Hamming distance then drops the rest.
@@ -72,7 +73,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, words: int = 5, similarity
     ignored. Returns doc_id, text_hash (64-bit hash of the text), item_id, similarity
     (of the best window), first_word (where that window starts, from 0) and windows (how
     many windows match). Null texts match nothing, nor do items with fewer than
-    ``words`` words. Repeated rows give one result row. A pair at the least similarity
+    ``words`` words. Windows at the end of a document may be shorter than the item. Repeated
+    rows give one result row. A pair at the least similarity
     has fingerprints 10 bits apart on average; at the default radius about one in a
     million such pairs is missed.
     """
@@ -81,14 +83,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, words: int = 5, similarity
                     .select("item_id", F.size("words").alias("length"), _shingles("words", words).alias("item")),
                     "leak-items")
     items = written(items.withColumn("print", simhash(F.col("item"))), "leak-prints").where("length >= " + str(words))
-    seeds = items.select("item_id", "length", F.posexplode("item").alias("at", "shingle"))
+    seeds = items.select("item_id", "length", F.explode("item").alias("shingle")).distinct()
     if seeds.count() <= _FEW_SHINGLES:
         seeds = F.broadcast(seeds)
     found = (texts.select("doc_id", "text_hash", plain_words(F.col("text")).alias("words"))
              .select("doc_id", "text_hash", F.posexplode_outer(_shingles("words", words)).alias("pos", "shingle"))
-             .join(seeds, "shingle")
-             .select("doc_id", "text_hash", "item_id", "length", F.greatest(F.lit(0), F.col("pos") - F.col("at"))
-                     .alias("first_word")).distinct())
+             .join(seeds, "shingle").groupBy("doc_id", "text_hash", "item_id", "length")
+             .agg(F.collect_set("pos").alias("hits")))
+    # The overlap is at least ``similarity`` of the item's shingles, and at most the number of hits in the window.
+    full = F.col("length") - words + 1
+    need = F.greatest(F.lit(1), F.ceil(full * similarity - 1e-9)).cast("int")
+    hits = written(found.where(F.size("hits") >= need).withColumn("hits", F.sort_array("hits")), "leak-hits")
+    first = F.filter("hits", lambda p, i: F.get("hits", i + need - 1) < p + full)
+    starts = F.flatten(F.transform(first, lambda p: F.sequence(F.greatest(F.lit(0), p - full + need), p)))
+    found = hits.select("doc_id", "text_hash", "item_id", "length",
+                        F.explode(F.array_distinct(starts)).alias("first_word"))
     spots = written(found.groupBy("doc_id", "text_hash").agg(
         F.collect_set(F.struct("item_id", "length", "first_word")).alias("spots")), "leak-spots").alias("s")
     t = texts.alias("t")

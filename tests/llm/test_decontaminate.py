@@ -23,3 +23,13 @@ def test_exact_and_edited_items_are_found(spark, documents, odd):
     assert drop_leaked(odd, benchmark).count() == odd.count()
     assert drop_leaked(docs, benchmark.limit(0)).count() == 6
     assert find_leaks(docs.limit(0), benchmark).count() == 0
+
+
+def test_best_window_lies_between_those_that_line_up(spark, documents):
+    item = [f"w{k}" for k in range(59)]
+    edited = ["x", *item[1:29], "two", "more", *item[29:58], "y"]
+    filler = [f"f{k}" for k in range(100)]
+    found = find_leaks(documents([(1, " ".join(filler + edited + filler)), (2, " ".join(filler + item + filler))]),
+                       spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
+    # Of 55 shingles 49 remain, all of them only in the window after the first changed word.
+    assert {(r.doc_id, r.similarity, r.first_word, r.windows) for r in found} == {(1, 49 / 61, 101, 1), (2, 1, 100, 13)}
