@@ -2,17 +2,17 @@
 
 An item counts as leaked where a window of the document, as long as the item, is at
 least ``similarity`` alike in its word shingles. Texts are compared in lower case as
-runs of letters and digits. The search runs in three steps, all as DataFrame
+runs of letters and digits. The search runs in two steps, both as DataFrame
 operations:
 
 1. Shingles of all documents are looked up among the items'. Similar windows share most
    of the item's shingles, so every start is examined from which enough hits lie within
    one window. This misses no similar window.
-2. Windows and items get 64-bit SimHash fingerprints. They are cut into one block more
-   than the radius, so any two fingerprints within the radius agree in a block and meet
-   in an equality join; the Hamming distance then drops the rest.
-3. The weighted Jaccard similarity of the shingles decides. A shingle weighs as often as
+2. The weighted Jaccard similarity of the shingles decides. A shingle weighs as often as
    it occurs.
+
+Fingerprints such as SimHash would drop true matches: a repeated shingle sways all bits,
+so texts with refrains or tables differ in many of them although most shingles agree.
 """
 
 from __future__ import annotations
@@ -45,28 +45,16 @@ def _shingles(column: str, n: int) -> Column:
         lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(n)]))).otherwise(F.array().cast("array<long>"))
 
 
-def simhash(shingles: Column) -> Column:
-    """64-bit fingerprint: each bit is the majority of that bit over all shingles."""
-    return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"), lambda out, bit: out.bitwiseOR(
-        F.when(F.aggregate(shingles, F.lit(0), lambda n, s: n + F.getbit(s, bit).cast("int")) * 2 > F.size(shingles),
-               F.call_function("shiftleft", F.lit(1).cast("long"), bit)).otherwise(F.lit(0).cast("long"))))
-
-
-def _blocks(fingerprint: Column, radius: int) -> Column:
-    """(position, bits) of radius + 1 blocks; fingerprints within the radius share one."""
-    cuts = [64 * k // (radius + 1) for k in range(radius + 2)]
-    return F.array(*[F.struct(F.lit(k).alias("at"), F.shiftrightunsigned(fingerprint, a).bitwiseAND(
-        F.lit((1 << (b - a)) - 1)).alias("bits")) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))])
+def weighted_overlap(a: Column, b: Column, repeated: Column) -> Column:
+    """Sum of the smaller count of each shingle that both lists have.
 
-
-def weighted_overlap(a: Column, b: Column) -> Column:
-    """Sum of the smaller count of each shingle that both lists have."""
-    return F.aggregate(F.array_intersect(a, b), F.lit(0), lambda n, s: n + F.least(
+    ``repeated`` has the shingles that ``b`` holds more than once; only they need counting.
+    """
+    return F.aggregate(F.array_intersect(a, repeated), F.size(F.array_intersect(a, b)), lambda n, s: n - 1 + F.least(
         F.size(F.filter(a, lambda x: x == s)), F.size(F.filter(b, lambda x: x == s))))
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, words: int = 5, similarity: float = 0.8,
-               radius: int = 24) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
     """One row for each document and benchmark item found in it.
 
     ``docs`` needs doc_id and text, ``benchmark`` item_id and text; other columns are
@@ -74,15 +62,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, words: int = 5, similarity
     (of the best window), first_word (where that window starts, from 0) and windows (how
     many windows match). Null texts match nothing, nor do items with fewer than
     ``words`` words. Windows at the end of a document may be shorter than the item. Repeated
-    rows give one result row. A pair at the least similarity
-    has fingerprints 10 bits apart on average; at the default radius about one in a
-    million such pairs is missed.
+    rows give one result row.
     """
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").where("text is not null")
     items = written(benchmark.select("item_id", plain_words(F.col("text")).alias("words")).distinct()
                     .select("item_id", F.size("words").alias("length"), _shingles("words", words).alias("item")),
                     "leak-items")
-    items = written(items.withColumn("print", simhash(F.col("item"))), "leak-prints").where("length >= " + str(words))
+    items = written(items.withColumn("repeated", F.sort_array("item")), "leak-ordered").where(f"length >= {words}")
+    items = written(items.withColumn("repeated", F.array_distinct(F.filter(
+        "repeated", lambda s, i: F.get("repeated", i + 1) == s))), "leak-repeated")
     seeds = items.select("item_id", "length", F.explode("item").alias("shingle")).distinct()
     if seeds.count() <= _FEW_SHINGLES:
         seeds = F.broadcast(seeds)
@@ -105,17 +93,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, words: int = 5, similarity
                       & (F.col("t.text_hash") == F.col("s.text_hash")))
                .select("t.doc_id", "t.text_hash", "spots", plain_words(F.col("t.text")).alias("words"))
                .select("doc_id", "text_hash", "words", F.explode_outer("spots").alias("spot"))
-               .select("doc_id", "text_hash", "spot.item_id", "spot.first_word",
+               .select("doc_id", "text_hash", "spot.item_id", "spot.length", "spot.first_word",
                        F.slice("words", F.col("spot.first_word") + 1, F.col("spot.length")).alias("words"))
-               .select("doc_id", "text_hash", "item_id", "first_word", _shingles("words", words).alias("window")))
-    windows = written(windows, "leak-windows").where(F.size("window") > 0).withColumn("print", simhash(F.col("window")))
-    listed = windows.select("*", F.explode(_blocks(F.col("print"), radius)).alias("block")).alias("w")
-    index = items.select("*", F.explode(_blocks(F.col("print"), radius)).alias("block")).alias("i")
-    close = (listed.join(index, (F.col("w.item_id").eqNullSafe(F.col("i.item_id")))
-                         & (F.col("w.block") == F.col("i.block")))
-             .where(F.bit_count(F.col("w.print").bitwiseXOR(F.col("i.print"))) <= radius)
-             .select("doc_id", "text_hash", "w.item_id", "first_word", "window", "item").distinct())
-    both = weighted_overlap(F.col("window"), F.col("item"))
+               .select("doc_id", "text_hash", "item_id", "length", "first_word",
+                       _shingles("words", words).alias("window")))
+    w, i = written(windows, "leak-windows").where(F.size("window") > 0).alias("w"), items.alias("i")
+    close = (w.join(i, F.col("w.item_id").eqNullSafe(F.col("i.item_id")) & (F.col("w.length") == F.col("i.length")))
+             .select("doc_id", "text_hash", "w.item_id", "first_word", "window", "item", "repeated"))
+    both = weighted_overlap(F.col("window"), F.col("item"), F.col("repeated"))
     return (close.withColumn("both", both)
             .withColumn("similarity", F.col("both") / (F.size("window") + F.size("item") - F.col("both")))
             .where(F.col("similarity") >= similarity)

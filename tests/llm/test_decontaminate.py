@@ -33,3 +33,20 @@ def test_best_window_lies_between_those_that_line_up(spark, documents):
                        spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
     # Of 55 shingles 49 remain, all of them only in the window after the first changed word.
     assert {(r.doc_id, r.similarity, r.first_word, r.windows) for r in found} == {(1, 49 / 61, 101, 1), (2, 1, 100, 13)}
+
+
+def test_items_with_runs_of_one_word_are_found(spark, documents):
+    # Made-up texts with a long run of one word, which another word replaces in the document.
+    items = [[f"w{n}x{k}" for k in range(364)] for n in range(8)]
+    docs = documents([(n, " ".join(w[:180] + ["b"] * 36 + w[180:])) for n, w in enumerate(items)])
+    benchmark = spark.createDataFrame([(n, " ".join(w[:180] + ["a"] * 36 + w[180:])) for n, w in enumerate(items)],
+                                      "item_id long, text string")
+    found = find_leaks(docs, benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.similarity) for r in found} == {(n, n, 356 / 436) for n in range(8)}
+
+
+def test_repeated_shingles_weigh_as_often_as_they_occur(spark, documents):
+    item, text = "a " * 30 + "b c d e f g", "a " * 27 + "b c d e f g"
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = find_leaks(documents([(1, text)]), benchmark).collect()
+    assert [(r.similarity, r.first_word) for r in found] == [(29 / 32, 0)]
