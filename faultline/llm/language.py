@@ -120,9 +120,9 @@ class Model:
             return np.zeros((0, len(self.languages)))
         lattice = Lattice(words, self.keys)
         ends = lattice.offsets[1:] + np.arange(len(lattice.size))
-        return np.concatenate([
-            np.add.reduceat(np.log(lattice.forward(self.chance[:, k:k + _TOGETHER])[ends]), lattice.runs_of[:-1], axis=0)
-            for k in range(0, len(self.languages), _TOGETHER)], axis=1)
+        parts = [np.log(lattice.forward(self.chance[:, k:k + _TOGETHER])[ends])
+                 for k in range(0, len(self.languages), _TOGETHER)]
+        return np.add.reduceat(np.concatenate(parts, axis=1), lattice.runs_of[:-1], axis=0)
 
 
 def train(texts: pa.Array, languages: list[str], pieces: list[str], rounds: int = 4) -> Model | None:
