@@ -22,7 +22,7 @@ from .common import written
 
 FANOUT = 8
 #: Nodes of a level that one window covers: whole runs only.
-BLOCK = FANOUT ** 4
+BLOCK = FANOUT ** 3
 #: Columns that a leaf covers.
 COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
 
