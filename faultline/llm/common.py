@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,9 @@ from faultline.session import prepare, scratch_path
 BATCH_ROWS = 2000
 BATCH_BYTES = "4m"
 
+#: Folders that :func:`written` made in this process, in order.
+_folders: list[str] = []
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table of ``data_dir``; sets the batch bounds its readers rely on."""
@@ -31,9 +35,22 @@ def written(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = scratch_path(spark, name)
     df.write.parquet(path)
+    _folders.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def written_alone(build: Callable[[], DataFrame], name: str) -> DataFrame:
+    """``build()`` as :func:`written` stores it; the tables that it wrote on the way are removed."""
+    start = len(_folders)
+    df = written(build(), name)
+    spark = df.sparkSession
+    for folder in _folders[start:-1]:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    del _folders[start:-1]
+    return df
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import written
+from .common import written, written_alone
 
 #: Shingles of benchmark items that are sent to every executor (24 bytes each); above it they are shuffled.
 _FEW_SHINGLES = 2_000_000
@@ -75,34 +75,28 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, words: int = 5, similarity
     if seeds.count() <= _FEW_SHINGLES:
         seeds = F.broadcast(seeds)
     found = (texts.select("doc_id", "text_hash", plain_words(F.col("text")).alias("words"))
-             .select("doc_id", "text_hash", F.posexplode_outer(_shingles("words", words)).alias("pos", "shingle"))
-             .join(seeds, "shingle").groupBy("doc_id", "text_hash", "item_id", "length")
-             .agg(F.collect_set("pos").alias("hits")))
+             .select("doc_id", "text_hash", F.size("words").alias("n_words"),
+                     F.posexplode_outer(_shingles("words", words)).alias("pos", "shingle"))
+             .join(seeds, "shingle").groupBy("doc_id", "text_hash", "n_words", "item_id", "length")
+             .agg(F.collect_set(F.struct("pos", "shingle")).alias("hits")))
     # The overlap is at least ``similarity`` of the item's shingles, and at most the number of hits in the window.
     full = F.col("length") - words + 1
     need = F.greatest(F.lit(1), F.ceil(full * similarity - 1e-9)).cast("int")
     hits = written(found.where(F.size("hits") >= need).withColumn("hits", F.sort_array("hits")), "leak-hits")
-    first = F.filter("hits", lambda p, i: F.get("hits", i + need - 1) < p + full)
-    starts = F.flatten(F.transform(first, lambda p: F.sequence(F.greatest(F.lit(0), p - full + need), p)))
-    found = hits.select("doc_id", "text_hash", "item_id", "length",
-                        F.explode(F.array_distinct(starts)).alias("first_word"))
-    spots = written(found.groupBy("doc_id", "text_hash").agg(
-        F.collect_set(F.struct("item_id", "length", "first_word")).alias("spots")), "leak-spots").alias("s")
-    t = texts.alias("t")
-    windows = (t.join(spots, F.col("t.doc_id").eqNullSafe(F.col("s.doc_id"))
-                      & (F.col("t.text_hash") == F.col("s.text_hash")))
-               .select("t.doc_id", "t.text_hash", "spots", plain_words(F.col("t.text")).alias("words"))
-               .select("doc_id", "text_hash", "words", F.explode_outer("spots").alias("spot"))
-               .select("doc_id", "text_hash", "spot.item_id", "spot.length", "spot.first_word",
-                       F.slice("words", F.col("spot.first_word") + 1, F.col("spot.length")).alias("words"))
-               .select("doc_id", "text_hash", "item_id", "length", "first_word",
-                       _shingles("words", words).alias("window")))
-    w, i = written(windows, "leak-windows").where(F.size("window") > 0).alias("w"), items.alias("i")
+    first = F.filter("hits", lambda hit, i: F.get("hits", i + need - 1)["pos"] < hit["pos"] + full)
+    starts = F.flatten(F.transform(first, lambda hit: F.sequence(
+        F.greatest(F.lit(0), hit["pos"] - full + need), hit["pos"])))
+    # Only shingles that the item has count in the overlap, so the hits say all about a window but its size.
+    windows = hits.withColumn("first_word", F.explode(F.array_distinct(starts)))
+    inside = F.filter("hits", lambda hit: (hit["pos"] >= F.col("first_word")) & (hit["pos"] < F.col("first_word") + full))
+    windows = windows.select("doc_id", "text_hash", "item_id", "length", "first_word", inside["shingle"].alias("window"),
+                             F.least(full, F.col("n_words") - words + 1 - F.col("first_word")).alias("size"))
+    w, i = written(windows, "leak-windows").alias("w"), items.alias("i")
     close = (w.join(i, F.col("w.item_id").eqNullSafe(F.col("i.item_id")) & (F.col("w.length") == F.col("i.length")))
-             .select("doc_id", "text_hash", "w.item_id", "first_word", "window", "item", "repeated"))
+             .select("doc_id", "text_hash", "w.item_id", "first_word", "window", "size", "item", "repeated"))
     both = weighted_overlap(F.col("window"), F.col("item"), F.col("repeated"))
     return (close.withColumn("both", both)
-            .withColumn("similarity", F.col("both") / (F.size("window") + F.size("item") - F.col("both")))
+            .withColumn("similarity", F.col("both") / (F.col("size") + F.size("item") - F.col("both")))
             .where(F.col("similarity") >= similarity)
             .groupBy("doc_id", "text_hash", "item_id")
             .agg(F.max("similarity").alias("similarity"),
@@ -112,6 +106,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, words: int = 5, similarity
 
 def drop_leaked(docs: DataFrame, benchmark: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
     """The documents that hold no benchmark item; columns are those of ``docs``."""
-    leaks = written(find_leaks(docs, benchmark, words, similarity), "leaks").alias("l")
+    leaks = written_alone(lambda: find_leaks(docs, benchmark, words, similarity), "leaks").alias("l")
     return docs.join(leaks, docs["doc_id"].eqNullSafe(F.col("l.doc_id"))
                      & (F.xxhash64(docs["text"]) == F.col("l.text_hash")), "left_anti")

@@ -32,8 +32,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from .common import free_name, written
+from .common import free_name, written, written_alone
 from .components import connected_components
 from .shingles import mix, shingle_sets
 
@@ -44,6 +45,8 @@ _STEP = 1.3
 COMMON = 2000
 #: Shingles that one task compares at once (8 bytes each).
 GROUP_SHINGLES = 4_000_000
+#: Sets to compare that are sent to every executor (about 150 bytes each); above it they are shuffled.
+_FEW_SETS = 300_000
 
 
 def most_different(total: int, percent: int) -> int:
@@ -127,13 +130,15 @@ def _set_rows(words: int, percent: int, common: np.ndarray):
     return run
 
 
-def _token_rows(words: int):
+def _token_rows(words: int, names: list[str]):
+    """The rows whose text has the set that their ``kind`` names, with its tokens in place of the text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [(s, _set_kind(s)) for s in shingle_sets(batch.column("text"), words) if len(s)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([k for _, k in sets], pa.int64()), pa.array([s.tobytes() for s, _ in sets], pa.binary())],
-                ["kind", "tokens"])
+            sets = [s if len(s) and _set_kind(s) == k else None
+                    for s, k in zip(shingle_sets(batch.column("text"), words), batch.column("kind").to_pylist())]
+            rows = pa.array([s is not None for s in sets], pa.bool_())
+            tokens = pa.array([s.tobytes() for s in sets if s is not None], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.filter(rows).columns[1:], tokens], names)
     return run
 
 
@@ -292,11 +297,6 @@ def _components(docs: DataFrame, words: int, percent: int) -> DataFrame:
     members = written(families.select(F.col("node").alias("kind"), F.col("component").alias("family"))
                       .join(kinds.drop("signatures"), "kind"), "families")
 
-    wanted = members.select(F.col("least_id").alias("doc_id")).distinct()
-    texts = docs.select("doc_id", "text").alias("d").join(
-        wanted.alias("w"), F.col("d.doc_id").eqNullSafe(F.col("w.doc_id")), "left_semi")
-    sets = texts.mapInArrow(_token_rows(words), "kind long, tokens binary")
-
     sizes = members.groupBy("family").agg(F.sum("n_shingles").alias("total"))
     tasks = max(1, math.ceil((sizes.agg(F.sum("total")).first()[0] or 0) / GROUP_SHINGLES))
     split = F.ceil(F.col("total") / GROUP_SHINGLES * 2)
@@ -304,14 +304,21 @@ def _components(docs: DataFrame, words: int, percent: int) -> DataFrame:
                            "family")
               .withColumn("block", F.pmod(F.xxhash64("kind"), F.col("parts")).cast("int")))
     # A split family meets in pairs of blocks; each small one goes whole to one of the tasks.
-    pair = F.explode(F.transform(F.sequence(F.lit(0), (F.col("parts") - 1).cast("int")), lambda o: F.struct(
-        F.least("block", o).alias("first"), F.greatest("block", o).alias("second"))))
-    grouped = placed.select(
-        "kind", "family", "copies", "n_shingles", "block", pair.alias("pair"),
+    pairs = F.transform(F.sequence(F.lit(0), (F.col("parts") - 1).cast("int")), lambda o: F.struct(
+        F.least("block", o).alias("first"), F.greatest("block", o).alias("second")))
+    placed = written(placed.select(
+        "least_id", "kind", "family", "copies", "n_shingles", "block", pairs.alias("pairs"),
         F.when(F.col("parts") > 1, F.col("family")).otherwise(F.pmod(F.xxhash64("family"), F.lit(tasks * 4)))
-        .alias("task"), (F.col("parts") > 1).alias("large")).select("*", "pair.first", "pair.second").drop("pair")
-    found = written(grouped.join(sets, "kind").groupBy("large", "task", "first", "second").applyInArrow(
-        _compare(percent), "kind long, linked long, links long"), "set-links")
+        .alias("task"), (F.col("parts") > 1).alias("large")), "family-places")
+    if placed.count() <= _FEW_SETS:
+        placed = F.broadcast(placed)
+    # Each set is built from one text that has it: of the rows with its smallest id, those of its kind.
+    texts = docs.select("doc_id", "text").join(placed, F.col("doc_id").eqNullSafe(F.col("least_id"))) \
+        .drop("doc_id", "least_id")
+    schema = T.StructType([*texts.schema.fields[1:], T.StructField("tokens", T.BinaryType())])
+    sets = texts.mapInArrow(_token_rows(words, schema.names), schema)
+    found = written(sets.select("*", F.inline("pairs")).drop("pairs").groupBy("large", "task", "first", "second")
+                    .applyInArrow(_compare(percent), "kind long, linked long, links long"), "set-links")
 
     joined = connected_components(found.select(F.col("kind").alias("a"), F.col("linked").alias("b")))
     linked = kinds.drop("signatures").join(joined.withColumnRenamed("node", "kind"), "kind", "left") \
@@ -327,21 +334,23 @@ def _components(docs: DataFrame, words: int, percent: int) -> DataFrame:
         "component")
 
 
+def _marks(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """(doc_id, text_hash, rows, stays) of the documents that have copies; one of each group stays."""
+    found = written(_components(docs, words, percent).where("n_links > 0"), "near-copies")
+    keep = found.groupBy("component").agg(F.min(F.struct("doc_id", "text_hash")).alias("kept"))
+    return (found.groupBy("component", "doc_id", "text_hash").agg(F.count("*").alias("rows")).alias("m")
+            .join(keep.alias("k"), F.col("m.component") == F.col("k.component"))
+            .select("m.doc_id", "m.text_hash", "rows",
+                    F.col("kept").eqNullSafe(F.struct("m.doc_id", "m.text_hash")).alias("stays")))
+
+
 def keep_one_per_component(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The documents without near copies: of each linked group the smallest doc_id stays.
 
     Of rows equal in id and text one stays; rows without words all stay. Columns and
     their order are those of ``docs``.
     """
-    found = written(_components(docs, words, percent).where("n_shingles > 0"), "near-copies")
-    keep = (found.where("n_links > 0").groupBy("component")
-            .agg(F.min(F.struct("doc_id", "text_hash")).alias("kept")))
-    marked = (found.where("n_links > 0").groupBy("component", "doc_id", "text_hash")
-              .agg(F.count("*").alias("rows")).alias("m")
-              .join(keep.alias("k"), F.col("m.component") == F.col("k.component"))
-              .select("m.doc_id", "m.text_hash", "rows",
-                      F.col("kept").eqNullSafe(F.struct("m.doc_id", "m.text_hash")).alias("stays")))
-    marked = written(marked, "near-copy-marks")
+    marked = written_alone(lambda: _marks(docs, words, percent), "near-copy-marks")
     key = F.xxhash64("text")
 
     def matching(rows: DataFrame, marks: DataFrame, how: str) -> DataFrame:

@@ -19,8 +19,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from .common import bounded_sample, held_out
+from .common import bounded_sample, free_name, held_out
 from .words import WordValues, code_points, letter_words
 
 #: Labelled documents per class that training reads.
@@ -142,13 +143,13 @@ def train(texts: pa.Array, toxic: np.ndarray, steps: int = 80, rate: float = 16.
     return Model(table @ (head[:, 1] - head[:, 0]), float(bias[1] - bias[0]))
 
 
-def _score_rows(model: Model | None):
+def _score_rows(model: Model | None, names: list[str]):
+    """Batches with the columns of ``names``: the first ones as they come, then the text's score."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = WordValues(model.words) if model else None
         for batch in batches:
             scores = model.scores(batch.column("text"), values) if model else np.zeros(batch.num_rows)
-            keep = [batch.column(k) for k in range(batch.num_columns - 1)]
-            yield pa.RecordBatch.from_arrays([*keep, pa.array(scores)], [*batch.schema.names[:-1], "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:len(names) - 1], pa.array(scores)], names)
     return run
 
 
@@ -172,11 +173,15 @@ def score(docs: DataFrame, model: Model | None) -> DataFrame:
     Null and blank texts score as a passage of neutral words.
     """
     return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
-        _score_rows(model), "doc_id long, text_hash long, score double")
+        _score_rows(model, ["doc_id", "text_hash", "score"]), "doc_id long, text_hash long, score double")
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """The documents that score below ``threshold``; columns are those of ``docs``."""
-    bad = score(docs, learn(docs, labels)).where(F.col("score") >= threshold).alias("b")
-    return docs.join(bad, docs["doc_id"].eqNullSafe(F.col("b.doc_id"))
-                     & (F.xxhash64(docs["text"]) == F.col("b.text_hash")), "left_anti")
+    """The documents that score below ``threshold``; columns are those of ``docs``.
+
+    Repeated rows are kept or dropped together. An empty table gives no rows.
+    """
+    result = free_name(docs, "score")
+    scored = docs.mapInArrow(_score_rows(learn(docs, labels), [*docs.columns, result]),
+                             T.StructType([*docs.schema.fields, T.StructField(result, T.DoubleType())]))
+    return scored.where(F.col(result) < threshold).drop(result)
