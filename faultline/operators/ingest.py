@@ -220,13 +220,13 @@ def quarantine(events: DataFrame) -> DataFrame:
 
 
 def spans_from_valid(valid: DataFrame) -> DataFrame:
-    """Span-table rows from already validated, promoted events."""
+    """Span-table rows from already validated, promoted events, with the place of their delivery."""
     flat = flatten_fields(valid)
     latest = latest_delivery(flat)
-    return with_fingerprint(latest).select(*SPAN_COLUMNS)
+    return with_fingerprint(latest).select(*SPAN_COLUMNS, *DELIVERY_ORDER)
 
 
 def ingest_spans(events: DataFrame) -> DataFrame:
     """The span table: one row per span_id, latest valid delivery, hot fields lifted."""
     valid, _ = split_valid(checked_events(events))
-    return spans_from_valid(valid)
+    return spans_from_valid(valid).select(*SPAN_COLUMNS)

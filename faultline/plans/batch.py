@@ -12,6 +12,8 @@ code runs over a span table kept anywhere else.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,9 @@ from faultline.operators.common import DEFAULT_AS_OF, as_of_literal
 from faultline.plans import jobs
 from faultline.sources import read_span_events, read_table, span_table, table_path
 
+# The default start of the deliveries that an incremental load merges.
+INCREMENT_SINCE = dt.datetime(2025, 3, 24, tzinfo=dt.timezone.utc)
+
 
 def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
@@ -66,6 +71,12 @@ def span_snapshot(spark: SparkSession, data_dir: str) -> str:
     return path
 
 
+def _base(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """(table, snapshot) that a job changes: it adds a snapshot to the table, and reports go on reading this one."""
+    snapshot = span_snapshot(spark, data_dir)
+    return snapshot.rsplit("/", 1)[0], snapshot
+
+
 def _stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a new folder and read back, so that several steps can use it."""
     path = f"{session.scratch_path(df.sparkSession, name)}/rows"
@@ -110,7 +121,7 @@ def normalize_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fingerprint_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill in the stored table's missing fingerprints, then list every error's."""
-    filled = jobs.backfill_fingerprints_job(spark, session.scratch_path(spark, "spans"), span_snapshot(spark, data_dir))
+    filled = jobs.backfill_fingerprints_job(spark, *_base(spark, data_dir))
     return errors.fingerprint_errors(span_table.read_span_table(spark, filled))
 
 
@@ -204,10 +215,10 @@ def explode_thoughts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collect_thoughts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the logged steps and store each list in its run root's attributes; returns the lists."""
-    base = span_snapshot(spark, data_dir)
+    root, base = _base(spark, data_dir)
     steps = read_table(spark, data_dir, "thought_steps")
     folded = _stored(runs.collect_thoughts(steps, span_table.read_span_table(spark, base)), "thoughts")
-    jobs.store_thoughts(spark, folded, session.scratch_path(spark, "spans"), base)
+    jobs.store_thoughts(spark, folded, root, base)
     return folded
 
 
@@ -249,7 +260,7 @@ def service_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the enriched span table and report on it."""
-    enriched = jobs.enrich_job(spark, session.scratch_path(spark, "spans"), span_snapshot(spark, data_dir))
+    enriched = jobs.enrich_job(spark, *_base(spark, data_dir))
     return enrich.enriched_report(span_table.read_span_table(spark, enriched))
 
 
@@ -303,7 +314,7 @@ def daily_model_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_llm_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the logged model calls into the span table and read their spans back from it."""
     usage = _usage(spark, data_dir)
-    table = jobs.import_llm_job(spark, data_dir, session.scratch_path(spark, "spans"), span_snapshot(spark, data_dir))
+    table = jobs.import_llm_job(spark, data_dir, *_base(spark, data_dir))
     stored = span_table.read_span_table(spark, table).join(usage.select("span_id"), "span_id", "left_semi")
     return stored.select(*model_calls.IMPORTED_COLUMNS)
 
@@ -312,7 +323,7 @@ def pair_callbacks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair starts with their ends and add the spans to the span table; returns the pairs."""
     session.prepare(spark)
     paired = _stored(callbacks.pair_callbacks(read_table(spark, data_dir, "callbacks")), "callbacks")
-    jobs.store_callbacks(spark, paired, session.scratch_path(spark, "spans"), span_snapshot(spark, data_dir))
+    jobs.store_callbacks(spark, paired, *_base(spark, data_dir))
     return paired
 
 
@@ -389,6 +400,20 @@ def _built_snapshot(spark: SparkSession, data_dir: str) -> str:
     return jobs.ingest_job(spark, raw_events(spark, data_dir), root, session.scratch_path(spark, "quarantine"))
 
 
+def ingest_increment(spark: SparkSession, data_dir: str, since: dt.datetime = INCREMENT_SINCE) -> DataFrame:
+    """Store the deliveries received before ``since``, merge all others and list the spans that changed."""
+    events = raw_events(spark, data_dir)
+    new = F.col("received_at") >= as_of_literal(since)
+    quarantine = session.scratch_path(spark, "quarantine")
+    stored = jobs.ingest_job(spark, events.where(~new), session.scratch_path(spark, "spans"), quarantine)
+    return jobs.increment_job(spark, events.where(new), stored, quarantine)[1]
+
+
+def expire_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove old runs from the span table and report each day's change."""
+    return jobs.expire_job(spark, span_snapshot(spark, data_dir))[1]
+
+
 def write_span_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the span table by day and read every row back (an unbounded range)."""
     stored = span_table.read_span_table(spark, _built_snapshot(spark, data_dir))

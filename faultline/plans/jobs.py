@@ -1,9 +1,9 @@
 """Whole jobs that write tables: ingest, enrichment, model-call import, thoughts,
 callback spans, the health report and the alert cycle.
 
-Every job writes new folders (a new span-table snapshot, an appended batch of
-firings, an outbox file) and never deletes what it did not make, so a failed
-job leaves the previous snapshot intact and a retried one only adds a newer
+Every job adds a new snapshot of the span table (writing only the days it changes), an
+appended batch of firings or an outbox file and never deletes what it did not make, so a
+failed job leaves the previous snapshot intact and a retried one only adds a newer
 snapshot. Long lineages are cut by writing tables, not by local checkpoints.
 """
 
@@ -12,13 +12,13 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline import session
 from faultline.functions import json as J
 from faultline.operators import alerts, callbacks, enrich, errors, ingest, model_calls, runs, stats
-from faultline.operators.common import DEFAULT_AS_OF
+from faultline.operators.common import DEFAULT_AS_OF, as_of_literal
 from faultline.sources import read_table
 from faultline.sources import span_table as T
 
@@ -35,50 +35,88 @@ def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
 
 # Ingest
 
+def _valid_spans(events: DataFrame, quarantine_root: str) -> DataFrame:
+    """Write the invalid events of ``events`` as a new quarantine folder; returns the valid spans' latest versions."""
+    valid, bad = ingest.split_valid(ingest.checked_events(events))
+    bad.dropDuplicates(["batch_id", "batch_pos"]).write.parquet(f"{quarantine_root.rstrip('/')}/load={uuid.uuid4().hex}")
+    return ingest.spans_from_valid(valid)
+
+
 def ingest_job(spark: SparkSession, events: DataFrame, table_root: str, quarantine_root: str) -> str:
     """Validate, promote, flatten and upsert deliveries; write a span snapshot and the quarantine.
 
-    Returns the new snapshot's path. Upserting over an existing snapshot is done
-    by :func:`upsert_into`; this job builds the table from the given deliveries.
+    Returns the new snapshot's path. This job builds the table from the given deliveries
+    alone; :func:`increment_job` merges deliveries into a stored table.
     """
     session.prepare(spark)
-    checked = ingest.checked_events(events)
-    valid, bad = ingest.split_valid(checked)
-    bad.dropDuplicates(["batch_id", "batch_pos"]).write.parquet(
-        f"{quarantine_root.rstrip('/')}/{T.new_snapshot_name()}")
-    return T.write_snapshot(ingest.spans_from_valid(valid), table_root)
+    return T.write_span_table(_valid_spans(events, quarantine_root), table_root)
 
 
-def replace_rows(current: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Rows of ``new_rows`` replace rows of ``current`` with the same span_id (a new row wins)."""
-    cur = current.select(*ingest.SPAN_COLUMNS).withColumn("_rank", F.lit(0))
-    new = new_rows.select(*ingest.SPAN_COLUMNS).withColumn("_rank", F.lit(1))
-    w = Window.partitionBy("span_id").orderBy(F.col("_rank").desc())
-    both = cur.unionByName(new).withColumn("_n", F.row_number().over(w))
-    return both.where(F.col("_n") == 1).select(*ingest.SPAN_COLUMNS)
+def increment_job(spark: SparkSession, events: DataFrame, snapshot: str, quarantine_root: str) -> tuple[str, DataFrame]:
+    """Merge newly received deliveries into a stored table; returns the new snapshot and a row per changed span.
 
+    Loads may come late, again or in any order: the latest delivery of a span wins, whichever
+    load brought it. Days without a changed span keep their files.
+    """
+    session.prepare(spark)
+    after, changed = T.merge_deliveries(spark, snapshot, _valid_spans(events, quarantine_root),
+                                        f"{session.scratch_path(spark, 'changed-spans')}/rows")
+    return after, changed.select(
+        "span_id", F.when(F.col("added"), "added").otherwise("replaced").alias("change"), "old_day",
+        F.col("day").alias("new_day"), "status", "start_time")
 
-def _current(spark: SparkSession, table_root: str, base: str | None) -> DataFrame:
-    """The snapshot a job starts from: ``base``, or the newest one under ``table_root``."""
-    return T.read_span_table(spark, base or T.latest_snapshot(spark, table_root))
+
+def expire_job(spark: SparkSession, snapshot: str, as_of: dt.datetime = DEFAULT_AS_OF, days: int = 14
+               ) -> tuple[str, DataFrame]:
+    """Remove runs whose spans all started more than ``days`` days before ``as_of``.
+
+    Returns the new snapshot and, for each day that the table held, its removed and kept spans
+    and the runs that lost spans there. Runs are never split: an old span stays as long as
+    its run has a recent one. A run that holds many spans counts as one row per day here.
+    """
+    stored = T.read_span_table(spark, snapshot)
+    cutoff = as_of_literal(as_of - dt.timedelta(days=days))
+    per_day = stored.groupBy("run_id", "day").agg(F.count("*").alias("spans"), F.max("start_time").alias("latest"))
+    old = per_day.groupBy("run_id").agg(F.max("latest").alias("latest")).where(F.col("latest") < cutoff).select(
+        "run_id", F.lit(True).alias("expired"))
+    path = session.scratch_path(spark, "expired")
+    per_day.join(old, "run_id", "left").select("run_id", "day", "spans", F.col("expired").isNotNull().alias("expired")) \
+        .write.parquet(f"{path}/runs")
+    runs_by_day = spark.read.parquet(f"{path}/runs")
+    # Only days that hold an expired run are scanned for its spans.
+    expired = runs_by_day.where("expired").select("run_id", "day")
+    stored.select("span_id", "run_id", "day").join(expired, ["run_id", "day"], "left_semi") \
+        .select("span_id", "day").write.parquet(f"{path}/spans")
+    after = T.change_days(spark, snapshot, spark.read.parquet(f"{path}/spans"))
+    gone = F.when(F.col("expired"), F.col("spans")).otherwise(0)
+    return after, runs_by_day.groupBy("day").agg(
+        F.sum(gone).cast("long").alias("removed_spans"), F.sum(F.col("spans") - gone).cast("long").alias("kept_spans"),
+        F.count_if("expired").cast("long").alias("removed_runs"))
 
 
 def upsert_into(spark: SparkSession, table_root: str, new_rows: DataFrame, base: str | None = None) -> str:
     """Write a new snapshot: ``base`` (by default the newest one) with ``new_rows`` upserted by span_id."""
-    if base is None and T.latest_snapshot(spark, table_root) is None:
-        return T.write_snapshot(new_rows.select(*ingest.SPAN_COLUMNS), table_root)
-    return T.write_snapshot(replace_rows(_current(spark, table_root, base), new_rows), table_root)
+    snapshot = base or T.latest_snapshot(spark, table_root)
+    if snapshot is None:
+        return T.write_span_table(new_rows, table_root)
+    return T.replace_spans(spark, snapshot, new_rows, f"{session.scratch_path(spark, 'new-spans')}/rows")
+
+
+def _current(spark: SparkSession, table_root: str, base: str | None) -> DataFrame:
+    """The snapshot a job starts from: ``base``, or the newest one under ``table_root``."""
+    return T.read_span_table(spark, base or T.latest_snapshot(spark, table_root))
 
 
 def enrich_job(spark: SparkSession, table_root: str, base: str | None = None) -> str:
     """Write the enriched span table as the next snapshot."""
-    current = _current(spark, table_root, base)
-    return T.write_snapshot(enrich.enrich(current).drop("failed_at"), table_root)
+    stored = T.read_stored(spark, base or T.latest_snapshot(spark, table_root))
+    return T.write_span_table(enrich.enrich(stored).drop("failed_at"), table_root)
 
 
 def backfill_fingerprints_job(spark: SparkSession, table_root: str, base: str | None = None) -> str:
-    """Write the span table with every missing fingerprint filled in as the next snapshot."""
-    return T.write_snapshot(errors.backfill_fingerprints(_current(spark, table_root, base)), table_root)
+    """Fill in missing fingerprints; only days that lack some are written anew."""
+    missing = F.col("error").isNotNull() & (F.coalesce("fingerprint", F.lit("")) == "")
+    return upsert_into(spark, table_root, errors.backfill_fingerprints(_current(spark, table_root, base).where(missing)), base)
 
 
 # Model calls, callbacks and thoughts
@@ -116,11 +154,15 @@ def callback_span_rows(paired: DataFrame) -> DataFrame:
     err = F.when(F.col("status") == "error", F.to_json(F.struct(
         F.col("error_type").alias("type"), F.col("error_message").alias("message"))))
     micros = F.unix_micros("end_time") - F.unix_micros("start_time")
+    # A callback without a run becomes a run of its own, as an orphaned span does.
+    orphan = F.coalesce("run_id", F.lit("")) == ""
+    tool = F.when((F.col("kind") == "tool"), F.col("name"))
     return paired.select(
-        span_id.alias("span_id"), "run_id", F.lit(None).cast("string").alias("parent_id"), "name", "kind",
+        span_id.alias("span_id"),
+        F.when(orphan, F.concat(F.lit(ingest.ORPHAN_RUN_PREFIX), span_id)).otherwise(F.col("run_id")).alias("run_id"),
+        F.lit(None).cast("string").alias("parent_id"), "name", F.when(orphan, "run").otherwise(F.col("kind")).alias("kind"),
         "status", "start_time", "end_time", (micros.cast("decimal(20,0)") / 1000).cast("double").alias("duration_ms"),
-        F.lit("default").alias("service"), F.lit(None).cast("string").alias("agent"),
-        F.when(F.col("kind") == "tool", F.col("name")).alias("tool"),
+        F.lit("default").alias("service"), F.when(orphan, F.col("name")).alias("agent"), tool.alias("tool"),
         F.lit(None).cast("string").alias("model"), F.lit(0.0).alias("cost_usd"),
         F.lit(None).cast("string").alias("fingerprint"), "error_type", "error_message",
         attrs.alias("attributes"), F.lit(None).cast("string").alias("input"),
@@ -218,7 +260,7 @@ def alert_cycle_job(spark: SparkSession, requests: DataFrame, spans: DataFrame,
 
 __all__ = [
     "alert_cycle_job", "append_new", "backfill_fingerprints_job", "callbacks_job", "enrich_job",
-    "health_report_job", "import_llm_job", "ingest_job", "queue_notifications", "replace_rows",
+    "expire_job", "health_report_job", "import_llm_job", "increment_job", "ingest_job", "queue_notifications",
     "store_callbacks", "store_thoughts", "thoughts_job", "upsert_into",
 ]
 

@@ -1,80 +1,120 @@
-"""The stored span table: day-partitioned Parquet snapshots, range reads and JSON export.
-
-Plain Parquet has no MERGE, so the table is a series of complete snapshots
-under one root (``<root>/snapshot=<version>/day=<date>/``). A writer adds a
-new snapshot and never deletes older ones; readers take the newest complete
-snapshot, so every report reads one consistent version. Inside a snapshot each
-day is range-partitioned and sorted by service, agent and start time, which
-gives tight min/max statistics for the usual filters, and a day predicate
-prunes whole folders.
+"""The stored span table: versions of day folders, merges that rewrite touched days, JSON export.
+
+Rows lie in ``<root>/data/load=<id>/day=<date>/``. A snapshot is a small file under the root that
+names one folder for each day. A change writes new folders for the days it touches and a
+snapshot that lists them beside the untouched ones, so an update costs what it changes, every
+report reads one consistent version, and nothing stored is ever altered or deleted. Inside a
+load, rows are range-partitioned and sorted by day, service, agent and start time, which gives
+tight min/max statistics for the usual filters, and a day predicate prunes whole folders.
+
+Each row keeps the place of its delivery (received_at, batch_id, batch_pos). A merge compares
+it, so an old delivery that is loaded late never replaces a newer one.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline.operators.common import as_of_literal
-from faultline.operators.ingest import SPAN_COLUMNS
+from faultline.operators.ingest import DELIVERY_ORDER, SPAN_COLUMNS
 
 CLUSTER_COLUMNS = ["day", "service", "agent", "start_time"]
+STORED_COLUMNS = [*SPAN_COLUMNS, *DELIVERY_ORDER]
 SNAPSHOT_PREFIX = "snapshot="
 
+_TYPES = {"start_time": "timestamp", "end_time": "timestamp", "duration_ms": "double", "cost_usd": "double", "day": "date",
+          "received_at": "timestamp", "batch_id": "long", "batch_pos": "int"}
+SCHEMA = ", ".join(f"{c} {_TYPES.get(c, 'string')}" for c in STORED_COLUMNS)
 
-def new_snapshot_name() -> str:
-    """Sortable by creation time, unique across writers."""
-    return f"{SNAPSHOT_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+# Folder of the rows without a day, as Spark names it.
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
-def write_span_table(spans: DataFrame, path: str, files_per_day: int | None = None) -> str:
-    """Write span rows as a day-partitioned table at ``path`` (which must not exist yet).
+def _fs(spark: SparkSession, path: str):
+    """(file system, path) of a Hadoop path."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
-    Rows are range-partitioned on (day, service, agent, start_time), so a busy
-    day is spread over several files while each file stays sorted. ``files_per_day``
-    fixes the number of ranges; by default adaptive execution chooses it.
-    """
-    rows = spans.select(*SPAN_COLUMNS)
+
+def _names(spark: SparkSession, folder: str) -> list[str]:
+    fs, path = _fs(spark, folder)
+    return [st.getPath().getName() for st in fs.listStatus(path)] if fs.exists(path) else []
+
+
+def _day_folders(spark: SparkSession, snapshot: str) -> dict[str, str]:
+    """The snapshot's folder for each day, relative to the table's data."""
+    fs, path = _fs(spark, snapshot)
+    stream = fs.open(path)
+    try:
+        return json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def _add_snapshot(spark: SparkSession, root: str, folders: dict[str, str]) -> str:
+    """Publish a snapshot; its name sorts by creation time and readers never see half of it."""
+    name = f"{SNAPSHOT_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    fs, draft = _fs(spark, f"{root}/_{name}")
+    stream = fs.create(draft, False)
+    stream.write(bytearray(json.dumps(folders, sort_keys=True).encode()))
+    stream.close()
+    path = f"{root}/{name}"
+    if not fs.rename(draft, _fs(spark, path)[1]):
+        raise OSError(f"could not publish {path}")
+    return path
+
+
+def _write_days(rows: DataFrame, root: str, files_per_day: int | None = None) -> dict[str, str]:
+    """Write rows as a new load; returns its folder for each day it holds."""
+    have = set(rows.columns)
+    stored = rows.select(*[F.col(c) if c in have else F.lit(None).cast(_TYPES[c]).alias(c) for c in STORED_COLUMNS])
     # Without an explicit count, adaptive execution sizes the ranges from the data.
-    ranged = rows.repartitionByRange(files_per_day, *CLUSTER_COLUMNS) if files_per_day \
-        else rows.repartitionByRange(*CLUSTER_COLUMNS)
-    (ranged
-     .sortWithinPartitions(*CLUSTER_COLUMNS)
+    ranged = stored.repartitionByRange(*([files_per_day] if files_per_day else []), *CLUSTER_COLUMNS)
+    load = f"load={uuid.uuid4().hex}"
+    (ranged.sortWithinPartitions(*CLUSTER_COLUMNS)
      .write.partitionBy("day")
      .option("parquet.bloom.filter.enabled#run_id", "true")
-     .parquet(path))
-    return path
+     .parquet(f"{root}/data/{load}"))
+    return {n.removeprefix("day="): f"{load}/{n}" for n in _names(rows.sparkSession, f"{root}/data/{load}")
+            if n.startswith("day=")}
 
 
-def write_snapshot(spans: DataFrame, root: str) -> str:
-    """Add a new complete snapshot under ``root`` and return its path."""
-    return write_span_table(spans, f"{root.rstrip('/')}/{new_snapshot_name()}")
+def write_span_table(spans: DataFrame, root: str, files_per_day: int | None = None) -> str:
+    """Write span rows as a complete new snapshot of the table at ``root``; returns the snapshot's path.
+
+    Rows are range-partitioned on (day, service, agent, start_time), so a busy
+    day is spread over several files while each file stays sorted. ``files_per_day``
+    fixes the number of ranges; by default adaptive execution chooses it.
+    """
+    root = root.rstrip("/")
+    return _add_snapshot(spans.sparkSession, root, _write_days(spans, root, files_per_day))
 
 
 def latest_snapshot(spark: SparkSession, root: str) -> str | None:
-    """Path of the newest complete snapshot under ``root`` (one that has a _SUCCESS marker)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
-        return None
-    names = sorted(
-        (st.getPath().getName() for st in fs.listStatus(hadoop_path)
-         if st.isDirectory() and st.getPath().getName().startswith(SNAPSHOT_PREFIX)),
-        reverse=True)
-    for name in names:
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}/_SUCCESS")):
-            return f"{root.rstrip('/')}/{name}"
-    return None
-
-
-def read_span_table(spark: SparkSession, path: str, start: dt.datetime | None = None,
+    """Path of the newest snapshot under ``root``."""
+    names = [n for n in _names(spark, root) if n.startswith(SNAPSHOT_PREFIX)]
+    return f"{root.rstrip('/')}/{max(names)}" if names else None
+
+
+def read_stored(spark: SparkSession, snapshot: str, days: set[str] | None = None) -> DataFrame:
+    """Stored rows of a snapshot, of some days or all, with the place of their delivery."""
+    data = f"{snapshot.rsplit('/', 1)[0]}/data"
+    folders = [f"{data}/{f}" for day, f in sorted(_day_folders(spark, snapshot).items()) if days is None or day in days]
+    if not folders:
+        return spark.createDataFrame([], SCHEMA)
+    return spark.read.schema(SCHEMA).option("basePath", data).parquet(*folders).select(*STORED_COLUMNS)
+
+
+def read_span_table(spark: SparkSession, snapshot: str, start: dt.datetime | None = None,
                     end: dt.datetime | None = None) -> DataFrame:
     """Span rows with start <= start_time < end; the day predicate prunes folders outside the range."""
-    df = spark.read.parquet(path)
+    df = read_stored(spark, snapshot)
     if start is not None:
         lo = as_of_literal(start)
         df = df.where((F.col("day") >= F.to_date(lo)) & (F.col("start_time") >= lo))
@@ -84,6 +124,59 @@ def read_span_table(spark: SparkSession, path: str, start: dt.datetime | None =
     return df.select(*SPAN_COLUMNS)
 
 
+def _day_name(day: str) -> Column:
+    return F.coalesce(F.col(day).cast("string"), F.lit(_NO_DAY))
+
+
+def change_days(spark: SparkSession, snapshot: str, gone: DataFrame, rows: DataFrame | None = None) -> str:
+    """A snapshot without the spans of ``gone`` (span_id, day) and with ``rows`` added.
+
+    Both must be stored already, since they are read several times. Only the days that they
+    name are written anew; without any, the given snapshot itself is returned.
+    """
+    root = snapshot.rsplit("/", 1)[0]
+    days = gone.select(_day_name("day").alias("day"))
+    if rows is not None:
+        days = days.unionByName(rows.select(_day_name("day").alias("day")))
+    touched = {r.day for r in days.distinct().collect()}
+    if not touched:
+        return snapshot
+    kept = read_stored(spark, snapshot, touched).join(gone.select("span_id"), "span_id", "left_anti")
+    new = kept if rows is None else kept.unionByName(rows.select(*STORED_COLUMNS))
+    folders = {day: f for day, f in _day_folders(spark, snapshot).items() if day not in touched}
+    return _add_snapshot(spark, root, folders | _write_days(new, root))
+
+
+def merge_deliveries(spark: SparkSession, snapshot: str, rows: DataFrame, path: str) -> tuple[str, DataFrame]:
+    """Merge span rows with the place of their delivery; returns the new snapshot and the changes.
+
+    Per span_id the greatest (received_at, batch_id, batch_pos) wins, stored or new, so merges
+    may come in any order and again. The changes, written to ``path``, are the stored
+    columns of every span that was added or replaced, with ``old_day`` and ``added``.
+    Stored spans are looked up by their narrow columns alone.
+    """
+    place = F.struct(*DELIVERY_ORDER)
+    stored = read_stored(spark, snapshot).select("span_id", F.col("day").alias("old_day"), place.alias("_stored"))
+    changed = rows.select(*STORED_COLUMNS).join(stored, "span_id", "left").where(
+        F.col("_stored").isNull() | (place > F.col("_stored")))
+    changed.withColumn("added", F.col("_stored").isNull()).drop("_stored").write.parquet(path)
+    changed = spark.read.parquet(path)
+    gone = changed.where("not added").select("span_id", F.col("old_day").alias("day"))
+    return change_days(spark, snapshot, gone, changed), changed
+
+
+def replace_spans(spark: SparkSession, snapshot: str, rows: DataFrame, path: str) -> str:
+    """A snapshot in which ``rows`` replace the stored spans with their span_id, whatever was delivered when.
+
+    The rows are written to ``path`` first and keep the delivery place of the spans they replace.
+    """
+    stored = read_stored(spark, snapshot).select("span_id", F.col("day").alias("old_day"), F.lit(True).alias("_known"),
+                                                *DELIVERY_ORDER)
+    rows.select(*SPAN_COLUMNS).join(stored, "span_id", "left").write.parquet(path)
+    new = spark.read.parquet(path)
+    return change_days(spark, snapshot, new.where("_known").select("span_id", F.col("old_day").alias("day")), new)
+
+
 def export_spans(spans: DataFrame) -> DataFrame:
     """Each stored span back in the wire event shape, as one JSON object text."""
     def epoch(c: str):

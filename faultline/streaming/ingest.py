@@ -72,7 +72,7 @@ def log_batch(batch: DataFrame, log_dir: str, quarantine_dir: str) -> DataFrame:
 def compact_log(spark: SparkSession, log_dir: str) -> DataFrame:
     """The span table from the delivery log: the latest delivery of each span_id."""
     log = spark.read.parquet(log_dir)
-    return ingest.with_fingerprint(ingest.latest_delivery(log)).select(*ingest.SPAN_COLUMNS)
+    return ingest.with_fingerprint(ingest.latest_delivery(log)).select(*T.STORED_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def start_stream_ingest(events: DataFrame, log_dir: str, quarantine_dir: str, ch
 
 def publish_snapshot(spark: SparkSession, log_dir: str, table_root: str) -> str:
     """Compact the delivery log into a new day-partitioned span-table snapshot."""
-    return T.write_snapshot(compact_log(spark, log_dir), table_root)
+    return T.write_span_table(compact_log(spark, log_dir), table_root)
 
 
 # Error groups
