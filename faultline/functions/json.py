@@ -21,19 +21,33 @@ def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse(text: Column | str) -> Column:
-    """Variant of a JSON text; null when the text is null or not valid JSON.
+def whole(text: Column | str) -> Column:
+    """The JSON text as the first item of a list that ends with a mark; null when it can't be read.
 
-    The parser stops after the first value, so the text is read as the first item of a
-    list: if anything follows the value, the list's closing mark isn't its second item.
+    The parser stops after the first value, so anything that follows it keeps the mark from
+    being the list's second item. Hold the result in a column of its own before taking
+    :func:`whole_value`, so that the text is parsed once.
     """
-    whole = F.try_parse_json(F.concat(F.lit("["), col_of(text), F.lit(f',"{_END}"]')))
-    return F.when(F.try_variant_get(whole, "$[1]", "string") == _END, F.variant_get(whole, "$[0]", "variant"))
+    return F.try_parse_json(F.concat(F.lit("["), col_of(text), F.lit(f',"{_END}"]')))
+
+
+def whole_value(v: Column | str) -> Column:
+    """The value held by a :func:`whole` list; null when the text wasn't one JSON value."""
+    return F.when(_complete(col_of(v)), F.variant_get(col_of(v), "$[0]", "variant"))
+
+
+def _complete(v: Column) -> Column:
+    return F.coalesce(F.try_variant_get(v, "$[1]", "string") == _END, F.lit(False))
+
+
+def parse(text: Column | str) -> Column:
+    """Variant of a JSON text; null when the text is null or not valid JSON."""
+    return whole_value(whole(text))
 
 
 def is_valid(text: Column | str) -> Column:
-    """True when the text parses as JSON (null text gives null)."""
-    return parse(text).isNotNull()
+    """True when the text parses as JSON, false when it doesn't or is null."""
+    return _complete(whole(text))
 
 
 def looks_like_object(text: Column | str) -> Column:

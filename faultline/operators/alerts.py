@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from faultline.functions import exact as E
 from faultline.functions import fmt
-from faultline.operators.common import DEFAULT_AS_OF, as_of_literal, positioned, previous_within
+from faultline.operators.common import DEFAULT_AS_OF, as_of_literal, epoch_micros, positioned, previous_within
 from faultline.session import checkpoint_root
 
 # The condition grammar: metric, comparator, unsigned decimal, optional white space.
@@ -44,6 +44,8 @@ MAX_TIME_BUCKETS = 200_000
 # Most evaluation times that are broadcast; more are joined by shuffle.
 MAX_BROADCAST_TIMES = 2_000_000
 MICROS_PER_MINUTE = 60_000_000
+# The first instant of year 1; windows may reach back further than dates do.
+EARLIEST_MICROS = -62_135_596_800_000_000
 
 # Rules
 
@@ -151,8 +153,8 @@ def scope_metrics(rules: DataFrame, spans: DataFrame, as_of: dt.datetime = DEFAU
     at = as_of_literal(as_of)
     # Only spans that can fall in the widest window are read (day-pruned).
     widest = keyed.agg(F.max("window_minutes")).first()[0] or 0
-    lo = as_of - dt.timedelta(minutes=int(widest))
-    recent = spans.where((F.col("start_time") >= as_of_literal(lo)) & (F.col("day") >= F.to_date(as_of_literal(lo))))
+    lo = F.timestamp_micros(F.lit(max(epoch_micros(as_of) - widest * MICROS_PER_MINUTE, EARLIEST_MICROS)))
+    recent = spans.where((F.col("start_time") >= lo) & (F.col("day") >= F.to_date(lo)))
     scoped = _scoped_spans(recent)
     small = _small(keyed.select("id", "_k", "_v", "_w"))
     pairs = scoped.join(small, ["_k", "_v"]).where(F.col("_start") >= F.unix_micros(at) - F.col("_w"))

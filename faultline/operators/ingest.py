@@ -60,7 +60,8 @@ def with_parsed(events: DataFrame) -> DataFrame:
     """Add the attributes and error payloads as variants (null when not valid JSON)."""
     if "_attrs_v" in events.columns:
         return events
-    return events.select("*", J.parse("attributes").alias("_attrs_v"), J.parse("error").alias("_error_v"))
+    held = events.select("*", *[J.whole(text).alias(f"{name}_whole") for name, text in PARSED.items()])
+    return held.select(*events.columns, *[J.whole_value(f"{name}_whole").alias(name) for name in PARSED])
 
 
 def drop_parsed(df: DataFrame) -> DataFrame:

@@ -144,7 +144,7 @@ def run_spans(spans: DataFrame, run_ids: DataFrame | list[str] | None = None) ->
 def _thought_count() -> Column:
     attrs = F.when(F.instr("attributes", "thoughts") > 0, J.parse("attributes"))
     arr = F.try_variant_get(attrs, "$.thoughts", "array<variant>")
-    return F.coalesce(F.size(arr), F.lit(0))
+    return F.when(arr.isNotNull(), F.size(arr)).otherwise(0)
 
 
 def run_details(spans: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def prepare(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    The cluster setting wins. Only when it is unset (a laptop or a test) is a
+    The cluster setting wins. Only when it is unset in local mode (a laptop or a test) is a
     private folder under the system temporary directory taken and registered.
     """
     sc = spark.sparkContext
@@ -39,6 +39,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             # Set on the session after the context started: register it for checkpoint().
             sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
     base = os.environ.get("TMPDIR", "/tmp")
     path = os.path.join(base, f"faultline-ckpt-{uuid.uuid4().hex}")
     # The setting itself cannot change at runtime; the context's folder can, and is found next time.

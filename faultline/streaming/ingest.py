@@ -14,6 +14,7 @@ or in folders the caller passes; nothing is kept on the driver.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,9 @@ from faultline.sources import SCHEMAS
 from faultline.sources import span_table as T
 
 
+FIRING_SCHEMA = ("id string, rule_id string, rule_name string, rule_created_at timestamp, fired_at timestamp, "
+                 "value double, message string")
+
 STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 HEAP_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
@@ -69,10 +73,18 @@ def log_batch(batch: DataFrame, log_dir: str, quarantine_dir: str) -> DataFrame:
     return flat
 
 
+def read_log(spark: SparkSession, log_dir: str) -> DataFrame:
+    """The delivery log's rows; none if nothing valid has arrived yet."""
+    return _read_or_empty(spark, log_dir, f"{T.SCHEMA}, client_fingerprint string")
+
+
+def _latest_spans(spark: SparkSession, log_dir: str) -> DataFrame:
+    return ingest.with_fingerprint(ingest.latest_delivery(read_log(spark, log_dir))).select(*T.STORED_COLUMNS)
+
+
 def compact_log(spark: SparkSession, log_dir: str) -> DataFrame:
     """The span table from the delivery log: the latest delivery of each span_id."""
-    log = spark.read.parquet(log_dir)
-    return ingest.with_fingerprint(ingest.latest_delivery(log)).select(*T.STORED_COLUMNS)
+    return _latest_spans(spark, log_dir).select(*ingest.SPAN_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, quarantine_dir: str) -> DataFrame:
@@ -92,125 +104,148 @@ def start_stream_ingest(events: DataFrame, log_dir: str, quarantine_dir: str, ch
 
 def publish_snapshot(spark: SparkSession, log_dir: str, table_root: str) -> str:
     """Compact the delivery log into a new day-partitioned span-table snapshot."""
-    return T.write_span_table(compact_log(spark, log_dir), table_root)
+    return T.write_span_table(_latest_spans(spark, log_dir), table_root)
 
 
 # Error groups
 
-GROUP_DELTA_SCHEMA = "batch_id long, fingerprint string, count long, first_seen timestamp, last_seen timestamp"
-
+GROUP_CHANGE_SCHEMA = "batch_id long, fingerprint string, start_time timestamp, count long"
 
-FIRST_DELIVERY_SCHEMA = "span_id string, status string, fingerprint string, start_time timestamp"
 
+def first_delivery_changes(events: DataFrame) -> DataFrame:
+    """(fingerprint, start_time, count) changes that keep each failed span counted as first delivered.
 
-def first_deliveries(events: DataFrame) -> DataFrame:
-    """Each span's first valid delivery by (received_at, batch_id, batch_pos), emitted once.
+    The first valid delivery by (received_at, batch_id, batch_pos) counts. Where an earlier
+    one arrives after a later one, the later one is taken back with a count of -1, so the
+    sums don't depend on the order of files or on how they are cut into micro-batches.
 
-    Keyed state per span_id is a single flag, kept for good: a span counts whenever it
-    arrives, however long it ran, and a copy resent much later isn't counted again.
-    The flags live in RocksDB, spread over the shuffle partitions. Within one micro-batch the
-    earliest delivery is chosen explicitly, so the result does not depend on how
-    deliveries are cut into micro-batches.
+    Keyed state per span_id is one delivery, kept for good in RocksDB: a span counts whenever
+    it arrives, and a copy resent much later isn't counted again.
     """
     prefer_rocksdb_state(events.sparkSession)
     checked = ingest.checked_events(events).where(F.col("reject_reason").isNull())
     flat = ingest.with_fingerprint(ingest.flatten_fields(checked))
-    rows = flat.select("span_id", "received_at", "batch_id", "batch_pos", "status", "fingerprint",
-                       "start_time")
+    rows = flat.select("span_id", F.unix_micros("received_at").alias("received"), "batch_id", "batch_pos",
+                       F.when(F.col("status") == "error", F.col("fingerprint")).alias("fingerprint"),
+                       F.unix_micros("start_time").alias("start"))
 
-    def first(key, batches, state):
+    def change(key, batches, state):
         # Self-contained so it ships to the Python workers by value.
         import pandas as pd
 
-        frames = [b for b in batches if len(b)]
-        if state.exists or not frames:
+        counted = best = state.get if state.exists else None
+        for batch in batches:
+            for row in batch[["received", "batch_id", "batch_pos", "fingerprint", "start"]].itertuples(index=False, name=None):
+                if best is None or row[:3] < best[:3]:
+                    best = row
+        if best is counted:
             return
-        rows = pd.concat(frames).sort_values(["received_at", "batch_id", "batch_pos"])
-        head = rows.iloc[0]
-        state.update((True,))
-        yield pd.DataFrame({"span_id": [head["span_id"]], "status": [head["status"]],
-                            "fingerprint": [head["fingerprint"]], "start_time": [head["start_time"]]})
+        state.update((*map(int, best[:3]), best[3], int(best[4])))
+        changes = [(r[3], int(r[4]), n) for r, n in ((counted, -1), (best, 1)) if r is not None and r[3] is not None]
+        if changes:
+            yield pd.DataFrame(changes, columns=["fingerprint", "start", "count"])
 
     return rows.groupBy("span_id").applyInPandasWithState(
-        first, FIRST_DELIVERY_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+        change, "fingerprint string, start long, count long",
+        "received long, batch_id long, batch_pos long, fingerprint string, start long", "append",
+        GroupStateTimeout.NoTimeout).select("fingerprint", F.timestamp_micros("start").alias("start_time"), "count")
 
 
-def start_stream_error_groups(events: DataFrame, deltas_dir: str, checkpoint_dir: str,
+def start_stream_error_groups(events: DataFrame, changes_dir: str, checkpoint_dir: str,
                               available_now: bool = False, interval: str | None = None) -> StreamingQuery:
     """Keep error-group counts current: each span_id counts once, as first delivered.
 
-    :func:`first_deliveries` keeps the per-span state; each micro-batch writes the
-    updated groups' partial counts, which :func:`current_error_groups` merges.
+    Each micro-batch writes the changes of the groups it touches, which
+    :func:`current_error_groups` adds up.
     """
-    firsts = first_deliveries(events)
-
     def each(batch: DataFrame, batch_id: int) -> None:
-        failed = batch.where((F.col("status") == "error") & F.col("fingerprint").isNotNull())
-        delta = failed.groupBy("fingerprint").agg(
-            F.count(F.lit(1)).alias("count"), F.min("start_time").alias("first_seen"),
-            F.max("start_time").alias("last_seen"))
-        delta.withColumn("batch_id", F.lit(batch_id).cast("long")) \
-            .write.mode("append").partitionBy("batch_id").parquet(deltas_dir)
-
-    writer = firsts.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint_dir)
+        changes = batch.groupBy("fingerprint", "start_time").agg(F.sum("count").alias("count"))
+        changes.withColumn("batch_id", F.lit(batch_id).cast("long")) \
+            .write.mode("append").partitionBy("batch_id").parquet(changes_dir)
+
+    writer = first_delivery_changes(events).writeStream.foreachBatch(each).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, available_now, interval).start()
 
 
-def current_error_groups(spark: SparkSession, deltas_dir: str) -> DataFrame:
-    """Merge the per-batch partial counts (a retried batch's repeat is dropped) into group rows."""
-    d = spark.read.schema(GROUP_DELTA_SCHEMA).parquet(deltas_dir) \
-        .dropDuplicates(["batch_id", "fingerprint"])
-    return d.groupBy("fingerprint").agg(
-        F.sum("count").cast("long").alias("count"), F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"))
+def current_error_groups(spark: SparkSession, changes_dir: str) -> DataFrame:
+    """Group rows from all changes; a retried batch's repeat is dropped."""
+    changes = _read_or_empty(spark, changes_dir, GROUP_CHANGE_SCHEMA)
+    left = (changes.dropDuplicates(["batch_id", "fingerprint", "start_time"])
+            .groupBy("fingerprint", "start_time").agg(F.sum("count").alias("count")).where("count > 0"))
+    return left.groupBy("fingerprint").agg(
+        F.sum("count").cast("long").alias("count"), F.min("start_time").alias("first_seen"),
+        F.max("start_time").alias("last_seen"))
 
 
 # Alerts
 
 def start_stream_alerts(events: DataFrame, rules: DataFrame, state_dir: str, checkpoint_dir: str,
-                        available_now: bool = False, interval: str | None = None) -> StreamingQuery:
-    """After each micro-batch, evaluate every rule at each new delivery time, with cooldown.
+                        available_now: bool = False, interval: str | None = None,
+                        hold: dt.timedelta | None = dt.timedelta(0)) -> StreamingQuery:
+    """Evaluate every rule at each delivery time, in order of the times, with cooldown.
+
+    A time is evaluated once deliveries received ``hold`` later have been read, so choose
+    it longer than deliveries can overtake each other on their way here; then neither the
+    order of files nor the cut into micro-batches changes a firing. A delivery that comes
+    later still counts from the next evaluation on. Without a ``hold``, times wait for
+    :func:`settle_alerts`, which also ends a stream of limited length.
 
     Layout under ``state_dir``: ``log/`` and ``quarantine/`` (the ingest log),
-    ``times/batch_id=<n>/`` (the delivery times a batch evaluated, so a retried
-    batch reuses them), ``firings/`` (append-only, ids repeatable) and ``outbox/``.
+    ``times/`` (delivery times), ``evaluated/`` (how far evaluation has come),
+    ``firings/`` (append-only, ids repeatable) and ``outbox/``.
     """
     base = state_dir.rstrip("/")
-    log_dir, quarantine_dir = f"{base}/log", f"{base}/quarantine"
-    firings_dir, outbox_dir, times_dir = f"{base}/firings", f"{base}/outbox", f"{base}/times"
-    widest_us = (rules.agg(F.max("window_minutes")).first()[0] or 0) * alerts.MICROS_PER_MINUTE
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        log_batch(batch, log_dir, quarantine_dir)
-        times_path = f"{times_dir}/batch_id={batch_id}"
-        if not _exists(spark, times_path):
-            # Each attempt writes its own folder; every attempt of a batch holds the same times.
-            batch.select(F.col("received_at").alias("as_of")).distinct() \
-                .write.parquet(f"{times_path}/attempt={uuid.uuid4().hex}")
-        times = spark.read.parquet(times_path).select("as_of").distinct()
-        first, latest = times.agg(F.min(F.unix_micros("as_of")), F.max(F.unix_micros("as_of"))).first()
-        if latest is None:
-            return
-        versions = alerts.span_versions(_candidate_versions(spark, log_dir, first - widest_us, latest))
-        stored = spark.read.parquet(firings_dir) if _exists(spark, firings_dir) else None
-        earlier = None if stored is None else stored.select(
-            F.col("rule_name").alias("name"), F.col("rule_created_at").alias("created_at"), "fired_at")
-        fired = alerts.delivery_alerts(rules, versions, times, earlier)
-        records = alerts.record_firings(fired, stored)
-        staged = f"{base}/staging/{uuid.uuid4().hex}"
-        records.write.parquet(staged)
-        new = spark.read.parquet(staged)
-        new.write.mode("append").parquet(firings_dir)
-        # From the stored firings, so a retried batch also queues what an ended attempt left out.
-        outbox = spark.read.parquet(outbox_dir) if _exists(spark, outbox_dir) else None
-        waiting = alerts.unqueued(spark.read.parquet(firings_dir), rules, outbox)
-        alerts.route_notifications(waiting).write.mode("append").parquet(outbox_dir)
+        log_batch(batch, f"{base}/log", f"{base}/quarantine")
+        batch.select(F.unix_micros("received_at").alias("t")).distinct().write.mode("append").parquet(f"{base}/times")
+        if hold is not None:
+            settle_alerts(batch.sparkSession, rules, state_dir, hold)
 
     writer = events.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, available_now, interval).start()
 
 
+def settle_alerts(spark: SparkSession, rules: DataFrame, state_dir: str, hold: dt.timedelta = dt.timedelta(0)) -> None:
+    """Evaluate the delivery times that are due: those up to ``hold`` before the latest one, not evaluated yet.
+
+    How far evaluation has come is stored after the firings. A retry therefore evaluates the
+    same times again, finds its firings' ids stored and adds only what is missing.
+    """
+    base = state_dir.rstrip("/")
+    firings_dir, outbox_dir, done_dir = f"{base}/firings", f"{base}/outbox", f"{base}/evaluated"
+    times = _read_or_empty(spark, f"{base}/times", "t long")
+    latest = times.agg(F.max("t")).first()[0]
+    if latest is None:
+        return
+    done = _read_or_empty(spark, done_dir, "until long").agg(F.max("until")).first()[0]
+    until = latest - hold // dt.timedelta(microseconds=1)
+    due = times.where(F.col("t") <= until).distinct()
+    if done is not None:
+        due = due.where(F.col("t") > done)
+    first = due.agg(F.min("t")).first()[0]
+    if first is None:
+        return
+    widest_us = (rules.agg(F.max("window_minutes")).first()[0] or 0) * alerts.MICROS_PER_MINUTE
+    versions = alerts.span_versions(_candidate_versions(spark, f"{base}/log", first - widest_us, until))
+    stored = spark.read.parquet(firings_dir) if _exists(spark, firings_dir) else None
+    earlier = None if stored is None else stored.select(
+        F.col("rule_name").alias("name"), F.col("rule_created_at").alias("created_at"), "fired_at")
+    fired = alerts.delivery_alerts(rules, versions, due.select(F.timestamp_micros("t").alias("as_of")), earlier)
+    staged = f"{base}/staging/{uuid.uuid4().hex}"
+    alerts.record_firings(fired, stored).write.parquet(staged)
+    spark.read.parquet(staged).write.mode("append").parquet(firings_dir)
+    # From the stored firings, so a retried batch also queues what an ended attempt left out.
+    outbox = spark.read.parquet(outbox_dir) if _exists(spark, outbox_dir) else None
+    waiting = alerts.unqueued(spark.read.parquet(firings_dir), rules, outbox)
+    alerts.route_notifications(waiting).write.mode("append").parquet(outbox_dir)
+    spark.range(1).select(F.lit(until).cast("long").alias("until")).write.mode("append").parquet(done_dir)
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def _candidate_versions(spark: SparkSession, log_dir: str, lowest_start_us: int, latest_us: int) -> DataFrame:
     """Logged versions that can count at evaluation times up to ``latest_us``.
 
@@ -221,7 +256,7 @@ def _candidate_versions(spark: SparkSession, log_dir: str, lowest_start_us: int,
     as scope-less markers, so each counted version still ends where the next
     delivery of its span begins.
     """
-    logged = spark.read.parquet(log_dir).where(F.unix_micros("received_at") <= F.lit(latest_us))
+    logged = read_log(spark, log_dir).where(F.unix_micros("received_at") <= F.lit(latest_us))
     lowest_day = F.to_date(F.timestamp_micros(F.lit(lowest_start_us)))
     recent = logged.where((F.col("day") >= lowest_day) & (F.unix_micros("start_time") >= F.lit(lowest_start_us)))
     order = ["span_id", "received_at", "batch_id", "batch_pos"]
@@ -237,7 +272,8 @@ def _candidate_versions(spark: SparkSession, log_dir: str, lowest_start_us: int,
 
 
 def stream_firings(spark: SparkSession, state_dir: str) -> DataFrame:
-    f = spark.read.parquet(f"{state_dir.rstrip('/')}/firings").dropDuplicates(["id"])
+    """Every firing of the stream so far."""
+    f = _read_or_empty(spark, f"{state_dir.rstrip('/')}/firings", FIRING_SCHEMA).dropDuplicates(["id"])
     return f.select(F.col("rule_name").alias("name"), F.col("rule_created_at").alias("created_at"),
                     "fired_at", "value", "message")
 

@@ -149,3 +149,19 @@ def test_deliver_hands_rows_to_the_sender(spark):
 
     alerts.deliver(df, send)
     assert acc.value == 2
+
+
+def test_one_extreme_rule_leaves_the_others_alone(spark):
+    from faultline.functions import fmt
+
+    spans = ingest.ingest_spans(events_df(spark, [event("a", kind="run", start_time=BASE.timestamp())]))
+    rules = [{"name": "usual", "condition": "total > 0"},
+             {"name": "endless", "condition": "total < 1000000000000000000000", "window_minutes": 2**31 - 1}]
+    fired = alerts.evaluate_rules(alerts.accepted_rules(requests_df(spark, rules)), spans, BASE + dt.timedelta(minutes=5))
+    assert {r.name: r.message for r in fired.collect()} == {
+        "usual": "Alert 'usual': total = 1.0 > 0.0 over 60m",
+        "endless": "Alert 'endless': total = 1.0 < 1000000000000000000000.0 over 2147483647m"}
+    numbers = {1e20: "1" + "0" * 20 + ".0", 1.5e300: "15" + "0" * 299 + ".0", -2.5e-7: "-0.00000025", 12345678.9: "12345678.9",
+               0.5: "0.5", 1e-300: "0." + "0" * 299 + "1"}
+    rows = spark.createDataFrame([(v,) for v in numbers], "v double").select("v", fmt.plain_number("v").alias("t")).collect()
+    assert {r.v: r.t for r in rows} == numbers

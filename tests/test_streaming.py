@@ -161,3 +161,25 @@ def test_stream_error_groups_count_long_spans_and_late_copies_once(spark, tmp_pa
                                     str(tmp_path / "deltas"), str(tmp_path / "ckpt"), available_now=True)
     q.awaitTermination()
     assert [r["count"] for r in S.current_error_groups(spark, str(tmp_path / "deltas")).collect()] == [4]
+
+
+def test_order_of_files_changes_no_firing_and_no_group(spark, small_dir, tmp_path):
+    from faultline.plans import streams
+    from faultline.sources import read_span_events
+
+    # Deliveries are torn apart and dealt over files without regard to their times.
+    read_span_events(spark, small_dir).repartition(3, F.xxhash64("span_id", "batch_pos")).write.parquet(
+        str(tmp_path / "span_events.parquet"))
+    read_table(spark, small_dir, "rule_requests").write.parquet(str(tmp_path / "rule_requests.parquet"))
+    for stream in (streams.stream_alerts, streams.stream_error_groups):
+        want = sorted(stream(spark, small_dir).collect())
+        assert sorted(stream(spark, str(tmp_path)).collect()) == want != []
+
+
+def test_streams_without_a_valid_event(spark, small_dir, tmp_path):
+    from faultline.plans import streams
+
+    events_df(spark, [event("a", name=None)]).write.parquet(str(tmp_path / "span_events.parquet"))
+    read_table(spark, small_dir, "rule_requests").where("condition not like '%<%'").write.parquet(str(tmp_path / "rule_requests.parquet"))
+    for stream in (streams.stream_alerts, streams.stream_error_groups, streams.stream_ingest):
+        assert stream(spark, str(tmp_path)).count() == 0
