@@ -69,3 +69,24 @@ def chain_ends(links: DataFrame) -> DataFrame:
             break
     circles = going.select("run_id", "span_id", F.lit(None).cast("string").alias("top_span_id"), F.lit(None).cast("int").alias("levels"))
     return reduce(DataFrame.unionByName, [d.drop("done") for d in done]).unionByName(circles)
+
+
+def ancestors(starts: DataFrame, links: DataFrame) -> DataFrame:
+    """(run_id, span_id, level) of the given spans (level 0) and all spans above them.
+
+    ``links`` has (run_id, span_id, parent_id) for spans with a parent. Every round doubles the
+    reach of the links and adds as many levels as are known already. In a circle each span
+    keeps the level at which it is first met.
+    """
+    found = stored(starts.select("run_id", "span_id", F.lit(0).alias("level")), "ancestors")
+    reach, step = links.select("run_id", "span_id", F.col("parent_id").alias("to")), 1
+    while True:
+        above = found.join(reach, ["run_id", "span_id"]).groupBy("run_id", F.col("to").alias("span_id")).agg(
+            (F.min("level") + step).alias("level"))
+        above = stored(above.join(found, ["run_id", "span_id"], "left_anti"), "ancestors")
+        if above.isEmpty():
+            return found
+        found = found.unionByName(above)
+        reach = stored(reach.join(reach.select("run_id", F.col("span_id").alias("to"), F.col("to").alias("further")), ["run_id", "to"])
+                       .select("run_id", "span_id", F.col("further").alias("to")), "links")
+        step *= 2

@@ -10,17 +10,16 @@ rank instead of a window over the whole run.
 from __future__ import annotations
 
 import datetime as dt
-import itertools
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultline.functions import exact as E
 from faultline.functions import json as J
-from faultline.session import checkpoint_root
 from faultline.operators.common import (
     as_of_literal, is_root_kind, pick_roots, positioned, rank_within, root_key,
 )
+from faultline.operators.links import ancestors, chain_ends, stored
 
 DEFAULT_LIMIT = 50
 MAX_LIMIT = 500
@@ -185,6 +184,41 @@ def trace_timeline(spans: DataFrame) -> DataFrame:
     return j.select("span_id", "run_id", "position", left.alias("left_pct"), width.alias("width_pct"))
 
 
+def run_drilldown(spans: DataFrame, run_ids: DataFrame | list[str]) -> DataFrame:
+    """Every span of the requested runs, with its place on the run's time line, payloads and traceback.
+
+    The days on which the runs have spans are looked up first, from two narrow columns, so the
+    payloads of other days are never read. Unknown ids give nothing.
+    """
+    if isinstance(run_ids, list):
+        asked = spans.where(F.col("run_id").isin(run_ids))
+    else:
+        asked = spans.join(stored(run_ids.select("run_id").distinct(), "run-ids"), "run_id", "left_semi")
+    days = [r.day for r in asked.select("day").distinct().collect()]
+    asked = asked.where(F.col("day").isin([d for d in days if d]) | (F.col("day").isNull() if None in days else F.lit(False)))
+    placed = trace_timeline(asked).drop("run_id")
+    return asked.join(placed, "span_id").select(
+        "run_id", "position", "span_id", "parent_id", "name", "kind", "status", "start_time", "end_time", "duration_ms",
+        "left_pct", "width_pct", "agent", "tool", "model", "cost_usd", "error_type", "error_message",
+        J.string_field(J.parse("error"), "traceback").alias("traceback"), "input", "output")
+
+
+def unclosed_runs(spans: DataFrame) -> DataFrame:
+    """Runs without a run span, which clients send last: where they stopped, and what they had cost by then."""
+    place = ["start_time", "span_id"]
+    last = F.max(F.struct(*place, "name", "status"))
+    agent = F.max(F.when(F.col("agent") != "", F.struct(*place, "agent")))
+    found = spans.groupBy("run_id").agg(
+        F.bool_or(F.coalesce(is_root_kind(), F.lit(False))).alias("_closed"), last.alias("_last"), agent.alias("_agent"),
+        F.min("start_time").alias("started_at"), F.max(F.coalesce("end_time", "start_time")).alias("last_seen_at"),
+        F.count("*").alias("span_count"), F.count_if(F.col("status") == "error").cast("long").alias("failed_spans"),
+        E.money(F.sum(E.as_sum_decimal("cost_usd"))).alias("cost_usd"))
+    return found.where("not _closed").select(
+        "run_id", F.coalesce("_agent.agent", F.lit("unknown")).alias("agent"), F.col("_last.span_id").alias("last_span_id"),
+        F.col("_last.name").alias("last_step"), F.col("_last.status").alias("last_status"), "started_at", "last_seen_at",
+        "span_count", "failed_spans", "cost_usd")
+
+
 def tail_sample(spans: DataFrame, rate: float = 1.0, seed: int = 0) -> DataFrame:
     """Keep whole runs: failed or rootless runs always, the rest when their hash bucket < rate."""
     if not 0.0 <= rate <= 1.0:
@@ -197,43 +231,17 @@ def tail_sample(spans: DataFrame, rate: float = 1.0, seed: int = 0) -> DataFrame
     return spans.join(kept, "run_id", "left_semi").select("span_id", "run_id")
 
 
-def trace_depths(spans: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """Nesting depth and top ancestor of every span by pointer jumping over parent links.
+def _parents(spans: DataFrame) -> DataFrame:
+    """(run_id, span_id, parent_id) of the spans whose parent is another span of their run."""
+    known = spans.select("run_id", F.col("span_id").alias("parent_id"))
+    return spans.select("run_id", "span_id", "parent_id").where("parent_id <> span_id").join(
+        known, ["run_id", "parent_id"], "left_semi")
 
-    Each round doubles the distance a span's pointer covers, so a chain of
-    length d resolves in about log2(d) rounds; lineage is cut with a reliable
-    checkpoint each round. Spans whose chain enters a cycle get null depth and top.
-    """
-    base = spans.select("span_id", "run_id", "parent_id")
-    parents = base.select("run_id", F.col("span_id").alias("parent_id")).distinct()
-    linked = base.join(parents.withColumn("_exists", F.lit(True)), ["run_id", "parent_id"], "left")
-    step = linked["_exists"].isNotNull() & (F.col("parent_id") != F.col("span_id"))
-    state = linked.select(
-        "span_id", "run_id",
-        F.when(step, F.col("parent_id")).otherwise(F.col("span_id")).alias("anc"),
-        F.when(step, F.lit(1)).otherwise(F.lit(0)).alias("dist"),
-        (~step).alias("done")).checkpoint()
-    pending = state.where(~F.col("done")).count()
-    rounds = 0
-    while pending > 0 and rounds < max_rounds:
-        hop = state.select("run_id", F.col("span_id").alias("anc"), F.col("anc").alias("_anc"),
-                           F.col("dist").alias("_dist"), F.col("done").alias("_done"))
-        moved = state.join(hop, ["run_id", "anc"], "left")
-        open_ = ~F.col("done")
-        state = moved.select(
-            "span_id", "run_id",
-            F.when(open_, F.col("_anc")).otherwise(F.col("anc")).alias("anc"),
-            F.when(open_, F.col("dist") + F.col("_dist")).otherwise(F.col("dist")).alias("dist"),
-            F.when(open_, F.col("_done")).otherwise(F.col("done")).alias("done")).checkpoint()
-        now = state.where(~F.col("done")).count()
-        rounds += 1
-        if now == pending:
-            break
-        pending = now
-    return state.select(
-        "span_id", "run_id",
-        F.when(F.col("done"), F.col("dist")).cast("int").alias("depth"),
-        F.when(F.col("done"), F.col("anc")).alias("top_span_id"))
+
+def trace_depths(spans: DataFrame) -> DataFrame:
+    """Nesting depth and top ancestor of every span; null for spans whose parents form a circle."""
+    links = spans.select("run_id", "span_id").join(_parents(spans), ["run_id", "span_id"], "left")
+    return chain_ends(links).select("span_id", "run_id", F.col("levels").cast("int").alias("depth"), "top_span_id")
 
 
 def explode_thoughts(spans: DataFrame) -> DataFrame:
@@ -263,8 +271,8 @@ def collect_thoughts(steps: DataFrame, spans: DataFrame) -> DataFrame:
 
 __all__ = [
     "collect_thoughts", "explode_thoughts", "filter_runs", "first_error", "list_runs", "run_critical_path",
-    "pick_roots", "root_key", "run_details", "run_rollup", "run_spans", "run_summaries",
-    "slowest_runs", "tail_sample", "trace_depths", "trace_timeline",
+    "pick_roots", "root_key", "run_details", "run_drilldown", "run_rollup", "run_spans", "run_summaries",
+    "slowest_runs", "tail_sample", "trace_depths", "trace_timeline", "unclosed_runs",
 ]
 
 
@@ -293,27 +301,11 @@ def run_critical_path(spans: DataFrame) -> DataFrame:
     """Per run, the chain of spans from the top of its tree down to the span that ends last.
 
     The span ending last (end, else start; ties to the smaller span_id) is found
-    with a partial aggregate; its ancestors are then followed one parent link per
-    round. Each round touches one frontier row per run and a narrow
-    (run_id, span_id, parent_id) lookup, and is written with a reliable
-    checkpoint. A dangling parent or a revisited span ends the chain.
+    with a partial aggregate. A dangling parent or a revisited span ends the chain.
     """
-    checkpoint_root(spans.sparkSession)
-    links = spans.select("run_id", "span_id", "parent_id")
     last = spans.groupBy("run_id").agg(F.min(F.struct(
         (-F.unix_micros(F.coalesce("end_time", "start_time"))).alias("neg_end"), F.col("span_id"))).alias("_t"))
-    frontier = last.select("run_id", F.col("_t.span_id").alias("span_id"), F.lit(0).alias("level")).checkpoint()
-    chain = frontier
-    for level in itertools.count(1):
-        step = (frontier.join(links, ["run_id", "span_id"])
-                .where(F.col("parent_id").isNotNull() & (F.col("parent_id") != F.col("span_id")))
-                .select("run_id", F.col("parent_id").alias("span_id"), F.lit(level).alias("level")))
-        step = (step.join(links.select("run_id", "span_id"), ["run_id", "span_id"], "left_semi")
-                .join(chain.select("run_id", "span_id"), ["run_id", "span_id"], "left_anti")).checkpoint()
-        if step.isEmpty():
-            break
-        chain = chain.unionByName(step).checkpoint()
-        frontier = step
+    chain = ancestors(last.select("run_id", "_t.span_id"), _parents(spans))
     top = chain.groupBy("run_id").agg(F.max("level").alias("_top"))
     detail = spans.select("run_id", "span_id", "name", "kind", "status", "start_time", "end_time", "duration_ms")
     return (chain.join(top, "run_id").join(detail, ["run_id", "span_id"])

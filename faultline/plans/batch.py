@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline import session
-from faultline.operators import alerts, callbacks, enrich, errors, ingest, model_calls, runs, stats
+from faultline.operators import alerts, callbacks, enrich, errors, failures, ingest, model_calls, runs, stats
 from faultline.operators.common import DEFAULT_AS_OF, as_of_literal
 from faultline.plans import jobs
 from faultline.sources import read_span_events, read_table, span_table, table_path
@@ -162,6 +162,18 @@ def approx_affected_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors.approx_affected_runs(spans(spark, data_dir))
 
 
+def tool_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return failures.tool_outages(spans(spark, data_dir))
+
+
+def failure_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    return failures.failure_origins(spans(spark, data_dir))
+
+
+def merge_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return failures.merge_suggestions(spans(spark, data_dir))
+
+
 # Runs
 
 def pick_roots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,6 +234,19 @@ def collect_thoughts(spark: SparkSession, data_dir: str) -> DataFrame:
     return folded
 
 
+def run_drilldown(spark: SparkSession, data_dir: str, run_ids: list[str] | None = None) -> DataFrame:
+    """Open the given runs, by default the sample run of every error group."""
+    snapshot = span_snapshot(spark, data_dir)
+    if run_ids is None:
+        groups = errors.error_groups(span_table.read_span_table(spark, snapshot))
+        run_ids = groups.select(F.col("sample_run_id").alias("run_id"))
+    return jobs.drilldown_job(spark, snapshot, run_ids, session.scratch_path(spark, "drilldown"))
+
+
+def unclosed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.unclosed_runs(spans(spark, data_dir))
+
+
 # Statistics
 
 def overview_stats(spark: SparkSession, data_dir: str) -> DataFrame:

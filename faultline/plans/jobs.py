@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from faultline import session
 from faultline.functions import json as J
-from faultline.operators import alerts, callbacks, enrich, errors, ingest, model_calls, runs, stats
+from faultline.operators import alerts, callbacks, enrich, envelopes, errors, ingest, links, model_calls, runs, stats
 from faultline.operators.common import DEFAULT_AS_OF, as_of_literal
 from faultline.sources import read_table
 from faultline.sources import span_table as T
@@ -52,6 +52,18 @@ def ingest_job(spark: SparkSession, events: DataFrame, table_root: str, quaranti
     return T.write_span_table(_valid_spans(events, quarantine_root), table_root)
 
 
+def envelopes_job(spark: SparkSession, bodies: DataFrame, table_root: str, quarantine_root: str) -> str:
+    """Build the span table from posted request bodies (batch_id, received_at, body); returns its snapshot.
+
+    Unreadable bodies go whole to ``bodies`` under the quarantine, invalid events to ``events``.
+    """
+    session.prepare(spark)
+    events, unreadable = envelopes.open_envelopes(bodies)
+    base = quarantine_root.rstrip("/")
+    unreadable.write.mode("append").parquet(f"{base}/bodies")
+    return ingest_job(spark, events, table_root, f"{base}/events")
+
+
 def increment_job(spark: SparkSession, events: DataFrame, snapshot: str, quarantine_root: str) -> tuple[str, DataFrame]:
     """Merge newly received deliveries into a stored table; returns the new snapshot and a row per changed span.
 
@@ -213,6 +225,20 @@ def health_report_job(spark: SparkSession, snapshot: str, out_dir: str, as_of: d
     return spark.read.parquet(f"{out}/overview")
 
 
+def drilldown_job(spark: SparkSession, snapshot: str, run_ids: DataFrame | list[str], out_dir: str) -> DataFrame:
+    """The spans of the requested runs; writes their ``summaries`` and ``thoughts`` to ``out_dir``.
+
+    All three come from one snapshot, and from the days on which these runs have spans.
+    """
+    found = links.stored(runs.run_drilldown(T.read_span_table(spark, snapshot), run_ids), "drilldown")
+    days = [r.day for r in found.select(F.to_date("start_time").alias("day")).distinct().collect()]
+    spans = T.read_span_table(spark, snapshot).where(F.col("day").isin(days)).join(
+        found.select("run_id").distinct(), "run_id", "left_semi")
+    runs.run_details(spans).write.parquet(f"{out_dir.rstrip('/')}/summaries")
+    runs.explode_thoughts(spans).write.parquet(f"{out_dir.rstrip('/')}/thoughts")
+    return found
+
+
 def append_new(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     """Append the rows whose ``id`` the table at ``path`` lacks; returns the whole table."""
     known = _read_if_exists(spark, path)
@@ -259,7 +285,7 @@ def alert_cycle_job(spark: SparkSession, requests: DataFrame, spans: DataFrame,
 
 
 __all__ = [
-    "alert_cycle_job", "append_new", "backfill_fingerprints_job", "callbacks_job", "enrich_job",
+    "alert_cycle_job", "append_new", "backfill_fingerprints_job", "callbacks_job", "drilldown_job", "enrich_job", "envelopes_job",
     "expire_job", "health_report_job", "import_llm_job", "increment_job", "ingest_job", "queue_notifications",
     "store_callbacks", "store_thoughts", "thoughts_job", "upsert_into",
 ]
