@@ -17,32 +17,23 @@ def _spans(spark, rows):
     return ingest.ingest_spans(events_df(spark, rows))
 
 
-def two_span_run(run="r1", failed=False, start=T0):
-    """A 1,000 ms root and a 500 ms search tool child starting at the same time."""
-    err = {"type": "TimeoutError", "message": "timed out after 12ms"} if failed else None
-    status = "error" if failed else "ok"
-    return [
-        event(f"{run}-root", run, name="agent_a", kind="run", status=status, start_time=start,
-              end_time=start + 1, duration_ms=1000.0, input='"task"',
-              attributes={"agent": "agent_a", "service": "test"}),
-        event(f"{run}-tool", run, name="search", kind="tool", status=status, start_time=start,
-              end_time=start + 0.5, duration_ms=500.0, parent_id=f"{run}-root",
-              attributes={"agent": "agent_a", "tool": "search"}, error=err),
+def test_a_failed_step_shows_in_the_detail_but_not_in_the_list(spark):
+    rows = [
+        event("plan-trip", "trip", name="travel desk", kind="run", start_time=T0, attributes={"agent": "travel", "service": "desk"}),
+        event("ask-dates", "trip", name="chat", kind="llm", start_time=T0 + 2, attributes={"cost_usd": 0.25}),
+        event("book", "trip", name="book flight", kind="tool", start_time=T0 + 7, status="error", error={"type": "SeatTaken"},
+              attributes={"tool": "flights", "cost_usd": 0.5}),
+        event("retry", "trip", name="book flight", kind="tool", start_time=T0 + 8, status="error", error={"message": "no type"}),
+        event("count", "stock", name="inventory", kind="run", start_time=T0 + 60, attributes={"agent": "clerk"}),
+        event("stray", "no-root", kind="tool", status="error", start_time=T0 + 90, error={"type": "Lost"}),
     ]
-
-
-def test_list_and_detail_disagree_as_designed(spark):
-    rows = two_span_run("good") + two_span_run("bad", failed=True, start=T0 + 10)
-    rows[2]["status"] = "ok"  # root of the failed run left ok, child failed
-    rows.append(event("lone", "rootless", kind="tool", status="error", start_time=T0 + 20,
-                      error={"type": "KeyError"}))
     spans = _spans(spark, rows)
-    summ = {r.run_id: r for r in runs.run_summaries(spans).collect()}
-    det = {r.run_id: r for r in runs.run_details(spans).collect()}
-    assert summ["bad"].status == "ok" and det["bad"].status == "error"
-    assert summ["good"].span_count == 2 and summ["good"].service == "test"
-    assert "rootless" not in summ and det["rootless"].status == "error"
-    assert det["bad"].error_count == 1 and det["bad"].error_type == "TimeoutError"
+    listed = {r.run_id: r for r in runs.run_summaries(spans).collect()}
+    opened = {r.run_id: r for r in runs.run_details(spans).collect()}
+    assert set(listed) == {"trip", "stock"} and set(opened) == {"trip", "stock", "no-root"}
+    assert [(t["trip"].status, t["trip"].error_count, t["trip"].error_type, t["trip"].cost_usd) for t in (listed, opened)] == [
+        ("ok", 2, "SeatTaken", 0.75), ("error", 2, "SeatTaken", 0.75)]
+    assert (listed["trip"].service, listed["stock"].span_count, opened["no-root"].agent) == ("desk", 1, "unknown")
 
 
 def test_error_groups_sample_and_reach(spark):
@@ -145,11 +136,14 @@ def test_overview_empty_and_rates(spark):
     empty = _spans(spark, [event("x", "r", kind="tool")])
     o = stats.overview_stats(empty).first()
     assert (o.total_runs, o.success_rate, o.error_rate, o.avg_latency_ms, o.total_cost_usd) == (0, 1.0, 0.0, 0.0, 0.0)
-    rows = two_span_run("good") + two_span_run("bad", failed=True, start=T0 + 10)
+    ends = [("w1", "ok", 40.0), ("w2", "error", 80.0), ("w3", "ok", None), ("w4", "failed", 61.0)]
+    rows = [event(f"{run}-top", run, kind="run", status=status, duration_ms=ms) for run, status, ms in ends]
+    rows += [event(f"call{k}", "w1", kind="tool", status=status, attributes={"tool": tool})
+             for k, (tool, status) in enumerate([("mail", "ok"), ("mail", "error"), ("mail", "error"), ("maps", "error")])]
     o = stats.overview_stats(_spans(spark, rows)).first()
-    assert (o.total_runs, o.error_rate, o.success_rate) == (2, 0.5, 0.5)
-    tools = stats.top_failing_tools(_spans(spark, rows)).collect()
-    assert tools[0].name == "search" and tools[0].error_rate == 0.5
+    assert (o.total_runs, o.error_rate, o.success_rate, o.avg_latency_ms) == (4, 0.25, 0.75, 60.33)
+    tools = [(t.name, t.error_rate) for t in stats.top_failing_tools(_spans(spark, rows)).collect()]
+    assert tools == [("mail", 0.6667), ("maps", 1.0)]
 
 
 def test_approximate_reports_stay_within_bounds(spark, small_dir):
