@@ -21,6 +21,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faultline.functions import json as J
 from faultline.operators.common import as_of_literal
 from faultline.operators.ingest import DELIVERY_ORDER, SPAN_COLUMNS
 
@@ -178,17 +179,26 @@ def replace_spans(spark: SparkSession, snapshot: str, rows: DataFrame, path: str
 
 
 def export_spans(spans: DataFrame) -> DataFrame:
-    """Each stored span back in the wire event shape, as one JSON object text."""
+    """Each stored span back in the wire event shape, as one JSON object text.
+
+    The agent is written into the attributes, so an orphan that was promoted to a run of its
+    own keeps it when the event is ingested again. Non-finite numbers become null.
+    """
     def epoch(c: str):
         return (F.unix_micros(c).cast("decimal(20,0)") / 1_000_000).cast("decimal(20,6)")
 
     def payload(c: str):
         return F.try_parse_json(c)
 
+    finite = ~F.isnan("duration_ms") & (F.abs("duration_ms") != float("inf"))
+    sent = J.string_field(payload("attributes"), "agent")
+    added = payload(J.with_key("attributes", "agent", F.col("agent").cast("variant")))
+    attributes = F.when(F.col("agent").isNotNull() & ~F.col("agent").eqNullSafe(sent), added).otherwise(payload("attributes"))
     event = F.struct(
         "span_id", "run_id", "parent_id", "name", "kind", "status",
-        epoch("start_time").alias("start_time"), epoch("end_time").alias("end_time"), "duration_ms",
-        F.coalesce(payload("attributes"), F.parse_json(F.lit("{}"))).alias("attributes"),
+        epoch("start_time").alias("start_time"), epoch("end_time").alias("end_time"),
+        F.when(finite, F.col("duration_ms")).alias("duration_ms"),
+        F.coalesce(attributes, F.parse_json(F.lit("{}"))).alias("attributes"),
         payload("input").alias("input"), payload("output").alias("output"),
         payload("error").alias("error"), "otel_trace_id", "otel_span_id")
     return spans.select("span_id", F.to_json(event, {"ignoreNullFields": "false"}).alias("event"))

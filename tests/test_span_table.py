@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from faultline.operators import ingest
 from faultline.plans import batch, jobs
 from faultline.sources import span_table
 from tests.conftest import T0, event, events_df
@@ -76,6 +77,19 @@ def test_expired_runs_leave_whole(spark, tmp_path):
     assert again == after and report.agg(F.sum("removed_spans")).first()[0] == 0
 
 
+def test_export_keeps_the_agent_of_an_orphan(spark):
+    import json
+
+    spans = ingest.ingest_spans(events_df(spark, [
+        event("a", None, name="importer", duration_ms=float("nan")), event("b", attributes={"agent": "planner", "n": 1})]))
+    sent = {r.span_id: json.loads(r.event) for r in span_table.export_spans(spans).collect()}
+    assert sent["a"]["attributes"] == {"agent": "importer"} and sent["a"]["duration_ms"] is None
+    assert sent["b"]["attributes"] == {"agent": "planner", "n": 1}
+    e = sent["a"]
+    again = ingest.ingest_spans(events_df(spark, [event("a", e["run_id"], name=e["name"], kind=e["kind"], attributes=e["attributes"])]))
+    assert again.first().agent == "importer" and again.first().run_id == "orphan-a"
+
+
 def test_reports_over_an_empty_or_invalid_table(spark, tmp_path):
     empty, invalid = str(tmp_path / "empty"), str(tmp_path / "invalid")
     events_df(spark, []).write.parquet(f"{empty}/span_events.parquet")
