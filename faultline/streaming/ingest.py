@@ -228,7 +228,7 @@ def settle_alerts(spark: SparkSession, rules: DataFrame, state_dir: str, hold: d
         return
     widest_us = (rules.agg(F.max("window_minutes")).first()[0] or 0) * alerts.MICROS_PER_MINUTE
     versions = alerts.span_versions(_candidate_versions(spark, f"{base}/log", first - widest_us, until))
-    stored = spark.read.parquet(firings_dir) if _exists(spark, firings_dir) else None
+    stored = spark.read.parquet(firings_dir) if path_exists(spark, firings_dir) else None
     earlier = None if stored is None else stored.select(
         F.col("rule_name").alias("name"), F.col("rule_created_at").alias("created_at"), "fired_at")
     fired = alerts.delivery_alerts(rules, versions, due.select(F.timestamp_micros("t").alias("as_of")), earlier)
@@ -236,14 +236,14 @@ def settle_alerts(spark: SparkSession, rules: DataFrame, state_dir: str, hold: d
     alerts.record_firings(fired, stored).write.parquet(staged)
     spark.read.parquet(staged).write.mode("append").parquet(firings_dir)
     # From the stored firings, so a retried batch also queues what an ended attempt left out.
-    outbox = spark.read.parquet(outbox_dir) if _exists(spark, outbox_dir) else None
+    outbox = spark.read.parquet(outbox_dir) if path_exists(spark, outbox_dir) else None
     waiting = alerts.unqueued(spark.read.parquet(firings_dir), rules, outbox)
     alerts.route_notifications(waiting).write.mode("append").parquet(outbox_dir)
     spark.range(1).select(F.lit(until).cast("long").alias("until")).write.mode("append").parquet(done_dir)
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def _candidate_versions(spark: SparkSession, log_dir: str, lowest_start_us: int, latest_us: int) -> DataFrame:
@@ -278,7 +278,7 @@ def stream_firings(spark: SparkSession, state_dir: str) -> DataFrame:
                     "fired_at", "value", "message")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)

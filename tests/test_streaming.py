@@ -183,3 +183,20 @@ def test_streams_without_a_valid_event(spark, small_dir, tmp_path):
     read_table(spark, small_dir, "rule_requests").where("condition not like '%<%'").write.parquet(str(tmp_path / "rule_requests.parquet"))
     for stream in (streams.stream_alerts, streams.stream_error_groups, streams.stream_ingest):
         assert stream(spark, str(tmp_path)).count() == 0
+
+
+def test_the_stream_emits_whole_runs(spark, tmp_path):
+    from faultline.plans import streams
+
+    # Made-up deliveries, one file each: roots come last, one failure comes after its root.
+    deliveries = [
+        [event("h1", "healthy"), event("f1", "failed", status="error"), event("o1", "open"), event("l1", "late")],
+        [event("h2", "healthy", kind="run"), event("f2", "failed", kind="run"), event("l2", "late", kind="run")],
+        [event("h3", "healthy"), event("f3", "failed"), event("o2", "open"), event("l3", "late", status="error"), event("f1", "failed")]]
+    for i, rows in enumerate(deliveries):
+        events_df(spark, [dict(r, batch_id=i, batch_pos=k) for k, r in enumerate(rows)]).coalesce(1).write.mode("append").parquet(
+            str(tmp_path / "span_events.parquet"))
+    kept = {"f1", "f2", "f3", "o1", "o2", "l1", "l2", "l3"}
+    for rate, want in ((0.0, kept), (1.0, kept | {"h1", "h2", "h3"})):
+        got = [r.span_id for r in streams.stream_tail_sample(spark, str(tmp_path), rate).collect()]
+        assert sorted(got) == sorted(want)
