@@ -1,4 +1,5 @@
-"""Where failures come from and belong: outages of tools, the steps at which failures began, groups to merge."""
+"""Where failures come from and belong: outages of tools, the steps at which failures began and where runs left
+the path of good ones, which failures agents get over, groups to merge."""
 
 from __future__ import annotations
 
@@ -6,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultline.functions import text as X
-from faultline.operators.common import is_root_kind
+from faultline.operators.common import is_root_kind, pick_roots, rank_within
 from faultline.operators.errors import error_groups
 from faultline.operators.links import chain_ends, connected_components, stored
 
@@ -47,6 +48,95 @@ def tool_outages(spans: DataFrame, min_calls: int = 3) -> DataFrame:
         F.col("last.start_time").alias("last_failed_at"), "recovered_at", "failed_calls", "affected_runs")
 
 
+# Recovery
+
+def failure_recovery(spans: DataFrame) -> DataFrame:
+    """Per error group, how many failed tool calls were followed by a success of the same tool in the same run.
+
+    A call's place and the next success are found within each hour of a tool in a run. The
+    calls of the hours before and the first success of the hours after complete them, so a
+    run with very many calls is spread over many tasks.
+    """
+    group = ["run_id", "tool", "hour"]
+    # Calls whose time no timestamp can hold come first, as they do in the order of calls.
+    hour = F.coalesce(F.floor(F.unix_micros("start_time") / 3_600_000_000), F.lit(-(2 ** 60)))
+    calls = spans.where((F.col("kind") == "tool") & (F.col("tool") != "")).select(
+        "run_id", "tool", hour.alias("hour"), "start_time", "span_id", "fingerprint", _failed().alias("failed"))
+    in_hour = Window.partitionBy(*group).orderBy("start_time", "span_id")
+    calls = calls.withColumn("place", F.row_number().over(in_hour).cast("long"))
+    # Success times and places, so that the least is the next one.
+    success = F.when(~F.col("failed"), F.struct("hour", "place", "start_time"))
+    inside = F.min(success).over(in_hour.rowsBetween(1, Window.unboundedFollowing))
+    by_hour = Window.partitionBy("run_id", "tool").orderBy("hour")
+    hours = calls.groupBy(*group).agg(F.count("*").alias("calls"), F.min(success).alias("first"))
+    before = F.coalesce(F.sum("calls").over(by_hour.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    hours = hours.withColumn("before", before)
+    after = F.when(F.col("first").isNotNull(), F.struct("hour", (F.col("before") + F.col("first.place")).alias("place"), "first.start_time"))
+    hours = hours.select(*group, "before", F.min(after).over(by_hour.rowsBetween(1, Window.unboundedFollowing)).alias("later"))
+
+    failures = calls.withColumn("inside", inside).where("failed and fingerprint is not null").join(hours, group)
+    place = F.col("before") + F.col("place")
+    found = F.coalesce("inside.place", "later.place").isNotNull()
+    tries = F.coalesce(F.col("before") + F.col("inside.place"), F.col("later.place")) - place
+    wait = F.unix_micros(F.coalesce("inside.start_time", "later.start_time")) - F.unix_micros("start_time")
+    per_run = failures.select("fingerprint", "run_id", found.alias("found"), tries.alias("tries"), wait.alias("wait")) \
+        .groupBy("fingerprint", "run_id").agg(
+            F.count("*").alias("failures"), F.count_if("found").alias("recovered"), F.sum("tries").alias("tries"),
+            F.sum(F.col("wait").cast("decimal(38,0)")).alias("wait"))
+    totals = per_run.groupBy("fingerprint").agg(
+        F.sum("failures").cast("long").alias("failures"), F.sum("recovered").cast("long").alias("recovered"),
+        F.count_if(F.col("recovered") < F.col("failures")).cast("long").alias("lost_runs"),
+        F.sum("tries").alias("tries"), F.sum("wait").cast("double").alias("wait"))
+    some = F.nullif("recovered", F.lit(0))
+    return totals.select("fingerprint", "failures", "recovered", "lost_runs", (F.col("tries") / some).alias("mean_tries"),
+                         (F.col("wait") / some / 1000).alias("mean_recovery_ms"))
+
+
+# Comparison with good runs
+
+def compare_runs(spans: DataFrame) -> DataFrame:
+    """Every failed run beside its agent's last good run before it, with the step at which the two part.
+
+    Steps are compared place by place. A row after the failed run's last step stands for its
+    end, so the first row that differs always exists and carries the good run's next step.
+    Agents with very many runs are handled by the day, and long runs by ranges of their steps.
+    """
+    flags = spans.groupBy("run_id").agg(F.bool_or(_failed()).alias("failed"))
+    roots = pick_roots(spans, run_kind_only=True).select("run_id", F.col("root_span_id").alias("span_id"))
+    roots = spans.where(is_root_kind() & (F.col("agent") != "")).select("run_id", "span_id", "agent", "start_time").join(
+        roots, ["run_id", "span_id"]).join(flags, "run_id")
+    roots = stored(roots.withColumn("day", F.coalesce(F.unix_date(F.to_date("start_time")), F.lit(-(2 ** 30)))), "run-roots")
+    good = F.when(~F.col("failed"), F.struct("start_time", "span_id", "run_id"))
+    earlier = Window.unboundedPreceding, -1
+    days = roots.groupBy("agent", "day").agg(F.max(good).alias("latest")).select(
+        "agent", "day", F.max("latest").over(Window.partitionBy("agent").orderBy("day").rowsBetween(*earlier)).alias("carried"))
+    in_day = Window.partitionBy("agent", "day").orderBy("start_time", "span_id").rowsBetween(*earlier)
+    last_good = F.coalesce("inside", "carried")
+    pairs = stored(roots.withColumn("inside", F.max(good).over(in_day)).where("failed").join(days, ["agent", "day"])
+                   .where(last_good.isNotNull()).select("run_id", "agent", last_good["run_id"].alias("baseline_run_id")), "run-pairs")
+
+    asked = pairs.select("run_id").unionByName(pairs.select(F.col("baseline_run_id").alias("run_id"))).distinct()
+    chosen = roots.join(asked, "run_id", "left_semi").select("run_id", F.col("span_id").alias("root_span_id"))
+    steps = spans.select("run_id", "span_id", "start_time", "kind", "name", _failed().alias("failed")).join(chosen, "run_id") \
+        .where("span_id <> root_span_id").drop("root_span_id")
+    steps = stored(rank_within(steps, "run_id", ["start_time", "span_id"]), "run-steps")
+
+    own = ["position", "span_id", "kind", "name", "failed"]
+    lengths = steps.groupBy("run_id").agg(F.count("*").cast("int").alias("position"))
+    ends = pairs.join(lengths, "run_id", "left").select(
+        *pairs.columns, F.coalesce("position", F.lit(0)).alias("position"), F.lit(None).cast("string").alias("span_id"),
+        F.lit(None).cast("string").alias("kind"), F.lit(None).cast("string").alias("name"), F.lit(False).alias("failed"))
+    baseline = steps.select(F.col("run_id").alias("baseline_run_id"), "position", F.col("kind").alias("_kind"), F.col("name").alias("_name"))
+    both = pairs.join(steps, "run_id").select(*pairs.columns, *own).unionByName(ends).join(
+        baseline, ["baseline_run_id", "position"], "left")
+    agree = F.coalesce((F.col("kind") == F.col("_kind")) & (F.col("name") == F.col("_name")), F.lit(False))
+    parting = F.min(F.when(~agree, F.struct("position", "span_id", "name", "_name")))
+    return both.groupBy(*pairs.columns).agg(
+        parting.alias("at"), F.min(F.when(F.col("failed"), F.col("position"))).cast("long").alias("first_failed_step")).select(
+        "run_id", "baseline_run_id", "agent", F.col("at.position").cast("long").alias("shared_steps"), "at.span_id",
+        F.col("at.name").alias("step"), F.col("at._name").alias("baseline_step"), "first_failed_step")
+
+
 # Origins
 
 def failure_origins(spans: DataFrame) -> DataFrame:

@@ -120,3 +120,52 @@ def import_llm_responses(usage: DataFrame, priced: DataFrame, spans: DataFrame)
         .alias("cost_usd"),
         "error_type", "error_message",
         F.when(F.col("status") == "error", fp).alias("fingerprint"))
+
+
+# Stored calls
+
+def _token_counts(attributes: Column) -> tuple[Column, Column]:
+    """(prompt, completion) tokens of a parsed attributes object, from its ``token_usage`` when it has neither itself."""
+    def count(v: Column, key: str) -> Column:
+        n = J.number_field(v, key)
+        return F.when((n >= 0) & (n == F.floor(n)), J.integer_field(v, key))
+
+    usage = J.field(attributes, "token_usage")
+    own = [count(attributes, "prompt_tokens"), count(attributes, "completion_tokens")]
+    nested = [count(usage, "prompt_tokens"), count(usage, "completion_tokens")]
+    return tuple(F.when(F.coalesce(*own).isNull(), b).otherwise(a) for a, b in zip(own, nested))
+
+
+def reprice(spans: DataFrame, prices: DataFrame) -> DataFrame:
+    """The stored model calls that succeeded and know their tokens, with their price by ``prices`` as ``new_cost_usd``.
+
+    Only whole numbers from 0 up are token counts; one missing count is 0.
+    """
+    calls = spans.where((F.col("kind") == "llm") & ~F.coalesce(F.col("status") == "error", F.lit(False)))
+    named = calls.withColumn("_model", F.coalesce("model", F.lit(UNKNOWN_MODEL)))
+    rates = model_prices(named.select(F.col("_model").alias("model")), prices).withColumnRenamed("model", "_model")
+    prompt, completion = _token_counts(F.col("_attributes"))
+    counted = named.withColumn("_attributes", J.parse("attributes")).withColumns({"_prompt": prompt, "_completion": completion}) \
+        .drop("_attributes").where(F.coalesce("_prompt", "_completion").isNotNull())
+    micros = micro_usd(F.coalesce("_prompt", F.lit(0)), F.coalesce("_completion", F.lit(0)), F.col("prompt_nano_usd"),
+                       F.col("completion_nano_usd"))
+    return counted.join(rates, "_model", "left").select(
+        *spans.columns, (micros / F.lit(1_000_000)).cast("double").alias("new_cost_usd"))
+
+
+def cost_changed() -> Column:
+    return ~F.col("cost_usd").eqNullSafe(F.col("new_cost_usd"))
+
+
+def with_new_cost(repriced: DataFrame) -> DataFrame:
+    """Span rows that carry their new cost, in their attributes too."""
+    attributes = J.with_key("attributes", "cost_usd", F.col("new_cost_usd").cast("variant"))
+    return repriced.withColumns({"attributes": attributes, "cost_usd": F.col("new_cost_usd")}).drop("new_cost_usd")
+
+
+def price_changes(repriced: DataFrame) -> DataFrame:
+    """Per day and model: calls priced anew, those whose cost changed, and the exact costs before and after."""
+    return repriced.groupBy("day", F.coalesce("model", F.lit(UNKNOWN_MODEL)).alias("model")).agg(
+        F.count("*").alias("calls"), F.count_if(cost_changed()).cast("long").alias("changed_calls"),
+        E.money(F.sum(E.as_sum_decimal("cost_usd"))).alias("old_cost_usd"),
+        E.money(F.sum(E.as_sum_decimal("new_cost_usd"))).alias("new_cost_usd"))

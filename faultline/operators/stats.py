@@ -130,3 +130,13 @@ def tool_latency_daily(spans: DataFrame, accuracy: int = 10_000) -> DataFrame:
     return calls.groupBy("tool", F.to_date("start_time").alias("day")).agg(
         F.count(F.lit(1)).alias("calls"), q.alias("_q")).select(
         "tool", "day", "calls", F.col("_q")[0].alias("p50_ms"), F.col("_q")[1].alias("p95_ms"))
+
+
+def agent_totals(spans: DataFrame) -> DataFrame:
+    """Per agent: runs, failed runs, spans, failed steps, model calls and exact cost."""
+    root, failed = F.coalesce(is_root_kind(), F.lit(False)), F.coalesce(_failed(), F.lit(False))
+    return spans.groupBy(F.coalesce(F.nullif("agent", F.lit("")), F.lit("unknown")).alias("agent")).agg(
+        F.count_if(root).cast("long").alias("runs"), F.count_if(root & failed).cast("long").alias("failed_runs"),
+        F.count(F.lit(1)).alias("spans"), F.count_if(~root & failed).cast("long").alias("failed_spans"),
+        F.count_if(F.col("kind") == "llm").cast("long").alias("llm_calls"),
+        E.money(F.sum(E.as_sum_decimal("cost_usd"))).alias("cost_usd"))

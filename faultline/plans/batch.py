@@ -170,6 +170,14 @@ def failure_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     return failures.failure_origins(spans(spark, data_dir))
 
 
+def failure_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    return failures.failure_recovery(spans(spark, data_dir))
+
+
+def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return failures.compare_runs(spans(spark, data_dir))
+
+
 def merge_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return failures.merge_suggestions(spans(spark, data_dir))
 
@@ -344,6 +352,11 @@ def import_llm_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select(*model_calls.IMPORTED_COLUMNS)
 
 
+def reprice_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price the stored model calls anew and report each day's change."""
+    return jobs.reprice_job(spark, read_table(spark, data_dir, "prices"), span_snapshot(spark, data_dir))[1]
+
+
 def pair_callbacks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair starts with their ends and add the spans to the span table; returns the pairs."""
     session.prepare(spark)
@@ -434,6 +447,14 @@ def ingest_increment(spark: SparkSession, data_dir: str, since: dt.datetime = IN
     return jobs.increment_job(spark, events.where(new), stored, quarantine)[1]
 
 
+def build_trace_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the enriched table of all deliveries and logs and total it per agent."""
+    logs = [read_table(spark, data_dir, t) for t in ("llm_responses", "prices", "callbacks", "thought_steps")]
+    built = jobs.trace_store_job(spark, raw_events(spark, data_dir), *logs, session.scratch_path(spark, "store"),
+                                 session.scratch_path(spark, "quarantine"))
+    return stats.agent_totals(span_table.read_span_table(spark, built))
+
+
 def expire_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove old runs from the span table and report each day's change."""
     return jobs.expire_job(spark, span_snapshot(spark, data_dir))[1]

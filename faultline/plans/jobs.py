@@ -148,15 +148,39 @@ def llm_span_rows(imported: DataFrame) -> DataFrame:
         F.to_date("start_time").alias("day"))
 
 
+def _imported_calls(responses: DataFrame, prices: DataFrame, spans: DataFrame) -> DataFrame:
+    usage = model_calls.extract_llm_usage(responses)
+    return llm_span_rows(model_calls.import_llm_responses(usage, model_calls.price_llm_calls(usage, prices), spans))
+
+
 def import_llm_job(spark: SparkSession, data_dir: str, table_root: str, base: str | None = None) -> str:
     """Upsert the logged model calls into the span table."""
-    current = _current(spark, table_root, base)
-    usage = model_calls.extract_llm_usage(read_table(spark, data_dir, "llm_responses"))
-    priced = model_calls.price_llm_calls(usage, read_table(spark, data_dir, "prices"))
-    rows = llm_span_rows(model_calls.import_llm_responses(usage, priced, current))
+    rows = _imported_calls(read_table(spark, data_dir, "llm_responses"), read_table(spark, data_dir, "prices"),
+                           _current(spark, table_root, base))
     return upsert_into(spark, table_root, rows, base)
 
 
+def reprice_job(spark: SparkSession, prices: DataFrame, snapshot: str) -> tuple[str, DataFrame]:
+    """Price the stored model calls anew; returns the new snapshot and what changed per day and model.
+
+    Only days with a changed cost are written; with the same prices again there is none.
+    """
+    repriced = model_calls.reprice(T.read_span_table(spark, snapshot), prices)
+    changed = model_calls.with_new_cost(repriced.where(model_calls.cost_changed()))
+    after = upsert_into(spark, snapshot.rsplit("/", 1)[0], changed, snapshot)
+    return after, model_calls.price_changes(repriced)
+
+
+def own_runs(rows: DataFrame) -> DataFrame:
+    """Span rows in which every span without a run is a run of its own, as ingest makes them."""
+    orphan = F.coalesce("run_id", F.lit("")) == ""
+    return rows.withColumns({
+        "run_id": F.when(orphan, F.concat(F.lit(ingest.ORPHAN_RUN_PREFIX), "span_id")).otherwise(F.col("run_id")),
+        "parent_id": F.when(~orphan, F.col("parent_id")),
+        "kind": F.when(orphan, "run").otherwise(F.col("kind")),
+        "agent": F.when(orphan, F.coalesce(F.nullif("agent", F.lit("")), "name")).otherwise(F.col("agent"))})
+
+
 def callback_span_rows(paired: DataFrame) -> DataFrame:
     """Span-table rows for paired framework callbacks; ids derive from the callback and its start."""
     span_id = F.substring(F.sha2(F.concat_ws(":", "callback_id", F.col("start_seq").cast("string")), 256), 1, 32)
@@ -166,21 +190,17 @@ def callback_span_rows(paired: DataFrame) -> DataFrame:
     err = F.when(F.col("status") == "error", F.to_json(F.struct(
         F.col("error_type").alias("type"), F.col("error_message").alias("message"))))
     micros = F.unix_micros("end_time") - F.unix_micros("start_time")
-    # A callback without a run becomes a run of its own, as an orphaned span does.
-    orphan = F.coalesce("run_id", F.lit("")) == ""
     tool = F.when((F.col("kind") == "tool"), F.col("name"))
-    return paired.select(
-        span_id.alias("span_id"),
-        F.when(orphan, F.concat(F.lit(ingest.ORPHAN_RUN_PREFIX), span_id)).otherwise(F.col("run_id")).alias("run_id"),
-        F.lit(None).cast("string").alias("parent_id"), "name", F.when(orphan, "run").otherwise(F.col("kind")).alias("kind"),
-        "status", "start_time", "end_time", (micros.cast("decimal(20,0)") / 1000).cast("double").alias("duration_ms"),
-        F.lit("default").alias("service"), F.when(orphan, F.col("name")).alias("agent"), tool.alias("tool"),
+    return own_runs(paired.select(
+        span_id.alias("span_id"), "run_id", F.lit(None).cast("string").alias("parent_id"), "name", "kind", "status", "start_time", "end_time",
+        (micros.cast("decimal(20,0)") / 1000).cast("double").alias("duration_ms"),
+        F.lit("default").alias("service"), F.lit(None).cast("string").alias("agent"), tool.alias("tool"),
         F.lit(None).cast("string").alias("model"), F.lit(0.0).alias("cost_usd"),
         F.lit(None).cast("string").alias("fingerprint"), "error_type", "error_message",
         attrs.alias("attributes"), F.lit(None).cast("string").alias("input"),
         F.to_json(F.col("output").cast("variant")).alias("output"), err.alias("error"),
         F.lit(None).cast("string").alias("otel_trace_id"), F.lit(None).cast("string").alias("otel_span_id"),
-        F.lit("default").alias("batch_service"), F.to_date("start_time").alias("day"))
+        F.lit("default").alias("batch_service"), F.to_date("start_time").alias("day")))
 
 
 def callbacks_job(spark: SparkSession, data_dir: str, table_root: str) -> str:
@@ -202,13 +222,37 @@ def thoughts_job(spark: SparkSession, data_dir: str, table_root: str) -> str:
 
 def store_thoughts(spark: SparkSession, folded: DataFrame, table_root: str, base: str | None = None) -> str:
     """Write each run root's ordered thoughts into its attributes, as a new snapshot."""
-    current = _current(spark, table_root, base)
-    roots = current.join(folded.select(F.col("root_span_id").alias("span_id"), "thoughts"), "span_id")
+    return upsert_into(spark, table_root, _with_thoughts(_current(spark, table_root, base), folded, "inner"), base)
+
+
+def _with_thoughts(spans: DataFrame, folded: DataFrame, how: str) -> DataFrame:
+    """Span rows with the folded thoughts in their roots' attributes; ``how`` joins them ("left" keeps all spans)."""
+    joined = spans.join(folded.select(F.col("root_span_id").alias("span_id"), "thoughts"), "span_id", how)
     thoughts = F.transform("thoughts", lambda t: F.struct(t["thought"].alias("thought"),
                                                            t["action"].alias("action"),
                                                            t["observation"].alias("observation")))
-    updated = roots.withColumn("attributes", J.with_key("attributes", "thoughts", F.to_variant_object(thoughts)))
-    return upsert_into(spark, table_root, updated.select(*ingest.SPAN_COLUMNS), base)
+    added = J.with_key("attributes", "thoughts", F.to_variant_object(thoughts))
+    attributes = F.when(F.col("thoughts").isNotNull(), added).otherwise(F.col("attributes"))
+    return joined.withColumn("attributes", attributes).select(*spans.columns)
+
+
+def trace_store_job(spark: SparkSession, events: DataFrame, responses: DataFrame, prices: DataFrame, callback_log: DataFrame,
+                    steps: DataFrame, table_root: str, quarantine_root: str) -> str:
+    """Build one enriched span table from deliveries and from the model-call, callback and reasoning logs.
+
+    Logged model calls take the place of delivered spans with their id. Logged spans without a
+    run become runs of their own. Enrichment comes last, so that a logged failure marks its run too.
+    Returns the snapshot of the finished table; the delivered spans alone are the snapshot before it.
+    """
+    delivered = T.read_span_table(spark, ingest_job(spark, events, table_root, quarantine_root))
+    logged = links.stored(own_runs(_imported_calls(responses, prices, delivered)).unionByName(
+        callback_span_rows(callbacks.pair_callbacks(callback_log))), "logged-spans")
+    # Few delivered spans are replaced, so their ids are looked up before whole rows are joined.
+    replaced = links.stored(delivered.select("span_id").join(logged.select("span_id"), "span_id", "left_semi"), "replaced")
+    folded = links.stored(runs.collect_thoughts(steps, delivered), "thoughts")
+    combined = delivered.join(replaced, "span_id", "left_anti").unionByName(logged)
+    whole = _with_thoughts(combined, folded, "left")
+    return T.write_span_table(enrich.enrich(whole).drop("failed_at"), table_root)
 
 
 # Reports that write
@@ -287,6 +331,6 @@ def alert_cycle_job(spark: SparkSession, requests: DataFrame, spans: DataFrame,
 __all__ = [
     "alert_cycle_job", "append_new", "backfill_fingerprints_job", "callbacks_job", "drilldown_job", "enrich_job", "envelopes_job",
     "expire_job", "health_report_job", "import_llm_job", "increment_job", "ingest_job", "queue_notifications",
-    "store_callbacks", "store_thoughts", "thoughts_job", "upsert_into",
+    "reprice_job", "store_callbacks", "store_thoughts", "thoughts_job", "trace_store_job", "upsert_into",
 ]
 

@@ -845,6 +845,107 @@ WHERE NOT EXISTS (
   WHERE p.name = n.name AND p.created_at = n.created_at AND p.fired_at < n.fired_at
     AND epoch_us(p.fired_at) >= epoch_us(n.fired_at) - CAST(r.window_minutes AS BIGINT) * 60000000)"""
 
+FAILURE_RECOVERY_SQL = f"""WITH {SPAN_TABLE_CTE}, calls AS (
+  SELECT fingerprint, run_id, tool, start_time, status = 'error' AS failed,
+         row_number() OVER (PARTITION BY run_id, tool ORDER BY start_time, span_id) AS place
+  FROM span_table WHERE kind = 'tool' AND tool <> ''
+), f AS (
+  SELECT f.*, (SELECT min(s.place) FROM calls s
+               WHERE s.run_id = f.run_id AND s.tool = f.tool AND s.place > f.place AND NOT s.failed) AS next_place
+  FROM calls f WHERE failed AND fingerprint IS NOT NULL
+)
+SELECT f.fingerprint, count(*) AS failures, count(next_place) AS recovered,
+       count(DISTINCT CASE WHEN next_place IS NULL THEN f.run_id END) AS lost_runs,
+       avg(next_place - f.place) AS mean_tries,
+       avg(epoch_us(s.start_time) - epoch_us(f.start_time)) / 1000 AS mean_recovery_ms
+FROM f LEFT JOIN calls s ON s.run_id = f.run_id AND s.tool = f.tool AND s.place = f.next_place
+GROUP BY f.fingerprint"""
+
+COMPARE_RUNS_SQL = f"""WITH {SPAN_TABLE_CTE}, roots AS (
+  SELECT run_id, arg_min(span_id, (start_time, span_id)) AS root_id, min((start_time, span_id)) AS at,
+         arg_min(struct_pack(a := agent), (start_time, span_id)).a AS agent
+  FROM span_table WHERE kind = 'run' GROUP BY run_id
+), flagged AS (
+  SELECT *, run_id IN (SELECT run_id FROM span_table WHERE status = 'error') AS failed FROM roots
+), pairs AS (
+  SELECT f.run_id, f.agent, arg_max(g.run_id, g.at) AS baseline_run_id
+  FROM flagged f JOIN flagged g ON f.agent = g.agent AND g.at < f.at
+  WHERE f.failed AND NOT g.failed AND f.agent <> '' GROUP BY f.run_id, f.agent
+), steps AS (
+  SELECT s.run_id, s.span_id, s.kind, s.name, s.status,
+         row_number() OVER (PARTITION BY s.run_id ORDER BY s.start_time, s.span_id) - 1 AS place
+  FROM span_table s JOIN roots r USING (run_id) WHERE s.span_id <> r.root_id
+), differing AS (
+  SELECT p.run_id, min(f.place) AS place
+  FROM pairs p JOIN steps f ON f.run_id = p.run_id
+  LEFT JOIN steps b ON b.run_id = p.baseline_run_id AND b.place = f.place
+  WHERE (b.kind = f.kind AND b.name = f.name) IS NOT TRUE GROUP BY p.run_id
+), parted AS (
+  SELECT p.*, coalesce(d.place, (SELECT count(*) FROM steps s WHERE s.run_id = p.run_id)) AS place
+  FROM pairs p LEFT JOIN differing d USING (run_id)
+)
+SELECT p.run_id, p.baseline_run_id, p.agent, p.place AS shared_steps, f.span_id, f.name AS step, b.name AS baseline_step,
+       (SELECT min(e.place) FROM steps e WHERE e.run_id = p.run_id AND e.status = 'error') AS first_failed_step
+FROM parted p LEFT JOIN steps f ON f.run_id = p.run_id AND f.place = p.place
+LEFT JOIN steps b ON b.run_id = p.baseline_run_id AND b.place = p.place"""
+
+
+def _tokens(key: str) -> str:
+    """A token count of ``attributes``: its own, or that of its token_usage when it has neither count itself."""
+    def count(path: str) -> str:
+        return (f"CASE WHEN json_type(attributes, '{path}') = 'UBIGINT' "
+                f"THEN CAST(json_extract(attributes, '{path}') AS HUGEINT) END")
+
+    neither = f"coalesce({count('$.prompt_tokens')}, {count('$.completion_tokens')}) IS NULL"
+    return f"CASE WHEN {neither} THEN {count('$.token_usage.' + key)} ELSE {count('$.' + key)} END"
+
+
+REPRICE_SPANS_SQL = f"""WITH {SPAN_TABLE_CTE}, calls AS (
+  SELECT day, coalesce(model, 'unknown') AS model, cost_usd, {_tokens('prompt_tokens')} AS p, {_tokens('completion_tokens')} AS c
+  FROM span_table WHERE kind = 'llm' AND status <> 'error'
+), matched AS (
+  SELECT m.model, arg_min(pr, pr.priority) AS pr
+  FROM (SELECT DISTINCT model FROM calls) m JOIN prices pr ON starts_with(m.model, pr.prefix) GROUP BY m.model
+), priced AS (
+  SELECT day, model, cost_usd, CAST((coalesce(p, 0) * coalesce(pr.prompt_nano_usd, 1000)
+         + coalesce(c, 0) * coalesce(pr.completion_nano_usd, 2000) + 500) // 1000 AS DOUBLE) / 1000000 AS new_cost
+  FROM calls LEFT JOIN matched USING (model) WHERE coalesce(p, c) IS NOT NULL
+)
+SELECT day, model, count(*) AS calls, count(*) FILTER (cost_usd <> new_cost) AS changed_calls,
+       CAST(round(sum(CAST(cost_usd AS DECIMAL(38, 12))), 6) AS DOUBLE) AS old_cost_usd,
+       CAST(round(sum(CAST(new_cost AS DECIMAL(38, 12))), 6) AS DOUBLE) AS new_cost_usd
+FROM priced GROUP BY day, model"""
+
+# Delivered spans, logged model calls (which win) and paired callbacks, with inherited agents and failed roots.
+BUILD_TRACE_STORE_SQL = f"""WITH {SPAN_TABLE_CTE}, imported AS ({IMPORT_LLM_RESPONSES_SQL}), paired AS ({PAIR_CALLBACKS_SQL}),
+logged AS (
+  SELECT span_id, run_id, name, kind, status, start_time, agent, cost_usd FROM imported
+  UNION ALL
+  SELECT 'callback ' || callback_id || ' ' || start_seq, run_id, name, kind, status, start_time, NULL, 0.0 FROM paired
+), combined AS (
+  SELECT span_id, run_id, kind, status, start_time, agent, cost_usd FROM span_table
+  WHERE span_id NOT IN (SELECT span_id FROM imported)
+  UNION ALL
+  SELECT span_id, coalesce(nullif(run_id, ''), 'run of ' || span_id), CASE WHEN coalesce(run_id, '') = '' THEN 'run' ELSE kind END,
+         status, start_time, CASE WHEN coalesce(run_id, '') = '' THEN coalesce(nullif(agent, ''), name) ELSE agent END, cost_usd
+  FROM logged
+), roots AS (
+  SELECT run_id, arg_min(span_id, (start_time, span_id)) AS root_id,
+         arg_min(struct_pack(a := agent), (start_time, span_id)).a AS root_agent
+  FROM combined WHERE kind = 'run' GROUP BY run_id
+), failed AS (
+  SELECT DISTINCT run_id FROM combined JOIN roots USING (run_id) WHERE span_id <> root_id AND status = 'error'
+), finished AS (
+  SELECT kind, cost_usd, coalesce(nullif(coalesce(nullif(agent, ''), root_agent), ''), 'unknown') AS agent,
+         status = 'error' OR (span_id IS NOT DISTINCT FROM root_id AND run_id IN (SELECT run_id FROM failed)) AS failed
+  FROM combined LEFT JOIN roots USING (run_id)
+)
+SELECT agent, count(*) FILTER (kind = 'run') AS runs, count(*) FILTER (kind = 'run' AND failed) AS failed_runs,
+       count(*) AS spans, count(*) FILTER (kind <> 'run' AND failed) AS failed_spans,
+       count(*) FILTER (kind = 'llm') AS llm_calls,
+       CAST(round(sum(CAST(cost_usd AS DECIMAL(38, 12))), 6) AS DOUBLE) AS cost_usd
+FROM finished GROUP BY agent"""
+
 
 REFERENCE_SQL: dict[str, str] = {
     "ingest_spans": INGEST_SPANS_SQL,
@@ -912,4 +1013,8 @@ REFERENCE_SQL: dict[str, str] = {
     "record_firings": RECORD_FIRINGS_SQL,
     "alert_cycle": RECORD_FIRINGS_SQL,
     "apply_cooldown": APPLY_COOLDOWN_SQL,
+    "build_trace_store": BUILD_TRACE_STORE_SQL,
+    "compare_runs": COMPARE_RUNS_SQL,
+    "failure_recovery": FAILURE_RECOVERY_SQL,
+    "reprice_spans": REPRICE_SPANS_SQL,
 }

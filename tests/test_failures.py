@@ -44,6 +44,53 @@ def test_outages_equal_a_sequential_walk(spark):
         assert sorted(got, key=str) == sorted(want, key=str)
 
 
+def test_recovery_equals_a_sequential_walk(spark):
+    rnd = random.Random(11)
+    rows = [event(f"s{k:04}", f"r{rnd.randrange(4)}", kind=rnd.choice(["tool"] * 9 + ["llm"]), status=rnd.choice(["error", "error", "ok"]),
+                  start_time=T0 + 1800 * rnd.randrange(30), attributes={"tool": rnd.choice(["search", "fetch", ""])},
+                  error=rnd.choice([None, {"type": "E", "fingerprint": "a"}, {"type": "E", "fingerprint": "b"}])) for k in range(400)]
+    rows += [event(f"z{k}", "end", kind="tool", status="error", start_time=T0 + 9000 * k, attributes={"tool": "search"},
+                   error={"type": "E", "fingerprint": "never"}) for k in range(3)]
+    walks, found = defaultdict(list), defaultdict(list)
+    for r in sorted(rows, key=lambda r: (r["start_time"], r["span_id"])):
+        tool = r["attributes"].split('"')[3]
+        if r["kind"] == "tool" and tool:
+            walks[r["run_id"], tool].append(r)
+    for (run, _), calls in walks.items():
+        for k, call in enumerate(calls):
+            if call["status"] == "error" and call["error"]:
+                after = next((j for j in range(k + 1, len(calls)) if calls[j]["status"] == "ok"), None)
+                found[call["error"].split('"')[-2]].append(
+                    (run, after and after - k, after and (calls[after]["start_time"] - call["start_time"]) * 1000))
+    want = {}
+    for name, calls in found.items():
+        good = [c for c in calls if c[1]]
+        want[name] = (len(calls), len(good), len({c[0] for c in calls if not c[1]}),
+                      *[round(sum(c[i] for c in good) / len(good), 6) if good else None for i in (1, 2)])
+    got = {r[0]: (*r[1:4], *[v if v is None else round(v, 6) for v in r[4:]]) for r in failures.failure_recovery(spans_of(spark, rows)).collect()}
+    assert got == want and want["never"] == (3, 0, 1, None, None) and want["a"][1] > 20
+
+
+def test_runs_part_from_the_last_good_run_of_their_agent(spark):
+    def run(name, day, steps, agent="planner", failed=None):
+        """A run whose steps are named by letters; ``failed`` is the place of its failed step, -1 for the root."""
+        start = T0 + 86400 * day
+        root = event(name, name, kind="run", start_time=start, status="error" if failed == -1 else "ok", attributes={"agent": agent} if agent else {})
+        return [root, *[event(f"{name}.{k}", name, name=s, kind="tool", start_time=start + k, status="error" if k == failed else "ok")
+                        for k, s in enumerate(steps)]]
+
+    rows = run("first", 0, "abc", failed=1)  # nothing before it
+    rows += run("good", 0.2, "abcd") + run("later", 5, "abcd") + run("other", 4, "x", agent="writer")
+    rows += run("parts", 3, "abxd", failed=3) + run("short", 3, "ab", failed=-1) + run("long", 3.1, "abcde", failed=0)
+    rows += run("same", 6, "abcd", failed=2) + run("empty", 6, "", failed=-1) + run("nobody", 6, "ab", agent="", failed=0)
+    rows += [event("rootless", "no-root", status="error", start_time=T0 + 9e5, attributes={"agent": "planner"})]
+    got = {r.run_id: tuple(r)[1:] for r in failures.compare_runs(spans_of(spark, rows)).collect()}
+    assert got == {
+        "parts": ("good", "planner", 2, "parts.2", "x", "c", 3), "short": ("good", "planner", 2, None, None, "c", None),
+        "long": ("good", "planner", 4, "long.4", "e", None, 0), "same": ("later", "planner", 4, None, None, None, 2),
+        "empty": ("later", "planner", 0, None, None, "a", None)}
+
+
 def test_origins_of_chains_circles_and_runs(spark):
     def failed(name, parent=None, run="r", kind="tool", status="error"):
         return event(name, run, parent_id=parent, kind=kind, status=status)
@@ -89,5 +136,6 @@ def test_suggestions_equal_all_pairs(spark):
 
 def test_no_spans(spark):
     none = spans_of(spark, [])
-    for report in (failures.tool_outages, failures.failure_origins, failures.merge_suggestions):
+    for report in (failures.tool_outages, failures.failure_origins, failures.merge_suggestions, failures.failure_recovery,
+                   failures.compare_runs):
         assert report(none).collect() == []
