@@ -23,7 +23,7 @@ from .words import WordValues, code_points, letter_words
 #: Labelled documents per language that training reads.
 TRAINING_DOCS = 300
 UNKNOWN = "und"
-_LONGEST, _RUN, _FLOOR = 8, 32, 1e-8
+_FLOOR = 1e-8
 #: Languages whose sums are held at once, and numbers remembered for words; bound memory with many languages.
 _TOGETHER, _REMEMBERED = 16, 6_400_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -35,24 +35,27 @@ def vocabulary(path: str) -> list[str]:
 
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     pieces = (model.id_to_piece(k).replace("▁", "<") for k in range(model.get_piece_size()))
-    return sorted({p for p in pieces if len(p) <= _LONGEST and p.removeprefix("<").isalpha() and p == p.lower()})
+    return sorted({p for p in pieces if p.removeprefix("<").isalpha() and p == p.lower()})
 
 
 class Lattice:
-    """All vocabulary pieces that end at each character of a list of words."""
+    """All vocabulary pieces that end at each character of a list of words.
 
-    def __init__(self, words: list[str], keys: np.ndarray):
-        # Runs longer than _RUN are cut, which bounds the depth of the sums and their range.
-        runs = [("<" + w)[k:k + _RUN] for w in words for k in range(0, len(w) + 1, _RUN)]
-        self.runs_of = np.r_[0, np.cumsum([len(w) // _RUN + 1 for w in words])]
-        flat, self.offsets = code_points(runs)
+    Sums over long words would leave the range of numbers, so they start anew at 1 after
+    every ``block`` characters; :meth:`steps` gives the factor for pieces across such a border.
+    """
+
+    def __init__(self, words: list[str], keys: np.ndarray, longest: int):
+        self.longest, self.block = longest, max(32, longest)
+        flat, self.offsets = code_points(["<" + w for w in words])
         self.size = np.diff(self.offsets)
+        self.begin = self.offsets[:-1] + np.arange(len(self.size))
         place = np.arange(len(flat)) - np.repeat(self.offsets[:-1], self.size)
-        self.piece = np.full((len(flat), _LONGEST), -1, np.int32)
+        self.piece = np.full((len(flat), longest), -1, np.int32)
         flat = flat.astype(np.uint64)
         value = np.zeros(len(flat), np.uint64)
         power = np.uint64(1)
-        for n in range(_LONGEST):
+        for n in range(longest):
             back = np.r_[np.zeros(n, np.uint64), flat][:len(flat)]
             value = value + (back + np.uint64(1)) * power  # read backwards from the last character
             power = np.uint64(int(power) * int(_STEP) & (1 << 64) - 1)
@@ -60,40 +63,48 @@ class Lattice:
             self.piece[:, n] = np.where((keys[at] == value) & (place >= n), at, -1)
         self.piece[:, 0] = np.where(self.piece[:, 0] < 0, len(keys), self.piece[:, 0])  # an unknown character
         self.order = np.argsort(-self.size, kind="stable")
-        self.longer = np.searchsorted(-self.size[self.order], -np.arange(_RUN + 1), "right")
+        self.longer = np.searchsorted(-self.size[self.order], -np.arange(int(self.size.max(initial=0)) + 2), "right")
+
+    def steps(self, p: int, sums: np.ndarray) -> Iterator[tuple]:
+        """Pieces that end at character ``p`` of any word: (piece, place of its end, of its start, factor)."""
+        live = self.order[:self.longer[p]]
+        begin, pieces = self.begin[live], self.piece[self.offsets[live] + p - 1]
+        border = (p - 1) // self.block * self.block
+        for n in range(min(p, self.longest)):
+            hit = np.flatnonzero(pieces[:, n] >= 0)
+            if len(hit):
+                factor = 1 / sums[begin[hit] + border] if border and p - n - 1 <= border else 1.0
+                yield pieces[hit, n], begin[hit] + p, begin[hit] + p - n - 1, factor
 
     def forward(self, chance: np.ndarray) -> np.ndarray:
-        """Summed probability of every prefix; row offset + run number + length."""
+        """Summed probability of every prefix since its block began; at ``begin`` + length."""
         sums = np.zeros((len(self.piece) + len(self.size), chance.shape[1]))
-        begin = self.offsets[:-1] + np.arange(len(self.size))
-        sums[begin] = 1
-        for p in range(1, int(self.size.max(initial=0)) + 1):
-            live = self.order[:self.longer[p]]
-            at = begin[live] + p
-            pieces = self.piece[self.offsets[live] + p - 1]
-            total = np.zeros((len(live), chance.shape[1]))
-            for n in range(min(p, _LONGEST)):
-                hit = np.flatnonzero(pieces[:, n] >= 0)
-                total[hit] += sums[at[hit] - n - 1] * chance[pieces[hit, n]]
-            sums[at] = total
+        sums[self.begin] = 1
+        for p in range(1, len(self.longer) - 1):
+            for piece, end, start, factor in self.steps(p, sums):
+                sums[end] += sums[start] * factor * chance[piece]
         return sums
 
+    def log_chance(self, chance: np.ndarray) -> np.ndarray:
+        """log of each word's probability, summed over all segmentations."""
+        sums = self.forward(chance)
+        total = np.log(sums[self.begin + self.size])
+        for border in range(self.block, len(self.longer) - 2, self.block):
+            live = self.order[:self.longer[border + 1]]
+            total[live] += np.log(sums[self.begin[live] + border])
+        return total
+
     def expected(self, chance: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Expected uses of each piece, given how often each word occurs (one language)."""
         ahead = self.forward(chance[:, None])[:, 0]
         behind = np.zeros_like(ahead)
-        begin = self.offsets[:-1] + np.arange(len(self.size))
-        run_count = np.repeat(counts, np.diff(self.runs_of))
-        behind[begin + self.size] = run_count / ahead[begin + self.size]
+        behind[self.begin + self.size] = counts / ahead[self.begin + self.size]
         uses = np.zeros(len(chance))
-        for p in range(int(self.size.max(initial=0)), 0, -1):
-            live = self.order[:self.longer[p]]
-            at, pieces = begin[live] + p, self.piece[self.offsets[live] + p - 1]
-            for n in range(min(p, _LONGEST)):
-                hit = np.flatnonzero(pieces[:, n] >= 0)
-                flow = chance[pieces[hit, n]] * behind[at[hit]]
-                behind[at[hit] - n - 1] += flow
-                uses += np.bincount(pieces[hit, n], flow * ahead[at[hit] - n - 1], len(chance))
+        for p in range(len(self.longer) - 2, 0, -1):
+            for piece, end, start, factor in self.steps(p, ahead):
+                flow = chance[piece] * behind[end] * factor
+                behind[start] += flow
+                uses += np.bincount(piece, flow * ahead[start], len(chance))
         return uses
 
 
@@ -112,33 +123,32 @@ def _keys(pieces: list[str]) -> np.ndarray:
 class Model:
     languages: list[str]
     keys: np.ndarray
+    longest: int  # characters of the longest piece
     chance: np.ndarray  # piece x language; the last row is for characters outside the vocabulary
 
     def words(self, words: list[str]) -> np.ndarray:
         """log probability of each word in each language."""
         if not words:
             return np.zeros((0, len(self.languages)))
-        lattice = Lattice(words, self.keys)
-        ends = lattice.offsets[1:] + np.arange(len(lattice.size))
-        parts = [np.log(lattice.forward(self.chance[:, k:k + _TOGETHER])[ends])
-                 for k in range(0, len(self.languages), _TOGETHER)]
-        return np.add.reduceat(np.concatenate(parts, axis=1), lattice.runs_of[:-1], axis=0)
+        lattice = Lattice(words, self.keys, self.longest)
+        return np.concatenate([lattice.log_chance(self.chance[:, k:k + _TOGETHER])
+                               for k in range(0, len(self.languages), _TOGETHER)], axis=1)
 
 
 def train(texts: pa.Array, languages: list[str], pieces: list[str], rounds: int = 4) -> Model | None:
     """Learn each language's piece probabilities from whole texts; None without texts."""
     names, labels = sorted(set(languages)), np.array(languages)
-    keys, columns = _keys(pieces), []
+    keys, longest, columns = _keys(pieces), max(map(len, pieces)), []
     for name in names:
         _, codes, words = letter_words(texts.filter(pa.array(labels == name)))
         chance = np.full(len(keys) + 1, 1 / (len(keys) + 1))
         if words:
-            lattice, counts = Lattice(words, keys), np.bincount(codes, minlength=len(words))
+            lattice, counts = Lattice(words, keys, longest), np.bincount(codes, minlength=len(words))
             for _ in range(rounds):
                 uses = lattice.expected(chance, counts) + 0.01
                 chance = np.maximum(uses / uses.sum(), _FLOOR)
         columns.append(chance)
-    return Model(names, keys, np.stack(columns, 1)) if names else None
+    return Model(names, keys, longest, np.stack(columns, 1)) if names else None
 
 
 def _predict_rows(model: Model | None):
