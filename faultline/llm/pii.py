@@ -3,9 +3,9 @@
 Patterns find e-mail addresses, IP addresses, card and phone numbers. They miss what a
 longer match has swallowed or what is repeated in another notation. For that, the words
 of a document that hold a digit or an @ form a graph: neighbours are linked, and so are
-distant words that end in the same characters. Loopy message passing over the graph
-gives every word a label in the light of all others, so one identifier is labelled alike
-wherever it stands. Runs of words with one label become further spans if they satisfy
+distant words that end in the same characters. What the patterns found is given, and loopy
+message passing over the graph labels every other word in its light, so one identifier is
+labelled alike wherever it stands. Runs of words with one label become further spans if they satisfy
 the kind's own rules of length and checksum and overlap nothing found before.
 
 The field's weights are counted from a bounded sample of documents, labelled by the
@@ -35,6 +35,10 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _WORD = re.compile(r"[^\x20\x09-\x0D]*[0-9@][^\x20\x09-\x0D]*")
 _DIGITS = re.compile(r"[0-9]")
+#: Words that a number written in several groups consists of, and the digits that it has at most.
+_GROUP, _MOST_DIGITS = re.compile(r"[+(]*[0-9][().0-9-]*"), 19
+#: Share of words that may be personal data in a notation unknown to the patterns, which label the training texts.
+_OVERLOOKED = 0.1
 
 
 def luhn(digits: str) -> bool:
@@ -121,7 +125,8 @@ class Words:
         last: dict[str, int] = {}
         for k, (a, b) in enumerate(self.spans):
             tail = "".join(c for c in self.text[a:b].lower() if c.isalnum())[-7:]
-            if len(tail) == 7:
+            # Shorter words, such as groups of a card number, must be alike as a whole; one or two digits say nothing.
+            if len(tail) == 7 or len(_DIGITS.findall(tail)) > 2:
                 if tail in last:
                     out.append((last[tail], k, 1))  # the next one alike; the chain of them joins all
                 last[tail] = k
@@ -132,8 +137,11 @@ def run_labels(words: Words) -> np.ndarray:
     """Label of each word (0: none, else 1 + kind) by patterns on the shortest fitting run."""
     labels = np.zeros(len(words.spans), np.int64)
     for a in range(len(labels)):
-        for b in range(a, min(a + 4, len(labels))):
-            if labels[a] or b > a and not words.adjacent(b - 1):
+        digits = 0
+        for b in range(a, len(labels)):
+            word = words.run(b, b)
+            digits += len(_DIGITS.findall(word))
+            if labels[a] or b > a and (digits > _MOST_DIGITS or not words.adjacent(b - 1) or not _GROUP.fullmatch(word)):
                 break
             run = words.run(a, b)
             for kind in range(4):
@@ -150,11 +158,13 @@ class Field:
     shapes: dict[tuple, np.ndarray]
     pairs: np.ndarray
 
-    def beliefs(self, words: Words, rounds: int = 8) -> np.ndarray:
-        """Label probabilities of every word after loopy message passing."""
+    def beliefs(self, words: Words, given: np.ndarray, rounds: int = 8) -> np.ndarray:
+        """Label probabilities of every word after loopy message passing; ``given`` has the known labels, else 0."""
         unknown = np.log([0.96, 0.01, 0.01, 0.01, 0.01])
         own = np.array([self.shapes.get(words.shape(k), unknown) for k in range(len(words.spans))])
-        links = words.links()
+        own[given > 0] = -20 * (np.arange(5) != given[given > 0, None])
+        # A known span is complete, so it says nothing about the words next to it.
+        links = [(a, b, kind) for a, b, kind in words.links() if kind or not (given[a] or given[b])]
         if links:
             a, b, kind = np.array(links).T
             source, target = np.r_[a, b], np.r_[b, a]
@@ -186,19 +196,19 @@ def train(texts: list[str]) -> Field:
     # A link speaks for how much likelier two labels meet than by chance.
     share = pairs.sum(2, keepdims=True) / pairs.sum((1, 2), keepdims=True)
     lift = np.log(pairs / pairs.sum((1, 2), keepdims=True) / (share * share.transpose(0, 2, 1)))
-    return Field({s: np.log(n / n.sum()) for s, n in shapes.items()}, np.clip(lift, -4, 4))
+    return Field({s: np.log((1 - _OVERLOOKED) * n / n.sum() + _OVERLOOKED / 5) for s, n in shapes.items()}, np.clip(lift, -4, 4))
 
 
 def more_spans(text: str, found: list[tuple[int, int, int]], field: Field) -> list[tuple[int, int, int]]:
     """Spans that the field adds to those of the patterns."""
     words = Words.of(text)
     spans = np.array(words.spans).reshape(-1, 2)
-    taken = np.zeros(len(spans), bool)
-    for a, b, _ in found:
-        taken |= (spans[:, 0] < b) & (spans[:, 1] > a)
-    if taken.all():
+    given = np.zeros(len(spans), np.int64)
+    for a, b, kind in found:
+        given[(spans[:, 0] < b) & (spans[:, 1] > a)] = kind + 1
+    if given.all():
         return []
-    labels = np.where(taken, 0, field.beliefs(words).argmax(1))
+    labels = np.where(given, 0, field.beliefs(words, given).argmax(1))
     out, k = [], 0
     while k < len(labels):
         end = k

@@ -28,3 +28,21 @@ def test_pattern_spans_of_made_up_personal_data(documents, odd):
     assert rows[1] == rows[2] == [("email", "bob@example.org"), ("ip", "10.1.2.3"), ("card", "4111 1111 1111 1111"),
                                   ("phone", "+1 (743) 555-3824")] and not rows[3] and not rows[4]
     assert pii.find_spans(odd, pii.learn(odd)).count() == odd.count()
+
+
+def test_a_span_that_only_a_link_reveals():
+    # Made-up numbers. Without its country code a phone number looks like the numbers of parts.
+    said = [f"Ring +1 (7{k:02}) 555-{3000 + k} now, that is +1 (7{k:02}) 555-{3000 + k}; order {k + 1000} of {k} items." for k in range(60)]
+    field = pii.train(said + ["Order 7423 holds 12 items of 3.5 kg, such as part 212-443-2211; part 212-443-2211 is new."] * 60)
+
+    def added(text):
+        return [(text[a:b], pii.KINDS[k]) for a, b, k in pii.more_spans(text, pii.pattern_spans(text), field)]
+
+    again = "Later, ask for 743-555-3824 at the desk."
+    assert added(again) == added(f"Ring +1 (743) 555-9999. {again}") == []
+    assert added(f"Ring +1 (743) 555-3824. {again}") == [("743-555-3824", "phone")]
+
+
+def test_numbers_in_many_groups_are_learned_whole():
+    words = pii.Words.of("call +33 1 23 45 67 89 or 4111 1111 1111 1111, not 1 2 3")
+    assert pii.run_labels(words).tolist() == [4] * 6 + [3] * 4 + [0] * 3
