@@ -59,8 +59,10 @@ class Lattice:
             back = np.r_[np.zeros(n, np.uint64), flat][:len(flat)]
             value = value + (back + np.uint64(1)) * power  # read backwards from the last character
             power = np.uint64(int(power) * int(_STEP) & (1 << 64) - 1)
-            at = np.minimum(np.searchsorted(keys, value), len(keys) - 1)
-            self.piece[:, n] = np.where((keys[at] == value) & (place >= n), at, -1)
+            inside = np.flatnonzero(place >= n)  # few words are as long as the longest pieces
+            sought = value[inside]
+            at = np.minimum(np.searchsorted(keys, sought), len(keys) - 1)
+            self.piece[inside, n] = np.where(keys[at] == sought, at, -1)
         self.piece[:, 0] = np.where(self.piece[:, 0] < 0, len(keys), self.piece[:, 0])  # an unknown character
         self.order = np.argsort(-self.size, kind="stable")
         self.longer = np.searchsorted(-self.size[self.order], -np.arange(int(self.size.max(initial=0)) + 2), "right")
@@ -68,9 +70,9 @@ class Lattice:
     def steps(self, p: int, sums: np.ndarray) -> Iterator[tuple]:
         """Pieces that end at character ``p`` of any word: (piece, place of its end, of its start, factor)."""
         live = self.order[:self.longer[p]]
-        begin, pieces = self.begin[live], self.piece[self.offsets[live] + p - 1]
+        begin, pieces = self.begin[live], self.piece[self.offsets[live] + p - 1, :p]
         border = (p - 1) // self.block * self.block
-        for n in range(min(p, self.longest)):
+        for n in range(pieces.shape[1]):
             hit = np.flatnonzero(pieces[:, n] >= 0)
             if len(hit):
                 factor = 1 / sums[begin[hit] + border] if border and p - n - 1 <= border else 1.0
