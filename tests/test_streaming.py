@@ -200,3 +200,15 @@ def test_the_stream_emits_whole_runs(spark, tmp_path):
     for rate, want in ((0.0, kept), (1.0, kept | {"h1", "h2", "h3"})):
         got = [r.span_id for r in streams.stream_tail_sample(spark, str(tmp_path), rate).collect()]
         assert sorted(got) == sorted(want)
+
+
+def test_a_backlog_of_small_files_is_one_micro_batch(spark, tmp_path):
+    from faultline.plans import streams
+
+    events_df(spark, [event(f"s{i}", batch_id=i) for i in range(6)]).repartition(6, "batch_id").write.parquet(
+        str(tmp_path / "span_events.parquet"))
+    sizes = []
+    q = (streams._events(spark, str(tmp_path)).writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+         .option("checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    assert sizes == [6]
