@@ -20,7 +20,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from faultline import session
 from faultline.operators import alerts, ingest
@@ -115,15 +114,16 @@ def publish_snapshot(spark: SparkSession, log_dir: str, table_root: str) -> str:
 
 # Error groups
 
-GROUP_CHANGE_SCHEMA = "batch_id long, fingerprint string, start_time timestamp, count long"
+GROUP_CHANGE_SCHEMA = "batch_id long, span_id string, fingerprint string, start_time timestamp"
 
 
-def first_delivery_changes(events: DataFrame) -> DataFrame:
-    """(fingerprint, start_time, count) changes that keep each failed span counted as first delivered.
+def first_deliveries(events: DataFrame) -> DataFrame:
+    """(span_id, fingerprint, start_time) of each span that ever failed, as first delivered.
 
-    The first valid delivery by (received_at, batch_id, batch_pos) counts. Where an earlier
-    one arrives after a later one, the later one is taken back with a count of -1, so the
-    sums don't depend on the order of files or on how they are cut into micro-batches.
+    The first valid delivery by (received_at, batch_id, batch_pos) counts; ``fingerprint`` is null
+    if the span hadn't failed in it. Where an earlier delivery arrives after a later one, the
+    span's row is given again, so the result doesn't depend on the order of files or on how
+    they are cut into micro-batches.
 
     Keyed state per span_id is one delivery, kept for good in RocksDB: a span counts whenever
     it arrives, and a copy resent much later isn't counted again.
@@ -131,56 +131,34 @@ def first_delivery_changes(events: DataFrame) -> DataFrame:
     prefer_rocksdb_state(events.sparkSession)
     checked = ingest.checked_events(events).where(F.col("reject_reason").isNull())
     flat = ingest.with_fingerprint(ingest.flatten_fields(checked))
-    rows = flat.select("span_id", F.unix_micros("received_at").alias("received"), "batch_id", "batch_pos",
-                       F.when(F.col("status") == "error", F.col("fingerprint")).alias("fingerprint"),
-                       F.unix_micros("start_time").alias("start"))
-
-    def change(key, batches, state):
-        # Self-contained so it ships to the Python workers by value.
-        import pandas as pd
-
-        counted = best = state.get if state.exists else None
-        for batch in batches:
-            for row in batch[["received", "batch_id", "batch_pos", "fingerprint", "start"]].itertuples(index=False, name=None):
-                if best is None or row[:3] < best[:3]:
-                    best = row
-        if best is counted:
-            return
-        state.update((*map(int, best[:3]), best[3], int(best[4])))
-        changes = [(r[3], int(r[4]), n) for r, n in ((counted, -1), (best, 1)) if r is not None and r[3] is not None]
-        if changes:
-            yield pd.DataFrame(changes, columns=["fingerprint", "start", "count"])
-
-    return rows.groupBy("span_id").applyInPandasWithState(
-        change, "fingerprint string, start long, count long",
-        "received long, batch_id long, batch_pos long, fingerprint string, start long", "append",
-        GroupStateTimeout.NoTimeout).select("fingerprint", F.timestamp_micros("start").alias("start_time"), "count")
+    group = F.when(F.col("status") == "error", F.col("fingerprint"))
+    first = flat.select("span_id", F.struct(*ingest.DELIVERY_ORDER, group.alias("fingerprint"), "start_time").alias("delivery")) \
+        .groupBy("span_id").agg(F.min("delivery").alias("first"), F.count("delivery.fingerprint").alias("failures"))
+    return first.where("failures > 0").select("span_id", "first.fingerprint", "first.start_time")
 
 
 def start_stream_error_groups(events: DataFrame, changes_dir: str, checkpoint_dir: str,
                               available_now: bool = False, interval: str | None = None) -> StreamingQuery:
     """Keep error-group counts current: each span_id counts once, as first delivered.
 
-    Each micro-batch writes the changes of the groups it touches, which
-    :func:`current_error_groups` adds up.
+    Each micro-batch writes the group of every failed span it touches, which
+    :func:`current_error_groups` counts.
     """
     def each(batch: DataFrame, batch_id: int) -> None:
-        changes = batch.groupBy("fingerprint", "start_time").agg(F.sum("count").alias("count"))
-        changes.withColumn("batch_id", F.lit(batch_id).cast("long")) \
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")) \
             .write.mode("append").partitionBy("batch_id").parquet(changes_dir)
 
-    writer = first_delivery_changes(events).writeStream.foreachBatch(each).option("checkpointLocation", checkpoint_dir)
+    writer = first_deliveries(events).writeStream.outputMode("update").foreachBatch(each) \
+        .option("checkpointLocation", checkpoint_dir)
     return _trigger(writer, available_now, interval).start()
 
 
 def current_error_groups(spark: SparkSession, changes_dir: str) -> DataFrame:
-    """Group rows from all changes; a retried batch's repeat is dropped."""
+    """Group rows from the newest row of each span; a retried batch's repeat changes nothing."""
     changes = _read_or_empty(spark, changes_dir, GROUP_CHANGE_SCHEMA)
-    left = (changes.dropDuplicates(["batch_id", "fingerprint", "start_time"])
-            .groupBy("fingerprint", "start_time").agg(F.sum("count").alias("count")).where("count > 0"))
-    return left.groupBy("fingerprint").agg(
-        F.sum("count").cast("long").alias("count"), F.min("start_time").alias("first_seen"),
-        F.max("start_time").alias("last_seen"))
+    newest = changes.groupBy("span_id").agg(F.max(F.struct("batch_id", "fingerprint", "start_time")).alias("s")).select("s.*")
+    return newest.where("fingerprint is not null").groupBy("fingerprint").agg(
+        F.count("*").alias("count"), F.min("start_time").alias("first_seen"), F.max("start_time").alias("last_seen"))
 
 
 # Alerts

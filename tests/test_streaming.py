@@ -212,3 +212,15 @@ def test_a_backlog_of_small_files_is_one_micro_batch(spark, tmp_path):
          .option("checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True).start())
     q.awaitTermination()
     assert sizes == [6]
+
+
+def test_an_earlier_delivery_that_comes_later_takes_a_failure_back(spark, tmp_path):
+    failed = dict(status="error", error={"type": "Timeout", "message": "late"})
+    # One file, and so one micro-batch, each: span "a" had not failed as first delivered.
+    deliveries = [[event("a", batch_id=2, **failed), event("b", batch_id=2, batch_pos=1, **failed)], [event("a", batch_id=1)]]
+    for i, rows in enumerate(deliveries):
+        events_df(spark, rows).coalesce(1).write.parquet(str(tmp_path / "in" / f"{i}"))
+        q = S.start_stream_error_groups(S.span_event_stream(spark, str(tmp_path / "in" / "*")),
+                                        str(tmp_path / "changes"), str(tmp_path / "ckpt"), available_now=True)
+        q.awaitTermination()
+        assert [r["count"] for r in S.current_error_groups(spark, str(tmp_path / "changes")).collect()] == [2 - i]
