@@ -47,6 +47,8 @@ COMMON = 2000
 GROUP_SHINGLES = 4_000_000
 #: Sets to compare that are sent to every executor (about 150 bytes each); above it they are shuffled.
 _FEW_SETS = 300_000
+#: Sets that a task remembers, so that it lists copies once (about 60 bytes each).
+_SEEN_SETS = 200_000
 
 
 def most_different(total: int, percent: int) -> int:
@@ -116,11 +118,18 @@ def common_shingles(docs: DataFrame, words: int) -> np.ndarray:
 
 
 def _set_rows(words: int, percent: int, common: np.ndarray):
+    """Size, kind and signatures of each set; of equal sets in one task only the first has signatures."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int | None] = {None}
         for batch in batches:
             sets = shingle_sets(batch.column("text"), words)
             kinds = [_set_kind(s) if len(s) else None for s in sets]
-            signs = [block_signatures(s, percent, common) if len(s) else s for s in sets]
+            if len(seen) > _SEEN_SETS:
+                seen = {None}
+            signs = []
+            for s, kind in zip(sets, kinds):
+                signs.append(np.zeros(0, np.uint64) if kind in seen else block_signatures(s, percent, common))
+                seen.add(kind)
             ends = np.cumsum([0, *map(len, signs)]).astype(np.int32)
             flat = np.concatenate(signs).view(np.int64) if signs else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
@@ -286,16 +295,17 @@ def _components(docs: DataFrame, words: int, percent: int) -> DataFrame:
         _set_rows(words, percent, common_shingles(docs, words)),
         "doc_id long, text_hash long, n_shingles long, kind long, signatures array<long>"), "shingle-sets")
     kinds = written(rows.where("kind is not null").groupBy("kind").agg(
-        F.min("doc_id").alias("least_id"), F.count("*").alias("copies"), F.max("n_shingles").alias("n_shingles"),
-        F.first("signatures").alias("signatures")), "shingle-kinds")
+        F.min("doc_id").alias("least_id"), F.count("*").alias("copies"), F.max("n_shingles").alias("n_shingles")),
+        "shingle-kinds")
 
     same_block = Window.partitionBy("signature").orderBy("kind")
-    near = (kinds.select("kind", F.explode("signatures").alias("signature"))
+    # Straight from the rows: grouping them by kind first would shuffle all signatures once more.
+    near = (rows.select("kind", F.explode("signatures").alias("signature"))
             .select("kind", F.first("kind").over(same_block.rowsBetween(Window.unboundedPreceding, 0)).alias("with"))
             .where("kind <> with"))
     families = connected_components(near.select(F.col("kind").alias("a"), F.col("with").alias("b")))
     members = written(families.select(F.col("node").alias("kind"), F.col("component").alias("family"))
-                      .join(kinds.drop("signatures"), "kind"), "families")
+                      .join(kinds, "kind"), "families")
 
     sizes = members.groupBy("family").agg(F.sum("n_shingles").alias("total"))
     tasks = max(1, math.ceil((sizes.agg(F.sum("total")).first()[0] or 0) / GROUP_SHINGLES))
@@ -321,7 +331,7 @@ def _components(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     .applyInArrow(_compare(percent), "kind long, linked long, links long"), "set-links")
 
     joined = connected_components(found.select(F.col("kind").alias("a"), F.col("linked").alias("b")))
-    linked = kinds.drop("signatures").join(joined.withColumnRenamed("node", "kind"), "kind", "left") \
+    linked = kinds.join(joined.withColumnRenamed("node", "kind"), "kind", "left") \
         .withColumn("component", F.coalesce("component", "kind"))
     least = linked.groupBy("component").agg(F.min("least_id").alias("component_id"))
     counts = found.groupBy("kind").agg(F.sum("links").alias("links"))

@@ -2,6 +2,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from faultline.llm.jaccard import jaccard_components, keep_one_per_component
@@ -69,3 +70,17 @@ def test_groups_without_ids_or_with_a_shared_id_stay_apart(documents):
         (None, a), (None, a), (None, b), (None, b + " end"), (1, c), (2, c), (1, d), (3, d)])).collect()
     assert sorted(r.text[0] for r in kept) == ["a", "b", "c", "d"]
     assert [r.doc_id for r in kept if r.text in (c, d)] == [1, 1]
+
+
+def test_a_task_lists_the_signatures_of_equal_sets_once():
+    import pyarrow as pa
+
+    from faultline.llm.jaccard import _set_rows
+
+    # Made-up texts: two rows with the same words, one of them in a later batch, and a different one.
+    same, other = (" ".join(f"{w}{k}" for k in range(60)) for w in "ab")
+    batches = [pa.RecordBatch.from_pydict({"doc_id": [k], "text_hash": [k], "text": [t]})
+               for k, t in enumerate((same, same, other))]
+    rows = list(_set_rows(5, 80, np.zeros(0, np.uint64))(iter(batches)))
+    assert [len(r.column("signatures")[0]) > 0 for r in rows] == [True, False, True]
+    assert rows[0].column("kind") == rows[1].column("kind")
