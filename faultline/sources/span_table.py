@@ -1,9 +1,10 @@
 """The stored span table: versions of day folders, merges that rewrite touched days, JSON export.
 
 Rows lie in ``<root>/data/load=<id>/day=<date>/``. A snapshot is a small file under the root that
-names one folder for each day. A change writes new folders for the days it touches and a
-snapshot that lists them beside the untouched ones, so an update costs what it changes, every
-report reads one consistent version, and nothing stored is ever altered or deleted. Inside a
+names the folders of each day. A change writes the days that lose rows anew, puts added rows in
+a further folder of their day, and publishes a snapshot that lists these beside the untouched
+ones, so an update costs what it changes, every report reads one consistent version, and nothing
+stored is ever altered or deleted. Inside a
 load, rows are range-partitioned and sorted by day, service, agent and start time, which gives
 tight min/max statistics for the usual filters, and a day predicate prunes whole folders.
 
@@ -33,6 +34,9 @@ _TYPES = {"start_time": "timestamp", "end_time": "timestamp", "duration_ms": "do
           "received_at": "timestamp", "batch_id": "long", "batch_pos": "int"}
 SCHEMA = ", ".join(f"{c} {_TYPES.get(c, 'string')}" for c in STORED_COLUMNS)
 
+# A day that rows are added to gets a further folder, until it has this many; then it is written as one.
+MAX_FOLDERS_PER_DAY = 16
+
 # Folder of the rows without a day, as Spark names it.
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
@@ -48,8 +52,8 @@ def _names(spark: SparkSession, folder: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(path)] if fs.exists(path) else []
 
 
-def _day_folders(spark: SparkSession, snapshot: str) -> dict[str, str]:
-    """The snapshot's folder for each day, relative to the table's data."""
+def _day_folders(spark: SparkSession, snapshot: str) -> dict[str, list[str]]:
+    """The snapshot's folders for each day, relative to the table's data."""
     fs, path = _fs(spark, snapshot)
     stream = fs.open(path)
     try:
@@ -58,7 +62,7 @@ def _day_folders(spark: SparkSession, snapshot: str) -> dict[str, str]:
         stream.close()
 
 
-def _add_snapshot(spark: SparkSession, root: str, folders: dict[str, str]) -> str:
+def _add_snapshot(spark: SparkSession, root: str, folders: dict[str, list[str]]) -> str:
     """Publish a snapshot; its name sorts by creation time and readers never see half of it."""
     name = f"{SNAPSHOT_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
     fs, draft = _fs(spark, f"{root}/_{name}")
@@ -71,7 +75,7 @@ def _add_snapshot(spark: SparkSession, root: str, folders: dict[str, str]) -> st
     return path
 
 
-def _write_days(rows: DataFrame, root: str, files_per_day: int | None = None) -> dict[str, str]:
+def _write_days(rows: DataFrame, root: str, files_per_day: int | None = None) -> dict[str, list[str]]:
     """Write rows as a new load; returns its folder for each day it holds."""
     have = set(rows.columns)
     stored = rows.select(*[F.col(c) if c in have else F.lit(None).cast(_TYPES[c]).alias(c) for c in STORED_COLUMNS])
@@ -82,7 +86,7 @@ def _write_days(rows: DataFrame, root: str, files_per_day: int | None = None) ->
      .write.partitionBy("day")
      .option("parquet.bloom.filter.enabled#run_id", "true")
      .parquet(f"{root}/data/{load}"))
-    return {n.removeprefix("day="): f"{load}/{n}" for n in _names(rows.sparkSession, f"{root}/data/{load}")
+    return {n.removeprefix("day="): [f"{load}/{n}"] for n in _names(rows.sparkSession, f"{root}/data/{load}")
             if n.startswith("day=")}
 
 
@@ -106,7 +110,8 @@ def latest_snapshot(spark: SparkSession, root: str) -> str | None:
 def read_stored(spark: SparkSession, snapshot: str, days: set[str] | None = None) -> DataFrame:
     """Stored rows of a snapshot, of some days or all, with the place of their delivery."""
     data = f"{snapshot.rsplit('/', 1)[0]}/data"
-    folders = [f"{data}/{f}" for day, f in sorted(_day_folders(spark, snapshot).items()) if days is None or day in days]
+    folders = [f"{data}/{f}" for day, found in sorted(_day_folders(spark, snapshot).items())
+               if days is None or day in days for f in found]
     if not folders:
         return spark.createDataFrame([], SCHEMA)
     return spark.read.schema(SCHEMA).option("basePath", data).parquet(*folders).select(*STORED_COLUMNS)
@@ -132,20 +137,27 @@ def _day_name(day: str) -> Column:
 def change_days(spark: SparkSession, snapshot: str, gone: DataFrame, rows: DataFrame | None = None) -> str:
     """A snapshot without the spans of ``gone`` (span_id, day) and with ``rows`` added.
 
-    Both must be stored already, since they are read several times. Only the days that they
-    name are written anew; without any, the given snapshot itself is returned.
+    Both must be stored already, since they are read several times. Only days that lose spans
+    are written anew; added rows get a folder of their own beside their day's stored ones.
+    Without any change, the given snapshot itself is returned.
     """
+    def days(df: DataFrame) -> set[str]:
+        return {r.day for r in df.select(_day_name("day").alias("day")).distinct().collect()}
+
     root = snapshot.rsplit("/", 1)[0]
-    days = gone.select(_day_name("day").alias("day"))
-    if rows is not None:
-        days = days.unionByName(rows.select(_day_name("day").alias("day")))
-    touched = {r.day for r in days.distinct().collect()}
-    if not touched:
+    losing, gaining = days(gone), set() if rows is None else days(rows)
+    if not losing | gaining:
         return snapshot
-    kept = read_stored(spark, snapshot, touched).join(gone.select("span_id"), "span_id", "left_anti")
-    new = kept if rows is None else kept.unionByName(rows.select(*STORED_COLUMNS))
-    folders = {day: f for day, f in _day_folders(spark, snapshot).items() if day not in touched}
-    return _add_snapshot(spark, root, folders | _write_days(new, root))
+    folders = _day_folders(spark, snapshot)
+    anew = losing | {day for day in gaining if len(folders.get(day, [])) >= MAX_FOLDERS_PER_DAY}
+    new = None if rows is None else rows.select(*STORED_COLUMNS)
+    if anew:
+        kept = read_stored(spark, snapshot, anew).join(gone.select("span_id"), "span_id", "left_anti")
+        new = kept if new is None else kept.unionByName(new)
+    after = {day: found for day, found in folders.items() if day not in anew}
+    for day, found in _write_days(new, root).items():
+        after[day] = after.get(day, []) + found
+    return _add_snapshot(spark, root, after)
 
 
 def merge_deliveries(spark: SparkSession, snapshot: str, rows: DataFrame, path: str) -> tuple[str, DataFrame]:

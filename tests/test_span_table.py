@@ -64,6 +64,20 @@ def test_increment_keeps_untouched_days_and_reports_moves(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "q")).where("reject_reason = 'missing_name'").count() == 1
 
 
+def test_added_spans_leave_their_days_files_as_they_are(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(span_table, "MAX_FOLDERS_PER_DAY", 3)
+    snapshot = jobs.ingest_job(spark, events_df(spark, [event("s0"), event("t", start_time=T0 + DAY)]), str(tmp_path / "t"), str(tmp_path / "q"))
+    counts = []
+    for k in range(1, 5):
+        before = folders(spark, snapshot)
+        snapshot, _ = jobs.increment_job(spark, events_df(spark, [event(f"s{k}")]), snapshot, str(tmp_path / "q"))
+        after = folders(spark, snapshot)
+        assert after["2025-03-04"] == before["2025-03-04"]
+        counts.append((len(after["2025-03-03"]), set(before["2025-03-03"]) <= set(after["2025-03-03"])))
+        assert {r.span_id for r in span_table.read_span_table(spark, snapshot).collect()} == {"t", *(f"s{i}" for i in range(k + 1))}
+    assert counts == [(2, True), (3, True), (1, False), (2, True)]
+
+
 def test_expired_runs_leave_whole(spark, tmp_path):
     events = [event("a1", "old", start_time=T0), event("a2", "old", start_time=T0 + DAY), event("b1", "long", start_time=T0),
               event("b2", "long", start_time=T0 + 20 * DAY), event("c", "new", start_time=T0 + 20 * DAY)]
