@@ -24,19 +24,32 @@ def _event_field(field: T.StructField) -> Column:
 
 
 def open_envelopes(bodies: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(events, unreadable bodies) of posted bodies with their batch_id and received_at.
+    """(events, unreadable bodies) of posted bodies; see :func:`opened`."""
+    return split_opened(opened(bodies))
+
+
+def split_opened(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(events, unreadable bodies) of :func:`opened` rows, which are best stored first."""
+    return (rows.where(F.col("batch_pos").isNotNull()).select(*SPAN_EVENTS.names),
+            rows.where("unreadable").select("batch_id", "received_at", "body"))
+
+
+def opened(bodies: DataFrame) -> DataFrame:
+    """The events of posted bodies with their batch_id and received_at, and a row for each unreadable body.
 
     Each item of a body's ``events`` list is a row with the columns of delivered span events;
     ``batch_pos`` is its place in the list. Fields of an unexpected JSON type count as absent,
     so an item that isn't an event is refused later by validation, on its own. A body that
-    isn't a JSON object with an events list is unreadable as a whole.
+    isn't a JSON object with an events list is ``unreadable`` as a whole and kept in ``body``.
+    One pass gives both, so a body is parsed once.
     """
     held = bodies.select("batch_id", "received_at", "body", J.whole("body").alias("_whole"))
     parsed = held.withColumn("_envelope", F.when(J.looks_like_object("body"), J.whole_value("_whole")))
     parsed = parsed.withColumn("_events", F.try_variant_get("_envelope", "$.events", "array<variant>"))
     rows = parsed.select(
         "batch_id", "received_at", F.coalesce(J.string_field(F.col("_envelope"), "service"), F.lit(DEFAULT_SERVICE))
-        .alias("batch_service"), F.posexplode("_events").alias("batch_pos", "_event"))
+        .alias("batch_service"), F.col("_events").isNull().alias("unreadable"),
+        F.when(F.col("_events").isNull(), F.col("body")).alias("body"), F.posexplode_outer("_events").alias("batch_pos", "_event"))
     given = ("batch_id", "received_at", "batch_service", "batch_pos")
-    events = rows.select(*[F.col(f.name) if f.name in given else _event_field(f).alias(f.name) for f in SPAN_EVENTS])
-    return events, parsed.where(F.col("_events").isNull()).select("batch_id", "received_at", "body")
+    return rows.select(*[F.col(f.name) if f.name in given else _event_field(f).alias(f.name) for f in SPAN_EVENTS],
+                       "unreadable", "body")

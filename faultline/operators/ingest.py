@@ -7,7 +7,8 @@ stored span table keeps, per ``span_id``, the latest valid delivery by
 deliveries harmless and the result independent of arrival order.
 
 All per-row work is one projection; the only shuffle is the one on
-``span_id`` that picks the latest delivery (span ids do not skew).
+``span_id`` that picks the latest delivery (span ids do not skew). Over stored
+rows it leaves out the spans that came only once.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from faultline.functions import json as J
 from faultline.functions import text as X
+from faultline.operators.links import set_apart
 
 # Wire defaults for absent fields.
 DEFAULT_KIND = "span"
@@ -220,6 +222,33 @@ def quarantine(events: DataFrame) -> DataFrame:
     return bad.dropDuplicates(["batch_id", "batch_pos"])
 
 
+# Raw values that flat rows replace; a refused event keeps them in ``refused``.
+REPLACED = ["start_time", "end_time", "error"]
+
+
+def flat_events(checked: DataFrame) -> DataFrame:
+    """Every checked event in flat form with its ``reject_reason``, so that one parse serves both outcomes.
+
+    Once this is stored, :func:`split_flat` tells valid rows and refused events apart.
+    """
+    refused = F.when(F.col("reject_reason").isNotNull(), F.struct(*REPLACED))
+    return flatten_fields(checked.withColumn("refused", refused))
+
+
+def split_flat(flat: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(flat valid rows, refused events as delivered with their reject reason) of :func:`flat_events`."""
+    added = ["service", "tool", "model", "cost_usd", "error_type", "error_message", "client_fingerprint", "day", "refused"]
+    bad = flat.where(F.col("reject_reason").isNotNull())
+    return (flat.where(F.col("reject_reason").isNull()).drop("reject_reason", "refused"),
+            bad.withColumns({c: F.col("refused")[c] for c in REPLACED}).drop(*added))
+
+
+def latest_of_stored(flat: DataFrame) -> DataFrame:
+    """:func:`latest_delivery` of stored rows, which shuffles only spans that came more than once."""
+    once, again = set_apart(flat, flat.groupBy("span_id").count().where("count > 1"))
+    return once.unionByName(latest_delivery(again))
+
+
 def spans_from_valid(valid: DataFrame) -> DataFrame:
     """Span-table rows from already validated, promoted events, with the place of their delivery."""
     flat = flatten_fields(valid)

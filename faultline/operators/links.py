@@ -10,13 +10,31 @@ from pyspark.sql import functions as F
 from faultline.session import scratch_path
 
 
+# Most hashes of ids that are handed to every task.
+MAX_BROADCAST_IDS = 5_000_000
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared checkpoint folder and read back, which cuts its lineage."""
     path = f"{scratch_path(df.sparkSession, name)}/rows"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def set_apart(rows: DataFrame, ids: DataFrame, key: str = "span_id") -> tuple[DataFrame, DataFrame]:
+    """(rows whose ``key`` isn't in ``ids``, all others), without a shuffle of ``rows``.
+
+    For steps that change few rows of a wide table: only the second part needs their joins and
+    windows. Tasks look hashes up, so a row with another id's hash may be in the second part
+    too, and with more than MAX_BROADCAST_IDS ids every row is.
+    """
+    hashes = stored(ids.select(F.xxhash64(key).alias("_hash")).distinct(), "id-hashes")
+    if hashes.count() > MAX_BROADCAST_IDS:
+        return rows.where(F.lit(False)), rows
+    known = F.xxhash64(key) == F.col("_hash")
+    return rows.join(F.broadcast(hashes), known, "left_anti"), rows.join(F.broadcast(hashes), known, "left_semi")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges`` (a, b): the smallest node that links reach.
 

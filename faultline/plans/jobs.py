@@ -36,10 +36,13 @@ def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
 # Ingest
 
 def _valid_spans(events: DataFrame, quarantine_root: str) -> DataFrame:
-    """Write the invalid events of ``events`` as a new quarantine folder; returns the valid spans' latest versions."""
-    valid, bad = ingest.split_valid(ingest.checked_events(events))
+    """Write the invalid events of ``events`` as a new quarantine folder; returns the valid spans' latest versions.
+
+    The checked events are stored in between, so each payload is parsed once.
+    """
+    valid, bad = ingest.split_flat(links.stored(ingest.flat_events(ingest.checked_events(events)), "checked-events"))
     bad.dropDuplicates(["batch_id", "batch_pos"]).write.parquet(f"{quarantine_root.rstrip('/')}/load={uuid.uuid4().hex}")
-    return ingest.spans_from_valid(valid)
+    return ingest.with_fingerprint(ingest.latest_of_stored(valid)).select(*ingest.SPAN_COLUMNS, *ingest.DELIVERY_ORDER)
 
 
 def ingest_job(spark: SparkSession, events: DataFrame, table_root: str, quarantine_root: str) -> str:
@@ -58,7 +61,7 @@ def envelopes_job(spark: SparkSession, bodies: DataFrame, table_root: str, quara
     Unreadable bodies go whole to ``bodies`` under the quarantine, invalid events to ``events``.
     """
     session.prepare(spark)
-    events, unreadable = envelopes.open_envelopes(bodies)
+    events, unreadable = envelopes.split_opened(links.stored(envelopes.opened(bodies), "opened-bodies"))
     base = quarantine_root.rstrip("/")
     unreadable.write.mode("append").parquet(f"{base}/bodies")
     return ingest_job(spark, events, table_root, f"{base}/events")
@@ -247,11 +250,13 @@ def trace_store_job(spark: SparkSession, events: DataFrame, responses: DataFrame
     delivered = T.read_span_table(spark, ingest_job(spark, events, table_root, quarantine_root))
     logged = links.stored(own_runs(_imported_calls(responses, prices, delivered)).unionByName(
         callback_span_rows(callbacks.pair_callbacks(callback_log))), "logged-spans")
-    # Few delivered spans are replaced, so their ids are looked up before whole rows are joined.
+    # Few delivered spans are replaced or get thoughts, so only these take part in joins of whole rows.
     replaced = links.stored(delivered.select("span_id").join(logged.select("span_id"), "span_id", "left_semi"), "replaced")
+    kept, maybe = links.set_apart(delivered, replaced)
+    combined = kept.unionByName(maybe.join(replaced, "span_id", "left_anti")).unionByName(logged)
     folded = links.stored(runs.collect_thoughts(steps, delivered), "thoughts")
-    combined = delivered.join(replaced, "span_id", "left_anti").unionByName(logged)
-    whole = _with_thoughts(combined, folded, "left")
+    plain, roots = links.set_apart(combined, folded.select(F.col("root_span_id").alias("span_id")))
+    whole = plain.unionByName(_with_thoughts(roots, folded, "left"))
     return T.write_span_table(enrich.enrich(whole).drop("failed_at"), table_root)
 
 

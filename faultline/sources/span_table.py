@@ -84,7 +84,9 @@ def _write_days(rows: DataFrame, root: str, files_per_day: int | None = None) ->
     load = f"load={uuid.uuid4().hex}"
     (ranged.sortWithinPartitions(*CLUSTER_COLUMNS)
      .write.partitionBy("day")
+     .option("compression", "zstd")
      .option("parquet.bloom.filter.enabled#run_id", "true")
+     .option("parquet.bloom.filter.adaptive.enabled", "true")  # sized by the file's runs, not 1 MB each
      .parquet(f"{root}/data/{load}"))
     return {n.removeprefix("day="): [f"{load}/{n}"] for n in _names(rows.sparkSession, f"{root}/data/{load}")
             if n.startswith("day=")}

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from faultline.operators import ingest
+from faultline.operators import ingest, links
 from tests.conftest import T0, event, events_df
 
 
@@ -137,3 +137,18 @@ def test_span_table_range_read(spark, small_dir, tmp_path):
     assert sorted(got.collect()) == sorted(want.collect())
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "day" in plan
+
+
+def test_only_spans_that_came_again_are_ranked(spark, monkeypatch):
+    rows = [event(f"s{k % 7}", batch_id=k, status=str(k)) for k in range(10)] + [event("bad", name=None, start_time=float("inf"), error="x")]
+    flat = links.stored(ingest.flat_events(ingest.checked_events(events_df(spark, rows))), "test-flat")
+    valid, bad = ingest.split_flat(flat)
+    want = {(f"s{k % 7}", str(k)) for k in range(3, 10)}
+    once, again = links.set_apart(valid, valid.groupBy("span_id").count().where("count > 1"))
+    assert (once.count(), again.count()) == (4, 6)
+    assert {(r.span_id, r.status) for r in ingest.latest_of_stored(valid).collect()} == want
+    monkeypatch.setattr(links, "MAX_BROADCAST_IDS", 1)
+    assert [(r.span_id, r.status) for r in ingest.latest_of_stored(valid).orderBy("span_id").collect()] == sorted(want)
+    refused = bad.first()
+    assert (refused.span_id, refused.start_time, refused.error, refused.reject_reason) == ("bad", float("inf"), "x", "missing_name")
+    assert set(bad.columns) == set(ingest.quarantine(events_df(spark, rows)).columns)

@@ -8,7 +8,7 @@ import json
 from pyspark.sql import functions as F
 
 from faultline.operators import runs
-from faultline.operators.envelopes import open_envelopes
+from faultline.operators.envelopes import open_envelopes, opened, split_opened
 from faultline.plans import batch, jobs
 from faultline.sources import span_table
 from tests.conftest import T0, event, events_df
@@ -85,3 +85,14 @@ def test_a_long_critical_path_and_a_circle(spark, tmp_path):
     for r in sorted(runs.run_critical_path(spans).collect(), key=lambda r: r.position):
         got.setdefault(r.run_id, []).append(r.span_id)
     assert got == {"long": [f"n{k}" for k in range(700)], "circle": ["x", "y"], "lone": ["z"]}
+
+
+def test_one_stored_pass_gives_events_and_unreadable_bodies(spark, tmp_path):
+    # Made-up bodies: two events, none, and one cut short.
+    bodies = ['{"events": [{"span_id": "a"}, 7], "service": "s"}', '{"events": []}', '{"events": [{"span']
+    posted = spark.createDataFrame([(k, b) for k, b in enumerate(bodies)], "batch_id long, body string").selectExpr(
+        "batch_id", "timestamp_micros(0) AS received_at", "body")
+    opened(posted).write.parquet(str(tmp_path / "opened"))
+    events, unreadable = split_opened(spark.read.parquet(str(tmp_path / "opened")))
+    assert sorted((r.batch_id, r.batch_pos, r.span_id or "", r.batch_service) for r in events.collect()) == [(0, 0, "a", "s"), (0, 1, "", "s")]
+    assert [(r.batch_id, r.body) for r in unreadable.collect()] == [(2, bodies[2])]
