@@ -5,9 +5,9 @@ marks the root failed (without copying its error); missing durations come
 from the timestamps; errors get a failure location; long string payloads are
 capped; fingerprints are recomputed with the inherited agent.
 
-The run's root facts come from one partial aggregate per run, joined back to
-the spans once, so a run holding a large share of all spans is split by the
-skew-join rule rather than sorted in one task.
+The run's root facts come from one partial aggregate per run, joined back once
+to the spans that can take something from them, so a run holding a large share
+of all spans is split by the skew-join rule rather than sorted in one task.
 """
 
 from __future__ import annotations
@@ -30,14 +30,22 @@ def _run_roots(spans: DataFrame) -> DataFrame:
         root.alias("_root"), F.count_if(F.col("status") == "error").alias("_errors"))
 
 
+def _takes_from_root() -> Column:
+    """True for possible roots and for spans without an agent or a parent; a run changes no other span."""
+    return F.coalesce(is_root_kind(), F.lit(False)) | (F.coalesce("agent", F.lit("")) == "") | F.col("parent_id").isNull()
+
+
 def _with_roots(spans: DataFrame) -> DataFrame:
+    """Spans with their run's root facts, which stay null where they can't matter."""
     roots = _run_roots(spans)
-    j = spans.join(roots, "run_id", "left")
+    j = spans.where(_takes_from_root()).join(roots, "run_id", "left")
     r = F.col("_root")
-    return j.select(
+    joined = j.select(
         *spans.columns,
         r["span_id"].alias("_root_id"), r["agent"].alias("_root_agent"),
         (F.col("_errors") - F.when(r["status"] == "error", 1).otherwise(0)).alias("_other_errors"))
+    return joined.unionByName(spans.where(~_takes_from_root()).select(
+        "*", *[F.lit(None).cast(joined.schema[c].dataType).alias(c) for c in ("_root_id", "_root_agent", "_other_errors")]))
 
 
 def _is_root() -> Column:

@@ -251,3 +251,13 @@ def test_run_critical_path_matches_a_walk(spark, small_dir):
     for r in sorted(runs.run_critical_path(spans).collect(), key=lambda r: (r.run_id, r.position)):
         got.setdefault(r.run_id, []).append(r.span_id)
     assert got == want
+
+
+def test_only_spans_that_lack_something_are_joined_to_their_run(spark):
+    spans = _spans(spark, [
+        event("root", kind="run", status="ok", attributes={"agent": "a"}), event("whole", parent_id="root", status="error", attributes={"agent": "b"}),
+        event("bare", parent_id="root"), event("loose", attributes={"agent": "b"})])
+    assert {r.span_id: r._root_id for r in enrich._with_roots(spans).collect()} == {
+        "root": "root", "whole": None, "bare": "root", "loose": "root"}
+    assert {r.span_id: (r.agent, r.parent_id, r.status) for r in enrich.enrich(spans).collect()} == {
+        "root": ("a", None, "error"), "whole": ("b", "root", "error"), "bare": ("a", "root", "ok"), "loose": ("b", "root", "ok")}
