@@ -43,6 +43,8 @@ MAX_BROADCAST_RULES = 100_000
 MAX_TIME_BUCKETS = 200_000
 # Most evaluation times that are broadcast; more are joined by shuffle.
 MAX_BROADCAST_TIMES = 2_000_000
+# Firings gathered in one list before the next is begun.
+FIRINGS_PER_LIST = 200
 MICROS_PER_MINUTE = 60_000_000
 # The first instant of year 1; windows may reach back further than dates do.
 EARLIEST_MICROS = -62_135_596_800_000_000
@@ -393,20 +395,26 @@ def replay(rules: DataFrame, spans: DataFrame, times: DataFrame, bounded_above:
         hits = hits.withColumn("_seed", F.lit(None).cast("long"))
     # Sequential cooldown per rule: a breach fires when the rule's last firing is older than
     # one window; a suppressed breach does not restart the window. Each rule's breaches are
-    # at most the evaluation times, so the fold runs over a bounded, sorted array.
+    # at most the evaluation times, so the fold runs over a bounded, sorted array. Adding to a
+    # list copies it, so firings go to short lists that are joined at the end.
     rule_cols = ["id", "name", "created_at", "window_minutes", "scope_tool", "scope_agent", "metric",
                  "comparator", "threshold", "_w", "_seed"]
     per_rule = hits.groupBy(*rule_cols).agg(
         F.array_sort(F.collect_list(F.struct(F.col("_t"), F.col("value")))).alias("_breaches"))
     start = F.struct(F.col("_seed").alias("last"),
-                     F.array().cast("array<struct<_t:bigint,value:double>>").alias("fired"))
+                     F.array().cast("array<struct<_t:bigint,value:double>>").alias("fired"),
+                     F.array().cast("array<array<struct<_t:bigint,value:double>>>").alias("full"))
 
     def step(acc, b):
         fire = acc["last"].isNull() | (acc["last"] < b["_t"] - F.col("_w"))
-        return F.when(fire, F.struct(b["_t"].alias("last"), F.array_append(acc["fired"], b).alias("fired"))) \
+        full = F.size(acc["fired"]) >= FIRINGS_PER_LIST
+        return F.when(fire & full, F.struct(b["_t"].alias("last"), F.array(b).alias("fired"),
+                                            F.array_append(acc["full"], acc["fired"]).alias("full"))) \
+            .when(fire, F.struct(b["_t"].alias("last"), F.array_append(acc["fired"], b).alias("fired"), acc["full"].alias("full"))) \
             .otherwise(acc)
 
-    folded = per_rule.select(*rule_cols, F.aggregate("_breaches", start, step)["fired"].alias("_fired"))
+    folded = per_rule.select(*rule_cols, F.aggregate(
+        "_breaches", start, step, lambda acc: F.flatten(F.array_append(acc["full"], acc["fired"]))).alias("_fired"))
     fired = folded.select(*rule_cols, F.explode("_fired").alias("_f")) \
         .select(*rule_cols, F.col("_f._t").alias("_t"), F.col("_f.value").alias("value"))
     out = fired.select("*", F.timestamp_micros("_t").alias("fired_at")).withColumn("message", alert_message())

@@ -57,6 +57,15 @@ def test_cooldown_is_sequential(spark):
     assert got == [0, 80, 141]
 
 
+def test_firings_of_several_lists_stay_complete(spark, monkeypatch):
+    monkeypatch.setattr(alerts, "FIRINGS_PER_LIST", 3)
+    minutes = list(range(0, 20, 2))
+    rules = alerts.accepted_rules(requests_df(spark, [{"name": "busy", "condition": "total >= 0", "window_minutes": 1}]))
+    times = spark.createDataFrame([(BASE + dt.timedelta(minutes=m),) for m in minutes], "as_of timestamp")
+    fired = alerts.replay_alerts(rules, _roots_at(spark, [0]), times).collect()
+    assert sorted(int((r.fired_at.replace(tzinfo=UTC) - BASE).total_seconds() // 60) for r in fired) == minutes
+
+
 def test_message_and_empty_window(spark):
     spans = _roots_at(spark, [0])
     rules = alerts.accepted_rules(requests_df(spark, [
