@@ -19,6 +19,7 @@ what a shuffled reader needs.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -67,12 +68,16 @@ class Encoder:
     """Encodes whole texts, tokenizing each distinct space-separated piece once.
 
     A byte-level tokenizer never joins a token across a space that a visible character
-    follows, so those pieces can be encoded alone. Texts in which a space stands beside
-    other white space are encoded in one go. The ids equal those of encoding the whole.
+    follows, so the pieces can be encoded in any order, many in one string: the bytes of
+    the tokens tell where each piece ends. Texts in which a space stands beside other
+    white space, or which hold one of the tokenizer's added tokens, are encoded in one go.
+    The ids equal those of encoding the whole.
     """
 
-    #: Pieces remembered before the memory starts anew.
+    #: Pieces remembered before all but the latest are dropped.
     LIMIT = 200_000
+    #: Pieces in one string; the tokenizer needs many times a string's size.
+    _JOINED = 500
     _UNEVEN = r" [\s\v\p{Z}\x{85}\x{1c}-\x{1f}]| $"
 
     def __init__(self, tokenizer: str):
@@ -80,48 +85,71 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
-        self.type = np.dtype(f"<u{self.width}")
-        self.forget()
-
-    def forget(self) -> None:
-        self.slots: dict[str, int] = {}
-        self.ids = np.zeros(0, self.type)
-        self.ends = np.zeros(1, np.int64)
-
-    def _slots(self, words: list[str]) -> np.ndarray:
-        new = list(dict.fromkeys(w for w in words if w not in self.slots))
-        if new:
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            self.slots.update(zip(new, range(len(self.ends) - 1, len(self.ends) - 1 + len(new))))
-            lengths = np.fromiter(map(len, found), np.int64, len(found))
-            self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), self.type,
-                                                             int(lengths.sum()))])
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
-        return np.fromiter(map(self.slots.__getitem__, words), np.int64, len(words))
+        size = self.tokenizer.get_vocab_size()
+        self.type = np.dtype("<u2" if size <= 1 << 16 else "<u4")
+        self.width = self.type.itemsize
+        self.bytes = np.zeros(size, np.int64)
+        for token, k in self.tokenizer.get_vocab().items():
+            self.bytes[k] = len(token)  # a character stands for a byte
+        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = "|".join([self._UNEVEN, *added])
+        self.pieces = pa.array([], pa.string())
+        self.ids = self._lists([], np.zeros(1, np.int64))
+
+    def _lists(self, ids, ends: np.ndarray) -> pa.LargeListArray:
+        return pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), pa.array(np.asarray(ids, self.type)))
+
+    def _each(self, texts: list[str]) -> pa.LargeListArray:
+        found = [self.tokenizer.encode_batch_fast([t], add_special_tokens=False)[0].ids for t in texts]
+        return self._lists([i for ids in found for i in ids], np.cumsum([0, *map(len, found)]))
+
+    def _following(self, pieces: pa.Array) -> Iterator[pa.LargeListArray]:
+        """The ids of pieces that each follow a space."""
+        starts = [*range(0, len(pieces), self._JOINED), len(pieces)]
+        bounds = np.r_[0, np.cumsum(pc.binary_length(pieces).to_numpy() + 1)]
+        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pieces), " ")
+        for text, a, b in zip(joined, starts, starts[1:]):
+            found, = self.tokenizer.encode_batch_fast([f" {text}"], add_special_tokens=False)
+            ids = np.array(found.ids, self.type)
+            reached = np.r_[0, np.cumsum(self.bytes[ids])]
+            stops = bounds[a:b + 1] - bounds[a]
+            ends = np.searchsorted(reached, stops)
+            if reached[-1] != stops[-1] or (reached[ends] != stops).any():
+                raise ValueError("the tokenizer isn't byte-level: its tokens don't end where words do")
+            yield self._lists(ids, ends)
+
+    def _places(self, pieces: pa.Array) -> np.ndarray:
+        """Where ``ids`` has each of these distinct pieces; new ones are added."""
+        if len(self.pieces) > self.LIMIT:
+            kept = pc.is_in(self.pieces, value_set=pieces)
+            self.pieces, self.ids = self.pieces.filter(kept), self.ids.filter(kept)
+        known = pc.index_in(pieces, value_set=self.pieces)
+        new = pieces.filter(known.is_null())
+        places = known.fill_null(-1).to_numpy().astype(np.int64)
+        places[places < 0] = np.arange(len(self.pieces), len(self.pieces) + len(new))
+        self.ids = pa.concat_arrays([self.ids, *self._following(new)])
+        self.pieces = pa.concat_arrays([self.pieces, new])
+        return places
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text; a null text has none."""
-        if len(self.slots) > self.LIMIT:
-            self.forget()
         texts = texts.fill_null("")
-        pieces = pc.split_pattern(texts, " ")
-        starts = pieces.offsets.to_numpy().astype(np.int64)
+        whole = pc.match_substring_regex(texts, self.whole)
+        split = pc.split_pattern(pc.if_else(whole, "", texts), " ")
+        starts = split.offsets.to_numpy().astype(np.int64)
         starts -= starts[0]
-        coded = pieces.flatten().dictionary_encode()
-        words = coded.dictionary.to_pylist()
-        code = coded.indices.to_numpy()
-        slots = self._slots([" " + w for w in words])[code]
-        first = starts[:-1]
-        slots[first] = self._slots([words[c] for c in code[first].tolist()])
-        begin, count = self.ends[slots], self.ends[slots + 1] - self.ends[slots]
-        stop = np.cumsum(count)
-        flat = self.ids[np.arange(stop[-1] if len(stop) else 0) + np.repeat(begin - stop + count, count)]
-        cuts = np.r_[0, stop][starts]
-        out = [flat[a:b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
-        for k in np.flatnonzero(pc.match_substring_regex(texts, self._UNEVEN).to_numpy(zero_copy_only=False)):
-            out[k] = np.array(self.tokenizer.encode(texts[int(k)].as_py(), add_special_tokens=False).ids, self.type)
-        return out
+        pieces = split.flatten()
+        first = np.zeros(len(pieces), bool)
+        first[starts[:-1]] = True
+        coded = pieces.filter(pa.array(~first)).dictionary_encode()
+        places = np.empty(len(pieces), np.int64)
+        places[~first] = self._places(coded.dictionary)[coded.indices.to_numpy()]
+        # A text's first piece follows no space; a text encoded whole is one such piece.
+        opening = pc.if_else(whole, texts, pieces.filter(pa.array(first))).dictionary_encode()
+        places[first] = len(self.ids) + opening.indices.to_numpy()
+        found = pa.concat_arrays([self.ids, self._each(opening.dictionary.to_pylist())]).take(pa.array(places))
+        ids, cuts = found.flatten().to_numpy(), found.offsets.to_numpy()[starts]
+        return [ids[a:b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
 
 
 def slices(batch: pa.RecordBatch, column: str, size: int = _PIECE) -> Iterator[pa.RecordBatch]:

@@ -3,6 +3,7 @@ import base64
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from faultline.llm import token_files, warc
@@ -26,6 +27,28 @@ def test_token_records_equal_the_tokenizer(spark, odd, tmp_path):
         start += len(ids)
 
 
+class Counted:
+    """A tokenizer that counts the strings it is given."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.strings = tokenizer, 0
+
+    def encode_batch_fast(self, texts, **options):
+        self.strings += len(texts)
+        return self.tokenizer.encode_batch_fast(texts, **options)
+
+
+def test_rare_words_are_tokenized_many_at_once():
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as f:
+        encoder = token_files.Encoder(f.read())
+    # Made-up words, each there once, and a text that names a token.
+    texts = [" ".join(f"wörd{k}x{k * 7919}." for k in range(3000)), "a\n <|endoftext|> b", None]
+    expected = [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    encoder.tokenizer = Counted(encoder.tokenizer)
+    assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == expected
+    assert encoder.tokenizer.strings < 30
+
+
 def test_damaged_records_are_refused():
     record = token_files.frame(b"payload") + b"\n"
     assert [bytes(p) for _, p in token_files.frames(record * 2)] == [b"payload"] * 2
