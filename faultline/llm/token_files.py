@@ -23,6 +23,7 @@ import re
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ from pyspark.sql import functions as F
 
 _MASK = 0xA282EAD8
 #: Records of one file; a file is read back whole, so this bounds a reader's memory.
-RECORDS_PER_FILE = 4000
+RECORDS_PER_FILE = 2000
 #: Text handed to the tokenizer at once, in bytes.
 _PIECE = 2 << 20
 
@@ -162,11 +163,16 @@ def slices(batch: pa.RecordBatch, column: str, size: int = _PIECE) -> Iterator[p
         at = stop
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: str) -> Encoder:
+    """One encoder for all tasks of a Python worker: loading it takes long."""
+    return Encoder(tokenizer)
+
+
 def _frame_rows(tokenizer: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in batches:
-            encoder = encoder or Encoder(tokenizer)
+            encoder = _encoder(tokenizer)
             end = np.array([end_id], encoder.type)
             for part in slices(batch, "text"):
                 rows = zip(part.column("doc_id").to_pylist(), encoder.encode(part.column("text")))

@@ -1,5 +1,6 @@
 import hashlib
 import base64
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -49,6 +50,17 @@ def test_rare_words_are_tokenized_many_at_once():
     assert encoder.tokenizer.strings < 30
 
 
+def test_remembered_words_take_little_memory():
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as f:
+        encoder = token_files.Encoder(f.read())
+    text = pa.array([" ".join(f"w{k}" for k in range(50_000))])  # made-up words
+    tracemalloc.start()
+    encoder.encode(text)
+    kept, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert kept < 50_000 * 40
+
+
 def test_damaged_records_are_refused():
     record = token_files.frame(b"payload") + b"\n"
     assert [bytes(p) for _, p in token_files.frames(record * 2)] == [b"payload"] * 2
