@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faultline.session import prepare, scratch_path
@@ -14,6 +14,9 @@ from faultline.session import prepare, scratch_path
 BATCH_ROWS = 2000
 BATCH_BYTES = "4m"
 
+#: Marks in one of the lists by which :func:`parted` tells rows apart, on average.
+_LISTED = 200
+
 #: Folders that :func:`written` made in this process, in order.
 _folders: list[str] = []
 
@@ -51,6 +54,25 @@ def written_alone(build: Callable[[], DataFrame], name: str) -> DataFrame:
     return df
 
 
+def parted(rows: DataFrame, key: Column, marks: DataFrame, mark: Column) -> tuple[DataFrame, DataFrame]:
+    """``rows`` whose ``key`` is surely no ``mark`` of ``marks``, and the others.
+
+    Joining only the others with ``marks`` spares long rows a shuffle. ``key`` and ``mark``
+    are 64-bit hashes. The others hold every row with a mark and about one in 300 without;
+    every executor gets two bytes for each mark.
+    """
+    groups = marks.count() // _LISTED + 1
+
+    def place(value: Column) -> tuple[Column, Column]:
+        return F.pmod(value, F.lit(groups)), F.shiftright(value, 48).cast("short")
+
+    group, sign = place(mark)
+    lists = F.broadcast(marks.groupBy(group.alias("group")).agg(F.collect_set(sign).alias("signs")).alias("marks"))
+    group, sign = place(key)
+    listed = (group == F.col("marks.group")) & F.array_contains("marks.signs", sign)
+    return rows.join(lists, listed, "left_anti"), rows.join(lists, listed, "left_semi")
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}

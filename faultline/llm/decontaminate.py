@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import written, written_alone
+from .common import parted, written, written_alone
 
 #: Shingles of benchmark items that are sent to every executor (24 bytes each); above it they are shuffled.
 _FEW_SHINGLES = 2_000_000
@@ -106,6 +106,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, words: int = 5, similarity
 
 def drop_leaked(docs: DataFrame, benchmark: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
     """The documents that hold no benchmark item; columns are those of ``docs``."""
-    leaks = written_alone(lambda: find_leaks(docs, benchmark, words, similarity), "leaks").alias("l")
-    return docs.join(leaks, docs["doc_id"].eqNullSafe(F.col("l.doc_id"))
-                     & (F.xxhash64(docs["text"]) == F.col("l.text_hash")), "left_anti")
+    leaks = written_alone(lambda: find_leaks(docs, benchmark, words, similarity), "leaks")
+    text_hash = F.xxhash64(docs["text"])
+    clean, others = parted(docs, F.xxhash64(docs["doc_id"], text_hash), leaks, F.xxhash64("doc_id", "text_hash"))
+    return clean.unionByName(others.join(
+        leaks.alias("l"), others["doc_id"].eqNullSafe(F.col("l.doc_id")) & (text_hash == F.col("l.text_hash")),
+        "left_anti"))

@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .common import free_name, written, written_alone
+from .common import free_name, parted, written, written_alone
 from .components import connected_components
 from .shingles import mix, shingle_sets
 
@@ -320,10 +320,13 @@ def _components(docs: DataFrame, words: int, percent: int) -> DataFrame:
         "least_id", "kind", "family", "copies", "n_shingles", "block", pairs.alias("pairs"),
         F.when(F.col("parts") > 1, F.col("family")).otherwise(F.pmod(F.xxhash64("family"), F.lit(tasks * 4)))
         .alias("task"), (F.col("parts") > 1).alias("large")), "family-places")
+    texts = docs.select("doc_id", "text")
     if placed.count() <= _FEW_SETS:
         placed = F.broadcast(placed)
+    else:
+        texts = parted(texts, F.xxhash64(texts["doc_id"]), placed, F.xxhash64("least_id"))[1]
     # Each set is built from one text that has it: of the rows with its smallest id, those of its kind.
-    texts = docs.select("doc_id", "text").join(placed, F.col("doc_id").eqNullSafe(F.col("least_id"))) \
+    texts = texts.join(placed, F.col("doc_id").eqNullSafe(F.col("least_id"))) \
         .drop("doc_id", "least_id")
     schema = T.StructType([*texts.schema.fields[1:], T.StructField("tokens", T.BinaryType())])
     sets = texts.mapInArrow(_token_rows(words, schema.names), schema)
@@ -360,17 +363,19 @@ def keep_one_per_component(docs: DataFrame, words: int = 5, percent: int = 80) -
     Of rows equal in id and text one stays; rows without words all stay. Columns and
     their order are those of ``docs``.
     """
-    marked = written_alone(lambda: _marks(docs, words, percent), "near-copy-marks")
+    marked = written_alone(lambda: _marks(docs, words, percent), "near-copy-marks").where("not stays or rows > 1")
     key = F.xxhash64("text")
+    single, others = parted(docs, F.xxhash64(docs["doc_id"], F.xxhash64(docs["text"])),
+                            marked, F.xxhash64("doc_id", "text_hash"))
 
     def matching(rows: DataFrame, marks: DataFrame, how: str) -> DataFrame:
         m = marks.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
         return rows.join(m, rows["doc_id"].eqNullSafe(m["_id"]) & (key == m["_hash"]), how)
 
-    out = matching(docs, marked.where("not stays or rows > 1"), "left_anti")
-    repeated = marked.where("stays and rows > 1")
+    out = single.unionByName(matching(others, marked, "left_anti"))
+    repeated = marked.where("stays")
     if not repeated.isEmpty():
         name = free_name(docs, "text_hash")
-        once = matching(docs, repeated, "left_semi").withColumn(name, key).dropDuplicates(["doc_id", name])
+        once = matching(others, repeated, "left_semi").withColumn(name, key).dropDuplicates(["doc_id", name])
         out = out.unionByName(once.select(docs.columns))
     return out

@@ -5,6 +5,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
+from faultline.llm import jaccard
+from faultline.llm.common import parted
 from faultline.llm.jaccard import jaccard_components, keep_one_per_component
 
 
@@ -84,3 +88,29 @@ def test_a_task_lists_the_signatures_of_equal_sets_once():
     rows = list(_set_rows(5, 80, np.zeros(0, np.uint64))(iter(batches)))
     assert [len(r.column("signatures")[0]) > 0 for r in rows] == [True, False, True]
     assert rows[0].column("kind") == rows[1].column("kind")
+
+
+def test_rows_are_parted_by_the_marks_they_may_have(spark, documents):
+    # Made-up texts: 4,000 rows, one without id, every tenth marked.
+    rows = documents([(k or None, f"text {k}") for k in range(4000)])
+    marks = rows.where("doc_id % 10 = 0 or doc_id is null").select("doc_id", F.xxhash64("text").alias("text_hash"))
+    parts = parted(rows, F.xxhash64(rows["doc_id"], F.xxhash64(rows["text"])), marks, F.xxhash64("doc_id", "text_hash"))
+    without, others = ([r.doc_id for r in part.collect()] for part in parts)
+    assert len(without) + len(others) == 4000
+    assert {None, *range(10, 4000, 10)} <= set(others) and len(others) < 450
+    assert [p.count() for p in parted(rows, F.xxhash64(rows["doc_id"]), marks.limit(0), F.xxhash64("doc_id"))] == [4000, 0]
+
+
+def test_texts_without_copies_stay_unshuffled_beside_many_copies(spark, documents, monkeypatch, capsys):
+    # As if the copies were too many to be sent to every executor.
+    monkeypatch.setattr(jaccard, "_FEW_SETS", 0)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        text = " ".join(map(str, range(50)))
+        kept = keep_one_per_component(documents([(3, text), (1, text + " end"), (2, "other words"), (4, None)]))
+        assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 4]
+        kept.explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert re.search("BroadcastHashJoin .*LeftAnti", capsys.readouterr().out)
